@@ -1,0 +1,48 @@
+"""Tables with one current row per key, for writers that change a few keys at a time."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from tillmart.operators.ranking import top_per_group
+from tillmart.sinks.table import Table, Target
+
+_VERSION = "written_in_version"
+
+
+class KeyedTable:
+    """An upsert writes only the changed rows, and a reader takes each key's newest.
+
+    Once ``most_layers`` upserts have piled up they are folded into one, which bounds the rows per key.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: Target, schema: StructType, keys: Sequence[str], most_layers: int = 32
+    ) -> None:
+        self._table = Table(spark, path, schema=StructType([*schema, StructField(_VERSION, LongType())]))
+        self._columns = schema.names
+        self._keys = keys
+        self._most_layers = most_layers
+
+    @property
+    def marks(self) -> Mapping:
+        return self._table.marks
+
+    def read(self) -> DataFrame:
+        return self._newest().select(*self._columns)
+
+    def upsert(self, rows: DataFrame, **record) -> None:
+        """Insert or replace one row per key, all at once."""
+        self._table.append(rows.withColumn(_VERSION, F.lit(self._table.version + 1).cast("long")), **record)
+        if len(self._table.folders()) >= self._most_layers:
+            self._table.replace(self._newest())
+
+    def _newest(self) -> DataFrame:
+        layers = self._table.read()
+        if len(self._table.folders()) <= 1:
+            return layers
+        return top_per_group(layers, self._keys, [F.desc(_VERSION)], 1).drop("place")
