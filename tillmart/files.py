@@ -53,10 +53,9 @@ class Location:
         while files.hasNext():
             status = files.next()
             if status.getPath().getName().endswith(".parquet"):
-                file = self._java("org.apache.parquet.hadoop.util.HadoopInputFile").fromStatus(status, self._hadoop)
-                with closing(self._java("org.apache.parquet.hadoop.ParquetFileReader").open(file)) as reader:
-                    schema = reader.getFileMetaData().getSchema()
-                    return [schema.getFieldName(index) for index in range(schema.getFieldCount())]
+                footer = self._java("org.apache.parquet.hadoop.ParquetFileReader").readFooter(self._hadoop, status)
+                schema = footer.getFileMetaData().getSchema()
+                return [schema.getFieldName(index) for index in range(schema.getFieldCount())]
         return []
 
     def _java(self, class_name: str):

@@ -59,6 +59,12 @@ def latest_first(moment: Column) -> Column:
     return midnight(date(1970, 1, 1)) - moment
 
 
+def in_days(moment: Column, start: date, end: date | None) -> Column:
+    """From the day ``start`` up to, but not including, the day ``end`` if there is one."""
+    has_begun = moment >= midnight(start)
+    return has_begun if end is None else has_begun & (moment < midnight(end))
+
+
 def in_trailing_months(moment: Column, as_of: date, months: int) -> Column:
     """From midnight ``months`` before ``as_of`` (clamped to the month's end) through 23:59:59 on ``as_of``.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,20 +24,14 @@ def look_back(
 
     ``before`` measures see the events up to the row's ``time`` (those at that very time if ``inclusive``),
     ``after`` measures the others, and ``overall`` measures all. Their values name columns of ``events``.
-    Rows must be distinct. A null key matches nothing, and a null time is earlier than any other.
+    A null key matches nothing, and a null time is earlier than any other.
 
     Rows and events are laid on one timeline and scanned once, so the work is that of a sort.
     """
-    instants = (
-        events.dropna(subset=list(keys))
-        .groupBy(*keys, time)
-        .agg(*(measure.aggregate(measure.value).alias(f"_{name}") for name, measure in measures.items()))
-    )
-    timeline = rows.withColumn("_is_row", F.lit(True)).unionByName(
-        instants.withColumn("_is_row", F.lit(False)), allowMissingColumns=True
-    )
     is_row = F.col("_is_row")
-    identity = [F.col(name) for name in rows.columns if name not in (*keys, time)]
-    order = [F.col(time), is_row if inclusive else ~is_row, *identity]
-    per_instant = {name: Running(m.aggregate, F.col(f"_{name}"), m.span) for name, m in measures.items()}
-    return with_running(timeline, keys, order, keep=is_row, **per_instant).select(*rows.columns, *measures)
+    values = (measure.value.alias(f"_{name}") for name, measure in measures.items())
+    events = events.dropna(subset=list(keys)).select(*keys, time, *values, F.lit(False).alias("_is_row"))
+    timeline = rows.withColumn("_is_row", F.lit(True)).unionByName(events, allowMissingColumns=True)
+    order = [F.col(time), is_row if inclusive else ~is_row]
+    on_timeline = {name: replace(measure, value=F.col(f"_{name}")) for name, measure in measures.items()}
+    return with_running(timeline, keys, order, keep=is_row, **on_timeline).select(*rows.columns, *measures)

@@ -23,7 +23,7 @@ class Baskets:
         sizes = self._scratch.keep(rows.groupBy("basket").agg(F.count("*").alias("rows")))
         self.total = sizes.count()
 
-        long = sizes.where(F.col("rows") > chunk_size)
+        long = self._scratch.keep(sizes.where(F.col("rows") > chunk_size))
         self._giants = [row.basket for row in long.orderBy(F.desc("rows"), "basket").take(_MOST_GIANTS)]
         # Null in a basket that needs only one chunk.
         chunk = F.pmod(F.xxhash64("item"), F.ceil(F.col("rows") / chunk_size))
@@ -68,8 +68,8 @@ class Baskets:
         is_frequent = F.col("baskets") >= at_least
         reduced = self._items().join(self.item_counts().where(is_frequent), "item", "left_semi")
         rests = reduced.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("rest"))
-        open_sets = self._scratch.keep(rests.where(F.size("rest") > 1).groupBy("rest").agg(F.count("*").alias("weight")))
-        open_sets = open_sets.withColumn("prefix", F.slice("rest", 1, 0))
+        alike = rests.where(F.size("rest") > 1).groupBy("rest").agg(F.count("*").alias("weight"))
+        open_sets = self._scratch.keep(alike).withColumn("prefix", F.slice("rest", 1, 0))
 
         found = []
         for _ in range(largest - 1):

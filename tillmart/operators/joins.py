@@ -13,9 +13,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS = 10_000
-_SAMPLED_ROWS_PER_HOT_KEY = 50
-_MOST_HOT_KEYS = 1000
+from tillmart.operators.skew import hot_keys, pieces_for
+from tillmart.scratch import materialize
+
 _ANY_NUMBER_OF_PARTITIONS = 1_000_000
 
 
@@ -33,12 +33,11 @@ class Lookup:
     """A table to look rows up in. Its key needn't be unique: every match gives a row.
 
     Spark never cuts up the right side of a left join, because each piece would report its own misses.
-    Keys with ``hot_key_rows`` or more rows in the table are therefore salted here.
+    The table's hot keys are therefore salted here.
     """
 
-    def __init__(self, table: DataFrame, key: Column, values: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS):
+    def __init__(self, table: DataFrame, key: Column, values: Sequence[str]) -> None:
         self._table = table.select(key.alias("_key"), *values).where(F.col("_key").isNotNull())
-        self._hot_key_rows = hot_key_rows
 
     def required(self, rows: DataFrame, key: Column) -> DataFrame:
         """Add the table's values; rows without a match are dropped."""
@@ -46,15 +45,13 @@ class Lookup:
 
     def optional(self, rows: DataFrame, key: Column) -> DataFrame:
         """Add the table's values; rows without a match get nulls."""
-        if not self.hot_keys:
+        if not self._hot_keys:
             return rows.join(self._table, key == F.col("_key"), "left").drop("_key")
 
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        # The partition tells exact copies apart and, unlike a random number, is the same when a task is retried.
-        salt = F.pmod(F.hash(*self._table.columns, F.spark_partition_id()), F.lit(salts))
-        table = self._table.withColumn("_salt", F.when(F.col("_key").isin(self.hot_keys), salt).otherwise(0))
-        is_hot = F.coalesce(key.isin(self.hot_keys), F.lit(False))
-        copies = rows.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+        hot = list(self._hot_keys)
+        table = self._table.where(~F.col("_key").isin(hot)).withColumn("_salt", F.lit(0)).union(self._salted_hot_rows)
+        is_hot = F.coalesce(key.isin(hot), F.lit(False))
+        copies = rows.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.when(is_hot, self._salts - 1).otherwise(0))))
         joined = copies.join(table, (key == F.col("_key")) & (F.col("_copy") == F.col("_salt")), "left")
         # A hot key is known to have matches, so a copy that finds none is not a miss.
         return joined.where(F.col("_key").isNotNull() | ~is_hot).drop("_key", "_salt", "_copy")
@@ -66,14 +63,18 @@ class Lookup:
         return counted.drop("_key").fillna(0, [name])
 
     @cached_property
-    def hot_keys(self) -> list:
-        """The keys to salt, found in a sample. Which are found affects the balance, never the result."""
-        if _will_be_broadcast(self._table):
-            return []
-        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / self._hot_key_rows)
-        sampled = self._table.select("_key").sample(fraction, seed=0).groupBy("_key").count()
-        hottest = sampled.where(F.col("count") >= fraction * self._hot_key_rows).orderBy(F.desc("count"))
-        return [row["_key"] for row in hottest.take(_MOST_HOT_KEYS)]
+    def _hot_keys(self) -> dict:
+        return {} if _will_be_broadcast(self._table) else hot_keys(self._table, "_key")
+
+    @cached_property
+    def _salts(self) -> int:
+        return pieces_for(self._table.sparkSession, max(self._hot_keys.values()))
+
+    @cached_property
+    def _salted_hot_rows(self) -> DataFrame:
+        """Only a row number tells exact copies apart. It is written down, so that a retried task sees the same."""
+        hot_rows = self._table.where(F.col("_key").isin(list(self._hot_keys)))
+        return materialize(hot_rows.withColumn("_salt", F.monotonically_increasing_id() % self._salts), "hot-rows")
 
 
 def _will_be_broadcast(table: DataFrame) -> bool:

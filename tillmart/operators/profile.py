@@ -36,7 +36,8 @@ def profile_columns(rows: DataFrame) -> DataFrame:
             F.max(F.length(text)).alias("max_length"),
         )
     )
-    names = rows.sparkSession.range(1, numPartitions=1).select(F.posexplode(F.lit(rows.columns)).alias("position", "column_name"))
+    one_row = rows.sparkSession.range(1, numPartitions=1)
+    names = one_row.select(F.posexplode(F.lit(rows.columns)).alias("position", "column_name"))
     is_text = F.col("column_name").isin([name for name, kind in rows.dtypes if kind == "string"])
     return (
         names.join(figures, "position", "left")

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillmart.operators.joins import join_summary
 from tillmart.operators.running import before, with_running
-from tillmart.scratch import materialize
 
 
 def top(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
@@ -25,6 +25,6 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 def with_rank(rows: DataFrame, value: Column, name: str) -> DataFrame:
     """Add 1 plus the number of rows with a lower ``value``, which is never null. No task sees all rows."""
-    valued = materialize(rows.withColumn("_value", value), "rank")
-    ties = with_running(valued.groupBy("_value").count(), [], [F.col("_value")], _lower=before(F.sum, F.col("count")))
-    return valued.join(ties.select("_value", (F.col("_lower") + 1).alias(name)), "_value").drop("_value")
+    placed = with_running(rows.withColumn("_value", value), [], [F.col("_value")], _ahead=before(F.sum, F.lit(1)))
+    ranks = placed.groupBy("_value").agg((F.min("_ahead") + 1).alias(name))
+    return join_summary(placed, ranks, "_value").select(*rows.columns, name)

@@ -1,12 +1,9 @@
 """Running sums, minima and maxima over ordered groups of any size.
 
-A window sends a whole group to one task. Here the rows are first cut into slices of consecutive rows by a
-range shuffle, whose bounds come from the data, so a hot group (or a single global one) spans many slices.
-Each slice is scanned on its own; only its last row meets those of the group's other slices, to learn what
-they hold; and that row hands the answer to the rest of its slice.
-
-The steps form one chain without branches. The input is thus sliced only once, and no checkpoint is needed
-to keep the slices stable.
+A window sends a whole group to one task, which suits all but the hot ones. Those are cut into slices of
+consecutive rows by a range shuffle, whose bounds come from the data. Each slice is scanned on its own; only
+its last row meets those of the group's other slices, to learn what they hold; and that row hands the answer
+to the rest of its slice.
 """
 
 from __future__ import annotations
@@ -18,6 +15,9 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillmart.operators.skew import hot_keys, pieces_for
+from tillmart.scratch import materialize
+
 Aggregate = Callable[[Column], Column]
 
 # How the aggregates of two stretches of rows combine into that of both.
@@ -60,16 +60,38 @@ def with_running(
     keep: Column | None = None,
     **measures: Running,
 ) -> DataFrame:
-    """Add one column per measure.
+    """Add one column per measure. The input is computed at once, and kept in the scratch folder.
 
-    ``order`` is ascending and must tell a group's rows apart, so aggregate ties first. Without ``keys``
-    all rows form one group. Rows that fail ``keep`` count for the others but are not returned.
+    ``order`` is ascending, and rows that tie in it come in any order. Without ``keys`` all rows form one
+    group. Rows that fail ``keep`` count for the others but are not returned.
     """
     keep = F.lit(True) if keep is None else keep
-    sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    own_slice = Window.partitionBy(*keys, "_slice")
+    # The stored row number lets even exact copies be cut into slices, and in the same way on every retry.
+    tags = {"_group": F.xxhash64(F.lit(0), *keys), "_row": F.monotonically_increasing_id()}
+    stored, keys = materialize(rows.withColumns(tags), "running"), ["_group", *keys]
+    hot = hot_keys(stored, "_group")
+    is_hot = F.col("_group").isin(list(hot))
+
+    group = Window.partitionBy(*keys)
+    windows = {name: m.aggregate(m.value).over(_frame(group, order, m.span)) for name, m in measures.items()}
+    result = stored.where(~is_hot).withColumns(windows)
+    if hot:
+        slices = pieces_for(rows.sparkSession, sum(hot.values()))
+        sliced = _in_slices(stored.where(is_hot), slices, keys, [*order, F.col("_row")], keep, measures)
+        result = result.union(sliced.select(*result.columns))
+
+    sums = {name: F.coalesce(name, F.lit(0)) for name, measure in measures.items() if measure.aggregate is F.sum}
+    return result.where(keep).withColumns(sums).drop(*tags)
+
+
+def _in_slices(
+    rows: DataFrame, slices: int, keys: list[str], order: list[Column], keep: Column, measures: dict[str, Running]
+) -> DataFrame:
+    """The three scans form one chain without branches, so all of them see the same slices."""
+    sliced = rows.repartitionByRange(slices, *keys, *order).withColumn("_slice", F.spark_partition_id())
+    own_slice = Window.partitionBy("_slice", *keys)
     is_last = F.col("_is_last")
-    slice_ends = Window.partitionBy(*keys, F.when(~is_last, F.col("_slice")))
+    slice_ends = Window.partitionBy(F.when(~is_last, F.col("_slice")), *keys)
 
     inside = {"_is_last": F.lead(F.lit(False), default=True).over(own_slice.orderBy(*order))}
     outside, results = {}, {}
@@ -84,13 +106,10 @@ def with_running(
         slice_total = F.when(is_last, combine(F.col(f"_{name}_before"), value))
         outside[f"_{name}_outside"] = aggregate(slice_total).over(_frame(slice_ends, [F.col("_slice")], span))
 
-        result = F.first(f"_{name}_outside", ignorenulls=True).over(own_slice)
-        if span != "overall":
-            result = combine(result, F.col(f"_{name}_{span}"))
-        results[name] = F.coalesce(result, F.lit(0)) if aggregate is F.sum else result
+        handed_on = F.first(f"_{name}_outside", ignorenulls=True).over(own_slice)
+        results[name] = handed_on if span == "overall" else combine(handed_on, F.col(f"_{name}_{span}"))
 
-    scanned = sliced.withColumns(inside).where(keep | is_last)
-    return scanned.withColumns(outside).withColumns(results).where(keep).select(*rows.columns, *measures)
+    return sliced.withColumns(inside).where(keep | is_last).withColumns(outside).withColumns(results)
 
 
 def _frame(group: WindowSpec, order: Sequence[Column], span: str) -> WindowSpec:

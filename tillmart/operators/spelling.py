@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# What two texts that meet in the join have in common. A positive number is the position of a replacement.
-_KNOWN_IS_LONGER = -1
-_KNOWN_IS_SHORTER = 0
-
 
 def one_edit_neighbours(unknown: DataFrame, known: DataFrame, column: str) -> DataFrame:
     """Pair each unknown text with the known ones that one insertion, deletion or replacement turns it into.
@@ -16,28 +12,25 @@ def one_edit_neighbours(unknown: DataFrame, known: DataFrame, column: str) -> Da
     Both sides hold distinct, non-empty texts in ``column``, and no text is on both. The known text comes back
     as ``neighbour``, along with the other columns of ``known``.
 
-    Every text is listed with each of its characters left out in turn. Tagging these variants with the kind
-    and place of the edit makes two texts meet only if they are neighbours, and then exactly once.
+    Every text is listed whole and with each of its characters left out in turn. Neighbours share one of these
+    variants, and the alphabet bounds how many texts can share one.
     """
-    probes = _variants(unknown, F.col(column), whole=_KNOWN_IS_LONGER, shortened=_KNOWN_IS_SHORTER)
-    known = known.withColumnRenamed(column, "neighbour")
-    index = _variants(known, F.col("neighbour"), whole=_KNOWN_IS_SHORTER, shortened=_KNOWN_IS_LONGER)
-    return probes.join(index, ["_variant", "_edit"]).drop("_variant", "_edit")
-
-
-def _variants(rows: DataFrame, text: Column, whole: int, shortened: int) -> DataFrame:
-    position, one = F.col("_position"), F.lit(1)
+    probes = _variants(unknown, column, "_own")
+    index = _variants(known.withColumnRenamed(column, "neighbour"), "neighbour", "_other")
+    own, other = F.col("_own"), F.col("_other")
+    replaced = own["position"] == other["position"]
+    inserted = (own["position"] == 0) & other["ends_run"]
+    deleted = (other["position"] == 0) & own["ends_run"]
+    # The planner sizes both sides as they were before being multiplied, so neither may be broadcast.
+    pairs = probes.hint("merge").join(index, "_variant")
+    return pairs.where(replaced | inserted | deleted).drop("_variant", "_own", "_other")
+
+
+def _variants(rows: DataFrame, column: str, cut: str) -> DataFrame:
+    """Position 0 is the whole text. All characters of a run give one variant, so only its last is counted."""
+    text, position, one = F.col(column), F.col("position"), F.lit(1)
     variant = F.when(position == 0, text).otherwise(F.overlay(text, F.lit(""), position, 1))
-    # Leaving out any character of a run gives the same text, so only the run's last stands for a deletion.
     ends_run = text.substr(position, one) != text.substr(position + 1, one)
-    edits = (
-        F.when(position == 0, F.array(F.lit(whole)))
-        .when(ends_run, F.array(position, F.lit(shortened)))
-        .otherwise(F.array(position))
-    )
-    return (
-        rows.withColumn("_position", F.explode(F.sequence(F.lit(0), F.length(text))))
-        .withColumn("_variant", variant)
-        .withColumn("_edit", F.explode(edits))
-        .drop("_position")
+    return rows.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(text)))).select(
+        *rows.columns, variant.alias("_variant"), F.struct(position, ends_run.alias("ends_run")).alias(cut)
     )

@@ -8,7 +8,12 @@ WITH returned AS (
     FROM ($returns_fact_history)
     GROUP BY 1, 2, 3
 ), called AS (
-    SELECT cliente_clave, anio, mes, count(*) AS rang, count(*) FILTER (atencion_telefonica_estado = 'Contestada') AS spoke
+    SELECT
+        cliente_clave,
+        anio,
+        mes,
+        count(*) AS rang,
+        count(*) FILTER (atencion_telefonica_estado = 'Contestada') AS spoke
     FROM fact_atencion_telefonica JOIN dim_fecha ON fecha_clave = atencion_telefonica_fecha_clave
     GROUP BY 1, 2, 3
 )

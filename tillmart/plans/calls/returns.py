@@ -34,9 +34,10 @@ def calls_before_returns(spark: SparkSession, source: Source, days: int = 7) ->
         .join(tables.read("cuenta", "cod_cuenta", "telefono"), "cod_cuenta", "left")
         .select("cod_documento", "telefono", both_ends.alias("inicio", "sign"))
     )
+    made = tables.read(CALLS, "telefono", "inicio", "atencion_telefonica_estado").where("inicio IS NOT NULL")
     totals = look_back(
         ends,
-        tables.read(CALLS, "atencion_telefonica_clave", "telefono", "inicio", "atencion_telefonica_estado").dropna(subset="inicio"),
+        made,
         ["telefono"],
         "inicio",
         inclusive=False,
@@ -75,7 +76,11 @@ def _returns_per_client_month(tables: Tables) -> DataFrame:
     per_key = (
         load.match_counts()
         .where("products > 0")
-        .groupBy(load.client_key.alias("key"), F.year("fecha_documento").alias("anio"), F.month("fecha_documento").alias("mes"))
+        .groupBy(
+            load.client_key.alias("key"),
+            F.year("fecha_documento").alias("anio"),
+            F.month("fecha_documento").alias("mes"),
+        )
         .agg(
             F.count_distinct("cod_documento").alias("return_documents"),
             F.sum(times(F.col("net"), rows_per_client)).alias("return_net"),

@@ -45,9 +45,9 @@ def missed_call_recovery(spark: SparkSession, source: Source, hours: int = 24) -
     """For each missed call, the caller's next answered one if it came within ``hours``, and how soon."""
     key, start = "atencion_telefonica_clave", F.col("inicio")
     calls = Tables(spark, source).read(CALLS, key, "atencion_telefonica_estado", "telefono", "inicio").dropna()
-    missed = calls.where(was_missed()).select(key, "telefono", start)
+    missed, answered = calls.where(was_missed()).select(key, "telefono", start), calls.where(was_answered())
     next_answer = after(F.min, F.struct(start, key))
-    followed = look_back(missed, calls.where(was_answered()), ["telefono"], "inicio", inclusive=True, answer=next_answer)
+    followed = look_back(missed, answered, ["telefono"], "inicio", inclusive=True, answer=next_answer)
     delay = F.col("answer.inicio") - start
     in_time = delay <= seconds(hours * 3600)
     return followed.select(
@@ -67,7 +67,7 @@ def calls_peak_concurrency(spark: SparkSession, source: Source) -> DataFrame:
     length = sum(F.greatest(F.col(part).cast("long"), F.lit(0)) for part in ("espera_seg", "duracion_seg"))
     changes = (
         Tables(spark, source)
-        .read(CALLS, "atencion_telefonica_clave", "inicio", "espera_seg", "duracion_seg")
+        .read(CALLS, "inicio", "espera_seg", "duracion_seg")
         .where(start.isNotNull() & (length > 0))
         .select(F.stack(F.lit(2), start, F.lit(1), start + seconds(length), F.lit(-1)).alias("moment", "change"))
         .groupBy(moment)

@@ -38,4 +38,5 @@ def _daily_counts(tables: Tables) -> DataFrame:
     """Calls counted per day and status before they meet the calendar. Those without status or year are left out."""
     calls = tables.read("fact_atencion_telefonica", "atencion_telefonica_fecha_clave", "atencion_telefonica_estado")
     days = calls.toDF("fecha_clave", "estado").groupBy("fecha_clave", "estado").agg(F.count("*").alias("calls"))
-    return days.join(tables.read("dim_fecha", "fecha_clave", "anio"), "fecha_clave").where("estado IS NOT NULL AND anio IS NOT NULL")
+    years = tables.read("dim_fecha", "fecha_clave", "anio")
+    return days.join(years, "fecha_clave").where("estado IS NOT NULL AND anio IS NOT NULL")

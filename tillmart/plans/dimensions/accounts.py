@@ -20,10 +20,10 @@ def latest_accounts(accounts: DataFrame) -> DataFrame:
     Undated accounts come last, and ties go to the lowest ``cod_cuenta``.
     """
     edited = F.col("fecha_modificacion")
-    ranked = F.struct(edited.isNull().alias("undated"), latest_first(edited).alias("age"), "cod_cuenta", "nombre", edited)
+    best_first = [edited.isNull().alias("undated"), latest_first(edited).alias("age"), "cod_cuenta"]
     return (
         with_business_key(accounts)
         .groupBy("business_key")
-        .agg(F.min(ranked).alias("latest"), F.count("*").alias("accounts"))
+        .agg(F.min(F.struct(*best_first, "nombre", edited)).alias("latest"), F.count("*").alias("accounts"))
         .select("business_key", "latest.cod_cuenta", "latest.nombre", "latest.fecha_modificacion", "accounts")
     )

@@ -47,11 +47,12 @@ def account_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     accounts = Tables(spark, source).read("cuenta", "cod_cuenta", "numero_identificacion", "telefono", "correo")
     phone = F.trim("telefono")
     values = F.array(client_key("numero_identificacion"), F.when(phone.rlike("[^0]"), phone), F.lower(F.trim("correo")))
-    traits = accounts.select(F.col("cod_cuenta").alias("a"), F.posexplode(values).alias("kind", "value")).where("value != ''")
+    traits = accounts.select(F.col("cod_cuenta").alias("a"), F.posexplode(values).alias("kind", "value"))
+    traits = traits.where("value != ''")
 
     # Linking each holder of a value to its first holder connects them all, with one edge per account.
-    shared = traits.groupBy("kind", "value").agg(F.min("a").alias("b"), F.count("*").alias("holders")).where("holders > 1")
-    edges = join_summary(traits, shared, ["kind", "value"]).select("a", "b")
+    firsts = traits.groupBy("kind", "value").agg(F.min("a").alias("b"), F.count("*").alias("holders"))
+    edges = join_summary(traits, firsts.where("holders > 1"), ["kind", "value"]).select("a", "b")
 
     members = materialize(connected_components(edges).toDF("cod_cuenta", "component"), "account-groups")
     groups = members.groupBy("component").agg(F.min("cod_cuenta").alias("lowest"), F.count("*").alias("size"))

@@ -75,16 +75,17 @@ def dim_producto_inferred_members(spark: SparkSession, source: Source, target: T
         ),
         "missing-products",
     )
+    no_name = F.lit(None).cast("string").alias("producto_nombre")
     with dimension.change() as change:
-        members = change.add(missing.select("producto_clave_alterna", F.lit(None).cast("string").alias("producto_nombre")))
+        members = change.add(missing.select("producto_clave_alterna", no_name))
     return members.drop("producto_nombre").join(missing, "producto_clave_alterna")
 
 
 def _client_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
-    earlier = previous.selectExpr("cliente_clave", "cliente_clave AS previous_clave", "cliente_nombre AS previous_nombre")
+    earlier = previous.selectExpr("cliente_clave", "cliente_clave AS previous_clave", "cliente_nombre AS old_name")
     action = (
         F.when(F.col("previous_clave").isNull(), "inserted")
-        .when(F.col("previous_nombre").eqNullSafe(F.col("cliente_nombre")), "unchanged")
+        .when(F.col("old_name").eqNullSafe(F.col("cliente_nombre")), "unchanged")
         .otherwise("updated")
     )
     return current.join(earlier, "cliente_clave", "left").select(

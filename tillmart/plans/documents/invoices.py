@@ -36,7 +36,8 @@ def return_invoice_match(spark: SparkSession, source: Source) -> DataFrame:
 def over_returned_products(spark: SparkSession, source: Source) -> DataFrame:
     """Invoices of which more units of a product came back than were sold."""
     tables = Tables(spark, source)
-    links = returns(tables, "cod_documento_origen").toDF("return", "invoice").join(invoices(tables).toDF("invoice"), "invoice")
+    links = returns(tables, "cod_documento_origen").toDF("return", "invoice")
+    links = links.join(invoices(tables).toDF("invoice"), "invoice", "left_semi")
     # Each invoice that has returns, and each of those returns, so that the lines are joined only once.
     documents = links.select("invoice", F.explode(F.array("invoice", "return")).alias("cod_documento")).distinct()
 

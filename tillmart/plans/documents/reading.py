@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillmart.functions.amounts import exact_sum, line_net
 from tillmart.functions.codes import INVOICE_TYPE, RETURN_TYPE, has_type

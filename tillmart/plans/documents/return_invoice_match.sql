@@ -3,7 +3,8 @@ WITH returned AS (
 ), sold AS (
     SELECT * FROM ($invoice_headers) JOIN ($distinct_lines) USING (cod_documento)
     WHERE fecha_documento IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY cod_cuenta, cod_producto, fecha_documento ORDER BY cod_documento_detalle) = 1
+    WINDOW same_moment AS (PARTITION BY cod_cuenta, cod_producto, fecha_documento ORDER BY cod_documento_detalle)
+    QUALIFY row_number() OVER same_moment = 1
 )
 SELECT
     r.cod_documento_detalle,

@@ -1,7 +1,7 @@
 WITH lines AS (
     SELECT
         *,
-        CASE WHEN upper(trim(cod_almacen, ' ')) = 'A1BAC3E0-93D7-4B21-85CE-7F20A6D4B100' THEN 1 ELSE 2 END AS empresa_clave,
+        if(upper(trim(cod_almacen, ' ')) = 'A1BAC3E0-93D7-4B21-85CE-7F20A6D4B100', 1, 2) AS empresa_clave,
         CAST(date_trunc('month', fecha_documento) AS DATE) AS month_start,
         CASE forma_pago WHEN 1 THEN 'Contado' WHEN 2 THEN 'Credito' ELSE 'Sin forma pago' END AS tipo
     FROM ($return_headers) JOIN ($distinct_lines) USING (cod_documento)

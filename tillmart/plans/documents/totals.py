@@ -9,7 +9,6 @@ from tillmart.functions import codes
 from tillmart.functions.amounts import MONEY, QUANTITY, exact_sum, line_net, line_total
 from tillmart.functions.clock import month_start
 from tillmart.functions.keys import canonical
-from tillmart.operators.joins import Lookup
 from tillmart.operators.quantiles import median, with_positions
 from tillmart.operators.ranking import top_per_group, with_rank
 from tillmart.plans.documents.reading import NET_COLUMNS, lines_of, returns, returns_and_invoices, with_net
@@ -19,28 +18,6 @@ from tillmart.sources import Source, Tables
 _SKETCH_BITS = 14
 
 
-def returns_line_tax_rates(spark: SparkSession, source: Source) -> DataFrame:
-    """Each return line once, with its tax rates in a list, so that sums aren't multiplied by tax rows."""
-    tables = Tables(spark, source)
-    lines = lines_of(tables, returns(tables), *NET_COLUMNS)
-    line_key = F.col("cod_documento_detalle")
-    taxes = tables.read("documento_detalle_impuesto").withColumn("is_tax_row", F.lit(True))
-    return (
-        Lookup(taxes, line_key, ["tarifa", "is_tax_row"])
-        .optional(lines, line_key)
-        .groupBy(*lines.columns)
-        .agg(F.count("is_tax_row").alias("tax_rows"), F.sort_array(F.collect_set("tarifa")).alias("tarifas"))
-        .select(
-            line_key,
-            "cod_documento",
-            "tax_rows",
-            "tarifas",
-            codes.tax_class(F.array_max("tarifas")).alias("tipo_iva"),
-            line_net().alias("net"),
-        )
-    )
-
-
 def returns_monthly_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Returns by company, month and payment type, with subtotals and a grand total."""
     tables = Tables(spark, source)
@@ -96,7 +73,8 @@ def product_return_rate(spark: SparkSession, source: Source) -> DataFrame:
     """Units returned against units invoiced for every product, and how many accounts returned it."""
     tables = Tables(spark, source)
     is_return, units = F.col("is_return"), F.col("cantidad")
-    headers = returns_and_invoices(tables, "cod_cuenta").withColumn("cod_cuenta", F.when(is_return, F.col("cod_cuenta")))
+    returning_account = F.when(is_return, F.col("cod_cuenta"))
+    headers = returns_and_invoices(tables, "cod_cuenta").withColumn("cod_cuenta", returning_account)
     invoiced, returned = F.col("invoiced"), F.col("returned")
     rate = F.when(invoiced > 0, returned.cast("double") / invoiced.cast("double"))
     return (

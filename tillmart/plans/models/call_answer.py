@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillmart.functions.clock import midnight
+from tillmart.functions.clock import in_days, midnight
 from tillmart.functions.codes import was_answered, was_missed
 from tillmart.plans.models.evaluation import report_quality
 from tillmart.scratch import scratch_path
@@ -41,10 +41,15 @@ def fit_call_answer(spark: SparkSession, source: Source, path: Target, before: d
 
 
 def score_call_answer(
-    spark: SparkSession, source: Source, model: Target, target: Target | None = None, start: date = LEARN_BEFORE
+    spark: SparkSession,
+    source: Source,
+    model: Target,
+    target: Target | None = None,
+    start: date = LEARN_BEFORE,
+    end: date | None = None,
 ) -> DataFrame:
-    """Score the calls from ``start`` on with a saved model, and log its quality."""
-    calls = _decided_calls(Tables(spark, source), F.col("inicio") >= midnight(start))
+    """Score the calls from ``start`` up to ``end``, if given, with a saved model, and log its quality."""
+    calls = _decided_calls(Tables(spark, source), in_days(F.col("inicio"), start, end))
     scores = calls.join(Table(spark, model).read(), "slot").drop("slot")
     scores = publish(scores, target, "call-answer")
     report_quality(scores, "answered")

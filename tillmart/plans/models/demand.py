@@ -33,7 +33,8 @@ def product_demand_forecast(
     """
     units, week = F.col("cantidad"), F.floor(F.datediff("fecha", F.lit(first_week)) / 7)
     sales = Tables(spark, source).read("venta01", "cod_produc", "fecha", "cantidad").dropna()
-    sales = sales.where((units > 0) & is_finite(units) & (F.col("fecha") < midnight(first_week + timedelta(weeks=weeks))))
+    horizon = midnight(first_week + timedelta(weeks=weeks))
+    sales = sales.where((units > 0) & is_finite(units) & (F.col("fecha") < horizon))
 
     weight = F.when(week < 0, smoothing * F.pow(1 - smoothing, -1 - week))
     sold = (F.coalesce(F.sum(F.when(week == ahead, thousandths(units))) / 1000, F.lit(0.0)) for ahead in range(weeks))
@@ -43,6 +44,7 @@ def product_demand_forecast(
     forecasts = (
         products.dropna(subset="forecast")
         .select("*", F.posexplode("sold").alias("ahead", "actual"))
-        .select("cod_produc", F.date_add(F.lit(first_week), F.col("ahead") * 7).alias("week_start"), "actual", "forecast")
+        .withColumn("week_start", F.date_add(F.lit(first_week), F.col("ahead") * 7))
+        .select("cod_produc", "week_start", "actual", "forecast")
     )
     return publish(forecasts, target, "demand-forecast")

@@ -12,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmart.functions.clock import midnight, seconds
+from tillmart.functions.clock import in_days, midnight, seconds
 from tillmart.functions.codes import payment_label
 from tillmart.functions.keys import canonical
 from tillmart.plans.documents.invoices import first_returns
@@ -54,8 +54,7 @@ def score_return_risk(
     end: date = SCORE_BEFORE,
 ) -> DataFrame:
     """Score the invoices from ``start`` up to ``end`` with a saved model, and log its quality."""
-    dated = F.col("fecha_documento")
-    examples = _examples(Tables(spark, source), (dated >= midnight(start)) & (dated < midnight(end)))
+    examples = _examples(Tables(spark, source), in_days(F.col("fecha_documento"), start, end))
     probability = vector_to_array(F.col("probability"))[1].alias("probability")
     scores = PipelineModel.load(os.fspath(model)).transform(examples)
     scores = publish(scores.select("cod_documento", "returned", probability), target, "return-risk")

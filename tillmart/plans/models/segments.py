@@ -40,7 +40,8 @@ class SegmentModel(NamedTuple):
         with temporary_scratch(activity.sparkSession, "segment-points") as scratch:
             points = scratch.keep(activity.groupBy(*FEATURES).count())
             points = points.select(array_to_vector(F.array(*scaling._point())).alias("features"), "count")
-            clusters = KMeans(k=segments, weightCol="count", seed=seed, maxIter=50, tol=0.01).fit(points)
+            # The default solver fails when there are fewer distinct points than segments.
+            clusters = KMeans(k=segments, weightCol="count", seed=seed, maxIter=50, tol=0.01, solver="row").fit(points)
         return scaling._replace(centres=sorted(centre.tolist() for centre in clusters.clusterCenters()))
 
     @classmethod
@@ -78,7 +79,9 @@ def account_activity(spark: SparkSession, source: Source, as_of: date = AS_OF) -
     )
 
 
-def account_segments(spark: SparkSession, source: Source, model: Target | None = None, as_of: date = AS_OF) -> DataFrame:
+def account_segments(
+    spark: SparkSession, source: Source, model: Target | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Split the accounts into five segments, and save the scaling and the centres as the table at ``model``."""
     activity = materialize(account_activity(spark, source, as_of), "account-activity")
     fitted = SegmentModel.fit(activity)

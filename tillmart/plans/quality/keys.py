@@ -89,16 +89,18 @@ def frequent_products_approx(spark: SparkSession, source: Source) -> DataFrame:
     size, merged in lanes so that no task receives one from every other. Products down to 0.4% may appear too.
     """
     lines = Tables(spark, source).read("vista_documento_detalle", "cod_producto").dropna()
+    sketch = F.expr(f"approx_top_k(code, {_TRACKED_PRODUCTS}, {_TRACKED_PRODUCTS})")
     lanes = (
-        lines.select(canonical("cod_producto").alias("code"), F.pmod(F.spark_partition_id(), _SKETCH_LANES).alias("lane"))
+        lines.select(canonical("cod_producto").alias("code"), (F.spark_partition_id() % _SKETCH_LANES).alias("lane"))
         .groupBy("lane")
-        .agg(F.expr(f"approx_top_k(code, {_TRACKED_PRODUCTS}, {_TRACKED_PRODUCTS})").alias("top"), F.count("*").alias("rows"))
+        .agg(sketch.alias("top"), F.count("*").alias("rows"))
     )
     # The lane's exact size travels as one more item, whose code is null.
     all_rows = F.struct(F.lit(None).cast("string").alias("item"), F.col("rows").alias("count"))
     counts = lanes.select(F.inline(F.array_append("top", all_rows))).groupBy("item").agg(F.sum("count").alias("count"))
     # At most 250 products can hold 0.4% each, so nothing beyond them and the total can qualify.
-    leaders = counts.orderBy(F.desc("count"), "item").limit(251).withColumn("total", F.max("count").over(Window.partitionBy()))
+    leaders = counts.orderBy(F.desc("count"), "item").limit(251)
+    leaders = leaders.withColumn("total", F.max("count").over(Window.partitionBy()))
     frequent = leaders.where(F.col("item").isNotNull() & (F.col("count") >= 0.0045 * F.col("total")))
     return frequent.toDF("cod_producto", "estimated_rows", "total_rows")
 

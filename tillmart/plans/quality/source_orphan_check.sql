@@ -12,7 +12,8 @@ WITH links (link_name) AS (
     UNION ALL
     SELECT 'document_account', cod_cuenta, cod_cuenta IN (SELECT cod_cuenta FROM cuenta) FROM vista_documento
     UNION ALL
-    SELECT 'document_contact', cod_responsable, cod_responsable IN (SELECT cod_contacto FROM contacto) FROM vista_documento
+    SELECT 'document_contact', cod_responsable, cod_responsable IN (SELECT cod_contacto FROM contacto)
+    FROM vista_documento
     UNION ALL
     SELECT
         'call_date',

@@ -13,6 +13,7 @@ from tillmart.plans.returns_fact.table import DATE_KEY, NET, FactTable
 from tillmart.scratch import materialize, scratch_path
 from tillmart.sinks.table import Table, Target, publish
 from tillmart.sources import Source, Tables
+from tillmart.sources.schemas import declared
 
 # The lookups of a load in their order, each with the column that counts a line's matches in it.
 _LOOKUPS = {"tax": "tax_rows", "employee": "employees", "client": "clients", "product": "products"}
@@ -47,12 +48,8 @@ def returns_load_quarantine(
 
     The dropped lines are written, with their source columns, to the table at ``target``.
     """
-    tables = Tables(spark, source)
-    load, lines = FactRows(tables, rules), tables.read("vista_documento_detalle")
-    headers = load.employees.count_matches(load.headers, load.employee_key, "employees")
-    headers = load.clients.count_matches(headers, load.client_key, "clients")
-    matched = load.products.count_matches(lines.join(headers, "cod_documento"), load.product_key, "products")
-
+    matched = FactRows(Tables(spark, source), rules).lines_with_matches()
+    source_columns = declared("vista_documento_detalle").names
     account, dropped = F.col("identificacion_cuenta"), F.col("products") == 0
     faults = F.array(
         _fault("unknown_product", dropped, F.col("cod_producto")),
@@ -61,10 +58,10 @@ def returns_load_quarantine(
         _fault("unknown_client", account.isNotNull() & (F.col("clients") == 0), account),
         _fault("missing_amount", line_net().isNull(), F.lit(None).cast("string")),
     )
-    findings = matched.select(*lines.columns, dropped.alias("dropped"), F.inline(faults)).dropna(subset="reason")
+    findings = matched.select(*source_columns, dropped.alias("dropped"), F.inline(faults)).dropna(subset="reason")
     findings = materialize(findings.distinct(), "load-findings")
 
-    publish(findings.where(F.col("reason") == "unknown_product").select(*lines.columns), target, "quarantine")
+    publish(findings.where(F.col("reason") == "unknown_product").select(*source_columns), target, "quarantine")
     return findings.select("cod_documento_detalle", "reason", "cod_documento", "raw_value", "dropped")
 
 
@@ -94,7 +91,8 @@ def returns_fact_reconciliation(
     )
     if fact is None:
         return days
-    stored = fact.read().groupBy(F.col(DATE_KEY).alias("fecha_clave")).agg(F.count("*").alias("rows"), F.sum(NET).alias("net"))
+    stored_days = fact.read().groupBy(F.col(DATE_KEY).alias("fecha_clave"))
+    stored = stored_days.agg(F.count("*").alias("rows"), F.sum(NET).alias("net"))
     totals = {"fact_rows": F.coalesce("rows", F.lit(0)), "fact_net": F.coalesce("net", F.lit(0).cast(MONEY))}
     return days.join(stored, "fecha_clave", "left").withColumns(totals).select(*days.columns)
 

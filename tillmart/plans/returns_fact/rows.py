@@ -1,7 +1,8 @@
 """From operational documents to fact rows.
 
-Headers are filtered and joined to accounts and contacts first, while there is one row per document. Lines
-and tax rows, the two large tables, then take part in one join each.
+Headers are filtered and joined to accounts and contacts first, while there is one row per document. They are
+then written to the scratch folder: the planner can't estimate a join's size, and with the true one it spares
+the lines their shuffle whenever the window is small. Lines and tax rows take part in one join each.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from tillmart.functions.keys import canonical, identification_number, verbatim
 from tillmart.operators.columns import fill_blank_text, prefix_columns, rename_columns
 from tillmart.operators.joins import Lookup
 from tillmart.plans.returns_fact.rules import LoadRules
+from tillmart.scratch import materialize
 from tillmart.sources import Tables
 from tillmart.sources.schemas import AMOUNT, INT, LONG, TEXT, columns
 
@@ -92,25 +94,29 @@ def return_headers(tables: Tables, rules: LoadRules) -> DataFrame:
         )
         .join(contacts.toDF("cod_responsable", "identificacion_empleado"), "cod_responsable", "left")
         .join(accounts.toDF("cod_cuenta", "identificacion_cuenta"), "cod_cuenta", "left")
+        .drop("cod_responsable", "cod_cuenta")
     )
 
 
 class FactRows:
     """The stages that turn document lines into fact rows.
 
-    One instance can serve many sets of lines, as a stream needs. ``headers`` narrows or replaces the
-    result of ``return_headers``.
+    One instance can serve many sets of lines, as a stream needs. ``only`` is a further condition on the headers.
     """
 
-    def __init__(self, tables: Tables, rules: LoadRules, headers: DataFrame | None = None) -> None:
+    def __init__(self, tables: Tables, rules: LoadRules, only: Column | None = None) -> None:
         self.tables = tables
         self.rules = rules
-        self.headers = return_headers(tables, rules) if headers is None else headers
+        self._headers = return_headers(tables, rules).where(F.lit(True) if only is None else only)
         self._comparable = verbatim if rules.exact_keys else canonical
         self.employee_key = self._comparable("identificacion_empleado")
         self.client_key = self._comparable(identification_number("identificacion_cuenta"))
         self.product_key = self._comparable("cod_producto")
 
+    @cached_property
+    def headers(self) -> DataFrame:
+        return materialize(self._headers, "return-headers")
+
     @cached_property
     def taxes(self) -> Lookup:
         return Lookup(self.tables.read("documento_detalle_impuesto"), F.col("cod_documento_detalle"), ["tarifa"])
@@ -147,22 +153,23 @@ class FactRows:
         rows = prefix_columns(rows, "devolucion_").select(*FACT_SCHEMA.names)
         return fill_blank_text(rows) if self.rules.fill_blank else rows
 
+    def lines_with_matches(self) -> DataFrame:
+        """The return lines as delivered, with their numbers of matching ``employees``, ``clients`` and ``products``."""
+        headers = self._headers.drop("empresa_clave", "numero_documento", "estado", "tipo")
+        headers = self.employees.count_matches(headers, self.employee_key, "employees")
+        headers = materialize(self.clients.count_matches(headers, self.client_key, "clients"), "return-headers")
+        lines = self.tables.read("vista_documento_detalle").join(headers, "cod_documento")
+        return self.products.count_matches(lines, self.product_key, "products")
+
     def match_counts(self) -> DataFrame:
         """One row per distinct return line, with its ``net`` and what each stage would do with it.
 
         ``copies`` is how often the source delivers the line; ``tax_rows``, ``employees``, ``clients`` and
         ``products`` count its matches. Totals over the fact follow from these without multiplying any row.
         """
-        headers = self.employees.count_matches(self.headers, self.employee_key, "employees")
-        headers = self.clients.count_matches(headers, self.client_key, "clients")
-        described = ["fecha_documento", "identificacion_cuenta", "employees", "clients", "cod_producto"]
-        lines = (
-            self.tables.read("vista_documento_detalle")
-            .join(headers, "cod_documento")
-            .groupBy("cod_documento", "cod_documento_detalle", *described, line_net().alias("net"))
-            .agg(F.count("*").alias("copies"))
-        )
-        lines = self.products.count_matches(lines, self.product_key, "products")
+        described = ["cod_documento", "fecha_documento", "identificacion_cuenta", "employees", "clients", "products"]
+        lines = self.lines_with_matches().groupBy("cod_documento_detalle", *described, line_net().alias("net"))
+        lines = lines.agg(F.count("*").alias("copies"))
         return self.taxes.count_matches(lines, F.col("cod_documento_detalle"), "tax_rows")
 
     def _dimension(self, table: str, key: str) -> Lookup:

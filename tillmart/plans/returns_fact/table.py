@@ -13,7 +13,6 @@ from pyspark.sql.types import StructType
 
 from tillmart.functions.clock import month_of_date_key
 from tillmart.operators.columns import calendar_values, require_columns
-from tillmart.operators.joins import join_summary
 from tillmart.plans.returns_fact.rows import FACT_SCHEMA
 from tillmart.scratch import materialize, scratch_path, temporary_scratch
 from tillmart.sinks.table import Table, Target
@@ -96,7 +95,8 @@ class FactTable(Table):
             stale = scratch.keep(loads.withColumn("latest", latest).where("as_of < latest"))
             removed, months = stale.agg(F.coalesce(F.sum("count"), F.lit(0)), F.collect_set(MONTH)).first()
             if removed:
-                self.replace_partitions(months, self.read_partitions(months).join(stale, [DOCUMENT, "as_of"], "left_anti"))
+                current = self.read_partitions(months).join(stale, [DOCUMENT, "as_of"], "left_anti")
+                self.replace_partitions(months, current)
         log.info("Removed %d rows of superseded loads", removed)
         return removed
 
@@ -114,8 +114,8 @@ class FactTable(Table):
         A document is unchanged if every distinct row of it occurs equally often on both sides. It is looked
         for in all months, since its date may be what changed, but that search reads only the document key.
         """
-        sought = batch.select(DOCUMENT).distinct()
-        months = calendar_values(join_summary(self.read(), sought, DOCUMENT, "left_semi"), MONTH)
+        places = self.read().select(DOCUMENT, MONTH).distinct()
+        months = calendar_values(places.join(batch.select(DOCUMENT).distinct(), DOCUMENT), MONTH)
         sides = self.read_partitions(months).unionByName(batch, allowMissingColumns=True)
         is_stored = F.col("devolucion_clave").isNotNull()
         copies = sides.groupBy(*FACT_SCHEMA.names, MONTH).agg(

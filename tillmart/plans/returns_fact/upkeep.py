@@ -15,7 +15,7 @@ from tillmart.functions.clock import month_key
 from tillmart.functions.codes import has_type
 from tillmart.functions.keys import canonical, client_key
 from tillmart.operators.joins import join_summary
-from tillmart.plans.returns_fact.rows import FactRows, return_headers
+from tillmart.plans.returns_fact.rows import FactRows
 from tillmart.plans.returns_fact.rules import LoadRules
 from tillmart.plans.returns_fact.table import CLIENT, DOCUMENT, MONTH, NET, FactTable
 from tillmart.scratch import temporary_scratch
@@ -57,11 +57,10 @@ def backfill(
     finished = sorted(month for month in returns if _backfill_id(month) in fact.loads)
     pending = sorted(returns.keys() - finished)
 
-    headers = return_headers(tables, rules)
     per_pass = max(1, math.ceil(len(pending) / passes))
     for start in range(0, len(pending), per_pass):
         months = pending[start : start + per_pass]
-        rows = FactRows(tables, rules, headers.where(month_key("fecha_documento").isin(months))).build()
+        rows = FactRows(tables, rules, only=month_key("fecha_documento").isin(months)).build()
         fact.replace_months(months, rows, rules.as_of, loads=map(_backfill_id, months))
         log.info("Published the months %s", months)
         if on_published:

@@ -1,6 +1,6 @@
 -- Every dated return line with its labels and values, once per tax row.
 SELECT
-    CASE WHEN upper(trim(h.cod_almacen, ' ')) = 'A1BAC3E0-93D7-4B21-85CE-7F20A6D4B100' THEN 1 ELSE 2 END AS empresa_clave,
+    if(upper(trim(h.cod_almacen, ' ')) = 'A1BAC3E0-93D7-4B21-85CE-7F20A6D4B100', 1, 2) AS empresa_clave,
     (SELECT numero_identificacion FROM cuenta WHERE cod_cuenta = h.cod_cuenta) AS identificacion_cuenta,
     (SELECT numero_identificacion FROM contacto WHERE cod_contacto = h.cod_responsable) AS identificacion_empleado,
     h.prefijo_numero AS numero_documento,

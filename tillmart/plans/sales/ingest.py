@@ -49,9 +49,9 @@ def rank_products_from_files(
     if not reports or not set(reports) <= RANKINGS.keys():
         raise ValueError(f"Can't run the reports {list(reports)}; choose from {', '.join(RANKINGS)}")
     target = os.fspath(target or scratch_path(spark, "rankings"))
-    charts = []
+    files, charts = {"venta01": DbfFiles(sales), "producto": DbfFiles(products)}, []
     with temporary_scratch(spark, "sales-summary") as scratch:
-        summary = scratch.keep(product_sales_summary(spark, {"venta01": DbfFiles(sales), "producto": DbfFiles(products)}))
+        summary = scratch.keep(product_sales_summary(spark, files))
         for report in dict.fromkeys(reports):
             best = best_products(summary.withColumnRenamed(RANKINGS[report], "measure"), "measure")
             charts.append(publish(best.select(F.lit(report).alias("report"), "*"), f"{target}/{report}", report))

@@ -37,7 +37,9 @@ def price_quantity_correlation(spark: SparkSession, source: Source) -> DataFrame
     # Rank deviations are exact, so they tell a constant variable from one that barely varies.
     spearman = _correlation("venta1_rank", "cantidad_rank")
     pearson = F.when(spearman.isNotNull(), _correlation("venta1_value", "cantidad_value"))
-    return points.groupBy("grupo").agg(F.sum("pairs").alias("pairs"), pearson.alias("pearson"), spearman.alias("spearman"))
+    return points.groupBy("grupo").agg(
+        F.sum("pairs").alias("pairs"), pearson.alias("pearson"), spearman.alias("spearman")
+    )
 
 
 def price_quantity_sample(spark: SparkSession, source: Source, size: int = 500, seed: int = 0) -> DataFrame:
@@ -106,7 +108,8 @@ def price_elasticity_fit(spark: SparkSession, source: Source) -> DataFrame:
 
 def sale_value_quantiles_approx(spark: SparkSession, source: Source) -> DataFrame:
     """Median, 90th and 99th percentile of each product's sale values, each within 0.1% of its true position."""
-    sales = Tables(spark, source).read("venta01", "cod_produc", "valorbase").dropna().where(is_finite(F.col("valorbase")))
+    sales = Tables(spark, source).read("venta01", "cod_produc", "valorbase")
+    sales = sales.where(F.col("cod_produc").isNotNull() & is_finite(F.col("valorbase")))
     percents = (50, 90, 99)
     values = F.percentile_approx("valorbase", [percent / 100 for percent in percents], accuracy=1000)
     return sales.groupBy("cod_produc").agg(

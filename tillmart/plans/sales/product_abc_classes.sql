@@ -6,7 +6,12 @@ WITH products AS (
     GROUP BY cod_produc
     HAVING revenue > 0
 ), ranked AS (
-    SELECT *, row_number() OVER best_first AS place, sum(revenue) OVER best_first AS so_far, sum(revenue) OVER () AS total
+    SELECT
+        *,
+        row_number() OVER best_first AS place,
+        sum(revenue) OVER best_first AS so_far,
+        so_far - revenue AS ahead,
+        sum(revenue) OVER () AS total
     FROM products
     WINDOW best_first AS (ORDER BY revenue DESC, cod_produc)
 )
@@ -15,5 +20,5 @@ SELECT
     place,
     revenue,
     CAST(so_far AS DOUBLE) / CAST(total AS DOUBLE) AS cumulative_share,
-    CASE WHEN so_far - revenue < 0.8 * total THEN 'A' WHEN so_far - revenue < 0.95 * total THEN 'B' ELSE 'C' END AS abc_class
+    CASE WHEN ahead < 0.8 * total THEN 'A' WHEN ahead < 0.95 * total THEN 'B' ELSE 'C' END AS abc_class
 FROM ranked

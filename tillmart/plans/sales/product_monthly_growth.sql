@@ -1,5 +1,8 @@
 WITH months AS (
-    SELECT cod_produc, date_trunc('month', fecha) AS period, sum(CAST(CAST(cantidad AS VARCHAR) AS DECIMAL(38, 3))) AS units
+    SELECT
+        cod_produc,
+        date_trunc('month', fecha) AS period,
+        sum(CAST(CAST(cantidad AS VARCHAR) AS DECIMAL(38, 3))) AS units
     FROM venta01
     WHERE cod_produc IS NOT NULL AND fecha IS NOT NULL AND isfinite(cantidad)
     GROUP BY 1, 2

@@ -38,7 +38,8 @@ def snapshot_calls(spark: SparkSession, target: Target, database: str = "warehou
 
     snapshot = Table(spark, target, schema=schema)
     copied = snapshot.marks.get(_HIGHEST_KEY)
-    new = warehouse.key_range(spark, calls if copied is None else subquery(f"SELECT * FROM {calls} WHERE {key} > {copied}"), key)
+    uncopied = calls if copied is None else subquery(f"SELECT * FROM {calls} WHERE {key} > {copied}")
+    new = warehouse.key_range(spark, uncopied, key)
     if new.rows:
         fetched = subquery(f"SELECT * FROM {calls} WHERE {key} BETWEEN {new.lowest} AND {new.highest}")
         snapshot.append(warehouse.read(spark, fetched, schema, CALL_COLUMNS[0]), marks={_HIGHEST_KEY: new.highest})

@@ -7,12 +7,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# One product, account or document can hold a third of a table. Adaptive execution cuts such a join
-# partition into pieces, but out of the box only when no later step would need a shuffle because of it.
-SKEW_DEFAULTS = {
+JOIN_DEFAULTS = {
+    # One product, account or document can hold a third of a table. Adaptive execution cuts such a partition
+    # into pieces, but out of the box only when no later step would need a shuffle because of it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Where every partition of one side turns out this small, hash it and spare the large side its sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 
@@ -22,7 +24,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()
-    set_defaults(spark, SKEW_DEFAULTS)
+    set_defaults(spark, JOIN_DEFAULTS)
     return spark
 
 

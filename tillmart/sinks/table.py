@@ -93,7 +93,7 @@ class Table:
         return [f"{self._data.uri}/{folder}" for folder in self._commit.folders]
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced, failed and still running writes, for a retention job to judge by their age."""
+        """Folders of replaced, failed and still running writes, for a retention job to clear once they are old."""
         used = {folder.partition("/")[0] for folder in self._commit.folders}
         return [f"{self._data.uri}/{name}" for name in self._data.names() if name not in used]
 

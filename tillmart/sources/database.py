@@ -15,6 +15,7 @@ from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 from tillmart.errors import ConfigurationError, SchemaError
 from tillmart.operators.columns import conform, require_columns
 from tillmart.session import is_single_process
+from tillmart.sources.schemas import declared
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +35,7 @@ class KeyRange(NamedTuple):
 class Database:
     """A database behind a JDBC URL.
 
-    ``properties`` go to Spark's JDBC reader and writer (``user``, ``password``, ``driver`` and so on).
+    ``properties`` go to Spark's JDBC reader and writer (``user``, ``password`` and so on).
     ``connections`` is the most that one read or write opens at a time. With ``pascal_case``, the table
     ``vista_documento`` is looked for as ``VistaDocumento``. Columns are found under either spelling.
     """
@@ -51,7 +52,8 @@ class Database:
         ``url`` is required; ``connections`` and ``pascalCase`` are optional; all others are properties.
         """
         prefix = f"{SETTINGS_PREFIX}.{name}."
-        settings = {key.removeprefix(prefix): value for key, value in spark.conf.getAll.items() if key.startswith(prefix)}
+        everything = spark.conf.getAll
+        settings = {key.removeprefix(prefix): everything[key] for key in everything if key.startswith(prefix)}
         if "url" not in settings:
             raise ConfigurationError(f"No database is named {name}: {prefix}url is not set")
         url = settings.pop("url")
@@ -68,8 +70,8 @@ class Database:
         return table.title().replace("_", "") if self.pascal_case else table
 
     def read_table(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-        """The columns of ``schema``, read in ranges of the first. Filters and column lists reach the database."""
-        return self.read(spark, self.table_name(table), schema, split_by=schema.names[0])
+        """The columns of ``schema``, read in ranges of the table's key. Filters reach the database."""
+        return self.read(spark, self.table_name(table), schema, split_by=declared(table).names[0])
 
     def query(self, spark: SparkSession, select: str, split_by: str | None = None) -> DataFrame:
         """The result of a SELECT. Name an integer or GUID column of it to read a large one in parallel."""
@@ -83,7 +85,8 @@ class Database:
         rows = spark.read.jdbc(self.url, relation, properties=options)
         if split_by and self.connections > 1:
             (key,) = matching_fields(rows.schema, [split_by], relation)
-            rows = spark.read.jdbc(self.url, relation, predicates=self._splits(spark, relation, key), properties=options)
+            splits = self._splits(spark, relation, key)
+            rows = spark.read.jdbc(self.url, relation, predicates=splits, properties=options)
         if schema is None:
             return rows
         stored = matching_fields(rows.schema, schema.names, relation)

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tillmart.errors import ConfigurationError
 from tillmart.files import Location
 from tillmart.operators.columns import conform, require_columns
-from tillmart.session import SKEW_DEFAULTS, set_defaults
+from tillmart.session import JOIN_DEFAULTS, set_defaults
 from tillmart.sources import schemas
 from tillmart.sources.dbf import read_dbf
 
@@ -45,6 +45,16 @@ class ParquetFolder:
         return spark.read.schema(schema).parquet(location.uri)
 
 
+@dataclass(frozen=True)
+class CatalogSchema:
+    """Tables or views in a schema of Spark's catalog. Bucketed by their join keys, they join without a shuffle."""
+
+    name: str
+
+    def read_table(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+        return conform(spark.table(f"{self.name}.{table}"), schema, f"{self.name}.{table}")
+
+
 @dataclass(frozen=True)
 class DbfFiles:
     """The dBase file, or the folder of such files, that holds one till table."""
@@ -66,11 +76,11 @@ def by_system(
 class Tables:
     """The input tables of a job, each read under its declared schema.
 
-    Every job starts here, so this also gives the session the skew settings that the jobs' joins count on.
+    Every job starts here, so this also gives the session the settings that the jobs' joins count on.
     """
 
     def __init__(self, spark: SparkSession, source: Source) -> None:
-        set_defaults(spark, SKEW_DEFAULTS)
+        set_defaults(spark, JOIN_DEFAULTS)
         self.spark = spark
         if isinstance(source, Tables):
             source = source._places

@@ -58,6 +58,7 @@ def keep_call_episodes(
     episodes = episode_table(calls.sparkSession, target)
     begun, gap = F.col("inicio"), seconds(EPISODE_GAP_MINUTES * 60)
     first_period, last_period = period(F.col("first_call_at")), period(F.col("last_call_at"))
+    own_period = F.when(first_period == last_period, first_period).otherwise(_ACROSS_PERIODS)
 
     def merge(batch: Batch) -> None:
         if not batch.is_new_to(episodes):
@@ -65,10 +66,11 @@ def keep_call_episodes(
         reached = calendar_values(batch.rows, F.explode(F.array(period(begun - gap), period(begun + gap))))
         periods = [_ACROSS_PERIODS, *reached]
         pieces = episodes.read_partitions(periods).drop("period").unionByName(_pieces(batch.rows))
-        merged = _joined(pieces).withColumn("period", F.when(first_period == last_period, first_period).otherwise(_ACROSS_PERIODS))
-        episodes.replace_partitions(periods, merged.hint("rebalance", "period"), marks=batch.marks)
+        merged = _joined(pieces).withColumn("period", own_period).hint("rebalance", "period")
+        episodes.replace_partitions(periods, merged, marks=batch.marks)
 
-    return start(calls.dropna(subset=["telefono", "inicio"]).select("telefono", begun, was_answered().alias("answered")), target, merge, every)
+    usable = calls.dropna(subset=["telefono", "inicio"])
+    return start(usable.select("telefono", begun, was_answered().alias("answered")), target, merge, every)
 
 
 def _pieces(calls: DataFrame) -> DataFrame:

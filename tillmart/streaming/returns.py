@@ -9,10 +9,9 @@ from pyspark.sql.types import DecimalType
 
 from tillmart.functions.amounts import exact_sum, line_net
 from tillmart.functions.codes import RETURN_TYPE, has_type
-from tillmart.plans.returns_fact.rows import FactRows, return_headers
+from tillmart.plans.returns_fact.rows import FactRows
 from tillmart.plans.returns_fact.rules import LoadRules
 from tillmart.plans.returns_fact.table import FactTable
-from tillmart.scratch import materialize
 from tillmart.sinks import KeyedTable
 from tillmart.sinks.table import Target
 from tillmart.sources import Source, Tables
@@ -27,11 +26,10 @@ def load_arriving_lines(
 ) -> StreamingQuery:
     """Append the fact rows of each batch of document lines to the fact table at ``target``.
 
-    The other tables of ``source`` are static. The window's returns are picked from the headers once, at the start.
+    The other tables of ``source`` are static. The window's returns are picked from the headers only once.
     """
     tables, rules = Tables(lines.sparkSession, source), rules or LoadRules()
-    rows = FactRows(tables, rules, headers=materialize(return_headers(tables, rules), "return-headers"))
-    fact = FactTable(tables.spark, target)
+    rows, fact = FactRows(tables, rules), FactTable(tables.spark, target)
 
     def load(batch: Batch) -> None:
         if batch.is_new_to(fact):
@@ -44,22 +42,25 @@ def return_totals_table(spark: SparkSession, path: Target) -> KeyedTable:
     return KeyedTable(spark, path, TOTALS_SCHEMA, ["cod_documento"])
 
 
-def keep_return_totals(headers: DataFrame, lines: DataFrame, target: Target, every: str | None = None) -> StreamingQuery:
+def keep_return_totals(
+    headers: DataFrame, lines: DataFrame, target: Target, every: str | None = None
+) -> StreamingQuery:
     """Keep each return's number of lines and net value current, whether its header or its lines come first.
 
     The streams are not joined, which would hold every line in state. They feed one aggregate per document,
     and a document is published from the moment its header has come. Of a line, only its id is remembered.
     """
-    returns = headers.where(has_type(RETURN_TYPE)).select("cod_documento", "fecha_documento", F.lit(True).alias("is_header"))
-    valued = lines.select("cod_documento_detalle", "cod_documento", line_net().alias("net"), F.lit(False).alias("is_header"))
+    returns = headers.where(has_type(RETURN_TYPE)).select("cod_documento", "fecha_documento")
+    valued = lines.select("cod_documento_detalle", "cod_documento", line_net().alias("net"))
+    is_header = F.col("cod_documento_detalle").isNull()
     totals = (
         returns.unionByName(valued.dropDuplicates(["cod_documento_detalle"]), allowMissingColumns=True)
         .groupBy("cod_documento")
         .agg(
             F.max("fecha_documento").alias("fecha_documento"),
-            F.count_if(~F.col("is_header")).alias("return_lines"),
+            F.count_if(~is_header).alias("return_lines"),
             exact_sum(F.col("net")).alias("net_total"),
-            F.bool_or("is_header").alias("has_header"),
+            F.bool_or(is_header).alias("has_header"),
         )
         .where("has_header")
         .drop("has_header")

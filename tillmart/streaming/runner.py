@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillmart.errors import ConfigurationError
 from tillmart.files import Location
 from tillmart.operators.columns import require_columns
-from tillmart.session import SKEW_DEFAULTS, temporary_defaults
+from tillmart.session import JOIN_DEFAULTS, temporary_defaults
 from tillmart.sinks import KeyedTable, Table
 from tillmart.sinks.table import Target
 from tillmart.sources.schemas import declared
@@ -26,6 +26,7 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -43,7 +44,7 @@ class Batch:
 
     def is_new_to(self, table: Table | KeyedTable) -> bool:
         if table.marks.get("stream", self.stream_id) != self.stream_id:
-            raise ConfigurationError("The table was filled under another checkpoint; this one would load its files again")
+            raise ConfigurationError("The table was filled under another checkpoint; this one would double its rows")
         return self.number > table.marks.get("batch", -1)
 
 
@@ -67,7 +68,7 @@ def start(
 
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with temporary_defaults(stream.sparkSession, SKEW_DEFAULTS | _STATE_DEFAULTS):
+    with temporary_defaults(stream.sparkSession, JOIN_DEFAULTS | _STATE_DEFAULTS):
         return writer.start(checkpointLocation=f"{os.fspath(target)}/_checkpoint")
 
 

@@ -45,14 +45,16 @@ def land_distinct_sales(
 
     Rows without ticket or line number can't be told from their copies, and go to ``quarantine`` as they are.
     """
-    landed, set_aside = sales_table(sales.sparkSession, target), Table(sales.sparkSession, quarantine, schema=SALE_SCHEMA)
+    landed = sales_table(sales.sparkSession, target)
+    set_aside = Table(sales.sparkSession, quarantine, schema=SALE_SCHEMA)
+    own_period = F.coalesce(period(F.col("fecha")), F.lit(_UNDATED))
     is_identified = F.col("tiquete").isNotNull() & F.col("renglon").isNotNull()
 
     def land(batch: Batch) -> None:
         if batch.is_new_to(set_aside):
             set_aside.append(batch.rows.where(~is_identified).hint("rebalance"), marks=batch.marks)
         if batch.is_new_to(landed):
-            rows = batch.rows.where(is_identified).withColumn("period", F.coalesce(period(F.col("fecha")), F.lit(_UNDATED)))
+            rows = batch.rows.where(is_identified).withColumn("period", own_period)
             new = rows.subtract(landed.read_partitions(calendar_values(rows, "period")))
             landed.append(new.hint("rebalance", "period"), marks=batch.marks)
 
