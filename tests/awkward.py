@@ -1,6 +1,7 @@
 """Random input tables drawn from few values, so that ties, repeats, nulls and boundary cases abound.
 
-All identifications, names, phones and mail addresses are made up for the tests, as is their untidiness.
+Only keys are tidy: they are filled, and unique where the source systems make them so. All identifications,
+names, phones and mail addresses are made up for the tests, as is their untidiness.
 """
 
 from __future__ import annotations
@@ -32,7 +33,14 @@ MOMENTS = [
 ]
 NEARBY_MOMENTS = [moment + timedelta(seconds=s) for moment in MOMENTS for s in (-1800, 0, 0, 1799, 3599, 86400)]
 
-IDENTIFICATIONS = ["1001-1", " 1001 - 2", " 1002 -0", "\t1003\n", "ab7-1-2", "-9", "", "100", "10011", "0101", "ñ001"]
+DOCUMENTS = [f"D{n}" for n in range(160)]
+LINES = [f"L{n}" for n in range(400)]
+ACCOUNTS = [f"A{n}" for n in range(40)]
+CONTACTS = [f"C{n}" for n in range(6)]
+
+TYPES = [RETURN_TYPE, RETURN_TYPE, f" {RETURN_TYPE.lower()} ", INVOICE_TYPE, INVOICE_TYPE.lower(), "X"]
+ODD_NUMBERS = ["F-007", "f-1", "F-1\n", "-3", "F-1-2", "G-" + "9" * 18, "G-0", ""]
+TAX_IDS = ["1001-1", " 1001 - 2", "\xa01002\u2003-0", "\t1003\n", "ab7-1-2", "-9", "", "100", "10011", "0101", "ñ001"]
 CLIENT_KEYS = ["1001", "1001", " 1001 ", "1002", "1003", "AB7", "ab7", "", "1101", "10001", "😀001"]
 PRODUCTS = ["PA", "PA", "PA", " pa", "PB", "pb ", "PC", "PD", "PX", ""]
 AMOUNTS = ["0", "1", "1", "10", "-2.5", "1.9", "0.0001", "33.3333", "98765432.1234"]
@@ -40,110 +48,124 @@ TILL_CODES = ["001"] * 8 + [f"{n:03d}" for n in range(2, 16)] + ["1", " 001", "0
 NAMES = ["Ana", "ana", "Ana ", "Íñigo", ""]
 
 
-def awkward_rows(seed: int) -> dict[str, list[dict]]:
-    """Rows of every input table. They keep only the tables' promises: keys are filled, and unique where they must be."""
-    generator = random.Random(seed)
+class Dice(random.Random):
+    def rows(self, count: int, **choices: Sequence) -> list[dict]:
+        """Rows whose cells are drawn from their column's choices, and are now and then null."""
+        return [
+            {name: None if self.random() < 0.07 else self.choice(values) for name, values in choices.items()}
+            for _ in range(count)
+        ]
+
+    def keyed(self, key: str, keys: Sequence, **choices: Sequence) -> list[dict]:
+        return [{key: value} | row for value, row in zip(keys, self.rows(len(keys), **choices))]
 
-    def table(key: str | None, keys: Sequence, **choices: Sequence) -> list[dict]:
-        def cell(values: Sequence):
-            return None if generator.random() < 0.07 else generator.choice(values)
+    def with_copies(self, rows: list[dict]) -> list[dict]:
+        rows = rows + self.choices(rows, k=len(rows) // 8)
+        return self.sample(rows, len(rows))
 
-        return [({key: k} if key else {}) | {name: cell(values) for name, values in choices.items()} for k in keys]
 
-    def with_copies(rows: list[dict]) -> list[dict]:
-        rows = rows + generator.choices(rows, k=len(rows) // 8)
-        return generator.sample(rows, len(rows))
+def awkward_rows(seed: int) -> dict[str, list[dict]]:
+    """The rows of every input table."""
+    dice = Dice(seed)
+    return _documents(dice) | _people(dice) | _warehouse(dice) | _tills(dice)
+
 
-    documents, lines = [f"D{n}" for n in range(160)], [f"L{n}" for n in range(400)]
-    accounts, contacts = [f"A{n}" for n in range(40)], [f"C{n}" for n in range(6)]
-    headers = table(
+def _documents(dice: Dice) -> dict[str, list[dict]]:
+    headers = dice.keyed(
         "cod_documento",
-        documents,
-        cod_documento_tipo=[RETURN_TYPE, RETURN_TYPE, f" {RETURN_TYPE.lower()} ", INVOICE_TYPE, INVOICE_TYPE.lower(), "X"],
+        DOCUMENTS,
+        cod_documento_tipo=TYPES,
         cod_almacen=[FIRST_COMPANY_STORE, f"{FIRST_COMPANY_STORE.lower()} ", "S2"],
         estado=range(7),
         forma_pago=range(4),
-        cod_cuenta=["A0"] * 25 + accounts + ["gone"],
-        cod_responsable=["C0"] * 4 + contacts + [f"gone{n}" for n in range(9)],
-        prefijo_numero=[f"F-{n}" for n in range(60)] + ["F-007", "f-1", "F-1\n", "-3", "F-1-2", "G-" + "9" * 18, "G-0", ""],
+        cod_cuenta=["A0"] * 25 + ACCOUNTS + ["gone"],
+        cod_responsable=["C0"] * 4 + CONTACTS + [f"gone{n}" for n in range(9)],
+        prefijo_numero=[f"F-{n}" for n in range(60)] + ODD_NUMBERS,
         fecha_documento=MOMENTS,
-        cod_documento_origen=documents + ["gone"] * 8,
+        cod_documento_origen=DOCUMENTS + ["gone"] * 8,
         observaciones=["", "  ", "\t", "😀😀", 'two\n"lines"'],
     )
-    for header in headers:
-        header["fecha_registro"] = generator.choice(MOMENTS)
-    prices = ["costo", "precio_lista_unidad", "descuento_unidad", "precio_bruto_unidad", "iva_unidad", "impuesto_unidad"]
-    details = table("cod_documento_detalle", lines, cod_producto=PRODUCTS, cantidad=AMOUNTS, orden=range(3), **dict.fromkeys(prices, AMOUNTS))
-    for line in details:
-        line["cod_documento"] = generator.choice(documents + ["gone"])
-
-    return {
-        "vista_documento": headers,
-        "vista_documento_detalle": with_copies(details),
-        "documento_detalle_impuesto": table(
-            "cod_documento_detalle",
-            generator.choices(lines + ["gone"], k=400) + lines[:12] * 20,
-            tarifa=["0", "0.19", "0.19", "0.1", "0.3", "-1"],
-        ),
-        "cuenta": table(
-            "cod_cuenta",
-            accounts,
-            numero_identificacion=IDENTIFICATIONS + [f"{n}-5" for n in range(1000, 1010)],
-            nombre=NAMES,
-            telefono=["1", "1", " 1", "000", " 0 ", ""] * 3 + [str(n) for n in range(2, 40)],
-            correo=["", " "] * 12 + ["a@mail.example", " A@MAIL.example", "1"],
-            fecha_modificacion=MOMENTS[:3],
-        ),
-        "contacto": table("cod_contacto", contacts, numero_identificacion=["E1", "e1 ", "E2", "E9", ""], nombre=NAMES),
-        "dim_empleado": table("empleado_clave", range(7), empleado_clave_alterna=["E1", " e1", "E2", "", None]),
-        "dim_cliente": table(
-            "cliente_clave", range(-5, 95), cliente_clave_alterna=CLIENT_KEYS, cliente_nombre=NAMES[:2], fecha_carga=NEARBY_MOMENTS
-        ),
-        "dim_producto": table("producto_clave", range(9), producto_clave_alterna=["PA", "pa ", "PB", "PC", "", None]),
-        "dim_fecha": table(
-            "fecha_clave", range(14), anio=[2023, 2024], mes=[2, 3, 8], dia_semana=[1, 7], es_festivo=[True, False]
-        ),
-        "fact_atencion_telefonica": [
-            call | {"atencion_telefonica_clave": number**5 - 1000}
-            for number, call in enumerate(
-                with_copies(
-                    table(
-                        None,
-                        range(400),
-                        atencion_telefonica_fecha_clave=range(15),
-                        atencion_telefonica_estado=[ANSWERED, MISSED] * 3 + ["contestada", f"{MISSED} ", "Buzón", ""],
-                        inicio=NEARBY_MOMENTS,
-                        telefono=["1"] * 20 + [" 1", ""] + [str(n) for n in range(2, 20)],
-                        cliente_clave=range(8),
-                        espera_seg=[-1, 0, 0, *range(40)],
-                        duracion_seg=[-5, 0, 1, 900, 1800, 200_000],
-                    )
-                )
-            )
-        ],
-        "venta01": with_copies(
-            table(
-                None,
-                range(900),
-                cod_produc=TILL_CODES,
-                cantidad=[1.0, 2.0, 3.0, 0.125] * 3 + [0.0, -0.0, -1.0, 1.0005, 123456789012.5, nan, inf],
-                valorbase=[10.0, 20.0, 30.0, 12.5] * 3 + [0.0, -40.0, 0.005, 1.005, 900.0, nan, -inf],
-                tiquete=range(70),
-                renglon=range(3),
-                caja=["K1", "K1 "],
-                fecha=MOMENTS,
-                _nullflags=[b"\0", b"\6"],
-            )
-        ),
-        "producto": with_copies(
-            table(
-                None,
-                range(30),
-                cod_produc=TILL_CODES[6:],
-                descripcio=["Café", "Café ", " Té", "", "€ 😀", "x" * 300],
-                esgratuito=[False, False, False, True],
-                venta1=[0.0, -0.0, 5.0, 7.505, 9.0, 1e13, nan, inf],
-                grupo=["G1", "G2", ""],
-            )
-        ),
-    }
+    headers = [header | {"fecha_registro": dice.choice(MOMENTS)} for header in headers]
+    lines = dice.keyed(
+        "cod_documento_detalle",
+        LINES,
+        cod_producto=PRODUCTS,
+        cantidad=AMOUNTS,
+        orden=range(3),
+        costo=AMOUNTS,
+        precio_lista_unidad=AMOUNTS,
+        descuento_unidad=AMOUNTS,
+        precio_bruto_unidad=AMOUNTS,
+        iva_unidad=AMOUNTS,
+        impuesto_unidad=AMOUNTS,
+    )
+    lines = dice.with_copies([line | {"cod_documento": dice.choice(DOCUMENTS + ["gone"])} for line in lines])
+    taxed = dice.choices(LINES + ["gone"], k=400) + LINES[:12] * 20
+    taxes = dice.keyed("cod_documento_detalle", taxed, tarifa=["0", "0.19", "0.19", "0.1", "0.3", "-1"])
+    return {"vista_documento": headers, "vista_documento_detalle": lines, "documento_detalle_impuesto": taxes}
+
+
+def _people(dice: Dice) -> dict[str, list[dict]]:
+    accounts = dice.keyed(
+        "cod_cuenta",
+        ACCOUNTS,
+        numero_identificacion=TAX_IDS + [f"{n}-5" for n in range(1000, 1010)],
+        nombre=NAMES,
+        telefono=["1", "1", " 1", "000", " 0 ", ""] * 3 + [str(n) for n in range(2, 40)],
+        correo=["", " "] * 12 + ["a@mail.example", " A@MAIL.example", "1"],
+        fecha_modificacion=MOMENTS[:3],
+    )
+    contacts = dice.keyed("cod_contacto", CONTACTS, numero_identificacion=["E1", "e1 ", "E2", "E9", ""], nombre=NAMES)
+    return {"cuenta": accounts, "contacto": contacts}
+
+
+def _warehouse(dice: Dice) -> dict[str, list[dict]]:
+    employees = dice.keyed("empleado_clave", range(7), empleado_clave_alterna=["E1", " e1", "E2", "", None])
+    clients = dice.keyed(
+        "cliente_clave",
+        range(-5, 95),
+        cliente_clave_alterna=CLIENT_KEYS,
+        cliente_nombre=NAMES[:2],
+        fecha_carga=NEARBY_MOMENTS,
+    )
+    products = dice.keyed("producto_clave", range(9), producto_clave_alterna=["PA", "pa ", "PB", "PC", "", None])
+    days = dice.keyed(
+        "fecha_clave", range(14), anio=[2023, 2024], mes=[2, 3, 8], dia_semana=[1, 7], es_festivo=[True, False]
+    )
+    calls = dice.rows(
+        400,
+        atencion_telefonica_fecha_clave=range(15),
+        atencion_telefonica_estado=[ANSWERED, MISSED] * 3 + ["contestada", f"{MISSED} ", "Buzón", ""],
+        inicio=NEARBY_MOMENTS,
+        telefono=["1"] * 20 + [" 1", ""] + [str(n) for n in range(2, 20)],
+        cliente_clave=range(8),
+        espera_seg=[-1, 0, 0, *range(40)],
+        duracion_seg=[-5, 0, 1, 900, 1800, 200_000],
+    )
+    calls = [call | {"atencion_telefonica_clave": n**5 - 1000} for n, call in enumerate(dice.with_copies(calls))]
+    dimensions = {"dim_empleado": employees, "dim_cliente": clients, "dim_producto": products, "dim_fecha": days}
+    return dimensions | {"fact_atencion_telefonica": calls}
+
+
+def _tills(dice: Dice) -> dict[str, list[dict]]:
+    sales = dice.rows(
+        900,
+        cod_produc=TILL_CODES,
+        cantidad=[1.0, 2.0, 3.0, 0.125] * 3 + [0.0, -0.0, -1.0, 1.0005, 123456789012.5, nan, inf],
+        valorbase=[10.0, 20.0, 30.0, 12.5] * 3 + [0.0, -40.0, 0.005, 1.005, 900.0, nan, -inf],
+        tiquete=range(70),
+        renglon=range(3),
+        caja=["K1", "K1 "],
+        fecha=MOMENTS,
+        _nullflags=[b"\0", b"\6"],
+    )
+    sales = dice.with_copies(sales)
+    products = dice.rows(
+        30,
+        cod_produc=TILL_CODES[6:],
+        descripcio=["Café", "Café ", " Té", "", "€ 😀", "x" * 300],
+        esgratuito=[False, False, False, True],
+        venta1=[0.0, -0.0, 5.0, 7.505, 9.0, 1e13, nan, inf],
+        grupo=["G1", "G2", ""],
+    )
+    return {"venta01": sales, "producto": dice.with_copies(products)}

@@ -13,7 +13,8 @@ def write_dbf(
     path: Path, fields: list[str], records: list[tuple], deleted: tuple = (), mark: int = 0x03, encoding: str = "cp1252"
 ) -> Path:
     """A field is "name kind width [decimals]". Cells are text or raw bytes; those a record lacks are blank."""
-    layout = [(name, kind, int(width), int(decimals[0]) if decimals else 0) for name, kind, width, *decimals in map(str.split, fields)]
+    words = (f"{field} 0".split() for field in fields)
+    layout = [(name, kind, int(width), int(decimals)) for name, kind, width, decimals, *_ in words]
     content = bytearray(32)
     for name, kind, width, decimals in layout:
         content += name.encode().ljust(11, b"\0") + kind.encode() + bytes([0, 0, 0, 0, width, decimals]) + bytes(14)

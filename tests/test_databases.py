@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType, TimestampNTZType
+from pyspark.sql.types import DecimalType, StringType, StructType, TimestampNTZType
 
 from tests.building import frame, settings
 from tests.comparing import rows_of
@@ -25,6 +25,8 @@ from tillmart.sources import Database, Tables
 from tillmart.sources import database as database_source
 from tillmart.sources.schemas import SCHEMAS
 
+DERBY_TYPES = {StringType(): "varchar(99)", TimestampNTZType(): "timestamp", DecimalType(38, 8): "decimal(31,8)"}
+
 
 class Derby:
     """A configured database, and shorthands for filling it."""
@@ -39,9 +41,9 @@ class Derby:
                 execute(statement)
 
     def create(self, table: str, schema: StructType, *more: str) -> None:
-        names = {StringType(): "varchar(99)", TimestampNTZType(): "timestamp"}
-        columns = [f"{self.database.table_name(c.name)} {names.get(c.dataType, c.dataType.simpleString())}" for c in schema]
-        self.run(f"CREATE TABLE {self.database.table_name(table)} ({', '.join([*more, *columns])})".replace("(38,", "(31,"))
+        name = self.database.table_name
+        columns = [f"{name(c.name)} {DERBY_TYPES.get(c.dataType, c.dataType.simpleString())}" for c in schema]
+        self.run(f"CREATE TABLE {name(table)} ({', '.join([*more, *columns])})")
 
     def select(self, statement: str) -> list[tuple]:
         return rows_of(self.database.query(self.spark, statement))
@@ -103,7 +105,8 @@ def test_integer_keys_with_wide_gaps_are_read_in_even_parts(spark, warehouse):
 
 def test_text_keys_are_all_read_once_whatever_they_look_like(spark, warehouse):
     keys = ["", " x", "40000000-0000-0000-0000-400000000000", "7F", "9E", "ffff", "ñ"]
-    warehouse.run("CREATE TABLE t (k varchar(40))", *(f"INSERT INTO t VALUES ({key})" for key in [*map(repr, keys), "NULL"]))
+    warehouse.run("CREATE TABLE t (k varchar(40))", "INSERT INTO t VALUES (NULL)")
+    warehouse.run(*(f"INSERT INTO t VALUES ('{key}')" for key in keys))
     assert rows_of(export_query(spark, "warehouse", "SELECT * FROM t", split_by="k")) == list(zip([None, *keys]))
 
 
@@ -120,7 +123,8 @@ def test_a_snapshot_fetches_only_keys_above_those_it_has(spark, warehouse, tmp_p
     assert rows_of(snapshot_calls(spark, tmp_path)) == []
     warehouse.run("INSERT INTO FactAtencionTelefonica VALUES (-1, 7, ' Buzón '), (0, NULL, NULL)")
     snapshot_calls(spark, tmp_path)
-    warehouse.run("DELETE FROM FactAtencionTelefonica", "INSERT INTO FactAtencionTelefonica VALUES (0, 1, 'changed'), (9000, 8, '')")
+    warehouse.run("DELETE FROM FactAtencionTelefonica")
+    warehouse.run("INSERT INTO FactAtencionTelefonica VALUES (0, 1, 'changed'), (9000, 8, '')")
     for _ in range(2):
         assert rows_of(snapshot_calls(spark, tmp_path)) == [(-1, 7, " Buzón "), (0, None, None), (9000, 8, "")]
     assert Table(spark, tmp_path).version == 2
@@ -134,7 +138,8 @@ def target(warehouse) -> Derby:
 
 
 def test_rows_are_inserted_by_name_with_null_for_nan(spark, target):
-    assert insert_rows(frame(spark, "n int, amount double", (1, float("nan")), (2, 0.5)), target.database, "target") == 2
+    rows = frame(spark, "n int, amount double", (1, float("nan")), (2, 0.5))
+    assert insert_rows(rows, target.database, "target") == 2
     assert target.select("SELECT N, Amount FROM Target WHERE Id IN (1, 2)") == [(1, None), (2, 0.5)]
 
 
@@ -184,6 +189,7 @@ def test_returns_are_loaded_from_one_database_into_the_other(spark, configure, w
     counts = load_returns_into_database(spark, LoadRules(date(2024, 8, 31)))
 
     assert counts == {"extract": 2, "employee": 2, "client": 2, "product": 1}
-    columns = ["Clave", "NumeroDocumento", "HoraClave", "ValorCostoTotal", "EmpleadoClave", "ClienteClave", "ProductoClave"]
+    columns = ["Clave", "NumeroDocumento", "HoraClave", "ValorCostoTotal"]
+    columns += ["EmpleadoClave", "ClienteClave", "ProductoClave"]
     stored = warehouse.select(f"SELECT {', '.join('Devolucion' + name for name in columns)} FROM FactDevolucion")
     assert stored == [(1, " Ñ-1 ", 23000, Decimal("0.00000021"), None, 5, 6)]

@@ -11,7 +11,12 @@ from tillmart.plans.sales.ingest import SALES_FILE, ingest_products, ingest_sale
 from tillmart.sinks import Table
 from tillmart.sources.dbf import read_dbf
 
-SALES = [("001", "1.500", "10.25", "20240229"), ("002", "9", "9", "20240301"), (" 3 ",), ("", "-.5", "****", "00000000")]
+SALES = [
+    ("001", "1.500", "10.25", "20240229"),
+    ("002", "9", "9", "20240301"),
+    (" 3 ",),
+    ("", "-.5", "****", "00000000"),
+]
 READ_SALES = [
     ("", Decimal("-0.5"), None, None),
     (" 3", None, None, None),
@@ -44,7 +49,10 @@ def test_without_a_schema_the_header_gives_one_without_the_system_field(spark, t
     records += [(bytes(4), bytes(8), bytes(8), bytes(8))]
     table = read_dbf(spark, write_dbf(tmp_path / "binary.dbf", fields, records))
     assert table.columns == ["whole", "real", "money", "moment", "floating"]
-    assert rows_of(table) == [(-7, 0.1, Decimal("-1.2345"), datetime(2024, 3, 10, 2, 30, 0, 500_000), 1.25), (0, 0, 0, None, None)]
+    assert rows_of(table) == [
+        (-7, 0.1, Decimal("-1.2345"), datetime(2024, 3, 10, 2, 30, 0, 500_000), 1.25),
+        (0, 0, 0, None, None),
+    ]
 
 
 @pytest.mark.parametrize(

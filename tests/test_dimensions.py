@@ -47,7 +47,8 @@ def test_inferred_products_are_added_once_above_the_existing_keys(spark, request
 
 def test_with_the_inferred_products_a_load_drops_no_line(spark, tables, tmp_path):
     lines = [a_line("1", "D", "known"), a_line("2", "D", " new")]
-    folder = tables(vista_documento=[a_return("D")], vista_documento_detalle=lines, dim_producto=members("producto", "KNOWN"))
+    products = members("producto", "KNOWN")
+    folder = tables(vista_documento=[a_return("D")], vista_documento_detalle=lines, dim_producto=products)
     dim_producto_inferred_members(spark, folder, tmp_path)
     completed = Tables(spark, folder).replacing(dim_producto=Table(spark, tmp_path).read())
     assert returns_fact_load(spark, completed).count() == 2

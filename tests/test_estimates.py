@@ -24,7 +24,8 @@ def test_account_estimates_are_within_five_percent(spark, folder):
         folder,
         f"""
         WITH r AS (
-            SELECT CAST(date_trunc('month', fecha_documento) AS DATE) AS m, cod_cuenta FROM ({plain_sql("return_headers")})
+            SELECT CAST(date_trunc('month', fecha_documento) AS DATE) AS m, cod_cuenta
+            FROM ({plain_sql("return_headers")})
             WHERE m IS NOT NULL AND cod_cuenta IS NOT NULL
         )
         SELECT m, count(*), count(DISTINCT cod_cuenta),
@@ -44,7 +45,8 @@ def test_an_account_with_an_empty_code_is_an_account(spark, tables):
 
 def test_quantiles_are_values_of_the_product_near_their_true_position(spark, folder):
     sorted_values = "SELECT cod_produc, list(valorbase ORDER BY valorbase) FROM venta01"
-    values = dict(run_sql(folder, f"{sorted_values} WHERE cod_produc IS NOT NULL AND isfinite(valorbase) GROUP BY 1")[1])
+    sorted_values += " WHERE cod_produc IS NOT NULL AND isfinite(valorbase) GROUP BY 1"
+    values = dict(run_sql(folder, sorted_values)[1])
     result = rows_of(sale_value_quantiles_approx(spark, folder))
     assert [(code, n) for code, n, *_ in result] == sorted((code, len(own)) for code, own in values.items())
     for code, n, *quantiles in result:
@@ -61,14 +63,15 @@ def check_frequent_products(result: list[tuple], counts: dict[str, int], total:
 
 
 def test_frequent_products_are_all_found(spark, folder):
-    codes = "SELECT upper(trim(cod_producto, ' ')), count(*) FROM vista_documento_detalle WHERE cod_producto IS NOT NULL"
-    counts = dict(run_sql(folder, f"{codes} GROUP BY 1")[1])
+    codes = "SELECT upper(trim(cod_producto, ' ')), count(*) FROM vista_documento_detalle"
+    counts = dict(run_sql(folder, f"{codes} WHERE cod_producto IS NOT NULL GROUP BY 1")[1])
     check_frequent_products(rows_of(frequent_products_approx(spark, folder)), counts, sum(counts.values()))
 
 
 def test_frequent_products_stand_out_from_more_codes_than_a_sketch_holds(spark):
     place = F.col("id") % 1000
-    code = F.when(place < 5, "JUST IN").when(place < 8, "OUT").when(place < 300, "HOT").otherwise(F.col("id").cast("string"))
+    code = F.when(place < 5, "JUST IN").when(place < 8, "OUT").when(place < 300, "HOT")
+    code = code.otherwise(F.col("id").cast("string"))
     lines = spark.range(200_000, numPartitions=3).select(code.alias("cod_producto"))
     result = rows_of(frequent_products_approx(spark, {"vista_documento_detalle": lines}))
     check_frequent_products(result, {"JUST IN": 1000, "OUT": 600, "HOT": 58_400}, 200_000)

@@ -21,7 +21,8 @@ def evaluate(spark):
 
 def test_identification_is_cut_at_the_first_dash_and_stripped_of_any_white_space(evaluate):
     # Made-up tax ids, untidy on purpose.
-    numbers = {"900-1": "900", " 12 - 3": "12", "-9": "", "": "", "abc": "abc", "\t7\n-1": "7", " 8 8 -1-2": "8 8"}
+    numbers = {"900-1": "900", " 12 - 3": "12", "-9": "", "": "", "abc": "abc"}
+    numbers |= {"\t7\n-1": "7", "\xa08 8\u2003-1-2": "8 8"}
     assert evaluate("x string", keys.identification_number("x"), [*numbers, None]) == [*numbers.values(), None]
 
 
@@ -31,7 +32,8 @@ def test_verbatim_keys_tell_null_from_empty_text(evaluate):
 
 
 def test_unknown_and_null_codes_take_the_other_label(evaluate):
-    assert evaluate("estado int", codes.status_label(), [1, 5, 0, 6, None]) == ["Borrador", "Anulado"] + ["No procesado"] * 3
+    statuses = evaluate("estado int", codes.status_label(), [1, 5, 0, 6, None])
+    assert statuses == ["Borrador", "Anulado"] + ["No procesado"] * 3
     assert evaluate("forma_pago int", codes.payment_label(), [2, 3, None]) == ["Credito"] + ["Sin forma pago"] * 2
     stores = [f" {codes.FIRST_COMPANY_STORE.lower()}", "other", None]
     assert evaluate("cod_almacen string", codes.company_key(), stores) == [1, 2, 2]

@@ -56,7 +56,12 @@ def test_every_invoice_gets_a_risk_whatever_it_holds(spark, awkward, risk_model)
 
 
 def test_a_return_counts_from_the_invoices_moment_through_thirty_days_later(spark, tables, risk_model):
-    returned_at = {"before": "2024-07-01 09:59", "at once": "2024-07-01 10:00", "last": "2024-07-31 10:00", "late": "2024-07-31 10:01"}
+    returned_at = {
+        "before": "2024-07-01 09:59",
+        "at once": "2024-07-01 10:00",
+        "last": "2024-07-31 10:00",
+        "late": "2024-07-31 10:01",
+    }
     headers = [an_invoice(code) for code in returned_at]
     headers += [a_return(f"R {code}", moment, cod_documento_origen=code) for code, moment in returned_at.items()]
     scores = score_return_risk(spark, tables(vista_documento=headers), risk_model)
@@ -70,9 +75,14 @@ def test_answer_rates_rank_later_calls(spark, supplied):
 
 
 def test_a_calls_own_outcome_does_not_shape_its_score_and_unseen_slots_get_one(spark, tables):
-    calls = [a_call(0, "2023-12-25 10:00"), a_call(1, "2024-01-01 10:30", ANSWERED), a_call(2, "2024-01-01 10:30", MISSED)]
-    calls += [a_call(3, "2025-06-01 03:00", MISSED), a_call(4, "2024-01-01 10:30", "Ocupada")]
-    scores = dict(rows_of(call_answer_model(spark, tables(fact_atencion_telefonica=calls)), "atencion_telefonica_clave", "probability"))
+    calls = [
+        a_call(0, "2023-12-25 10:00", ANSWERED),
+        a_call(1, "2024-01-01 10:30", ANSWERED),
+        a_call(2, "2024-01-01 10:30", MISSED),
+        a_call(3, "2025-06-01 03:00", MISSED),
+        a_call(4, "2024-01-01 10:30", "Ocupada"),
+    ]
+    scores = dict(rows_of(call_answer_model(spark, tables(fact_atencion_telefonica=calls)).drop("answered")))
     assert scores.keys() == {1, 2, 3} and 1 > scores[1] == scores[2] > scores[3] == 0.5
 
 

@@ -59,8 +59,8 @@ def test_a_top_per_group_is_cut_before_its_shuffle(spark, supplied, plan_of):
 def test_a_hot_key_is_split_when_joined_to_its_own_summary(spark, plan_of):
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
     rows = spark.range(20_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("payload"))
-    thresholds = ["spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
-    with settings(spark, dict.fromkeys(thresholds, "1k")):
+    thresholds = ["skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"]
+    with settings(spark, {f"spark.sql.adaptive.{name}": "1k" for name in thresholds}):
         joined = join_summary(rows, rows.groupBy("key").count(), "key")
         assert len(joined.collect()) == 20_000
     assert "skew=true" in plan_of(joined)

@@ -39,7 +39,7 @@ def test_only_products_known_to_be_paid_and_described_are_summed(spark, tables):
     ]
     sold = sales(("twice", 2.0), ("twice", nan), ("blank", None), ("free", 1.0), ("unflagged", 1.0), ("nameless", 1.0))
     summary = product_sales_summary(spark, tables(venta01=sold, producto=products))
-    assert rows_of(summary, "cod_produc", "sale_rows", "cantidad", "valorbase") == [("blank", 1, 0, None), ("twice", 4, 4, 2)]
+    assert rows_of(summary.drop("descripcio", "label")) == [("blank", 1, 0, None), ("twice", 4, 4, 2)]
 
 
 def test_a_class_ends_exactly_at_its_share(spark, tables):
@@ -50,14 +50,16 @@ def test_a_class_ends_exactly_at_its_share(spark, tables):
 def test_call_series_are_aligned_by_year(spark, tables):
     made = [(2020, ANSWERED), (2021, ANSWERED), (2021, MISSED), (2022, MISSED), (2023, "Ocupada")]
     calls = [a_call(n, None, status, atencion_telefonica_fecha_clave=year) for n, (year, status) in enumerate(made)]
-    folder = tables(fact_atencion_telefonica=calls, dim_fecha=[{"fecha_clave": y, "anio": y} for y in range(2020, 2024)])
+    days = [{"fecha_clave": year, "anio": year} for year in range(2020, 2024)]
+    folder = tables(fact_atencion_telefonica=calls, dim_fecha=days)
     assert rows_of(calls_answered_vs_not(spark, folder)) == [(2020, 1, None), (2021, 1, 1), (2022, None, 1)]
 
 
 def test_a_recovery_is_strictly_later_and_within_a_wall_clock_day(spark, tables):
     calls = [a_call(1, "2024-03-09 02:30", MISSED), a_call(2, "2024-03-09 02:30"), a_call(4, "2024-03-10 02:30")]
     calls += [a_call(3, "2024-03-10 02:30"), a_call(5, "2024-03-08 02:29:59.9", MISSED)]
-    assert rows_of(missed_call_recovery(spark, tables(fact_atencion_telefonica=calls))) == [(1, 3, 86400), (5, None, None)]
+    recoveries = missed_call_recovery(spark, tables(fact_atencion_telefonica=calls))
+    assert rows_of(recoveries) == [(1, 3, 86400), (5, None, None)]
 
 
 def test_a_line_is_held_on_every_day_that_a_call_touches(spark, tables):
@@ -72,15 +74,17 @@ def test_a_line_is_held_on_every_day_that_a_call_touches(spark, tables):
 
 def test_the_end_of_february_stays_in_the_window_through_august(spark, tables):
     days = ["2024-02-28", "2024-02-29", "2024-08-28", "2024-08-29", "2024-08-31", "2024-09-01"]
-    trailing = account_trailing_returns(spark, tables(vista_documento=[a_return(day, day, cod_cuenta="A") for day in days]))
+    headers = [a_return(day, day, cod_cuenta="A") for day in days]
+    trailing = account_trailing_returns(spark, tables(vista_documento=headers))
     assert [count for _, count in rows_of(trailing, "return_day", "trailing_documents")] == [1, 2, 3, 3, 4, 4]
 
 
 def test_a_return_is_matched_to_the_latest_purchase_not_after_it(spark, tables):
     invoices = {"older": "2024-01-01", "latest": "2024-07-31 23:00", "later": "2024-08-01 10:00:01"}
-    headers = [a_return("R", cod_cuenta="A"), *(an_invoice(code, day, cod_cuenta="A") for code, day in invoices.items())]
-    lines = [a_line("returned", "R", " p"), a_line("never bought", "R", "Q"), a_line("0", "older"), a_line("1", "later")]
-    lines += [a_line("3", "latest"), a_line("2", "latest", precio_bruto_unidad=7)]
+    headers = [an_invoice(code, day, cod_cuenta="A") for code, day in invoices.items()]
+    headers += [a_return("R", cod_cuenta="A")]
+    lines = [a_line("returned", "R", " p"), a_line("never bought", "R", "Q"), a_line("0", "older")]
+    lines += [a_line("1", "later"), a_line("3", "latest"), a_line("2", "latest", precio_bruto_unidad=7)]
     matches = return_invoice_match(spark, tables(vista_documento=headers, vista_documento_detalle=lines))
     assert rows_of(matches) == [("never bought", None, None, None), ("returned", "2", 1, 3)]
 
@@ -93,7 +97,8 @@ def test_returns_are_alike_only_with_the_same_lines_equally_often(spark, tables)
         "empty for null": [("P", 1), ("P", 1), ("", None)],
         "next day": [("P", 1), ("P", 1), (None, None)],
     }
-    headers = [a_return(code, "2024-08-02" if code == "next day" else "2024-08-01", cod_cuenta="A") for code in contents]
+    headers = [a_return(code, "2024-08-01", cod_cuenta="A") for code in contents]
+    headers[-1]["fecha_documento"] = "2024-08-02"
     lines = [
         a_line(f"{code} {number}", code, product, cantidad=units)
         for code, content in contents.items()

@@ -13,7 +13,13 @@ from tillmart.plans.returns_fact.load import load_returns, stage_returns
 from tillmart.plans.returns_fact.rows import FactRows
 from tillmart.plans.returns_fact.rules import LoadRules
 from tillmart.plans.returns_fact.table import CLIENT, DATE_KEY, DOCUMENT, FactTable
-from tillmart.plans.returns_fact.upkeep import BackfillReport, backfill, control_totals, monthly_totals, repair_client_keys
+from tillmart.plans.returns_fact.upkeep import (
+    BackfillReport,
+    backfill,
+    control_totals,
+    monthly_totals,
+    repair_client_keys,
+)
 from tillmart.sinks import Table
 from tillmart.sources import Tables
 
@@ -115,7 +121,8 @@ def test_a_failed_load_shows_nothing_and_its_restart_everything(spark, source, t
 
 
 def test_replacing_days_keeps_the_days_that_the_load_lacks(fact, source):
-    load_returns(source(a_return("history", "2024-02-01"), a_return("lone", "2024-07-01"), a_return("gone", "2024-07-02")), fact, JULY)
+    earlier = [a_return("history", "2024-02-01"), a_return("lone", "2024-07-01"), a_return("gone", "2024-07-02")]
+    load_returns(source(*earlier), fact, JULY)
     later = source(a_return("late", "2024-07-02 09:00"), a_return("new", "2024-08-05"))
     for _ in range(2):
         load_returns(later, fact, AUGUST, "replace-days")
@@ -128,21 +135,24 @@ def test_a_merge_works_document_by_document_and_only_once(spark, fact, source):
     load_returns(source(same, doubled, a_return("kept", "2024-02-10"), a_return("redated", "2024-02-11")), fact, JULY)
     untouched = rows_of(fact.read().where(F.col(DOCUMENT).isin("kept", "same")))
     headers = same, doubled, a_return("redated", "2024-08-02"), a_return("new", "2024-08-03")
-    batch = FactRows(Tables(spark, source(*headers, documento_detalle_impuesto=[{"cod_documento_detalle": "doubled"}] * 2)), AUGUST).build()
+    later = source(*headers, documento_detalle_impuesto=[{"cod_documento_detalle": "doubled"}] * 2)
+    batch = FactRows(Tables(spark, later), AUGUST).build()
 
     report = fact.merge(batch, AUGUST.as_of)
 
     assert (report.inserted, report.updated, report.unchanged) == (1, 2, 1)
-    assert dict(rows_of(report.actions)) == {"doubled": "updated", "new": "inserted", "redated": "updated", "same": "unchanged"}
-    days = [("doubled", 20240701)] * 2 + [("kept", 20240210), ("new", 20240803), ("redated", 20240802), ("same", 20240701)]
-    assert rows_of(fact.read(), DOCUMENT, DATE_KEY) == days
+    actions = {"doubled": "updated", "new": "inserted", "redated": "updated", "same": "unchanged"}
+    assert dict(rows_of(report.actions)) == actions
+    single = [("kept", 20240210), ("new", 20240803), ("redated", 20240802), ("same", 20240701)]
+    assert rows_of(fact.read(), DOCUMENT, DATE_KEY) == [("doubled", 20240701)] * 2 + single
     merged = rows_of(fact.read())
     assert set(untouched) < set(merged)
     assert fact.merge(batch, AUGUST.as_of).unchanged == 4 and rows_of(fact.read()) == merged
 
 
 def test_cleaning_keeps_each_documents_latest_load_with_its_repeats(fact, source):
-    folder = source(a_return("early", "2024-02-01"), a_return("both", "2024-07-01"), documento_detalle_impuesto=tax_rows("both", "both"))
+    headers = a_return("early", "2024-02-01"), a_return("both", "2024-07-01")
+    folder = source(*headers, documento_detalle_impuesto=tax_rows("both", "both"))
     for rules in (AUGUST, JULY):
         load_returns(folder, fact, rules)
     assert fact.drop_superseded_loads() == 2
@@ -151,7 +161,7 @@ def test_cleaning_keeps_each_documents_latest_load_with_its_repeats(fact, source
 
 
 def test_a_stopped_backfill_resumes_after_its_finished_months(spark, source, tmp_path):
-    folder = source(a_return("a", "2021-01-31"), a_return("b", "2023-05-01"), a_return("c", "2030-12-01"), a_return("d", None))
+    folder = source(*map(a_return, "abcd", ["2021-01-31", "2023-05-01", "2030-12-01", None]))
 
     def stop(months):
         raise InterruptedError
@@ -186,7 +196,13 @@ def test_late_clients_fill_only_null_keys_and_only_once(fact, source):
 def test_audits_pile_up_in_their_table(spark, multiplying, tmp_path):
     returns_load_audit(spark, multiplying, tmp_path, JULY)
     stages = rows_of(returns_load_audit(spark, multiplying, tmp_path, AUGUST))
-    assert stages == [(1, "lines", 2, 0, 0), (2, "tax", 3, 1, 1), (3, "employee", 3, 3, 0), (4, "client", 9, 0, 6), (5, "product", 6, 3, 0)]
+    assert stages == [
+        (1, "lines", 2, 0, 0),
+        (2, "tax", 3, 1, 1),
+        (3, "employee", 3, 3, 0),
+        (4, "client", 9, 0, 6),
+        (5, "product", 6, 3, 0),
+    ]
     assert rows_of(Table(spark, tmp_path).read().groupBy("as_of").count()) == [(JULY.as_of, 5), (AUGUST.as_of, 5)]
 
 

@@ -23,7 +23,8 @@ def test_a_missing_parquet_column_is_an_error_instead_of_nulls(spark, tables):
 
 
 def test_a_partition_column_of_a_parquet_source_is_not_missing(spark, tmp_path):
-    frame(spark, "fecha_clave long, anio int", (1, 2024)).write.parquet(f"{tmp_path}/dim_fecha.parquet", partitionBy="anio")
+    days = frame(spark, "fecha_clave long, anio int", (1, 2024))
+    days.write.parquet(f"{tmp_path}/dim_fecha.parquet", partitionBy="anio")
     assert rows_of(Tables(spark, tmp_path).read("dim_fecha", "fecha_clave", "anio")) == [(1, 2024)]
 
 

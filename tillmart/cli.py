@@ -209,7 +209,7 @@ def _score(spark: SparkSession, args: Namespace) -> None:
         "--inbox": dict(required=True, metavar="FOLDER", help="files arrive in its subfolder named after their table"),
         "--every": dict(metavar="INTERVAL", help="keep running, such as '1 minute' (default: stop when drained)"),
         "--files-per-batch": dict(type=int, default=1000),
-        "--by-day": dict(action="store_true", help="partition sales, board and episodes by day instead of month"),
+        "--by-month": dict(action="store_true", help="partition sales, board and episodes by month, not by day"),
         **_SOURCE,
         **_TARGET,
         **_RULES,
@@ -223,7 +223,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
     source, target, every = _source(spark, args), args.target, args.every
     lines, calls = "vista_documento_detalle", "fact_atencion_telefonica"
-    period = date_key if args.by_day else month_key
+    period = month_key if args.by_month else date_key
     streams = {
         "returns": lambda: load_arriving_lines(inbox(lines), source, target, _rules(args), every),
         "return-totals": lambda: keep_return_totals(inbox("vista_documento"), inbox(lines), target, every),

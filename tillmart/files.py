@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import uuid
 from contextlib import closing
+from fnmatch import fnmatch
 
 from pyspark.sql import SparkSession
 
@@ -52,7 +53,7 @@ class Location:
         files = self._fs.listFiles(self._path, True)
         while files.hasNext():
             status = files.next()
-            if status.getPath().getName().endswith(".parquet"):
+            if fnmatch(status.getPath().getName(), "[!._]*.parquet"):
                 footer = self._java("org.apache.parquet.hadoop.ParquetFileReader").readFooter(self._hadoop, status)
                 schema = footer.getFileMetaData().getSchema()
                 return [schema.getFieldName(index) for index in range(schema.getFieldCount())]

@@ -25,30 +25,20 @@ def chain_roots(links: DataFrame) -> DataFrame:
     all that remain are caught in cycles.
     """
     scratch = Scratch(links.sparkSession, "chain-roots")
-    node, parent = F.col("node"), F.col("parent")
-    roots = links.where(parent.isNull()).select(node, node.alias("root"), F.lit(0).alias("depth"), F.lit(False).alias("dangling"))
-
     # ``dangling`` stays null for as long as ``root`` is only some ancestor.
-    parents = links.select(node.alias("parent"), parent.isNull().alias("parent_is_root"))
-    has_parent = F.col("parent_is_root").isNotNull()
-    first_step = links.dropna(subset="parent").join(parents, "parent", "left").select(
-        node,
-        F.when(has_parent, parent).otherwise(node).alias("root"),
-        has_parent.cast("long").alias("depth"),
-        F.when(~has_parent, True).when(F.col("parent_is_root"), False).alias("dangling"),
-    )
     is_open = F.col("dangling").isNull()
-    step, still_open = _keep_counting(scratch, first_step, is_open)
+    step, still_open = _keep_counting(scratch, _first_step(links), is_open)
     finished, open_before = [], None
 
     while still_open not in (0, open_before):
-        known = reduce(DataFrame.union, finished, step).toDF("root", "next_root", "next_depth", "next_dangling")
-        jumped = step.where(is_open).join(known, "root")
-        jumped = jumped.selectExpr("node", "next_root AS root", "depth + next_depth AS depth", "next_dangling AS dangling")
+        known = reduce(DataFrame.union, finished, step).toDF("ancestor", "root", "onward", "dangling")
+        jumped = step.where(is_open).selectExpr("node", "root AS ancestor", "depth").join(known, "ancestor")
+        jumped = jumped.selectExpr("node", "root", "depth + onward AS depth", "dangling")
         finished.append(step.where(~is_open))
         open_before = still_open
         step, still_open = _keep_counting(scratch, jumped, is_open)
 
+    roots = links.where("parent IS NULL").selectExpr("node", "node AS root", "0 AS depth", "false AS dangling")
     last_step = step.withColumns({name: F.when(~is_open, F.col(name)) for name in ("root", "depth")})
     return reduce(DataFrame.union, [roots, *finished, last_step])
 
@@ -76,9 +66,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return reduce(_followed_by, reversed(merges))
 
 
+def _first_step(links: DataFrame) -> DataFrame:
+    """Each node that names a parent, moved to that parent if it exists."""
+    parents = links.selectExpr("node AS parent", "parent IS NULL AS parent_is_root")
+    exists = F.col("parent_is_root").isNotNull()
+    children = links.where("parent IS NOT NULL").join(parents, "parent", "left")
+    return children.select(
+        "node",
+        F.when(exists, F.col("parent")).otherwise(F.col("node")).alias("root"),
+        exists.cast("long").alias("depth"),
+        F.when(~exists, True).when(F.col("parent_is_root"), False).alias("dangling"),
+    )
+
+
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in "ab"))
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("lower_end"))
+    hashed = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in "ab")
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*hashed).alias("lower_end"))
     return ends.groupBy("node").agg(F.min("lower_end")["node"].alias("component"))
 
 

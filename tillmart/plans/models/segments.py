@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 from typing import NamedTuple
 
@@ -28,8 +29,11 @@ class SegmentModel(NamedTuple):
     centres: list[list[float]]
 
     @classmethod
-    def fit(cls, activity: DataFrame, segments: int = 5, seed: int = 0) -> SegmentModel:
-        """Cluster the distinct points, weighted by their accounts. Segments are numbered by rising invoices."""
+    def fit(cls, activity: DataFrame, segments: int = 5, seeds: Sequence[int] = (0, 1)) -> SegmentModel:
+        """Cluster the distinct points, weighted by their accounts. Segments are numbered by rising invoices.
+
+        K-means can settle on a poor split, so it is started once per seed and the tightest result is kept.
+        """
         logs = [F.log1p(name) for name in FEATURES]
         means, spreads = activity.agg(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
         if None in means:
@@ -41,7 +45,9 @@ class SegmentModel(NamedTuple):
             points = scratch.keep(activity.groupBy(*FEATURES).count())
             points = points.select(array_to_vector(F.array(*scaling._point())).alias("features"), "count")
             # The default solver fails when there are fewer distinct points than segments.
-            clusters = KMeans(k=segments, weightCol="count", seed=seed, maxIter=50, tol=0.01, solver="row").fit(points)
+            k_means = KMeans(k=segments, weightCol="count", maxIter=50, tol=0.01, solver="row")
+            attempts = [k_means.setSeed(seed).fit(points) for seed in seeds]
+        clusters = min(attempts, key=lambda attempt: attempt.summary.trainingCost)
         return scaling._replace(centres=sorted(centre.tolist() for centre in clusters.clusterCenters()))
 
     @classmethod

@@ -27,7 +27,7 @@ LINKS = {
 _DOCUMENT_NUMBER = r"\A[^-]+-[0-9]{1,18}\z"
 
 # A sketch that tracks this many products miscounts any by less than 0.05% of the rows it has seen.
-_TRACKED_PRODUCTS = 6000
+_TRACKED_PRODUCTS = 12_000
 _SKETCH_LANES = 256
 
 

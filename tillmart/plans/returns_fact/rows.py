@@ -19,12 +19,13 @@ from tillmart.functions.amounts import line_net, line_total, unit_net
 from tillmart.functions.clock import date_key, in_trailing_months, time_key
 from tillmart.functions.keys import canonical, identification_number, verbatim
 from tillmart.operators.columns import fill_blank_text, prefix_columns, rename_columns
-from tillmart.operators.joins import Lookup
+from tillmart.operators.joins import Lookup, join_summary
 from tillmart.plans.returns_fact.rules import LoadRules
-from tillmart.scratch import materialize
+from tillmart.scratch import Scratch, materialize
 from tillmart.sources import Tables
 from tillmart.sources.schemas import AMOUNT, INT, LONG, TEXT, columns
 
+_LINE = "cod_documento_detalle"
 _TOTAL = DecimalType(38, 8)
 
 FACT_SCHEMA = columns(
@@ -119,7 +120,7 @@ class FactRows:
 
     @cached_property
     def taxes(self) -> Lookup:
-        return Lookup(self.tables.read("documento_detalle_impuesto"), F.col("cod_documento_detalle"), ["tarifa"])
+        return _tax_rates(self.tables.read("documento_detalle_impuesto"))
 
     @cached_property
     def employees(self) -> Lookup:
@@ -133,11 +134,16 @@ class FactRows:
     def products(self) -> Lookup:
         return self._dimension("dim_producto", "producto_clave")
 
-    def extract(self, lines: DataFrame | None = None) -> DataFrame:
+    def extract(self) -> DataFrame:
         """One valued row per return line and tax row, or one for a line without tax rows."""
-        lines = self.tables.read("vista_documento_detalle") if lines is None else lines
-        taxed = self.taxes.optional(lines.join(self.headers, "cod_documento"), F.col("cod_documento_detalle"))
-        return taxed.select(*_extract_columns())
+        return self._extract(self.tables.read("vista_documento_detalle"), self.taxes)
+
+    def extract_batch(self, lines: DataFrame, scratch: Scratch) -> DataFrame:
+        """The extract of a few lines. With their size known, the tax table is only scanned, not shuffled."""
+        returned = scratch.keep(lines.join(self.headers.select("cod_documento"), "cod_documento"))
+        all_taxes = self.tables.read("documento_detalle_impuesto")
+        own_taxes = scratch.keep(join_summary(all_taxes, returned.select(_LINE).distinct(), _LINE, "left_semi"))
+        return self._extract(returned, _tax_rates(own_taxes))
 
     def with_keys(self, extract: DataFrame, watch: Watcher = _unwatched) -> DataFrame:
         """Add the three surrogate keys. A repeated business key multiplies a row; an unknown product drops it."""
@@ -145,9 +151,9 @@ class FactRows:
         rows = watch(self.clients.optional(rows, self.client_key), "client")
         return watch(self.products.required(rows, self.product_key), "product")
 
-    def build(self, lines: DataFrame | None = None, watch: Watcher = _unwatched) -> DataFrame:
-        """The rows in the shape of ``FACT_SCHEMA``. ``watch`` is shown the rows after each stage."""
-        rows = self.with_keys(watch(self.extract(lines), "extract"), watch)
+    def build(self, extract: DataFrame | None = None, watch: Watcher = _unwatched) -> DataFrame:
+        """The fact rows of an extract, by default the whole one. ``watch`` is shown the rows after each stage."""
+        rows = self.with_keys(watch(self.extract() if extract is None else extract, "extract"), watch)
         rows = rows.withColumns({"fecha_clave": date_key("fecha_documento"), "hora_clave": time_key("fecha_documento")})
         rows = rename_columns(rows, {"cod_documento": "clave_alterna", "valor_costo": "valor_costo_unidad"})
         rows = prefix_columns(rows, "devolucion_").select(*FACT_SCHEMA.names)
@@ -168,9 +174,12 @@ class FactRows:
         ``products`` count its matches. Totals over the fact follow from these without multiplying any row.
         """
         described = ["cod_documento", "fecha_documento", "identificacion_cuenta", "employees", "clients", "products"]
-        lines = self.lines_with_matches().groupBy("cod_documento_detalle", *described, line_net().alias("net"))
+        lines = self.lines_with_matches().groupBy(_LINE, *described, line_net().alias("net"))
         lines = lines.agg(F.count("*").alias("copies"))
-        return self.taxes.count_matches(lines, F.col("cod_documento_detalle"), "tax_rows")
+        return self.taxes.count_matches(lines, F.col(_LINE), "tax_rows")
+
+    def _extract(self, lines: DataFrame, taxes: Lookup) -> DataFrame:
+        return taxes.optional(lines.join(self.headers, "cod_documento"), F.col(_LINE)).select(*_extract_columns())
 
     def _dimension(self, table: str, key: str) -> Lookup:
         business_key = f"{key}_alterna"
@@ -182,6 +191,10 @@ def rows_per_input(matches: str) -> Column:
     return F.greatest(matches, F.lit(1))
 
 
+def _tax_rates(tax_rows: DataFrame) -> Lookup:
+    return Lookup(tax_rows, F.col(_LINE), ["tarifa"])
+
+
 def _extract_columns() -> list[Column | str]:
     return [
         "empresa_clave",

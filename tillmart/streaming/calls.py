@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillmart.functions.clock import hour_start, month_key, seconds
+from tillmart.functions.clock import date_key, hour_start, seconds
 from tillmart.functions.codes import was_answered, was_missed
 from tillmart.operators.columns import calendar_values
 from tillmart.sinks import KeyedTable, Table
@@ -48,7 +48,7 @@ def episode_table(spark: SparkSession, path: Target) -> Table:
 
 
 def keep_call_episodes(
-    calls: DataFrame, target: Target, every: str | None = None, period: Period = month_key
+    calls: DataFrame, target: Target, every: str | None = None, period: Period = date_key
 ) -> StreamingQuery:
     """Keep one row per run of a phone's calls that are less than 30 minutes apart.
 

@@ -12,6 +12,7 @@ from tillmart.functions.codes import RETURN_TYPE, has_type
 from tillmart.plans.returns_fact.rows import FactRows
 from tillmart.plans.returns_fact.rules import LoadRules
 from tillmart.plans.returns_fact.table import FactTable
+from tillmart.scratch import temporary_scratch
 from tillmart.sinks import KeyedTable
 from tillmart.sinks.table import Target
 from tillmart.sources import Source, Tables
@@ -33,7 +34,8 @@ def load_arriving_lines(
 
     def load(batch: Batch) -> None:
         if batch.is_new_to(fact):
-            fact.append_load(rows.build(batch.rows), rules.as_of, marks=batch.marks)
+            with temporary_scratch(tables.spark, "arrived-lines") as scratch:
+                fact.append_load(rows.build(rows.extract_batch(batch.rows, scratch)), rules.as_of, marks=batch.marks)
 
     return start(lines, target, load, every)
 

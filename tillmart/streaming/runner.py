@@ -17,7 +17,7 @@ from tillmart.sinks import KeyedTable, Table
 from tillmart.sinks.table import Target
 from tillmart.sources.schemas import declared
 
-# Maps a timestamp to the integer partition of a table: ``month_key``, or ``date_key`` for busy streams.
+# Maps a timestamp to the integer partition of a table: ``date_key``, or ``month_key`` where days are small.
 Period = Callable[[Column], Column]
 
 # State without a watermark grows with the keys, so it is kept on disk, and only its changes are uploaded.

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType, StructType
 
 from tillmart.functions.amounts import exact_sum, is_finite
-from tillmart.functions.clock import month_key
+from tillmart.functions.clock import date_key
 from tillmart.operators.columns import calendar_values
 from tillmart.operators.ranking import top_per_group
 from tillmart.plans.sales.ingest import clean_sales
@@ -39,7 +39,7 @@ def sales_table(spark: SparkSession, path: Target) -> Table:
 
 
 def land_distinct_sales(
-    sales: DataFrame, target: Target, quarantine: Target, every: str | None = None, period: Period = month_key
+    sales: DataFrame, target: Target, quarantine: Target, every: str | None = None, period: Period = date_key
 ) -> StreamingQuery:
     """Append each sale to ``target`` once, however often and however late a till sends it again.
 
@@ -66,7 +66,7 @@ def board_table(spark: SparkSession, path: Target) -> Table:
 
 
 def keep_top_products(
-    sales: DataFrame, source: Source, target: Target, every: str | None = None, period: Period = month_key, k: int = 5
+    sales: DataFrame, source: Source, target: Target, every: str | None = None, period: Period = date_key, k: int = 5
 ) -> StreamingQuery:
     """Keep a board of each day's ``k`` best-selling paid products. The products of ``source`` are static.
 
