@@ -72,6 +72,7 @@ class OwnFolder(Location):
             raise OSError(f"Can't create the new folder {self.uri}")
 
     def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._path)
         self._fs.delete(self._path, True)
 
     def remove_at_exit(self) -> None:

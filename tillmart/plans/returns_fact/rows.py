@@ -25,6 +25,7 @@ from tillmart.scratch import Scratch, materialize
 from tillmart.sources import Tables
 from tillmart.sources.schemas import AMOUNT, INT, LONG, TEXT, columns
 
+_TAXES = "documento_detalle_impuesto"
 _LINE = "cod_documento_detalle"
 _TOTAL = DecimalType(38, 8)
 
@@ -118,10 +119,6 @@ class FactRows:
     def headers(self) -> DataFrame:
         return materialize(self._headers, "return-headers")
 
-    @cached_property
-    def taxes(self) -> Lookup:
-        return _tax_rates(self.tables.read("documento_detalle_impuesto"))
-
     @cached_property
     def employees(self) -> Lookup:
         return self._dimension("dim_empleado", "empleado_clave")
@@ -136,14 +133,14 @@ class FactRows:
 
     def extract(self) -> DataFrame:
         """One valued row per return line and tax row, or one for a line without tax rows."""
-        return self._extract(self.tables.read("vista_documento_detalle"), self.taxes)
+        return self._extract(self.tables.read("vista_documento_detalle"), self.tables.read(_TAXES))
 
     def extract_batch(self, lines: DataFrame, scratch: Scratch) -> DataFrame:
         """The extract of a few lines. With their size known, the tax table is only scanned, not shuffled."""
         returned = scratch.keep(lines.join(self.headers.select("cod_documento"), "cod_documento"))
-        all_taxes = self.tables.read("documento_detalle_impuesto")
+        all_taxes = self.tables.read(_TAXES)
         own_taxes = scratch.keep(join_summary(all_taxes, returned.select(_LINE).distinct(), _LINE, "left_semi"))
-        return self._extract(returned, _tax_rates(own_taxes))
+        return self._extract(returned, own_taxes)
 
     def with_keys(self, extract: DataFrame, watch: Watcher = _unwatched) -> DataFrame:
         """Add the three surrogate keys. A repeated business key multiplies a row; an unknown product drops it."""
@@ -175,10 +172,11 @@ class FactRows:
         """
         described = ["cod_documento", "fecha_documento", "identificacion_cuenta", "employees", "clients", "products"]
         lines = self.lines_with_matches().groupBy(_LINE, *described, line_net().alias("net"))
-        lines = lines.agg(F.count("*").alias("copies"))
-        return self.taxes.count_matches(lines, F.col(_LINE), "tax_rows")
+        taxes = self.tables.read(_TAXES, _LINE).groupBy(_LINE).agg(F.count("*").alias("tax_rows"))
+        return lines.agg(F.count("*").alias("copies")).join(taxes, _LINE, "left").fillna(0, ["tax_rows"])
 
-    def _extract(self, lines: DataFrame, taxes: Lookup) -> DataFrame:
+    def _extract(self, lines: DataFrame, tax_rows: DataFrame) -> DataFrame:
+        taxes = Lookup(tax_rows, F.col(_LINE), ["tarifa"])
         return taxes.optional(lines.join(self.headers, "cod_documento"), F.col(_LINE)).select(*_extract_columns())
 
     def _dimension(self, table: str, key: str) -> Lookup:
@@ -191,10 +189,6 @@ def rows_per_input(matches: str) -> Column:
     return F.greatest(matches, F.lit(1))
 
 
-def _tax_rates(tax_rows: DataFrame) -> Lookup:
-    return Lookup(tax_rows, F.col(_LINE), ["tarifa"])
-
-
 def _extract_columns() -> list[Column | str]:
     return [
         "empresa_clave",

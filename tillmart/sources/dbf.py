@@ -3,6 +3,9 @@
 Records have a fixed length, so a large file is read by many tasks, each taking the records that start in
 its range of bytes and decoding them a column at a time. The layout and code page come from each file's own
 header. Deleted records are skipped, and memo fields are not read.
+
+Files are opened through Arrow, which reads ``hdfs://``, ``s3://`` and ``gs://`` URIs. A path without a scheme
+has to be mounted on all executors.
 """
 
 from __future__ import annotations
