@@ -10,7 +10,7 @@ from tests.building import frame
 from tests.comparing import rows_of
 from tillmart.errors import ConcurrentWriteError, ConfigurationError, SchemaError
 from tillmart.scratch import materialize, temporary_scratch
-from tillmart.sinks import KeyedTable, Table, publish
+from tillmart.sinks import Table, publish
 from tillmart.sources import CatalogSchema, Tables
 
 
@@ -95,6 +95,8 @@ def test_replacing_partitions_leaves_the_files_of_the_others(spark, tmp_path):
     table.replace_partitions([1, 2], frame(spark, "part int, value string", (1, "new")))
     assert rows_of(Table(spark, tmp_path).read()) == [(1, "new"), (11, "old")]
     assert table.partitions == {1, 11} and set(untouched) < set(table.folders())
+    assert [Path(folder).name for folder in table.unused_folders()] == ["part=1", "part=2"]
+    assert rows_of(table.read_partitions([1, 5])) == [(1, "new")]
 
 
 def test_identities_rise_above_all_earlier_ones_and_survive_compaction(spark, tmp_path):
@@ -114,8 +116,8 @@ def test_identities_rise_above_all_earlier_ones_and_survive_compaction(spark, tm
 def test_a_keyed_table_shows_the_newest_row_before_and_after_folding(spark, tmp_path):
     columns, expected = "key string, value int", {}
     for number, keys in enumerate([["a", "b", None], ["a"], ["c", None], ["b"]]):
-        table = KeyedTable(spark, tmp_path, frame(spark, columns).schema, ["key"], most_layers=3)
-        table.upsert(frame(spark, columns, *((key, number) for key in keys)))
+        table = Table(spark, tmp_path, keys=["key"])
+        table.upsert(frame(spark, columns, *((key, number) for key in keys)), most_layers=3)
         expected |= dict.fromkeys(keys, number)
-        assert sorted(rows_of(table.read()), key=str) == sorted(expected.items(), key=str)
+        assert sorted(rows_of(Table(spark, tmp_path).read()), key=str) == sorted(expected.items(), key=str)
     assert len(Table(spark, tmp_path).folders()) == 2

@@ -150,6 +150,8 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     options = {name: _like(defaults.get(name), text) for name, text in _pairs(args.set).items()}
     if "rules" in defaults:
         options["rules"] = _rules(args)
+    if "as_of" in defaults and args.as_of:
+        options["as_of"] = args.as_of
     if "target" in defaults:
         job(spark, _source(spark, args), target=args.target, **options)
     else:

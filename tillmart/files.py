@@ -19,6 +19,7 @@ class Location:
     def __init__(self, spark: SparkSession, uri: str | os.PathLike) -> None:
         self.spark = spark
         self.uri = os.fspath(uri).rstrip("/")
+        self.name = self.uri.rpartition("/")[2]
         self._hadoop = spark._jsc.hadoopConfiguration()
         self._path = self._java("org.apache.hadoop.fs.Path")(self.uri)
         self._fs = self._path.getFileSystem(self._hadoop)

@@ -57,7 +57,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
 
     while remaining or not merges:
-        merged = scratch.keep(_lowest_neighbours(edges, seed=len(merges)))
+        # Each hash serves two steps: a hub takes its lowest neighbour's name in one, and absorbs the rest in the next.
+        merged = scratch.keep(_lowest_neighbours(edges, seed=len(merges) // 2))
         merges.append(merged)
         moved = edges.join(merged.toDF("a", "new_a"), "a").join(merged.toDF("b", "new_b"), "b")
         moved = moved.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))

@@ -74,7 +74,8 @@ class Lookup:
     def _salted_hot_rows(self) -> DataFrame:
         """Only a row number tells exact copies apart. It is written down, so that a retried task sees the same."""
         hot_rows = self._table.where(F.col("_key").isin(list(self._hot_keys)))
-        return materialize(hot_rows.withColumn("_salt", F.monotonically_increasing_id() % self._salts), "hot-rows")
+        salt = F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(self._salts))
+        return materialize(hot_rows.withColumn("_salt", salt), "hot-rows")
 
 
 def _will_be_broadcast(table: DataFrame) -> bool:

@@ -17,10 +17,12 @@ def top(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
     return rows.orderBy(*order).limit(k).select(place.alias("place"), "*")
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
-    """The first ``k`` rows of each group in ``order``, numbered from 1 in ``place``."""
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, name: str = "place"
+) -> DataFrame:
+    """The first ``k`` rows of each group in ``order``, numbered from 1 in a new column."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= k)
+    return rows.withColumn(name, place).where(F.col(name) <= k)
 
 
 def with_rank(rows: DataFrame, value: Column, name: str) -> DataFrame:

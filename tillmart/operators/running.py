@@ -89,9 +89,8 @@ def _in_slices(
 ) -> DataFrame:
     """The three scans form one chain without branches, so all of them see the same slices."""
     sliced = rows.repartitionByRange(slices, *keys, *order).withColumn("_slice", F.spark_partition_id())
-    own_slice = Window.partitionBy("_slice", *keys)
     is_last = F.col("_is_last")
-    slice_ends = Window.partitionBy(F.when(~is_last, F.col("_slice")), *keys)
+    own_slice, slice_ends = Window.partitionBy("_slice", *keys), Window.partitionBy("_venue", is_last, *keys)
 
     inside = {"_is_last": F.lead(F.lit(False), default=True).over(own_slice.orderBy(*order))}
     outside, results = {}, {}
@@ -109,7 +108,11 @@ def _in_slices(
         handed_on = F.first(f"_{name}_outside", ignorenulls=True).over(own_slice)
         results[name] = handed_on if span == "overall" else combine(handed_on, F.col(f"_{name}_{span}"))
 
-    return sliced.withColumns(inside).where(keep | is_last).withColumns(outside).withColumns(results)
+    # Placing the slices by number gives each a task of its own; hashed, they would collide and be coalesced.
+    venue = F.when(is_last, F.pmod("_group", F.lit(slices))).otherwise(F.col("_slice")).cast("int")
+    scanned = sliced.repartitionById(slices, "_slice").withColumns(inside).where(keep | is_last)
+    informed = scanned.withColumn("_venue", venue).repartitionById(slices, "_venue").withColumns(outside)
+    return informed.repartitionById(slices, "_slice").withColumns(results)
 
 
 def _frame(group: WindowSpec, order: Sequence[Column], span: str) -> WindowSpec:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The number of rows from which a key is split over several tasks.
 HOT_KEY_ROWS = "spark.tillmart.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = "10000"
 
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 # Any key beyond these holds less than a thousandth of the rows.
@@ -19,13 +20,16 @@ def hot_keys(rows: DataFrame, key: str) -> dict:
 
     They are found in a sample. Callers use them to balance work, never to decide a result.
     """
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, _DEFAULT_HOT_KEY_ROWS))
+    threshold = _threshold(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
     sizes = rows.select(key).sample(fraction, seed=0).groupBy(key).agg((F.count("*") / fraction).alias("rows"))
     return dict(sizes.where(F.col("rows") >= threshold).orderBy(F.desc("rows")).take(_MOST_HOT_KEYS))
 
 
 def pieces_for(spark: SparkSession, rows: float) -> int:
-    """Into how many pieces to cut hot rows: up to a few per shuffle partition, so that hashing evens them out."""
-    threshold = int(spark.conf.get(HOT_KEY_ROWS, _DEFAULT_HOT_KEY_ROWS))
-    return min(int(rows // threshold) + 1, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Into how many pieces to cut hot rows: until none is hot, or there is one for each shuffle partition."""
+    return min(math.ceil(rows / _threshold(spark)), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _threshold(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS, "10000"))

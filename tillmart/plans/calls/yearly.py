@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.codes import ANSWERED, MISSED
 from tillmart.operators.joins import join_summary
-from tillmart.sinks.table import Target, publish
+from tillmart.sinks import Target, publish
 from tillmart.sources import Source, Tables
 
 

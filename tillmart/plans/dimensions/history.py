@@ -9,7 +9,7 @@ from tillmart.functions.keys import canonical, client_key
 from tillmart.operators.as_of import look_back
 from tillmart.operators.running import after, before, overall, with_running
 from tillmart.plans.documents.reading import returns
-from tillmart.sinks.table import Target, publish
+from tillmart.sinks import Target, publish
 from tillmart.sources import Source, Tables
 
 

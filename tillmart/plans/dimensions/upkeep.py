@@ -15,7 +15,7 @@ from tillmart.operators.joins import join_summary
 from tillmart.plans.dimensions.accounts import latest_accounts
 from tillmart.plans.documents.reading import delivered_lines_of, returns
 from tillmart.scratch import materialize, scratch_path
-from tillmart.sinks.table import Table, Target
+from tillmart.sinks import Table, Target
 from tillmart.sources import Source, Tables
 from tillmart.sources.schemas import declared
 

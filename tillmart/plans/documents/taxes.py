@@ -9,7 +9,7 @@ from tillmart.functions.amounts import exact_sum, line_net, line_total
 from tillmart.functions.clock import month_start
 from tillmart.functions.codes import VOIDED_STATUS, company_key, tax_class
 from tillmart.operators.joins import Lookup
-from tillmart.plans.documents.reading import NET_COLUMNS, delivered_lines_of, lines_of, returns
+from tillmart.plans.documents.reading import NET_COLUMNS, lines_of, returns
 from tillmart.sources import Source, Tables
 
 
@@ -45,7 +45,7 @@ def returns_vat_summary(spark: SparkSession, source: Source) -> DataFrame:
             "cod_documento", company_key().alias("empresa_clave"), month_start("fecha_documento").alias("month_start")
         )
     )
-    lines = delivered_lines_of(tables, headers, *NET_COLUMNS)
+    lines = lines_of(tables, headers, *NET_COLUMNS)
     return (
         _with_tax_rows(tables, lines)
         .groupBy(*lines.columns)

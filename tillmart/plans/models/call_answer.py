@@ -15,7 +15,7 @@ from tillmart.functions.clock import in_days, midnight
 from tillmart.functions.codes import was_answered, was_missed
 from tillmart.plans.models.evaluation import report_quality
 from tillmart.scratch import scratch_path
-from tillmart.sinks.table import Table, Target, publish
+from tillmart.sinks import Table, Target, publish
 from tillmart.sources import Source, Tables
 
 LEARN_BEFORE = date(2024, 1, 1)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.amounts import is_finite, thousandths
 from tillmart.functions.clock import midnight
-from tillmart.sinks.table import Target, publish
+from tillmart.sinks import Target, publish
 from tillmart.sources import Source, Tables
 
 FIRST_WEEK = date(2024, 9, 2)

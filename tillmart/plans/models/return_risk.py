@@ -19,7 +19,7 @@ from tillmart.plans.documents.invoices import first_returns
 from tillmart.plans.documents.reading import invoices, lines_of
 from tillmart.plans.models.evaluation import report_quality
 from tillmart.scratch import scratch_path, temporary_scratch
-from tillmart.sinks.table import Target, publish
+from tillmart.sinks import Target, publish
 from tillmart.sources import Source, Tables
 
 RETURN_DAYS = 30

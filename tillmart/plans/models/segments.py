@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillmart.functions.clock import midnight
 from tillmart.plans.documents.reading import returns_and_invoices
 from tillmart.scratch import materialize, scratch_path, temporary_scratch
-from tillmart.sinks.table import Table, Target
+from tillmart.sinks import Table, Target
 from tillmart.sources import Source, Tables
 
 AS_OF = date(2024, 8, 31)

@@ -34,6 +34,7 @@ def line_price_check(spark: SparkSession, source: Source) -> DataFrame:
     line_key, gross, vat = F.col("cod_documento_detalle"), F.col("precio_bruto_unidad"), F.col("iva_unidad")
     prices = ["precio_lista_unidad", "descuento_unidad", "precio_bruto_unidad", "iva_unidad"]
     lines = tables.read("vista_documento_detalle", "cod_documento_detalle", *prices)
+    lines = lines.dropDuplicates(["cod_documento_detalle"])
     rates = Lookup(tables.read("documento_detalle_impuesto").where("tarifa >= 0"), line_key, ["tarifa"])
 
     rate = F.coalesce("tarifa", F.lit(0))

@@ -11,7 +11,7 @@ from tillmart.plans.returns_fact.rows import FactRows, rows_per_input
 from tillmart.plans.returns_fact.rules import CLOSED_PERIOD, LoadRules
 from tillmart.plans.returns_fact.table import DATE_KEY, NET, FactTable
 from tillmart.scratch import materialize, scratch_path
-from tillmart.sinks.table import Table, Target, publish
+from tillmart.sinks import Table, Target, publish
 from tillmart.sources import Source, Tables
 from tillmart.sources.schemas import declared
 

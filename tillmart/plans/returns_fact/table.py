@@ -15,7 +15,7 @@ from tillmart.functions.clock import month_of_date_key
 from tillmart.operators.columns import calendar_values, require_columns
 from tillmart.plans.returns_fact.rows import FACT_SCHEMA
 from tillmart.scratch import materialize, scratch_path, temporary_scratch
-from tillmart.sinks.table import Table, Target
+from tillmart.sinks import Table, Target
 from tillmart.sources.schemas import DAY, INT, LONG, columns
 
 log = logging.getLogger(__name__)

@@ -13,7 +13,7 @@ from pyspark.sql.types import DecimalType
 from tillmart.operators.columns import drop_columns, nans_to_nulls
 from tillmart.plans.sales.rankings import best_products, product_sales_summary
 from tillmart.scratch import scratch_path, temporary_scratch
-from tillmart.sinks.table import Target, publish
+from tillmart.sinks import Target, publish
 from tillmart.sources import DbfFiles, Source, Tables
 from tillmart.sources.dbf import read_dbf
 from tillmart.sources.schemas import DAY, FLAG, TEXT, columns

@@ -11,7 +11,7 @@ from tillmart.operators.joins import join_summary
 from tillmart.operators.quantiles import mean_rank, median, with_positions
 from tillmart.operators.running import before, overall, with_running
 from tillmart.scratch import Scratch
-from tillmart.sinks.table import Target, publish
+from tillmart.sinks import Target, publish
 from tillmart.sources import Source, Tables
 
 

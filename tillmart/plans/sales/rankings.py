@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillmart.functions.amounts import thousandths
 from tillmart.functions.keys import product_label
 from tillmart.operators.ranking import top
-from tillmart.sinks.table import Target, publish
+from tillmart.sinks import Target, publish
 from tillmart.sources import Source, Tables
 
 

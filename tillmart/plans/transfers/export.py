@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmart.sinks.table import Table, Target, publish
+from tillmart.sinks import Table, Target, publish
 from tillmart.sources.database import Database, matching_fields, quoted, subquery
 from tillmart.sources.schemas import declared
 

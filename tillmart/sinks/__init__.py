@@ -1,7 +1,6 @@
 """Where results go. Every write becomes visible as a whole or not at all."""
 
 from tillmart.sinks.database import insert_rows
-from tillmart.sinks.keyed import KeyedTable
-from tillmart.sinks.table import Table, publish
+from tillmart.sinks.table import Table, Target, publish
 
-__all__ = ["KeyedTable", "Table", "insert_rows", "publish"]
+__all__ = ["Table", "Target", "insert_rows", "publish"]

@@ -22,10 +22,14 @@ from pyspark.sql.types import StructType
 from tillmart.errors import ConcurrentWriteError, SchemaError
 from tillmart.files import Location, OwnFolder
 from tillmart.operators.columns import no_rows
+from tillmart.operators.ranking import top_per_group
 from tillmart.scratch import scratch_path
 
 Target = str | os.PathLike
 
+# Folders are named like partitions, so that Spark tells for each row which write it came from.
+_WRITE = "written_in"
+
 
 @dataclass
 class Commit:
@@ -35,11 +39,16 @@ class Commit:
     schema: dict | None = None
     partition_by: str | None = None
     identity: str | None = None
+    keys: list[str] = field(default_factory=list)
     highest_identity: int = 0
     folders: list[str] = field(default_factory=list)
     loads: list[str] = field(default_factory=list)
     marks: dict = field(default_factory=dict)
 
+    def folders_of(self, partitions: Iterable[int]) -> list[str]:
+        names = {f"{self.partition_by}={partition}" for partition in partitions}
+        return [folder for folder in self.folders if folder.partition("/")[2] in names]
+
 
 class Table:
     """A table as it was when this object was made, plus the changes made through this object.
@@ -47,7 +56,9 @@ class Table:
     The keyword arguments define a table that doesn't exist yet; an existing one keeps its definition.
     Without ``schema``, the first rows written define it. ``partition_by`` names an integer column without
     nulls. ``identity`` names a column that the table fills, in rows that lack it, with values above all
-    earlier ones.
+    earlier ones. A table with ``keys`` shows, for each key, only the row that was written last.
+
+    Each writing method passes its ``record`` arguments on to ``change``.
     """
 
     def __init__(
@@ -58,6 +69,7 @@ class Table:
         schema: StructType | None = None,
         partition_by: str | None = None,
         identity: str | None = None,
+        keys: Iterable[str] = (),
     ) -> None:
         self.spark = spark
         self._data = Location(spark, f"{os.fspath(path)}/data")
@@ -66,7 +78,7 @@ class Table:
         if published:
             self._commit = Commit(**json.loads((self._commits / published[-1]).read_text()))
         else:
-            self._commit = Commit(0, schema.jsonValue() if schema else None, partition_by, identity)
+            self._commit = Commit(0, schema.jsonValue() if schema else None, partition_by, identity, list(keys))
 
     @property
     def version(self) -> int:
@@ -89,13 +101,14 @@ class Table:
         return {int(folder.rpartition("=")[2]) for folder in self._commit.folders if "/" in folder}
 
     def folders(self) -> list[str]:
-        """The plain Parquet folders that hold the rows, for tools other than Spark."""
+        """The plain Parquet folders that hold the rows, for other tools. Compact a table with keys first."""
         return [f"{self._data.uri}/{folder}" for folder in self._commit.folders]
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced, failed and still running writes, for a retention job to clear once they are old."""
-        used = {folder.partition("/")[0] for folder in self._commit.folders}
-        return [f"{self._data.uri}/{name}" for name in self._data.names() if name not in used]
+        used = set(self._commit.folders)
+        present = (folder for write in self._data.names() for folder in _folders_in(self._data / write, self._commit))
+        return [f"{self._data.uri}/{folder}" for folder in present if folder not in used]
 
     def read(self) -> DataFrame:
         if self._commit.schema is None:
@@ -103,12 +116,18 @@ class Table:
         return _read(self._data, self._commit, self._commit.folders)
 
     def read_partitions(self, partitions: Iterable[int]) -> DataFrame:
-        return self.read().where(F.col(self._commit.partition_by).isin(list(partitions)))
+        return _read(self._data, self._commit, self._commit.folders_of(partitions))
 
     def append(self, rows: DataFrame, **record) -> None:
         with self.change(**record) as change:
             change.add(rows)
 
+    def upsert(self, rows: DataFrame, most_layers: int = 32, **record) -> None:
+        """Write the changed rows, one per key, of a table with keys. Once ``most_layers`` pile up they are folded."""
+        self.append(rows, **record)
+        if len(self._commit.folders) >= most_layers:
+            self.compact()
+
     def replace(self, rows: DataFrame, **record) -> None:
         with self.change(**record) as change:
             change.retire_all()
@@ -120,10 +139,10 @@ class Table:
             change.retire(partitions)
             change.add(rows)
 
-    def compact(self, **record) -> None:
+    def compact(self) -> None:
         """Rewrite the table in files of a good size, after many small appends."""
         by_partition = [self._commit.partition_by] if self._commit.partition_by else []
-        self.replace(self.read().hint("rebalance", *by_partition), **record)
+        self.replace(self.read().hint("rebalance", *by_partition))
 
     @contextmanager
     def change(self, loads: Iterable[str] = (), marks: Mapping | None = None) -> Iterator[Change]:
@@ -149,7 +168,7 @@ class Change:
         self.commit = copy.deepcopy(base)
         self.commit.version += 1
         self._data = data
-        self._stored = list(base.folders)
+        self._base = base
         self._written: list[OwnFolder] = []
 
     def add(self, rows: DataFrame) -> DataFrame:
@@ -159,12 +178,11 @@ class Change:
         if commit.identity:
             rows = rows.observe(highest, F.max(commit.identity).alias("identity"))
 
-        self._written.append(OwnFolder(self._data, f"write={commit.version}"))
-        folder = self._written[-1]
+        folder = OwnFolder(self._data, f"{_WRITE}={commit.version:010d}")
+        self._written.append(folder)
         rows.write.parquet(folder.uri, mode="append", partitionBy=commit.partition_by)
-        name = folder.uri.rpartition("/")[2]
-        added = [f"{name}/{part}" for part in folder.names() if "=" in part] if commit.partition_by else [name]
 
+        added = _folders_in(folder, commit)
         commit.folders += added
         if commit.identity:
             commit.highest_identity = max(commit.highest_identity, highest.get["identity"] or 0)
@@ -172,11 +190,10 @@ class Change:
 
     def retire(self, partitions: Iterable[int]) -> None:
         """Take out the rows that these partitions held before this change."""
-        endings = tuple(f"/{self.commit.partition_by}={partition}" for partition in partitions)
-        self._take_out({folder for folder in self._stored if folder.endswith(endings)})
+        self._take_out(set(self._base.folders_of(partitions)))
 
     def retire_all(self) -> None:
-        self._take_out(set(self._stored))
+        self._take_out(set(self._base.folders))
 
     def discard(self) -> None:
         for folder in self._written:
@@ -201,7 +218,7 @@ class Change:
                 f"The rows don't match the table at {self._data.uri}: "
                 f"missing {sorted(stored - given)}, unexpected {sorted(given - stored)}"
             )
-        return rows.select(*(f"`{name}`" for name in schema.names))
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
 
 def publish(rows: DataFrame, target: Target | None, label: str) -> DataFrame:
@@ -211,12 +228,19 @@ def publish(rows: DataFrame, target: Target | None, label: str) -> DataFrame:
     return table.read()
 
 
+def _folders_in(write: Location, commit: Commit) -> list[str]:
+    """What one write has made, relative to ``data/``: a folder per partition, or else its own."""
+    if commit.partition_by:
+        return [f"{write.name}/{name}" for name in write.names() if name.startswith(f"{commit.partition_by}=")]
+    return [write.name]
+
+
 def _read(data: Location, commit: Commit, folders: list[str]) -> DataFrame:
     schema = StructType.fromJson(commit.schema)
     if not folders:
         return no_rows(data.spark, schema)
-    reader = data.spark.read.schema(schema)
-    paths = [f"{data.uri}/{folder}" for folder in folders]
-    if commit.partition_by:
-        return reader.option("basePath", data.uri).parquet(*paths).select(*schema.names)
-    return reader.parquet(*paths)
+    reader = data.spark.read.schema(schema).option("basePath", data.uri)
+    rows = reader.parquet(*(f"{data.uri}/{folder}" for folder in folders))
+    if commit.keys and len(folders) > 1:
+        rows = top_per_group(rows, commit.keys, [F.desc(_WRITE)], 1, name="_recency")
+    return rows.selectExpr(*(f"`{name}`" for name in schema.names))

@@ -9,8 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillmart.functions.clock import date_key, hour_start, seconds
 from tillmart.functions.codes import was_answered, was_missed
 from tillmart.operators.columns import calendar_values
-from tillmart.sinks import KeyedTable, Table
-from tillmart.sinks.table import Target
+from tillmart.sinks import Table, Target
 from tillmart.sources.schemas import FLAG, INT, LONG, TEXT, WALL_CLOCK, columns
 from tillmart.streaming.runner import Batch, Period, start, start_upserts
 
@@ -25,8 +24,8 @@ EPISODE_GAP_MINUTES = 30
 _ACROSS_PERIODS = 0
 
 
-def hourly_calls_table(spark: SparkSession, path: Target) -> KeyedTable:
-    return KeyedTable(spark, path, HOURLY_SCHEMA, ["hour_start"])
+def hourly_calls_table(spark: SparkSession, path: Target) -> Table:
+    return Table(spark, path, schema=HOURLY_SCHEMA, keys=["hour_start"])
 
 
 def keep_hourly_calls(calls: DataFrame, target: Target, every: str | None = None) -> StreamingQuery:

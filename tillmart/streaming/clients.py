@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillmart.plans.dimensions.accounts import latest_accounts
-from tillmart.sinks import KeyedTable
-from tillmart.sinks.table import Target
+from tillmart.sinks import Table, Target
 from tillmart.sources.schemas import LONG, TEXT, WALL_CLOCK, columns
 from tillmart.streaming.runner import start_upserts
 
 CUSTOMER_SCHEMA = columns(business_key=TEXT, cod_cuenta=TEXT, nombre=TEXT, fecha_modificacion=WALL_CLOCK, accounts=LONG)
 
 
-def customer_table(spark: SparkSession, path: Target) -> KeyedTable:
-    return KeyedTable(spark, path, CUSTOMER_SCHEMA, ["business_key"])
+def customer_table(spark: SparkSession, path: Target) -> Table:
+    return Table(spark, path, schema=CUSTOMER_SCHEMA, keys=["business_key"])
 
 
 def keep_latest_clients(accounts: DataFrame, target: Target, every: str | None = None) -> StreamingQuery:

@@ -13,8 +13,7 @@ from tillmart.plans.returns_fact.rows import FactRows
 from tillmart.plans.returns_fact.rules import LoadRules
 from tillmart.plans.returns_fact.table import FactTable
 from tillmart.scratch import temporary_scratch
-from tillmart.sinks import KeyedTable
-from tillmart.sinks.table import Target
+from tillmart.sinks import Table, Target
 from tillmart.sources import Source, Tables
 from tillmart.sources.schemas import LONG, TEXT, WALL_CLOCK, columns
 from tillmart.streaming.runner import Batch, start, start_upserts
@@ -40,8 +39,8 @@ def load_arriving_lines(
     return start(lines, target, load, every)
 
 
-def return_totals_table(spark: SparkSession, path: Target) -> KeyedTable:
-    return KeyedTable(spark, path, TOTALS_SCHEMA, ["cod_documento"])
+def return_totals_table(spark: SparkSession, path: Target) -> Table:
+    return Table(spark, path, schema=TOTALS_SCHEMA, keys=["cod_documento"])
 
 
 def keep_return_totals(

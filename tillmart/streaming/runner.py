@@ -13,8 +13,7 @@ from tillmart.errors import ConfigurationError
 from tillmart.files import Location
 from tillmart.operators.columns import require_columns
 from tillmart.session import JOIN_DEFAULTS, temporary_defaults
-from tillmart.sinks import KeyedTable, Table
-from tillmart.sinks.table import Target
+from tillmart.sinks import Table, Target
 from tillmart.sources.schemas import declared
 
 # Maps a timestamp to the integer partition of a table: ``date_key``, or ``month_key`` where days are small.
@@ -42,7 +41,7 @@ class Batch:
     def marks(self) -> dict:
         return {"stream": self.stream_id, "batch": self.number}
 
-    def is_new_to(self, table: Table | KeyedTable) -> bool:
+    def is_new_to(self, table: Table) -> bool:
         if table.marks.get("stream", self.stream_id) != self.stream_id:
             raise ConfigurationError("The table was filled under another checkpoint; this one would double its rows")
         return self.number > table.marks.get("batch", -1)
@@ -72,7 +71,7 @@ def start(
         return writer.start(checkpointLocation=f"{os.fspath(target)}/_checkpoint")
 
 
-def start_upserts(changes: DataFrame, table: KeyedTable, target: Target, every: str | None) -> StreamingQuery:
+def start_upserts(changes: DataFrame, table: Table, target: Target, every: str | None) -> StreamingQuery:
     """Upsert the rows of a streaming aggregate that each batch has changed."""
 
     def upsert(batch: Batch) -> None:

@@ -20,7 +20,7 @@ from tillmart.operators.ranking import top_per_group
 from tillmart.plans.sales.ingest import clean_sales
 from tillmart.plans.sales.rankings import paid_products
 from tillmart.scratch import materialize
-from tillmart.sinks.table import Table, Target
+from tillmart.sinks import Table, Target
 from tillmart.sources import Source, Tables
 from tillmart.sources.schemas import DAY, INT, TEXT, columns, declared
 from tillmart.streaming.runner import Batch, Period, start
