@@ -3,8 +3,9 @@
 import uuid
 from collections import Counter
 from contextlib import ExitStack
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tillmart.cli import main
 from tillmart.errors import ConfigurationError, SchemaError
 from tillmart.functions.codes import RETURN_TYPE
 from tillmart.plans.returns_fact.load import load_returns_into_database
+from tillmart.plans.returns_fact.prefilter import LINES, TAXES, prefiltered
 from tillmart.plans.returns_fact.rows import FACT_SCHEMA
 from tillmart.plans.returns_fact.rules import LoadRules
 from tillmart.plans.transfers.export import export_query, snapshot_calls
@@ -53,10 +55,10 @@ class Derby:
 def configure(spark):
     with ExitStack() as stack:
 
-        def configure(name: str) -> Derby:
-            url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+        def configure(name: str, **more: str) -> Derby:
+            given = {"url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", "connections": "4", **more}
             prefix = f"spark.tillmart.database.{name}"
-            stack.enter_context(settings(spark, {f"{prefix}.url": url, f"{prefix}.connections": "4"}))
+            stack.enter_context(settings(spark, {f"{prefix}.{key}": value for key, value in given.items()}))
             return Derby(spark, name)
 
         yield configure
@@ -94,6 +96,25 @@ def test_columns_are_found_under_the_warehouses_spelling(spark, warehouse):
         tables.read("dim_fecha")
 
 
+@pytest.mark.parametrize("zone", ["UTC", "America/Bogota"])
+def test_timestamps_are_read_as_written_whatever_the_machines_zone(spark, request, zone, capsys):
+    zones = spark._jvm.java.util.TimeZone
+    request.addfinalizer(partial(zones.setDefault, zones.getDefault()))
+    zones.setDefault(zones.getTimeZone(zone))
+    warehouse = request.getfixturevalue("warehouse")
+    warehouse.run("CREATE TABLE t (moment timestamp)", "INSERT INTO t VALUES ('2024-08-31 23:59:59.5'), (NULL)")
+
+    august = warehouse.database.read(spark, "t").where("moment < TIMESTAMP_NTZ '2024-09-01'")
+
+    assert rows_of(august) == [(datetime(2024, 8, 31, 23, 59, 59, 500_000),)]
+    if zone == "UTC":
+        august.explain()
+        assert "*LessThan(MOMENT,2024-09-01" in capsys.readouterr().out
+    else:
+        with pytest.raises(ConfigurationError, match="user.timezone"):
+            insert_rows(august, warehouse.database, "t")
+
+
 def test_integer_keys_with_wide_gaps_are_read_in_even_parts(spark, warehouse):
     keys = [-(2**62), *range(200), *range(10**15, 10**15 + 199), 2**63 - 1]
     warehouse.run("CREATE TABLE t (k bigint)", *(f"INSERT INTO t VALUES ({key})" for key in [*keys, "NULL"]))
@@ -169,8 +190,9 @@ def test_a_target_that_would_cut_decimals_is_refused(spark, warehouse):
         insert_rows(frame(spark, "amount decimal(18,4)", ("0.1234",)), warehouse.database, "narrow")
 
 
-def test_returns_are_loaded_from_one_database_into_the_other(spark, configure, warehouse):
-    operational = configure("operational")
+@pytest.mark.parametrize(("indexed", "fetched_lines"), [("false", 5), ("true", 3)])
+def test_returns_are_loaded_from_one_database_into_the_other(spark, configure, warehouse, indexed, fetched_lines):
+    operational, rules = configure("operational", indexed=indexed), LoadRules(date(2024, 8, 31))
     for table in ("vista_documento", "vista_documento_detalle", "documento_detalle_impuesto", "cuenta", "contacto"):
         operational.create(table, SCHEMAS[table])
     for table in ("dim_empleado", "dim_cliente", "dim_producto"):
@@ -178,18 +200,24 @@ def test_returns_are_loaded_from_one_database_into_the_other(spark, configure, w
     warehouse.create("fact_devolucion", FACT_SCHEMA, "DevolucionClave bigint GENERATED ALWAYS AS IDENTITY")
     operational.run(
         "INSERT INTO VistaDocumento (CodDocumento, CodDocumentoTipo, CodCuenta, PrefijoNumero, FechaDocumento) VALUES"
-        f" ('D1', '{RETURN_TYPE}', 'A', ' Ñ-1 ', '2024-03-10 02:30:00'),"
+        f" ('D1', ' {RETURN_TYPE.lower()}', 'A', ' Ñ-1 ', '2024-02-29 02:30:00'),"
+        f" ('old', '{RETURN_TYPE}', 'A', NULL, '2023-01-01 00:00:00'),"
+        " ('order', 'X', 'A', NULL, '2024-08-01 00:00:00'),"
         f" ('D2', '{RETURN_TYPE}', 'A', NULL, '2024-08-31 23:59:59.5')",
         "INSERT INTO VistaDocumentoDetalle (CodDocumentoDetalle, CodDocumento, CodProducto, Cantidad, Costo) VALUES"
-        " ('1', 'D1', 'p', 0.0003, 0.0007), ('2', 'D1', 'unknown', 1, 1), ('3', 'D2', 'P', 1, 1)",
+        " ('1', 'D1', 'p', 0.0003, 0.0007), ('2', 'D1', 'unknown', 1, 1), ('3', 'D2', 'P', 1, 1),"
+        " ('4', 'old', 'P', 1, 1), ('5', 'order', 'P', 1, 1)",
+        "INSERT INTO DocumentoDetalleImpuesto VALUES ('1', 0.19), ('2', 0), ('3', 0), ('4', 0), ('5', 0)",
         "INSERT INTO Cuenta (CodCuenta, NumeroIdentificacion) VALUES ('A', '12-3')",
     )
     warehouse.run("INSERT INTO DimCliente VALUES (5, '12')", "INSERT INTO DimProducto VALUES (6, 'P')")
 
-    counts = load_returns_into_database(spark, LoadRules(date(2024, 8, 31)))
+    counts = load_returns_into_database(spark, rules)
 
     assert counts == {"extract": 2, "employee": 2, "client": 2, "product": 1}
     columns = ["Clave", "NumeroDocumento", "HoraClave", "ValorCostoTotal"]
-    columns += ["EmpleadoClave", "ClienteClave", "ProductoClave"]
+    columns += ["EmpleadoClave", "ClienteClave", "ProductoClave", "TipoIva"]
     stored = warehouse.select(f"SELECT {', '.join('Devolucion' + name for name in columns)} FROM FactDevolucion")
-    assert stored == [(1, " Ñ-1 ", 23000, Decimal("0.00000021"), None, 5, 6)]
+    assert stored == [(1, " Ñ-1 ", 23000, Decimal("0.00000021"), None, 5, 6, "Gravado")]
+    sources = prefiltered(Tables(spark, operational.database), rules)
+    assert sources.read(LINES).count() == sources.read(TAXES).count() == fetched_lines

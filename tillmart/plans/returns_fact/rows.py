@@ -20,12 +20,12 @@ from tillmart.functions.clock import date_key, in_trailing_months, time_key
 from tillmart.functions.keys import canonical, identification_number, verbatim
 from tillmart.operators.columns import fill_blank_text, prefix_columns, rename_columns
 from tillmart.operators.joins import Lookup, join_summary
+from tillmart.plans.returns_fact.prefilter import HEADERS, LINES, TAXES, prefiltered
 from tillmart.plans.returns_fact.rules import LoadRules
 from tillmart.scratch import Scratch, materialize
 from tillmart.sources import Tables
 from tillmart.sources.schemas import AMOUNT, INT, LONG, TEXT, columns
 
-_TAXES = "documento_detalle_impuesto"
 _LINE = "cod_documento_detalle"
 _TOTAL = DecimalType(38, 8)
 
@@ -67,7 +67,7 @@ def _unwatched(rows: DataFrame, stage: str) -> DataFrame:
 def return_headers(tables: Tables, rules: LoadRules) -> DataFrame:
     """One row per return that the load takes, with its labels and the identifications behind it."""
     documents = tables.read(
-        "vista_documento",
+        HEADERS,
         "cod_documento",
         "cod_documento_tipo",
         "cod_almacen",
@@ -107,7 +107,7 @@ class FactRows:
     """
 
     def __init__(self, tables: Tables, rules: LoadRules, only: Column | None = None) -> None:
-        self.tables = tables
+        self.tables = prefiltered(tables, rules)
         self.rules = rules
         self._headers = return_headers(tables, rules).where(F.lit(True) if only is None else only)
         self._comparable = verbatim if rules.exact_keys else canonical
@@ -133,12 +133,12 @@ class FactRows:
 
     def extract(self) -> DataFrame:
         """One valued row per return line and tax row, or one for a line without tax rows."""
-        return self._extract(self.tables.read("vista_documento_detalle"), self.tables.read(_TAXES))
+        return self._extract(self.tables.read(LINES), self.tables.read(TAXES))
 
     def extract_batch(self, lines: DataFrame, scratch: Scratch) -> DataFrame:
         """The extract of a few lines. With their size known, the tax table is only scanned, not shuffled."""
         returned = scratch.keep(lines.join(self.headers.select("cod_documento"), "cod_documento"))
-        all_taxes = self.tables.read(_TAXES)
+        all_taxes = self.tables.read(TAXES)
         own_taxes = scratch.keep(join_summary(all_taxes, returned.select(_LINE).distinct(), _LINE, "left_semi"))
         return self._extract(returned, own_taxes)
 
@@ -161,7 +161,7 @@ class FactRows:
         headers = self._headers.drop("empresa_clave", "numero_documento", "estado", "tipo")
         headers = self.employees.count_matches(headers, self.employee_key, "employees")
         headers = materialize(self.clients.count_matches(headers, self.client_key, "clients"), "return-headers")
-        lines = self.tables.read("vista_documento_detalle").join(headers, "cod_documento")
+        lines = self.tables.read(LINES).join(headers, "cod_documento")
         return self.products.count_matches(lines, self.product_key, "products")
 
     def match_counts(self) -> DataFrame:
@@ -172,7 +172,7 @@ class FactRows:
         """
         described = ["cod_documento", "fecha_documento", "identificacion_cuenta", "employees", "clients", "products"]
         lines = self.lines_with_matches().groupBy(_LINE, *described, line_net().alias("net"))
-        taxes = self.tables.read(_TAXES, _LINE).groupBy(_LINE).agg(F.count("*").alias("tax_rows"))
+        taxes = self.tables.read(TAXES, _LINE).groupBy(_LINE).agg(F.count("*").alias("tax_rows"))
         return lines.agg(F.count("*").alias("copies")).join(taxes, _LINE, "left").fillna(0, ["tax_rows"])
 
     def _extract(self, lines: DataFrame, tax_rows: DataFrame) -> DataFrame:

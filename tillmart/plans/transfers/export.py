@@ -7,11 +7,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.sinks import Table, Target, publish
-from tillmart.sources.database import Database, matching_fields, quoted, subquery
+from tillmart.sources.database import Database, RowsWhere
 from tillmart.sources.schemas import declared
 
 log = logging.getLogger(__name__)
 
+CALLS = "fact_atencion_telefonica"
 CALL_COLUMNS = ("atencion_telefonica_clave", "atencion_telefonica_fecha_clave", "atencion_telefonica_estado")
 _HIGHEST_KEY = "highest_copied_key"
 
@@ -32,16 +33,15 @@ def snapshot_calls(spark: SparkSession, target: Target, database: str = "warehou
     That key is published with the rows, so a run that dies neither loses nor doubles a call. The upper end
     is fixed before the copy starts, which leaves calls that come in meanwhile to the next run.
     """
-    warehouse, schema = Database.named(spark, database), declared("fact_atencion_telefonica", CALL_COLUMNS)
-    calls = warehouse.table_name("fact_atencion_telefonica")
-    key = quoted(matching_fields(warehouse.read(spark, calls).schema, schema.names, calls)[0].name)
-
+    warehouse, schema = Database.named(spark, database), declared(CALLS, CALL_COLUMNS)
+    key = warehouse.column_name(spark, CALLS, "atencion_telefonica_clave")
     snapshot = Table(spark, target, schema=schema)
     copied = snapshot.marks.get(_HIGHEST_KEY)
-    uncopied = calls if copied is None else subquery(f"SELECT * FROM {calls} WHERE {key} > {copied}")
-    new = warehouse.key_range(spark, uncopied, key)
+
+    uncopied = RowsWhere(warehouse, f"{key} IS NOT NULL" if copied is None else f"{key} > {copied}")
+    new = warehouse.key_range(spark, uncopied.relation(CALLS), key)
     if new.rows:
-        fetched = subquery(f"SELECT * FROM {calls} WHERE {key} BETWEEN {new.lowest} AND {new.highest}")
-        snapshot.append(warehouse.read(spark, fetched, schema, CALL_COLUMNS[0]), marks={_HIGHEST_KEY: new.highest})
+        fetched = RowsWhere(warehouse, f"{key} BETWEEN {new.lowest} AND {new.highest}")
+        snapshot.append(fetched.read_table(spark, CALLS, schema), marks={_HIGHEST_KEY: new.highest})
     log.info("Copied %d new calls", new.rows)
     return snapshot.read()

@@ -6,11 +6,12 @@ import logging
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from datetime import date
 from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType, TimestampNTZType
 
 from tillmart.errors import ConfigurationError, SchemaError
 from tillmart.operators.columns import conform, require_columns
@@ -22,6 +23,7 @@ log = logging.getLogger(__name__)
 SETTINGS_PREFIX = "spark.tillmart.database"
 _READ_OPTIONS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
 _EMBEDDED_URLS = ("jdbc:derby:", "jdbc:h2:mem:", "jdbc:hsqldb:mem:", "jdbc:sqlite:")
+_UTC_NAMES = ("UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z")
 _BUCKETS_PER_PROBE = 64
 
 
@@ -38,18 +40,20 @@ class Database:
     ``properties`` go to Spark's JDBC reader and writer (``user``, ``password`` and so on).
     ``connections`` is the most that one read or write opens at a time. With ``pascal_case``, the table
     ``vista_documento`` is looked for as ``VistaDocumento``. Columns are found under either spelling.
+    ``indexed`` says that the tables' keys have indexes, so that the database can filter one table by another.
     """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     pascal_case: bool = True
+    indexed: bool = False
 
     @classmethod
     def named(cls, spark: SparkSession, name: str) -> Database:
         """The database that the settings ``spark.tillmart.database.<name>.*`` describe.
 
-        ``url`` is required; ``connections`` and ``pascalCase`` are optional; all others are properties.
+        ``url`` is required; ``connections``, ``pascalCase`` and ``indexed`` are optional; others are properties.
         """
         prefix = f"{SETTINGS_PREFIX}.{name}."
         everything = spark.conf.getAll
@@ -59,16 +63,22 @@ class Database:
         url = settings.pop("url")
         connections = int(settings.pop("connections", cls.connections))
         pascal_case = settings.pop("pascalCase", "true").lower() == "true"
+        indexed = settings.pop("indexed", "false").lower() == "true"
         if url.startswith(_EMBEDDED_URLS) and "://" not in url:
             message = f"The database {name} is embedded: it is visible only to this job's own process"
             if not is_single_process(spark):
                 raise ConfigurationError(f"{message}, and executors need a database server")
             log.warning(message)
-        return cls(url, settings, connections, pascal_case)
+        return cls(url, settings, connections, pascal_case, indexed)
 
     def table_name(self, table: str) -> str:
         return table.title().replace("_", "") if self.pascal_case else table
 
+    def column_name(self, spark: SparkSession, table: str, column: str) -> str:
+        """A column as the database spells it, quoted for use in a statement."""
+        stored = spark.read.jdbc(self.url, self.table_name(table), properties=dict(self.properties)).schema
+        return quoted(matching_fields(stored, [column], self.table_name(table))[0].name)
+
     def read_table(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
         """The columns of ``schema``, read in ranges of the table's key. Filters reach the database."""
         return self.read(spark, self.table_name(table), schema, split_by=declared(table).names[0])
@@ -82,11 +92,17 @@ class Database:
     ) -> DataFrame:
         """Read anything that can follow FROM."""
         options = {**_READ_OPTIONS, **self.properties}
-        rows = spark.read.jdbc(self.url, relation, properties=options)
+        found = spark.read.jdbc(self.url, relation, properties=options).schema
+        as_text = shifted_timestamps(spark, found)
+        if as_text:
+            log.warning("Executors don't run in UTC, so %s is read as text and filtered only in Spark", as_text)
+            options["customSchema"] = ", ".join(f"`{name}` STRING" for name in as_text)
+        splits = None
         if split_by and self.connections > 1:
-            (key,) = matching_fields(rows.schema, [split_by], relation)
-            splits = self._splits(spark, relation, key)
-            rows = spark.read.jdbc(self.url, relation, predicates=splits, properties=options)
+            splits = self._splits(spark, relation, *matching_fields(found, [split_by], relation))
+
+        rows = spark.read.jdbc(self.url, relation, predicates=splits, properties=options)
+        rows = rows.withColumns({name: rows[name].cast(TimestampNTZType()) for name in as_text})
         if schema is None:
             return rows
         stored = matching_fields(rows.schema, schema.names, relation)
@@ -161,6 +177,20 @@ class Database:
         return [KeyRange(lowest, highest, int(rows)) for lowest, highest, rows in buckets]
 
 
+@dataclass(frozen=True)
+class RowsWhere:
+    """The rows of a database's table that meet a condition in the database's own SQL."""
+
+    database: Database
+    condition: str
+
+    def relation(self, table: str) -> str:
+        return subquery(f"SELECT * FROM {self.database.table_name(table)} WHERE {self.condition}")
+
+    def read_table(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+        return self.database.read(spark, self.relation(table), schema, split_by=declared(table).names[0])
+
+
 def subquery(select: str) -> str:
     return f"({select.strip().removesuffix(';')}\n) selected"
 
@@ -169,6 +199,11 @@ def quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
+def literal(value: str | date) -> str:
+    """Text, or the midnight of a day in the JDBC form that every database understands."""
+    return f"{{ts '{value} 00:00:00'}}" if isinstance(value, date) else "'" + value.replace("'", "''") + "'"
+
+
 def matching_fields(stored: StructType, names: list[str], owner: str) -> list[StructField]:
     """The database's own columns for the mart's names: ``CodCuenta`` for ``cod_cuenta``, ``Año`` for ``anio``."""
     by_spelling = {_bare(column.name): column for column in stored}
@@ -176,6 +211,13 @@ def matching_fields(stored: StructType, names: list[str], owner: str) -> list[St
     return [by_spelling[_bare(name)] for name in names]
 
 
+def shifted_timestamps(spark: SparkSession, schema: StructType) -> list[str]:
+    """The wall-clock columns that Spark would shift on their way through JDBC: all, unless executors run in UTC."""
+    names = [column.name for column in schema if column.dataType == TimestampNTZType()]
+    zone = spark.range(1, numPartitions=1).selectExpr("reflect('java.time.ZoneId', 'systemDefault')")
+    return names if names and zone.first()[0] not in _UTC_NAMES else []
+
+
 def _bare(name: str) -> str:
     return name.lower().replace("_", "").replace("ñ", "ni")
 

@@ -88,16 +88,18 @@ class Tables:
 
     def read(self, table: str, *columns: str) -> DataFrame:
         """The named columns of a table, or all of them."""
-        schema = schemas.declared(table, columns)
-        if table not in self._places:
-            raise ConfigurationError(f"This job reads {table}, and no source is given for it")
-        place = self._places[table]
+        schema, place = schemas.declared(table, columns), self.place_of(table)
         if isinstance(place, DataFrame):
             return conform(place, schema, table)
         if isinstance(place, (str, os.PathLike)):
             place = ParquetFolder(place)
         return place.read_table(self.spark, table, schema)
 
+    def place_of(self, table: str) -> Place:
+        if table not in self._places:
+            raise ConfigurationError(f"This job reads {table}, and no source is given for it")
+        return self._places[table]
+
     def replacing(self, **places: Place) -> Tables:
         """The same tables, with the named ones read from somewhere else."""
         return Tables(self.spark, self._places | places)
