@@ -17,7 +17,8 @@ def write_dbf(
     layout = [(name, kind, int(width), int(decimals)) for name, kind, width, decimals, *_ in words]
     content = bytearray(32)
     for name, kind, width, decimals in layout:
-        content += name.encode().ljust(11, b"\0") + kind.encode() + bytes([0, 0, 0, 0, width, decimals]) + bytes(14)
+        sizes = width.to_bytes(2, "little") if kind == "C" else bytes([width, decimals])
+        content += name.encode().ljust(11, b"\0") + kind.encode() + bytes(4) + sizes + bytes(14)
     content += b"\r" + bytes(263)
     content[0], content[29] = 0x30, mark
     struct.pack_into("<IHH", content, 4, len(records), len(content), 1 + sum(field[2] for field in layout))

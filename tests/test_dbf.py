@@ -7,7 +7,13 @@ from pyspark.sql.types import StructType
 
 from tests.comparing import rows_of
 from tests.dbf_files import PRODUCT_FIELDS, SALES_FIELDS, write_dbf
-from tillmart.plans.sales.ingest import SALES_FILE, ingest_products, ingest_sales, rank_products_from_files
+from tillmart.plans.sales.ingest import (
+    SALES_FILE,
+    append_sales,
+    ingest_products,
+    ingest_sales,
+    rank_products_from_files,
+)
 from tillmart.sinks import Table
 from tillmart.sources.dbf import read_dbf
 
@@ -42,6 +48,18 @@ def test_each_file_of_a_folder_has_its_own_layout_and_code_page(spark, tmp_path)
     assert rows_of(ingest_sales(spark, tmp_path / "in")) == [("Ñ", 7, Decimal("2.5"), None), ("Ñ€", None, None, None)]
 
 
+def test_each_delivery_of_sales_is_added_once(spark, tmp_path):
+    for day in ("monday", "tuesday", "monday"):
+        write_dbf(tmp_path / day / "venta01.dbf", SALES_FIELDS, [(day[:3],)])
+        sales = append_sales(spark, tmp_path / day, tmp_path / "sales")
+    assert rows_of(sales, "cod_produc") == [("mon",), ("tue",)]
+
+
+def test_text_wider_than_one_byte_can_say_is_read_whole(spark, tmp_path):
+    file = write_dbf(tmp_path / "wide.dbf", ["TEXT C 300", "FLAG L 1"], [("ñ" * 300, "T")])
+    assert rows_of(read_dbf(spark, file)) == [("ñ" * 300, True)]
+
+
 def test_without_a_schema_the_header_gives_one_without_the_system_field(spark, tmp_path):
     fields = ["WHOLE I 4", "REAL B 8", "MONEY Y 8 4", "MOMENT T 8", "FLOATING F 9 2", "NOTE M 4", "_NullFlags 0 1"]
     moment = struct.pack("<ii", 2_460_380, 9_000_500)

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from tests.building import settings
 from tillmart.operators.joins import join_summary
+from tillmart.plans.documents.reading import returns, with_net
 from tillmart.plans.documents.totals import top_returned_products_by_month
 from tillmart.plans.returns_fact.rows import FactRows, return_headers
 from tillmart.plans.returns_fact.rules import CLOSED_PERIOD
 from tillmart.plans.sales.rankings import best_products, product_sales_summary
-from tillmart.sources import Tables
+from tillmart.sources import CatalogSchema, Tables
 
 
 @pytest.fixture
@@ -51,6 +52,14 @@ def test_a_ranking_sums_before_it_shuffles_and_never_sorts_everything(spark, sup
     assert "ReadSchema: struct<cod_produc:string,cantidad:double>" in plan
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_tables_bucketed_by_document_are_joined_and_totalled_without_a_shuffle(spark, supplied, plan_of):
+    for table in ("vista_documento", "vista_documento_detalle"):
+        Tables(spark, supplied).read(table).write.bucketBy(4, "cod_documento").saveAsTable(table)
+    bucketed = Tables(spark, CatalogSchema("default"))
+    assert "Exchange" not in plan_of(with_net(bucketed, returns(bucketed)))
+
+
 def test_a_top_per_group_is_cut_before_its_shuffle(spark, supplied, plan_of):
     assert re.search(r"WindowGroupLimit .* 5, Partial", plan_of(top_returned_products_by_month(spark, supplied)))
 

@@ -1,6 +1,7 @@
 """Reading the inputs, and publishing to Parquet tables."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.building import frame
 from tests.comparing import rows_of
 from tillmart.errors import ConcurrentWriteError, ConfigurationError, SchemaError
-from tillmart.scratch import materialize, temporary_scratch
+from tillmart.scratch import Scratch, materialize, temporary_scratch
 from tillmart.sinks import Table, publish
 from tillmart.sources import CatalogSchema, Tables
 
@@ -51,6 +52,13 @@ def test_intermediates_go_to_the_sessions_folder_and_only_they_are_removed(spark
     assert set(shared.iterdir()) == present
 
 
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
+        Scratch(cluster, "anything")
+
+
 def test_appends_match_columns_by_name_and_reject_other_columns(spark, tmp_path):
     Table(spark, tmp_path).append(frame(spark, "a int, b string", (1, "x")))
     Table(spark, tmp_path).append(frame(spark, "b string, a int", ("y", 2)))

@@ -18,7 +18,7 @@ from tillmart.plans.returns_fact.load import LOAD_MODES, load_returns, load_retu
 from tillmart.plans.returns_fact.rules import LoadRules
 from tillmart.plans.returns_fact.table import FactTable
 from tillmart.plans.returns_fact.upkeep import backfill, repair_client_keys
-from tillmart.plans.sales.ingest import RANKINGS, ingest_products, ingest_sales, rank_products_from_files
+from tillmart.plans.sales.ingest import RANKINGS, append_sales, ingest_products, ingest_sales, rank_products_from_files
 from tillmart.plans.transfers.export import export_query, snapshot_calls
 from tillmart.session import build_session
 from tillmart.sinks import Table, publish
@@ -51,6 +51,7 @@ _RULES = {
     "--fill-blank": dict(action="store_true", help="store a space in place of null text"),
 }
 _MODEL = {"name": dict(choices=["return-risk", "call-answer"]), "--model": dict(required=True, metavar="FOLDER")}
+_INGESTS = {"sales": ingest_sales, "new-sales": append_sales, "products": ingest_products}
 
 _COMMANDS: dict[str, tuple[Handler, Arguments]] = {}
 
@@ -158,10 +159,10 @@ def _report(spark: SparkSession, args: Namespace) -> None:
         publish(job(spark, _source(spark, args), **options), args.target, args.name)
 
 
-@_command("ingest", {"table": dict(choices=["sales", "products"]), "files": dict(metavar="PATH")} | _TARGET)
+@_command("ingest", {"what": dict(choices=_INGESTS), "files": dict(metavar="PATH")} | _TARGET)
 def _ingest(spark: SparkSession, args: Namespace) -> None:
-    """Replace the sales or product table with the records of dBase files."""
-    (ingest_sales if args.table == "sales" else ingest_products)(spark, args.files, args.target)
+    """Replace the sales or product table with the records of dBase files, or add new sales to it."""
+    _INGESTS[args.what](spark, args.files, args.target)
 
 
 @_command(

@@ -13,7 +13,7 @@ from pyspark.sql.types import DecimalType
 from tillmart.operators.columns import drop_columns, nans_to_nulls
 from tillmart.plans.sales.rankings import best_products, product_sales_summary
 from tillmart.scratch import scratch_path, temporary_scratch
-from tillmart.sinks import Target, publish
+from tillmart.sinks import Table, Target, publish
 from tillmart.sources import DbfFiles, Source, Tables
 from tillmart.sources.dbf import read_dbf
 from tillmart.sources.schemas import DAY, FLAG, TEXT, columns
@@ -30,6 +30,14 @@ def ingest_sales(spark: SparkSession, files: str | os.PathLike, target: Target |
     return publish(read_dbf(spark, files, SALES_FILE), target, "till-sales")
 
 
+def append_sales(spark: SparkSession, files: str | os.PathLike, target: Target) -> DataFrame:
+    """Add one delivery of dBase files to the sales table. A delivery is known by its path, and is added only once."""
+    sales, delivery = Table(spark, target, schema=SALES_FILE), os.fspath(files).rstrip("/")
+    if delivery not in sales.loads:
+        sales.append(read_dbf(spark, files, SALES_FILE), loads=[delivery])
+    return sales.read()
+
+
 def ingest_products(spark: SparkSession, files: str | os.PathLike, target: Target | None = None) -> DataFrame:
     """Replace the product table with the records of the tills' product file."""
     return publish(read_dbf(spark, files, PRODUCT_FILE), target, "till-products")

@@ -208,6 +208,9 @@ def _read_header(file: pa.NativeFile, path: str) -> Header:
         if descriptors[start] == _END_OF_DESCRIPTORS:
             break
         name, kind, width, decimals = struct.unpack_from(_DESCRIPTOR, descriptors, start)
+        if kind == b"C":
+            # Text wider than 255 keeps the high byte of its width where numbers keep their decimals.
+            width, decimals = width + 256 * decimals, 0
         fields[name.partition(b"\0")[0].decode("latin-1").lower()] = Field(chr(kind[0]), offset, width, decimals)
         offset += width
     if offset != record_bytes:
