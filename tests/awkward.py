@@ -100,6 +100,7 @@ def _documents(dice: Dice) -> dict[str, list[dict]]:
         impuesto_unidad=AMOUNTS,
     )
     lines = dice.with_copies([line | {"cod_documento": dice.choice(DOCUMENTS + ["gone"])} for line in lines])
+    lines += lines[:15] * 20
     taxed = dice.choices(LINES + ["gone"], k=400) + LINES[:12] * 20
     taxes = dice.keyed("cod_documento_detalle", taxed, tarifa=["0", "0.19", "0.19", "0.1", "0.3", "-1"])
     return {"vista_documento": headers, "vista_documento_detalle": lines, "documento_detalle_impuesto": taxes}

@@ -38,9 +38,9 @@ def test_small_dimensions_are_broadcast_and_no_row_passes_through_python(spark,
     assert plan.count("BroadcastHashJoin") == 5 and "Python" not in plan
 
 
-@pytest.mark.usefixtures("like_a_cluster")
-def test_large_dimensions_are_not_broadcast_and_lines_are_read_once(spark, supplied, plan_of):
-    plan = plan_of(FactRows(Tables(spark, supplied), CLOSED_PERIOD).build())
+def test_large_dimensions_are_not_broadcast_and_lines_without_a_hot_document_are_read_once(spark, supplied, plan_of):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(FactRows(Tables(spark, supplied), CLOSED_PERIOD).build())
     assert "Broadcast" not in plan and plan.count("vista_documento_detalle.parquet") == 1
 
 

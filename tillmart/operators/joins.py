@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.operators.skew import hot_keys, pieces_for
+from tillmart.operators.skew import hot_keys, is_small, pieces_for
 from tillmart.scratch import materialize
 
 _ANY_NUMBER_OF_PARTITIONS = 1_000_000
@@ -64,7 +64,7 @@ class Lookup:
 
     @cached_property
     def _hot_keys(self) -> dict:
-        return {} if _will_be_broadcast(self._table) else hot_keys(self._table, "_key")
+        return {} if is_small(self._table) else hot_keys(self._table, "_key")
 
     @cached_property
     def _salts(self) -> int:
@@ -76,8 +76,3 @@ class Lookup:
         hot_rows = self._table.where(F.col("_key").isin(list(self._hot_keys)))
         salt = F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(self._salts))
         return materialize(hot_rows.withColumn("_salt", salt), "hot-rows")
-
-
-def _will_be_broadcast(table: DataFrame) -> bool:
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The number of rows from which a key is split over several tasks.
+# The number of rows from which a key is hot. Unset, it is half a shuffle partition's share, and at least 10,000.
 HOT_KEY_ROWS = "spark.tillmart.hotKeyRows"
 
 _SAMPLED_ROWS_PER_HOT_KEY = 50
@@ -15,21 +15,36 @@ _SAMPLED_ROWS_PER_HOT_KEY = 50
 _MOST_HOT_KEYS = 1000
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the planner puts the rows under the broadcast threshold, so that none of their keys can be a burden."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def hot_keys(rows: DataFrame, key: str) -> dict:
     """The hottest values of a column, with their estimated numbers of rows.
 
     They are found in a sample. Callers use them to balance work, never to decide a result.
     """
-    threshold = _threshold(rows.sparkSession)
+    spark = rows.sparkSession
+    threshold = _fewest_hot_rows(spark)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    sizes = rows.select(key).sample(fraction, seed=0).groupBy(key).agg((F.count("*") / fraction).alias("rows"))
-    return dict(sizes.where(F.col("rows") >= threshold).orderBy(F.desc("rows")).take(_MOST_HOT_KEYS))
+    sample = rows.select(key).sample(fraction, seed=0)
+    sizes = sample.rollup(key).agg((F.count("*") / fraction).alias("rows"), F.grouping(key).alias("is_total"))
+    largest = sizes.where(F.col("rows") >= threshold).orderBy(F.desc("rows")).take(1 + _MOST_HOT_KEYS)
+    if largest and spark.conf.get(HOT_KEY_ROWS, None) is None:
+        threshold = largest[0].rows / (2 * shuffle_partitions(spark))
+    return {value: size for value, size, is_total in largest if size >= threshold and not is_total}
 
 
 def pieces_for(spark: SparkSession, rows: float) -> int:
-    """Into how many pieces to cut hot rows: until none is hot, or there is one for each shuffle partition."""
-    return min(math.ceil(rows / _threshold(spark)), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Into how many pieces to cut hot rows: until they are small, or there is one for each shuffle partition."""
+    return min(math.ceil(rows / _fewest_hot_rows(spark)), shuffle_partitions(spark))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _threshold(spark: SparkSession) -> int:
+def _fewest_hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, "10000"))

@@ -7,23 +7,23 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.amounts import QUANTITY, exact_sum
 from tillmart.functions.clock import latest_first, month_number, month_start
-from tillmart.operators.as_of import look_back
-from tillmart.operators.running import before
-from tillmart.plans.documents.reading import delivered_lines_of, invoices, lines_of, returns
+from tillmart.operators.running import before, with_running
+from tillmart.plans.documents.reading import invoices, lines_of, returns, returns_and_invoices
 from tillmart.sources import Source, Tables
 
 
 def return_invoice_match(spark: SparkSession, source: Source) -> DataFrame:
     """Each return line with the account's last purchase of its product, to compare refund and price paid."""
     tables = Tables(spark, source)
-    header, line = ("cod_cuenta", "fecha_documento"), ("cod_producto", "precio_bruto_unidad")
-    returned = lines_of(tables, returns(tables, *header), *line).drop("cod_documento")
-    sold = delivered_lines_of(tables, invoices(tables, *header).dropna(), *line)
+    headers = returns_and_invoices(tables, "cod_cuenta", "fecha_documento")
+    lines = lines_of(tables, headers, "cod_producto", "precio_bruto_unidad").drop("cod_documento")
 
-    moment, price = F.col("fecha_documento"), F.col("precio_bruto_unidad")
-    purchase = F.struct(latest_first(moment).alias("age"), "cod_documento_detalle", moment, price)
-    matched = look_back(
-        returned, sold, ["cod_cuenta", "cod_producto"], "fecha_documento", inclusive=True, last=before(F.min, purchase)
+    # Both kinds of line lie on one timeline per account and product, a purchase ahead of a return at its moment.
+    moment, price, is_return = F.col("fecha_documento"), F.col("precio_bruto_unidad"), F.col("is_return")
+    can_match = ~is_return & F.col("cod_cuenta").isNotNull() & F.col("cod_producto").isNotNull() & moment.isNotNull()
+    purchase = F.when(can_match, F.struct(latest_first(moment).alias("age"), "cod_documento_detalle", moment, price))
+    matched = with_running(
+        lines, ["cod_cuenta", "cod_producto"], [moment, is_return], keep=is_return, last=before(F.min, purchase)
     )
     return matched.select(
         "cod_documento_detalle",
@@ -60,7 +60,7 @@ def over_returned_products(spark: SparkSession, source: Source) -> DataFrame:
 
 def first_returns(tables: Tables, dated_invoices: DataFrame) -> DataFrame:
     """Those of the invoices that a return names, each with ``returned_at``: the earliest not before it."""
-    named = returns(tables, "cod_documento_origen", "fecha_documento").drop("cod_documento")
+    named = returns(tables, "cod_documento_origen", "fecha_documento").drop("cod_documento").distinct()
     return (
         dated_invoices.join(named.toDF("cod_documento", "returned_at"), "cod_documento")
         .where("returned_at >= fecha_documento")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tillmart.functions.amounts import exact_sum, line_net
 from tillmart.functions.codes import INVOICE_TYPE, RETURN_TYPE, has_type
 from tillmart.functions.keys import canonical
+from tillmart.operators.copies import Copies
 from tillmart.sources import Tables
 
 NET_COLUMNS = ("cantidad", "precio_bruto_unidad", "iva_unidad")
@@ -36,8 +37,9 @@ def lines_of(tables: Tables, headers: DataFrame, *columns: str) -> DataFrame:
 
 
 def delivered_lines_of(tables: Tables, headers: DataFrame, *columns: str) -> DataFrame:
-    """Like ``lines_of`` with the copies left in, for aggregates that they can't change."""
+    """Like ``lines_of`` with stray copies left in, for aggregates that they can't change."""
     lines = tables.read("vista_documento_detalle", "cod_documento_detalle", "cod_documento", *columns)
+    lines = Copies(lines, "cod_documento").collapsed.select(*lines.columns)
     if "cod_producto" in columns:
         lines = lines.withColumn("cod_producto", canonical("cod_producto"))
     return lines.join(headers, "cod_documento")

@@ -2,7 +2,8 @@
 
 Headers are filtered and joined to accounts and contacts first, while there is one row per document. They are
 then written to the scratch folder: the planner can't estimate a join's size, and with the true one it spares
-the lines their shuffle whenever the window is small. Lines and tax rows take part in one join each.
+the lines their shuffle whenever the window is small. Lines and tax rows take part in one join each, and
+totals are computed only after the last shuffle.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from tillmart.functions.amounts import line_net, line_total, unit_net
 from tillmart.functions.clock import date_key, in_trailing_months, time_key
 from tillmart.functions.keys import canonical, identification_number, verbatim
 from tillmart.operators.columns import fill_blank_text, prefix_columns, rename_columns
+from tillmart.operators.copies import Copies, copies_in
 from tillmart.operators.joins import Lookup, join_summary
 from tillmart.plans.returns_fact.prefilter import HEADERS, LINES, TAXES, prefiltered
 from tillmart.plans.returns_fact.rules import LoadRules
@@ -119,6 +121,10 @@ class FactRows:
     def headers(self) -> DataFrame:
         return materialize(self._headers, "return-headers")
 
+    @cached_property
+    def _lines(self) -> Copies:
+        return Copies(self.tables.read(LINES), "cod_documento")
+
     @cached_property
     def employees(self) -> Lookup:
         return self._dimension("dim_empleado", "empleado_clave")
@@ -133,35 +139,28 @@ class FactRows:
 
     def extract(self) -> DataFrame:
         """One valued row per return line and tax row, or one for a line without tax rows."""
-        return self._extract(self.tables.read(LINES), self.tables.read(TAXES))
-
-    def extract_batch(self, lines: DataFrame, scratch: Scratch) -> DataFrame:
-        """The extract of a few lines. With their size known, the tax table is only scanned, not shuffled."""
-        returned = scratch.keep(lines.join(self.headers.select("cod_documento"), "cod_documento"))
-        all_taxes = self.tables.read(TAXES)
-        own_taxes = scratch.keep(join_summary(all_taxes, returned.select(_LINE).distinct(), _LINE, "left_semi"))
-        return self._extract(returned, own_taxes)
-
-    def with_keys(self, extract: DataFrame, watch: Watcher = _unwatched) -> DataFrame:
-        """Add the three surrogate keys. A repeated business key multiplies a row; an unknown product drops it."""
-        rows = watch(self.employees.optional(extract, self.employee_key), "employee")
-        rows = watch(self.clients.optional(rows, self.client_key), "client")
-        return watch(self.products.required(rows, self.product_key), "product")
+        return self._lines.expand(self._taxed_lines()).select(*_extract_columns())
 
-    def build(self, extract: DataFrame | None = None, watch: Watcher = _unwatched) -> DataFrame:
-        """The fact rows of an extract, by default the whole one. ``watch`` is shown the rows after each stage."""
-        rows = self.with_keys(watch(self.extract() if extract is None else extract, "extract"), watch)
-        rows = rows.withColumns({"fecha_clave": date_key("fecha_documento"), "hora_clave": time_key("fecha_documento")})
-        rows = rename_columns(rows, {"cod_documento": "clave_alterna", "valor_costo": "valor_costo_unidad"})
-        rows = prefix_columns(rows, "devolucion_").select(*FACT_SCHEMA.names)
-        return fill_blank_text(rows) if self.rules.fill_blank else rows
+    def keyed_lines(self, watch: Watcher = _unwatched) -> DataFrame:
+        """The taxed return lines with their three surrogate keys. ``watch`` is shown the rows after each stage."""
+        return self._lines.expand(self._with_keys(watch(self._taxed_lines(), "extract"), watch))
+
+    def build(self, watch: Watcher = _unwatched) -> DataFrame:
+        """The load's rows, in the shape of ``FACT_SCHEMA``."""
+        return self._as_fact(self.keyed_lines(watch))
+
+    def build_batch(self, lines: DataFrame, scratch: Scratch) -> DataFrame:
+        """The fact rows of a few lines. With their size known, the tax table is only scanned, not shuffled."""
+        returned = scratch.keep(lines.join(self.headers, "cod_documento"))
+        own_taxes = join_summary(self.tables.read(TAXES), returned.select(_LINE).distinct(), _LINE, "left_semi")
+        return self._as_fact(self._with_keys(_with_taxes(returned, scratch.keep(own_taxes)), _unwatched))
 
     def lines_with_matches(self) -> DataFrame:
-        """The return lines as delivered, with their numbers of matching ``employees``, ``clients`` and ``products``."""
+        """The return lines, some repeated, with their matches in ``employees``, ``clients`` and ``products``."""
         headers = self._headers.drop("empresa_clave", "numero_documento", "estado", "tipo")
         headers = self.employees.count_matches(headers, self.employee_key, "employees")
         headers = materialize(self.clients.count_matches(headers, self.client_key, "clients"), "return-headers")
-        lines = self.tables.read(LINES).join(headers, "cod_documento")
+        lines = self._lines.collapsed.join(headers, "cod_documento")
         return self.products.count_matches(lines, self.product_key, "products")
 
     def match_counts(self) -> DataFrame:
@@ -171,13 +170,26 @@ class FactRows:
         ``products`` count its matches. Totals over the fact follow from these without multiplying any row.
         """
         described = ["cod_documento", "fecha_documento", "identificacion_cuenta", "employees", "clients", "products"]
-        lines = self.lines_with_matches().groupBy(_LINE, *described, line_net().alias("net"))
+        delivered = self.lines_with_matches()
+        lines = delivered.groupBy(_LINE, *described, line_net().alias("net")).agg(copies_in(delivered).alias("copies"))
         taxes = self.tables.read(TAXES, _LINE).groupBy(_LINE).agg(F.count("*").alias("tax_rows"))
-        return lines.agg(F.count("*").alias("copies")).join(taxes, _LINE, "left").fillna(0, ["tax_rows"])
+        return lines.join(taxes, _LINE, "left").fillna(0, ["tax_rows"])
 
-    def _extract(self, lines: DataFrame, tax_rows: DataFrame) -> DataFrame:
-        taxes = Lookup(tax_rows, F.col(_LINE), ["tarifa"])
-        return taxes.optional(lines.join(self.headers, "cod_documento"), F.col(_LINE)).select(*_extract_columns())
+    def _taxed_lines(self) -> DataFrame:
+        return _with_taxes(self._lines.collapsed.join(self.headers, "cod_documento"), self.tables.read(TAXES))
+
+    def _with_keys(self, rows: DataFrame, watch: Watcher) -> DataFrame:
+        """A repeated business key multiplies a row, and an unknown product drops it."""
+        rows = watch(self.employees.optional(rows, self.employee_key), "employee")
+        rows = watch(self.clients.optional(rows, self.client_key), "client")
+        return watch(self.products.required(rows, self.product_key), "product")
+
+    def _as_fact(self, keyed: DataFrame) -> DataFrame:
+        clock_keys = date_key("fecha_documento").alias("fecha_clave"), time_key("fecha_documento").alias("hora_clave")
+        rows = keyed.select(*_extract_columns(), *clock_keys, "empleado_clave", "cliente_clave", "producto_clave")
+        rows = rename_columns(rows, {"cod_documento": "clave_alterna", "valor_costo": "valor_costo_unidad"})
+        rows = prefix_columns(rows, "devolucion_").select(*FACT_SCHEMA.names)
+        return fill_blank_text(rows) if self.rules.fill_blank else rows
 
     def _dimension(self, table: str, key: str) -> Lookup:
         business_key = f"{key}_alterna"
@@ -189,6 +201,10 @@ def rows_per_input(matches: str) -> Column:
     return F.greatest(matches, F.lit(1))
 
 
+def _with_taxes(lines: DataFrame, tax_rows: DataFrame) -> DataFrame:
+    return Lookup(tax_rows, F.col(_LINE), ["tarifa"]).optional(lines, F.col(_LINE))
+
+
 def _extract_columns() -> list[Column | str]:
     return [
         "empresa_clave",

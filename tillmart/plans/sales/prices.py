@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.amounts import is_finite, without_noise
 from tillmart.functions.keys import verbatim
-from tillmart.operators.joins import join_summary
 from tillmart.operators.quantiles import mean_rank, median, with_positions
 from tillmart.operators.running import before, overall, with_running
-from tillmart.scratch import Scratch
+from tillmart.scratch import Scratch, materialize
 from tillmart.sinks import Target, publish
 from tillmart.sources import Source, Tables
 
+_BEST_SELLERS = 1000
+
 
 def price_quantity_pairs(spark: SparkSession, source: Source, target: Target | None = None) -> DataFrame:
     """The weighted points of a scatter plot of list price against quantity sold."""
@@ -70,16 +71,20 @@ def sale_price_outliers(spark: SparkSession, source: Source, factor: int = 3, fe
     """Sales whose unit price is more than ``factor`` times above or below the product's exact median."""
     sales = _with_unit_price(Tables(spark, source), "tiquete", "renglon", "fecha")
     prices = sales.groupBy("cod_produc", "unit_price").count()
-    medians = (
+    medians = materialize(
         with_positions(prices, ["cod_produc"], "unit_price", F.col("count"))
         .where(F.col("group_size") >= fewest_sales)
-        .groupBy("cod_produc")
-        .agg(median("unit_price").alias("median_price"))
+        .groupBy(F.col("cod_produc").alias("product"), "group_size")
+        .agg(median("unit_price").alias("median_price")),
+        "median-prices",
     )
     price, usual = F.col("unit_price"), F.col("median_price")
+    is_own, is_ordinary = F.col("cod_produc") == F.col("product"), price.between(usual / factor, usual * factor)
+    # The ordinary sales of the best sellers are dropped where they are read, so no hot product is shuffled.
+    best_sellers = F.broadcast(medians.orderBy(F.desc("group_size")).limit(_BEST_SELLERS))
     return (
-        join_summary(sales, medians, "cod_produc")
-        .where((price > usual * factor) | (price < usual / factor))
+        sales.join(best_sellers, is_own & is_ordinary, "left_anti")
+        .join(medians, is_own & ~is_ordinary)
         .select("cod_produc", "tiquete", "renglon", "fecha", price, usual)
     )
 

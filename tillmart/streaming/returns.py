@@ -34,7 +34,7 @@ def load_arriving_lines(
     def load(batch: Batch) -> None:
         if batch.is_new_to(fact):
             with temporary_scratch(tables.spark, "arrived-lines") as scratch:
-                fact.append_load(rows.build(rows.extract_batch(batch.rows, scratch)), rules.as_of, marks=batch.marks)
+                fact.append_load(rows.build_batch(batch.rows, scratch), rules.as_of, marks=batch.marks)
 
     return start(lines, target, load, every)
 

@@ -55,7 +55,7 @@ def land_distinct_sales(
             set_aside.append(batch.rows.where(~is_identified).hint("rebalance"), marks=batch.marks)
         if batch.is_new_to(landed):
             rows = batch.rows.where(is_identified).withColumn("period", own_period)
-            new = rows.subtract(landed.read_partitions(calendar_values(rows, "period")))
+            new = rows.distinct().subtract(landed.read_partitions(calendar_values(rows, "period")))
             landed.append(new.hint("rebalance", "period"), marks=batch.marks)
 
     return start(clean_sales(sales).select(*SALE_SCHEMA.names), target, land, every)
