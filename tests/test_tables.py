@@ -112,7 +112,8 @@ def test_identities_rise_above_all_earlier_ones_and_survive_compaction(spark, tm
     for _ in range(2):
         highest = Table(spark, tmp_path).read().agg(F.max("key")).first()[0]
         with Table(spark, tmp_path).change() as change:
-            keys = {key for (key,) in rows_of(change.add(spark.range(20, numPartitions=4)), "key")}
+            change.add(spark.range(20, numPartitions=4))
+        keys = {key for (key,) in rows_of(change.added(), "key")}
         assert len(keys) == 20 and min(keys) > highest
 
     table = Table(spark, tmp_path)

@@ -50,8 +50,8 @@ def is_finite(value: Column) -> Column:
 def thousandths(value: Column) -> Column:
     """A till amount times 1000, or null for NaN.
 
-    Tills record up to three decimals, and such amounts come out as whole numbers. Doubles add those
-    exactly, so equal totals tie on every run, at a fraction of the cost of decimal arithmetic.
+    Tills record up to three decimals, and such amounts come out as whole numbers. Up to 2^53, doubles add
+    those exactly, so equal totals tie on every run, at a fraction of the cost of decimal arithmetic.
     """
     scaled = value * 1000
     return F.when(F.isnan(value), None).when(F.rint(scaled) / 1000 == value, F.rint(scaled)).otherwise(scaled)

@@ -77,8 +77,8 @@ def dim_producto_inferred_members(spark: SparkSession, source: Source, target: T
     )
     no_name = F.lit(None).cast("string").alias("producto_nombre")
     with dimension.change() as change:
-        members = change.add(missing.select("producto_clave_alterna", no_name))
-    return members.drop("producto_nombre").join(missing, "producto_clave_alterna")
+        change.add(missing.select("producto_clave_alterna", no_name))
+    return change.added().drop("producto_nombre").join(missing, "producto_clave_alterna")
 
 
 def _client_changes(previous: DataFrame, current: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillmart.functions.amounts import QUANTITY, exact_sum
 from tillmart.functions.clock import latest_first, month_number, month_start
 from tillmart.operators.running import before, with_running
-from tillmart.plans.documents.reading import invoices, lines_of, returns, returns_and_invoices
+from tillmart.plans.documents.reading import delivered_lines_of, invoices, lines_of, returns, returns_and_invoices
 from tillmart.sources import Source, Tables
 
 
@@ -16,7 +16,7 @@ def return_invoice_match(spark: SparkSession, source: Source) -> DataFrame:
     """Each return line with the account's last purchase of its product, to compare refund and price paid."""
     tables = Tables(spark, source)
     headers = returns_and_invoices(tables, "cod_cuenta", "fecha_documento")
-    lines = lines_of(tables, headers, "cod_producto", "precio_bruto_unidad").drop("cod_documento")
+    lines = delivered_lines_of(tables, headers, "cod_producto", "precio_bruto_unidad").drop("cod_documento")
 
     # Both kinds of line lie on one timeline per account and product, a purchase ahead of a return at its moment.
     moment, price, is_return = F.col("fecha_documento"), F.col("precio_bruto_unidad"), F.col("is_return")
@@ -30,7 +30,7 @@ def return_invoice_match(spark: SparkSession, source: Source) -> DataFrame:
         F.col("last.cod_documento_detalle").alias("invoice_line"),
         F.datediff(moment, "last.fecha_documento").alias("days_since"),
         (price - F.col("last.precio_bruto_unidad")).alias("price_difference"),
-    )
+    ).distinct()
 
 
 def over_returned_products(spark: SparkSession, source: Source) -> DataFrame:

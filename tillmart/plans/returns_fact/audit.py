@@ -38,7 +38,8 @@ def returns_load_audit(
     lines = FactRows(Tables(spark, source), rules).match_counts()
     counts = lines.agg(F.array(*stages).alias("stages")).select(F.lit(rules.as_of).alias("as_of"), F.inline("stages"))
     with Table(spark, target or scratch_path(spark, "load-audit")).change() as change:
-        return change.add(counts).drop("as_of")
+        change.add(counts)
+    return change.added().drop("as_of")
 
 
 def returns_load_quarantine(

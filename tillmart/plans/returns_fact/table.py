@@ -60,8 +60,8 @@ class FactTable(Table):
     def replace_days(self, rows: DataFrame, as_of: date, **record) -> None:
         """Let the rows take the place of what is stored for their days. All other days stay."""
         with self.change(**record) as change:
-            loaded = change.add(_stamped(rows, as_of))
-            days = calendar_values(loaded, DATE_KEY)
+            change.add(_stamped(rows, as_of))
+            days = calendar_values(change.added(), DATE_KEY)
             months = self.partitions & {day // 100 for day in days}
             if months:
                 change.retire(months)

@@ -171,8 +171,8 @@ class Change:
         self._base = base
         self._written: list[OwnFolder] = []
 
-    def add(self, rows: DataFrame) -> DataFrame:
-        """Write rows, matching columns by name, and return them as written."""
+    def add(self, rows: DataFrame) -> None:
+        """Write rows, matching columns by name."""
         commit, highest = self.commit, Observation()
         rows = self._fitting(self._identified(rows) if commit.identity else rows)
         if commit.identity:
@@ -182,11 +182,13 @@ class Change:
         self._written.append(folder)
         rows.write.parquet(folder.uri, mode="append", partitionBy=commit.partition_by)
 
-        added = _folders_in(folder, commit)
-        commit.folders += added
+        commit.folders += _folders_in(folder, commit)
         if commit.identity:
             commit.highest_identity = max(commit.highest_identity, highest.get["identity"] or 0)
-        return _read(self._data, commit, added)
+
+    def added(self) -> DataFrame:
+        """The rows of this change as they were written, identities included."""
+        return _read(self._data, self.commit, sorted(set(self.commit.folders) - set(self._base.folders)))
 
     def retire(self, partitions: Iterable[int]) -> None:
         """Take out the rows that these partitions held before this change."""
