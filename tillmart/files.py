@@ -40,11 +40,11 @@ class Location:
         with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def create_text(self, text: str) -> bool:
+    def create(self, content: bytes) -> bool:
         """Make this file appear with its whole content at once. Returns False if it already exists."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         with closing(self._fs.create(draft, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         return not self.exists() and self._fs.rename(draft, self._path)
 
     def parquet_columns(self) -> list[str]:

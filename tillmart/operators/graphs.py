@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.scratch import Scratch
@@ -27,7 +27,7 @@ def chain_roots(links: DataFrame) -> DataFrame:
     scratch = Scratch(links.sparkSession, "chain-roots")
     # ``dangling`` stays null for as long as ``root`` is only some ancestor.
     is_open = F.col("dangling").isNull()
-    step, still_open = _keep_counting(scratch, _first_step(links), is_open)
+    step, still_open = scratch.keep_counting(_first_step(links), is_open)
     finished, open_before = [], None
 
     while still_open not in (0, open_before):
@@ -36,7 +36,7 @@ def chain_roots(links: DataFrame) -> DataFrame:
         jumped = jumped.selectExpr("node", "root", "depth + onward AS depth", "dangling")
         finished.append(step.where(~is_open))
         open_before = still_open
-        step, still_open = _keep_counting(scratch, jumped, is_open)
+        step, still_open = scratch.keep_counting(jumped, is_open)
 
     roots = links.where("parent IS NULL").selectExpr("node", "node AS root", "0 AS depth", "false AS dangling")
     last_step = step.withColumns({name: F.when(~is_open, F.col(name)) for name in ("root", "depth")})
@@ -53,7 +53,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     scratch = Scratch(edges.sparkSession, "components")
     is_link = F.col("a") != F.col("b")
-    edges, remaining = _keep_counting(scratch, edges.where(is_link), is_link)
+    edges, remaining = scratch.keep_counting(edges.where(is_link))
     merges: list[DataFrame] = []
 
     while remaining or not merges:
@@ -62,7 +62,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(merged)
         moved = edges.join(merged.toDF("a", "new_a"), "a").join(merged.toDF("b", "new_b"), "b")
         moved = moved.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
-        edges, remaining = _keep_counting(scratch, moved.where(is_link).distinct(), is_link)
+        edges, remaining = scratch.keep_counting(moved.where(is_link).distinct())
 
     return reduce(_followed_by, reversed(merges))
 
@@ -89,10 +89,3 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 def _followed_by(later: DataFrame, earlier: DataFrame) -> DataFrame:
     onward = earlier.join(later.toDF("component", "onward"), "component", "left")
     return onward.select("node", F.coalesce("onward", "component").alias("component"))
-
-
-def _keep_counting(scratch: Scratch, rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """Write the rows, and count on the way those that meet the condition."""
-    observation = Observation()
-    kept = scratch.keep(rows.observe(observation, F.count_if(condition).alias("rows")))
-    return kept, observation.get["rows"]

@@ -6,7 +6,8 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillmart.errors import ConfigurationError
 from tillmart.files import Location, OwnFolder
@@ -33,6 +34,13 @@ class Scratch:
         rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
+    def keep_counting(self, rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+        """Like ``keep``, and count on the way the rows, or those that meet a condition."""
+        observation = Observation()
+        count = F.count("*") if condition is None else F.count_if(condition)
+        kept = self.keep(rows.observe(observation, count.alias("rows")))
+        return kept, observation.get["rows"]
+
     def discard(self) -> None:
         self._folder.remove()
 

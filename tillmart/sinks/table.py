@@ -156,7 +156,7 @@ class Table:
         commit = change.commit
         commit.loads += loads
         commit.marks |= marks or {}
-        if not (self._commits / f"{commit.version:010d}.json").create_text(json.dumps(asdict(commit))):
+        if not (self._commits / f"{commit.version:010d}.json").create(json.dumps(asdict(commit)).encode()):
             raise ConcurrentWriteError(f"Another writer published version {commit.version} in {self._commits.uri}")
         self._commit = commit
 
