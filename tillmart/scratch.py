@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillmart.errors import ConfigurationError
 from tillmart.files import Location, OwnFolder
-from tillmart.session import is_single_process
+from tillmart.session import JOIN_DEFAULTS, is_single_process, temporary_defaults
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -31,7 +31,8 @@ class Scratch:
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once. The result has no lineage, and a size that the planner knows."""
         path = self.new_path()
-        rows.write.parquet(path)
+        with temporary_defaults(rows.sparkSession, JOIN_DEFAULTS):
+            rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def keep_counting(self, rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:

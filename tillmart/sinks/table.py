@@ -24,6 +24,7 @@ from tillmart.files import Location, OwnFolder
 from tillmart.operators.columns import no_rows
 from tillmart.operators.ranking import top_per_group
 from tillmart.scratch import scratch_path
+from tillmart.session import JOIN_DEFAULTS, temporary_defaults
 
 Target = str | os.PathLike
 
@@ -180,7 +181,8 @@ class Change:
 
         folder = OwnFolder(self._data, f"{_WRITE}={commit.version:010d}")
         self._written.append(folder)
-        rows.write.parquet(folder.uri, mode="append", partitionBy=commit.partition_by)
+        with temporary_defaults(rows.sparkSession, JOIN_DEFAULTS):
+            rows.write.parquet(folder.uri, mode="append", partitionBy=commit.partition_by)
 
         commit.folders += _folders_in(folder, commit)
         if commit.identity:

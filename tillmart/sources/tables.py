@@ -13,7 +13,6 @@ from pyspark.sql.types import StructType
 from tillmart.errors import ConfigurationError
 from tillmart.files import Location
 from tillmart.operators.columns import conform, require_columns
-from tillmart.session import JOIN_DEFAULTS, set_defaults
 from tillmart.sources import schemas
 from tillmart.sources.dbf import read_dbf
 
@@ -74,13 +73,9 @@ def by_system(
 
 
 class Tables:
-    """The input tables of a job, each read under its declared schema.
-
-    Every job starts here, so this also gives the session the settings that the jobs' joins count on.
-    """
+    """The input tables of a job, each read under its declared schema."""
 
     def __init__(self, spark: SparkSession, source: Source) -> None:
-        set_defaults(spark, JOIN_DEFAULTS)
         self.spark = spark
         if isinstance(source, Tables):
             source = source._places
