@@ -19,9 +19,8 @@ from tillmart.llm.words import WORD
 from tillmart.operators.running import before, with_running
 from tillmart.scratch import Scratch
 
-# Each pass tries these multiples of the Newton step at once, and takes the best.
-_STEP_LENGTHS = [0.0, 1 / 256, 1 / 32, 1 / 8, 1 / 2, 1.0, 2.0, 4.0, 8.0]
-_MOST_NEWTON_STEPS = 50
+# So many steps shrink any bracket to the precision of a double. Three or four are usual.
+_BRACKET_PARTS, _MOST_NEWTON_STEPS = 8, 25
 _TOLERANCE = 1e-5
 
 
@@ -102,8 +101,9 @@ def _priority(rate: Column) -> Column:
 
 def _targets(histogram: DataFrame, weights: DataFrame, share: float, cap: int, scratch: Scratch) -> DataFrame:
     """Water-filling: the words per unit of weight rise until no further source reaches its cap."""
-    words, filled = F.col("size") * F.col("count"), F.when(F.col("size") > 0, F.col("count"))
-    sizes = histogram.groupBy("key").agg(F.sum(words).alias("source_size"), F.sum(filled).alias("documents"))
+    size = F.when(F.col("size") > 0, F.col("size"))
+    extremes = F.min(size).alias("shortest"), F.max(size).alias("longest")
+    sizes = histogram.groupBy("key").agg(F.sum(F.col("size") * F.col("count")).alias("source_size"), *extremes)
     weights = weights.groupBy(F.struct("source").alias("key")).agg(F.sum("weight").cast("double").alias("weight"))
     sources = scratch.keep(sizes.join(weights, "key", "left").fillna(0, "weight"))
 
@@ -118,34 +118,48 @@ def _targets(histogram: DataFrame, weights: DataFrame, share: float, cap: int, s
 
 
 def _tilts(histogram: DataFrame, sources: DataFrame, cap: int, scratch: Scratch) -> DataFrame:
-    """Damped Newton steps on the dual. Sources share no document, so its Hessian is diagonal."""
-    target, size, count, tilt = F.col("target"), F.col("size"), F.col("count"), F.col("tilt")
+    """Safeguarded Newton steps on the dual. Sources share no document, so its Hessian is diagonal.
+
+    The dual's gradient is a source's words less its target. The cap puts kinks into it, past which a step can shoot
+    far, so each pass also narrows a bracket around the root, and the next step starts from the best point tried.
+    """
+    target, size, count, tilt, low, high = map(F.col, ["target", "size", "count", "tilt", "low", "high"])
     is_empty, is_full = target <= 0, target >= cap * F.col("source_size")
-    # This would be the answer if all documents of a source were of one size.
-    guess = F.ln(target / F.col("source_size")) * F.col("documents") / F.col("source_size")
-    start = F.when(is_empty, -math.inf).when(is_full, math.inf).otherwise(guess)
+    # The answers if all documents were as short as the shortest, or as long as the longest.
+    ends = [F.ln(F.try_divide(target, "source_size")) / F.col(extreme) for extreme in ("shortest", "longest")]
     known = ["key", "source_size", "target"]
-    state = sources.select(*known, start.alias("tilt"), F.lit(0.0).alias("step"), (~is_empty & ~is_full).alias("open"))
-
-    rate, excess = _rate(tilt, cap), F.greatest(tilt * size - math.log(cap), F.lit(0.0))
-    dual = F.sum(count * rate * (1 + excess)) - tilt * target
-    gradient = F.sum(count * size * rate) - target
-    curvature = F.sum(F.when(rate < cap, rate * size * size * count))
+    state = sources.select(
+        *known,
+        F.least(*ends).alias("low"),
+        F.greatest(*ends).alias("high"),
+        F.when(is_empty, -math.inf).when(is_full, math.inf).alias("tilt"),
+        (~is_empty & ~is_full).alias("open"),
+    )
+
+    spread = F.coalesce(F.try_divide(high, low), F.lit(1.0))
+    probes = (low * spread ** (part / _BRACKET_PARTS) for part in range(1, _BRACKET_PARTS))
+    tried = F.array_distinct(F.array_compact(F.array(F.when(tilt.between(low, high), tilt), *probes)))
+    rate, gradient = _rate(tilt, cap), F.col("gradient")
     is_open = F.abs(gradient) > _TOLERANCE * target
-    outcome = F.struct(tilt, F.try_divide(-gradient, curvature).alias("step"), is_open.alias("open"))
+    stepped = F.when(is_open, tilt - F.try_divide(gradient, "curvature")).otherwise(tilt)
+    outcome = F.struct(stepped.alias("tilt"), is_open.alias("open"))
 
     for _ in range(_MOST_NEWTON_STEPS):
-        tried = F.array_distinct(F.array(*(tilt + length * F.col("step") for length in _STEP_LENGTHS)))
-        trials = state.where("open").select(*known, F.explode(tried).alias("tilt")).join(histogram, "key")
-        scored = trials.groupBy(*known, "tilt").agg(dual.alias("dual"), outcome.alias("outcome"))
-        # Where every rate is capped there is no curvature, and so no way on.
-        is_stuck = F.col("outcome.open") & F.isnull("outcome.step")
-        best = scored.groupBy(*known).agg(F.min_by("outcome", F.struct(is_stuck, "dual", "tilt")).alias("outcome"))
-        moved = best.select(*known, "outcome.*").union(state.where("NOT open"))
-        state, still_open = scratch.keep_counting(moved.fillna(0.0, "step"), F.col("open"))
+        trials = state.where("open").withColumn("tilt", F.explode(tried)).join(histogram, "key")
+        derivatives = trials.groupBy(*known, low, high, tilt).agg(
+            (F.sum(rate * size * count) - target).alias("gradient"),
+            F.sum(F.when(rate < cap, rate * size * size * count)).alias("curvature"),
+        )
+        moved = derivatives.groupBy(*known).agg(
+            F.max(F.when(gradient < 0, tilt).otherwise(low)).alias("low"),
+            F.min(F.when(gradient > 0, tilt).otherwise(high)).alias("high"),
+            F.min_by(outcome, F.struct(F.abs(gradient), tilt)).alias("outcome"),
+        )
+        moved = moved.select(*known, low, high, "outcome.*").union(state.where("NOT open"))
+        state, still_open = scratch.keep_counting(moved, F.col("open"))
         if not still_open:
-            break
-    return state.select(*known, "tilt")
+            return state.select(*known, "tilt")
+    raise ArithmeticError(f"The rates of {still_open} sources did not converge")
 
 
 def _rounded(documents: DataFrame, histogram: DataFrame, sources: DataFrame, cap: int, scratch: Scratch) -> DataFrame:
