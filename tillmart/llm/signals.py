@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillmart.llm.tasks import per_text
 from tillmart.llm.words import Lists, bounds_of, encode_lists, split_words
 
-REPEAT_WINDOW = 8
+REPEAT_WINDOW, ECHO_WINDOW = 8, 3
 
 _CHARACTER_TESTS = {
     "letters": str.isalpha,
@@ -30,6 +30,7 @@ _COUNTS = [
     "n_top_word",
     "n_stutters",
     "n_repeat_words",
+    "n_echo_words",
     "n_lines",
     "n_dup_lines",
 ]
@@ -43,6 +44,7 @@ def signals(text: Column) -> Column:
       ``n_punctuation`` (ASCII) and ``n_symbols`` (``#*$%&|<>``).
     - ``n_stutters``: words equal to the one before.
     - ``n_repeat_words``: words in 8-word windows that the text holds twice or more, the first included.
+      ``n_echo_words``: the same for 3-word windows.
     - ``n_lines``: lines with a word. ``n_dup_lines``: those of them equal to an earlier one.
     """
     return per_text(_count, ", ".join(f"{name} long" for name in _COUNTS), text)
@@ -90,6 +92,7 @@ def _count(texts: pa.Array) -> pa.Array:
         "n_top_word": top_word,
         "n_stutters": words.sums(follows_itself(words)),
         "n_repeat_words": words.sums(words.in_repeats(REPEAT_WINDOW)),
+        "n_echo_words": words.sums(words.in_repeats(ECHO_WINDOW)),
         "n_lines": lines.lengths,
         "n_dup_lines": lines.lengths - lines.tallies.lengths,
     }

@@ -62,6 +62,7 @@ LABELLERS = {
     "letterless_words": Labeller(lambda c: ratio(c, "n_letterless_words", "n_words"), 0.1, 0.2),
     "stutters": Labeller(lambda c: ratio(c, "n_stutters", "n_words"), 0.05, 0.25),
     "repeated_passages": Labeller(lambda c: _of_longer_texts(c, ratio(c, "n_repeat_words", "n_words")), 0.1, 0.3),
+    "repeated_phrases": Labeller(lambda c: ratio(c, "n_echo_words", "n_words"), 0.3, 0.7),
     "repeated_lines": Labeller(lambda c: F.when(c["n_lines"] > 1, ratio(c, "n_dup_lines", "n_lines")), 0.1, 0.4),
     "one_word": Labeller(lambda c: _of_longer_texts(c, ratio(c, "n_top_word", "n_words")), 0.1, 0.2),
     "few_words": Labeller(lambda c: _of_longer_texts(c, 1 - _vocabulary_growth(c)), 0.2, 0.3),
