@@ -89,7 +89,7 @@ def pack(
 
     An example is the tokens of the column named by ``prompt``, which bear no loss, then those of ``text``, then
     ``end_id``. It is cut only if it exceeds a limit by itself, or to fill a gap of more than ``largest_gap`` tokens
-    that no whole example fits. Set ``by_word`` for a tokenizer that drops white space, to encode each word once.
+    that no whole example fits. Set ``by_word`` for a tokenizer that works word by word, to encode each word once.
 
     Returns ``sequence_id``, ``n_tokens``, ``token_ids`` (little-endian 32-bit, padded to the token limit) and
     ``segments``: for each piece its ``doc_id``, ``start`` in the example, ``length``, the example's ``doc_tokens``,

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain, filterfalse, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tillmart.llm.words import Lists, bounds_of, split_words
 
 ID_TYPE = np.dtype("<u4")
 
-_MOST_KNOWN_WORDS = 600_000
+_MOST_KNOWN_WORDS = 650_000
 _WORDS_PER_CALL = 256
+_BEYOND_LATIN = re.compile(r"[^\0-\u02ff]")
 
 
 class Encoder:
@@ -31,24 +34,35 @@ class Encoder:
         return Lists(np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds_of(np.fromiter(map(len, ids), np.int64)))
 
     def by_word(self, texts: pa.Array) -> Lists:
-        """The same as ``whole`` for a tokenizer that drops white space, but a word met before costs a lookup."""
+        """The same as ``whole`` for a tokenizer of words, but a word that was met before costs only a lookup.
+
+        Such a tokenizer drops white space, and parts a letter from a full stop or comma after it.
+        """
         words, vocabulary = split_words(texts)
+        parts, vocabulary = split_words(pc.replace_substring_regex(vocabulary, "([a-z])([.,])$", r"\1 \2"))
         vocabulary = vocabulary.to_numpy(zero_copy_only=False).tolist()
         if len(self._known) > _MOST_KNOWN_WORDS:
             # Frequent words are met early, so the older half is the better one.
             self._known = dict(islice(self._known.items(), _MOST_KNOWN_WORDS // 2))
-        new = [word for word in vocabulary if word not in self._known]
+        new = list(filterfalse(self._known.__contains__, vocabulary))
         for start in range(0, len(new), _WORDS_PER_CALL):
             self._learn(new[start : start + _WORDS_PER_CALL])
-        encoded = [self._known[word] for word in vocabulary]
+        encoded = list(map(self._known.__getitem__, vocabulary))
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-        return words.expanded(Lists(np.frombuffer(b"".join(encoded), ID_TYPE), bounds_of(lengths)))
+        return words.expanded(parts.expanded(Lists(np.frombuffer(b"".join(encoded), ID_TYPE), bounds_of(lengths))))
 
     def _learn(self, words: list[str]) -> None:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        line = " ".join(words)
+        if _BEYOND_LATIN.search(line):
+            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+            places, starts = encoding.word_ids, np.arange(len(words) + 1)
+        else:
+            # One line is a third faster, and without combining marks no normaliser moves a token out of its word.
+            encoding = self._tokenizer.encode(line, add_special_tokens=False)
+            places, starts = [start for start, _ in encoding.offsets], bounds_of([len(word) + 1 for word in words])
         ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = (np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize).tolist()
-        self._known.update((word, ids[start:end]) for word, start, end in zip(words, bounds, bounds[1:]))
+        bounds = (np.searchsorted(places, starts) * ID_TYPE.itemsize).tolist()
+        self._known.update(zip(words, [ids[start:end] for start, end in pairwise(bounds)]))
 
 
 @lru_cache(maxsize=1)
