@@ -1,9 +1,9 @@
 """Running sums, minima and maxima over ordered groups of any size.
 
 A window sends a whole group to one task, which suits all but the hot ones. Those are cut into slices of
-consecutive rows by a range shuffle, whose bounds come from the data. Each slice is scanned on its own; only
-its last row meets those of the group's other slices, to learn what they hold; and that row hands the answer
-to the rest of its slice.
+consecutive rows by a range shuffle, whose bounds come from the data. Each slice sends one more row, its
+envoy, to meet those of the group's other slices and learn what they hold; the slice is then scanned on its own,
+starting from what the envoy brings back.
 """
 
 from __future__ import annotations
@@ -20,13 +20,6 @@ from tillmart.scratch import materialize
 
 Aggregate = Callable[[Column], Column]
 
-# How the aggregates of two stretches of rows combine into that of both.
-_COMBINE = {
-    F.sum: lambda one, other: F.coalesce(one + other, one, other),
-    F.min: F.least,
-    F.max: F.greatest,
-}
-
 
 @dataclass(frozen=True)
 class Running:
@@ -75,49 +68,49 @@ def with_running(
     group = Window.partitionBy(*keys)
     windows = {name: m.aggregate(m.value).over(_frame(group, order, m.span)) for name, m in measures.items()}
     result = stored.where(~is_hot).withColumns(windows)
+    sums = {name: F.coalesce(name, F.lit(0)) for name, measure in measures.items() if measure.aggregate is F.sum}
     if hot:
         slices = pieces_for(rows.sparkSession, sum(hot.values()))
-        sliced = _in_slices(stored.where(is_hot), slices, keys, [*order, F.col("_row")], keep, measures)
+        sliced = _in_slices(stored.where(is_hot), slices, keys, [*order, F.col("_row")], measures)
+        # A sum of sums has more digits before the point than a sum, and as many after it.
+        sliced = sliced.withColumns({name: F.col(name).cast(result.schema[name].dataType) for name in sums})
         result = result.union(sliced.select(*result.columns))
 
-    sums = {name: F.coalesce(name, F.lit(0)) for name, measure in measures.items() if measure.aggregate is F.sum}
     return result.where(keep).withColumns(sums).drop(*tags)
 
 
 def _in_slices(
-    rows: DataFrame, slices: int, keys: list[str], order: list[Column], keep: Column, measures: dict[str, Running]
+    rows: DataFrame, slices: int, keys: list[str], order: list[Column], measures: dict[str, Running]
 ) -> DataFrame:
-    """The three scans form one chain without branches, so all of them see the same slices."""
+    """The three scans form one chain without branches, so all of them see the same slices.
+
+    Only the aggregates themselves combine values: ``+`` would cost two wide decimals their last digit.
+    """
     sliced = rows.repartitionByRange(slices, *keys, *order).withColumn("_slice", F.spark_partition_id())
-    is_last = F.col("_is_last")
-    own_slice, slice_ends = Window.partitionBy("_slice", *keys), Window.partitionBy("_venue", is_last, *keys)
+    is_envoy = F.col("_is_envoy")
+    own_slice, envoys = Window.partitionBy("_slice", *keys), Window.partitionBy("_venue", is_envoy, *keys)
 
-    inside = {"_is_last": F.lead(F.lit(False), default=True).over(own_slice.orderBy(*order))}
+    inside = {"_sends_envoy": F.col("_row") == F.min("_row").over(own_slice)}
     outside, results = {}, {}
     for name, measure in measures.items():
-        aggregate, value, span = measure.aggregate, measure.value, measure.span
-        combine = _COMBINE[aggregate]
-
-        inside[f"_{name}_before"] = aggregate(value).over(_frame(own_slice, order, "before"))
-        if span == "after":
-            inside[f"_{name}_after"] = aggregate(value).over(_frame(own_slice, order, "after"))
-
-        slice_total = F.when(is_last, combine(F.col(f"_{name}_before"), value))
-        outside[f"_{name}_outside"] = aggregate(slice_total).over(_frame(slice_ends, [F.col("_slice")], span))
-
-        handed_on = F.first(f"_{name}_outside", ignorenulls=True).over(own_slice)
-        results[name] = handed_on if span == "overall" else combine(handed_on, F.col(f"_{name}_{span}"))
-
+        aggregate, value, span, carried = measure.aggregate, measure.value, measure.span, f"_{name}_carried"
+        brought = F.when(is_envoy, F.col(carried))
+        inside[carried] = aggregate(value).over(own_slice)
+        outside[carried] = aggregate(brought).over(_frame(envoys, [F.col("_slice")], span))
+        counted = brought if span == "overall" else brought.otherwise(value)
+        results[name] = aggregate(counted).over(_frame(own_slice, order, span, is_envoy.desc()))
+
+    roles = F.when(F.col("_sends_envoy"), F.lit([False, True])).otherwise(F.lit([False]))
+    scanned = sliced.repartitionById(slices, "_slice").withColumns(inside).withColumn("_is_envoy", F.explode(roles))
     # Placing the slices by number gives each a task of its own; hashed, they would collide and be coalesced.
-    venue = F.when(is_last, F.pmod("_group", F.lit(slices))).otherwise(F.col("_slice")).cast("int")
-    scanned = sliced.repartitionById(slices, "_slice").withColumns(inside).where(keep | is_last)
+    venue = F.when(is_envoy, F.pmod("_group", F.lit(slices))).otherwise(F.col("_slice")).cast("int")
     informed = scanned.withColumn("_venue", venue).repartitionById(slices, "_venue").withColumns(outside)
-    return informed.repartitionById(slices, "_slice").withColumns(results)
+    return informed.repartitionById(slices, "_slice").withColumns(results).where(~is_envoy)
 
 
-def _frame(group: WindowSpec, order: Sequence[Column], span: str) -> WindowSpec:
+def _frame(group: WindowSpec, order: Sequence[Column], span: str, *foremost: Column) -> WindowSpec:
     if span == "overall":
         return group
     # Later rows are read backwards: a frame that runs to the end of the group takes quadratic time.
     direction = order if span == "before" else [column.desc() for column in order]
-    return group.orderBy(*direction).rowsBetween(Window.unboundedPreceding, -1)
+    return group.orderBy(*foremost, *direction).rowsBetween(Window.unboundedPreceding, -1)

@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS = "spark.tillmart.hotKeyRows"
 
 _SAMPLED_ROWS_PER_HOT_KEY = 50
-# Any key beyond these holds less than a thousandth of the rows.
-_MOST_HOT_KEYS = 1000
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -31,7 +29,9 @@ def hot_keys(rows: DataFrame, key: str) -> dict:
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
     sample = rows.select(key).sample(fraction, seed=0)
     sizes = sample.rollup(key).agg((F.count("*") / fraction).alias("rows"), F.grouping(key).alias("is_total"))
-    largest = sizes.where(F.col("rows") >= threshold).orderBy(F.desc("rows")).take(1 + _MOST_HOT_KEYS)
+    # Any key beyond these holds less than half a shuffle partition's share, and less than a thousandth of the rows.
+    most_keys = max(2 * shuffle_partitions(spark), 1000)
+    largest = sizes.where(F.col("rows") >= threshold).orderBy(F.desc("rows")).take(1 + most_keys)
     if largest and spark.conf.get(HOT_KEY_ROWS, None) is None:
         threshold = largest[0].rows / (2 * shuffle_partitions(spark))
     return {value: size for value, size, is_total in largest if size >= threshold and not is_total}
