@@ -2,60 +2,55 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.operators.joins import join_summary
 from tillmart.operators.ranking import top_per_group
+from tillmart.operators.skew import shuffle_partitions
 from tillmart.scratch import Scratch
 
-# Ten bits make at most 1024 classes of items, however large the baskets behind the bits are.
-_MOST_GIANTS = 10
-
 
 class Baskets:
     """Baskets as sorted arrays of distinct items. A long one is cut into chunks of about ``chunk_size``."""
 
     def __init__(self, rows: DataFrame, chunk_size: int = 256) -> None:
-        self._scratch = Scratch(rows.sparkSession, "baskets")
-        sizes = self._scratch.keep(rows.groupBy("basket").agg(F.count("*").alias("rows")))
-        self.total = sizes.count()
-
-        long = self._scratch.keep(sizes.where(F.col("rows") > chunk_size))
-        self._giants = [row.basket for row in long.orderBy(F.desc("rows"), "basket").take(_MOST_GIANTS)]
+        self._scratch, self._chunk_size = Scratch(rows.sparkSession, "baskets"), chunk_size
+        sizes, self.total = self._scratch.keep_counting(rows.groupBy("basket").agg(F.count("*").alias("rows")))
+        long, self._long = self._scratch.keep_counting(sizes.where(F.col("rows") > chunk_size))
         # Null in a basket that needs only one chunk.
         chunk = F.pmod(F.xxhash64("item"), F.ceil(F.col("rows") / chunk_size))
-        self._chunks = self._scratch.keep(
-            rows.join(long, "basket", "left")
-            .groupBy("basket", chunk.alias("chunk"))
-            .agg(F.sort_array(F.collect_set("item")).alias("items"))
-        )
+        self._chunks = self._scratch.keep(_chunked(rows.join(long, "basket", "left").withColumn("chunk", chunk)))
 
+    @cached_property
     def item_counts(self) -> DataFrame:
         """``item`` and the number of ``baskets`` that hold it."""
-        return self._scratch.keep(self._items().groupBy("item").agg(F.count("*").alias("baskets")))
+        return self._scratch.keep(_items(self._chunks).groupBy("item").agg(F.count("*").alias("baskets")))
 
     def top_partners(self, k: int, at_least: int) -> DataFrame:
         """Per ``item``, the ``k`` others that share the most baskets with it, ``at_least`` or more.
 
         Returns ``partner``, ``together`` and ``place``; ties go to the lower partner.
 
-        The longest baskets are never expanded into pairs. Each is one bit in a mask per item, and what they add
-        to a pair is the number of common bits. Among partners met only there, items with equal masks are
-        interchangeable but for their names, so only the lowest few of each mask can reach anyone's top ``k``.
+        The longest baskets, the giants, are not expanded into pairs of items. Items that lie in the same giants form
+        a class, and only classes are paired. Among partners met only there, those of one class are interchangeable
+        but for their names, so only the lowest few of each class can reach anyone's top ``k``.
         """
-        is_giant = F.col("basket").isin(self._giants)
-        pairs = _count_pairs(self._chunks.where(~is_giant))
-        if self._giants:
-            bit = F.coalesce(*(F.when(F.col("basket") == giant, 1 << n) for n, giant in enumerate(self._giants)))
-            masks = self._scratch.keep(self._items().where(is_giant).groupBy("item").agg(F.bit_or(bit).alias("mask")))
-            met_elsewhere = _both_ways(_plus_common_bits(pairs, masks).where(F.col("together") >= at_least))
-            candidates = met_elsewhere.unionByName(_partners_by_mask(masks, k, at_least))
-            candidates = candidates.groupBy("item", "partner").agg(F.max("together").alias("together"))
-        else:
+        short, is_giant = self._chunks.where("chunk IS NULL"), None
+        if self._long:
+            long = self._frequent_items(self._chunks.where("chunk IS NOT NULL"), at_least)
+            tiers = long.groupBy("basket").agg(F.ceil(F.log2(F.count("*"))).alias("tier"))
+            long = self._scratch.keep(join_summary(long, tiers, "basket"))
+            is_giant = F.col("tier") >= _cheapest_giant_tier(long)
+            short = short.union(_chunked(long.where(~is_giant)))
+
+        pairs = _count_pairs(short)
+        if is_giant is None:
             candidates = _both_ways(pairs.where(F.col("together") >= at_least))
+        else:
+            candidates = self._with_giants(pairs, long.where(is_giant), k, at_least)
         return top_per_group(candidates, ["item"], [F.desc("together"), "partner"], k)
 
     def frequent_sets(self, at_least: int, largest: int) -> DataFrame:
@@ -65,34 +60,107 @@ class Baskets:
         what came before, so a long basket's subsets are never enumerated. (MLlib's FP-growth can't be told
         to stop at a size, and lists all subsets of any long basket that repeats.)
         """
-        is_frequent = F.col("baskets") >= at_least
-        reduced = self._items().join(self.item_counts().where(is_frequent), "item", "left_semi")
+        reduced = self._frequent_items(self._chunks, at_least)
         rests = reduced.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("rest"))
-        alike = rests.where(F.size("rest") > 1).groupBy("rest").agg(F.count("*").alias("weight"))
-        open_sets = self._scratch.keep(alike).withColumn("prefix", F.slice("rest", 1, 0))
+        open_sets = rests.select(F.slice("rest", 1, 0).alias("prefix"), "rest", F.lit(1).alias("weight"))
 
         found = []
         for _ in range(largest - 1):
-            grown = open_sets.select("*", F.posexplode("rest").alias("index", "item")).select(
-                F.array_append("prefix", F.col("item")).alias("prefix"), _items_after("rest").alias("rest"), "weight"
-            )
+            alike = open_sets.where(F.size("rest") > 1).groupBy("prefix", "rest").agg(F.sum("weight").alias("weight"))
+            grown = self._grown(self._scratch.keep(alike))
             counts = grown.withColumn("item", F.explode("rest")).groupBy("prefix", "item")
-            frequent = self._scratch.keep(counts.agg(F.sum("weight").alias("baskets")).where(is_frequent))
+            counts = counts.agg(F.sum("weight").alias("baskets"))
+            frequent, any_found = self._scratch.keep_counting(counts.where(F.col("baskets") >= at_least))
             found.append(frequent.select(F.array_append("prefix", F.col("item")).alias("items"), "baskets"))
+            if not any_found:
+                break
 
-            useful = frequent.groupBy("prefix").agg(F.collect_list("item").alias("useful"))
-            open_sets = join_summary(grown.where(F.size("rest") > 1), useful, "prefix")
+            useful = self._scratch.keep(frequent.groupBy("prefix").agg(F.collect_list("item").alias("useful")))
+            open_sets = grown.where(F.size("rest") > 1).join(useful, "prefix")
             open_sets = open_sets.select("prefix", F.array_intersect("rest", "useful").alias("rest"), "weight")
         return reduce(DataFrame.union, found)
 
-    def _items(self) -> DataFrame:
-        return self._chunks.select("basket", F.explode("items").alias("item"))
+    def _frequent_items(self, chunks: DataFrame, at_least: int) -> DataFrame:
+        return _items(chunks).join(self.item_counts.where(F.col("baskets") >= at_least), "item", "left_semi")
+
+    def _grown(self, open_sets: DataFrame) -> DataFrame:
+        """Each item of a ``rest`` moved to the prefix. A long rest is shared among tasks, a chunk's pairs to each."""
+        last = F.size("rest") - 2
+        shares = F.ceil((F.size("rest") / self._chunk_size) ** 2).cast("int")
+        each_share = F.explode(F.sequence(F.lit(0), F.least(shares - 1, last)))
+        long = open_sets.where(shares > 1).withColumn("share", each_share)
+        spread = long.repartition(shuffle_partitions(open_sets.sparkSession))
+        dealt = open_sets.where(shares == 1).withColumn("share", F.lit(0)).union(spread)
+        moved = dealt.withColumn("index", F.explode(F.sequence("share", last, shares)))
+        prefix = F.array_append("prefix", F.col("rest")[F.col("index")])
+        return moved.select(prefix.alias("prefix"), _items_after("rest").alias("rest"), "weight")
+
+    def _with_giants(self, pairs: DataFrame, giants: DataFrame, k: int, at_least: int) -> DataFrame:
+        """The ordered pairs that can be among an item's best, from those of other baskets and the giants' items."""
+        # A class is named after its lowest item, which stands for it when the giants are paired.
+        profiles = self._scratch.keep(giants.groupBy("item").agg(_basket_set().alias("baskets")))
+        lowest = self._scratch.keep(top_per_group(profiles, ["baskets"], ["item"], k + 1))
+        leaders = lowest.where("place = 1")
+        names = leaders.select("baskets", F.col("item").alias("class"))
+        classes = self._scratch.keep(profiles.join(names, "baskets").drop("baskets"))
+        between = _both_ways(_count_pairs(self._scratch.keep(_chunked(giants.join(leaders, "item", "left_semi")))))
+        shared = between.union(leaders.select("item", "item", "baskets.size"))
+        shared = self._scratch.keep(shared.toDF("class", "partner_class", "shared"))
+
+        met_elsewhere = (
+            pairs.join(classes, "item", "left")
+            .join(classes.toDF("partner", "partner_class"), "partner", "left")
+            .join(shared, ["class", "partner_class"], "left")
+            .withColumn("together", F.col("together") + F.coalesce("shared", F.lit(0)))
+            .where(F.col("together") >= at_least)
+        )
+        # One more than ``k`` is kept for a class, as one of them may be the item itself.
+        partners = lowest.join(names, "baskets").selectExpr("item AS partner", "class AS partner_class")
+        offers = shared.where(F.col("shared") >= at_least).join(partners, "partner_class")
+        best = top_per_group(offers, ["class"], [F.desc("shared"), "partner"], k + 1)
+        by_class = join_summary(classes, best, "class").where("item != partner").select("item", "partner", "shared")
+        candidates = _both_ways(met_elsewhere).union(by_class)
+        return candidates.groupBy("item", "partner").agg(F.max("together").alias("together"))
+
+
+def _chunked(items: DataFrame) -> DataFrame:
+    return items.groupBy("basket", "chunk").agg(F.sort_array(F.collect_set("item")).alias("items"))
+
+
+def _items(chunks: DataFrame) -> DataFrame:
+    return chunks.select("basket", "chunk", F.explode("items").alias("item"))
 
 
 def _items_after(items: str) -> Column:
     return F.slice(items, F.col("index") + 2, F.size(items))
 
 
+def _basket_set() -> Column:
+    """Aggregate: the size and a 128-bit digest of a set of baskets, which may be too large to list."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "basket")).alias(f"digest{seed}") for seed in (1, 2))
+    return F.struct(F.count("*").alias("size"), *halves)
+
+
+def _cheapest_giant_tier(long: DataFrame) -> int:
+    """The tier from which treating baskets as giants leaves the fewest pairs. It affects no result.
+
+    A basket of tier ``t`` has up to ``2 ** t`` items. More giants leave fewer baskets to expand, but split the items
+    into more classes.
+    """
+    baskets = dict(long.groupBy("tier").agg(F.count_distinct("basket")).collect())
+    if len(baskets) < 2:
+        return min(baskets, default=0)
+    choices = long.withColumn("choice", F.explode(F.lit(list(baskets)))).where("tier >= choice")
+    profiles = choices.groupBy("choice", "item").agg(_basket_set().alias("baskets"))
+    classes = dict(profiles.groupBy("choice").agg(F.count_distinct("baskets")).collect())
+
+    def pairs(choice: int) -> int:
+        sizes = {tier: min(2**tier, classes[choice]) if tier >= choice else 2**tier for tier in baskets}
+        return sum(baskets[tier] * size**2 for tier, size in sizes.items())
+
+    return min(sorted(baskets), key=pairs)
+
+
 def _count_pairs(chunks: DataFrame) -> DataFrame:
     """Baskets per ``item`` and higher ``partner``. The unit of work is one chunk, or two of the same basket."""
     within = chunks.select("items", F.posexplode("items").alias("index", "item"))
@@ -101,7 +169,7 @@ def _count_pairs(chunks: DataFrame) -> DataFrame:
     parts = chunks.dropna(subset="chunk")
     tiles = parts.join(parts.toDF("basket", "other_chunk", "others"), "basket").where("chunk < other_chunk")
     across = (
-        tiles.repartition("basket", "chunk", "other_chunk")
+        tiles.repartition(shuffle_partitions(chunks.sparkSession), "basket", "chunk", "other_chunk")
         .select("others", F.explode("items").alias("one"))
         .select("one", F.explode("others").alias("other"))
         .select(F.least("one", "other").alias("item"), F.greatest("one", "other").alias("partner"))
@@ -112,27 +180,3 @@ def _count_pairs(chunks: DataFrame) -> DataFrame:
 def _both_ways(pairs: DataFrame) -> DataFrame:
     mirrored = F.struct(F.col("partner").alias("item"), F.col("item").alias("partner"))
     return pairs.select(F.inline(F.array(F.struct("item", "partner"), mirrored)), "together")
-
-
-def _common_bits() -> Column:
-    return F.bit_count(F.col("mask").bitwiseAND(F.col("partner_mask"))).cast("long")
-
-
-def _plus_common_bits(pairs: DataFrame, masks: DataFrame) -> DataFrame:
-    masked = pairs.join(masks, "item", "left").join(masks.toDF("partner", "partner_mask"), "partner", "left")
-    return masked.withColumn("together", F.col("together") + F.coalesce(_common_bits(), F.lit(0)))
-
-
-def _partners_by_mask(masks: DataFrame, k: int, at_least: int) -> DataFrame:
-    """Each item's best partners by common bits alone. One more than ``k`` is kept, as one may be the item itself."""
-    masks = masks.where(F.bit_count("mask") >= at_least)
-    lowest = top_per_group(masks, ["mask"], ["item"], k + 1).selectExpr("item AS partner", "mask AS partner_mask")
-    meetings = _per_bit(masks.select("mask").distinct(), "mask").join(_per_bit(lowest, "partner_mask"), "bit")
-    scored = meetings.select("mask", "partner", _common_bits().alias("together")).where(F.col("together") >= at_least)
-    best = top_per_group(scored.distinct(), ["mask"], [F.desc("together"), "partner"], k + 1)
-    return join_summary(masks, best, "mask").where("item != partner").select("item", "partner", "together")
-
-
-def _per_bit(rows: DataFrame, mask: str) -> DataFrame:
-    bits = F.explode(F.sequence(F.lit(0), F.lit(_MOST_GIANTS - 1)))
-    return rows.withColumn("bit", bits).where(F.getbit(mask, "bit") == 1)

@@ -14,7 +14,7 @@ from tillmart.sources import Source, Tables
 def basket_product_pairs(spark: SparkSession, source: Source, k: int = 5, at_least: int = 2) -> DataFrame:
     """For each product, the ``k`` most often bought with it, in ``at_least`` baskets, with confidence and lift."""
     baskets = _ticket_baskets(Tables(spark, source))
-    counts = baskets.item_counts()
+    counts = baskets.item_counts
     confidence = F.col("together") / F.col("baskets")
     return (
         baskets.top_partners(k, at_least)
