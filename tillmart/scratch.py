@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +16,17 @@ from tillmart.session import JOIN_DEFAULTS, is_single_process, temporary_default
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_RELEASES: ContextVar[ExitStack | None] = ContextVar("releases", default=None)
+
 
 class Scratch:
     """A private folder for written intermediates. It outlives lost executors, but not the application."""
 
     def __init__(self, spark: SparkSession, label: str) -> None:
-        self._folder = OwnFolder(Location(spark, _shared_folder(spark)), f"tillmart-{label}")
-        self._folder.remove_at_exit()
+        self._folder = _new_folder(spark, label)
         self._used = 0
+        if releases := _RELEASES.get():
+            releases.callback(self.discard)
 
     def new_path(self) -> str:
         self._used += 1
@@ -56,14 +60,28 @@ def temporary_scratch(spark: SparkSession, label: str) -> Iterator[Scratch]:
         scratch.discard()
 
 
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """Free all scratch space that a block or a decorated function takes. It must have published what it returns."""
+    with ExitStack() as releases:
+        releases.callback(_RELEASES.reset, _RELEASES.set(releases))
+        yield
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once, and keep them for the rest of the application."""
+    """Compute ``rows`` once, and keep them until ``releasing_scratch`` or else the application ends."""
     return Scratch(rows.sparkSession, label).keep(rows)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """Where a job writes when its caller names no target."""
-    return Scratch(spark, label).new_path()
+    """Where a job writes when its caller names no target. It stays for the rest of the application."""
+    return f"{_new_folder(spark, label).uri}/{label}"
+
+
+def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
+    folder = OwnFolder(Location(spark, _shared_folder(spark)), f"tillmart-{label}")
+    folder.remove_at_exit()
+    return folder
 
 
 def _shared_folder(spark: SparkSession) -> str:

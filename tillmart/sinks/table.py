@@ -1,9 +1,12 @@
 """Parquet tables whose changes become visible all at once.
 
 Spark's ``append`` and ``overwrite`` modes show readers a half-written table, and leave one behind when a
-job dies. Here Spark writes each change to a new folder under ``data/``. A small numbered file under
+job dies. Here Spark writes each change to a new folder under ``_data/``. A small numbered file under
 ``_commits/`` then lists the folders that make up the table, along with the loads it holds, so rows and the
 record of their load appear in the same step. Nothing that was published is ever rewritten or deleted.
+
+Parquet readers skip names that start with an underscore, so a plain read of the table's folder fails instead of
+mixing replaced rows with current ones.
 """
 
 from __future__ import annotations
@@ -73,7 +76,7 @@ class Table:
         keys: Iterable[str] = (),
     ) -> None:
         self.spark = spark
-        self._data = Location(spark, f"{os.fspath(path)}/data")
+        self._data = Location(spark, f"{os.fspath(path)}/_data")
         self._commits = Location(spark, f"{os.fspath(path)}/_commits")
         published = [name for name in self._commits.names() if name.endswith(".json")]
         if published:
@@ -207,10 +210,17 @@ class Change:
         self.commit.folders = [folder for folder in self.commit.folders if folder not in folders]
 
     def _identified(self, rows: DataFrame) -> DataFrame:
-        """Each task numbers its rows within a range of its own, so identities have gaps but need no sort."""
-        name = self.commit.identity
-        fresh = F.monotonically_increasing_id() + (self.commit.highest_identity + 1)
-        return rows.withColumn(name, F.coalesce(name, fresh) if name in rows.columns else fresh)
+        """Identities have gaps, but need neither a sort nor a counting pass.
+
+        A row's task and its place there are paired into one number. A write so uses up the square of its tasks or of
+        its largest task's rows, and the many small appends of a stream don't exhaust a bigint.
+        """
+        name, number = self.commit.identity, F.col("_number")
+        task, place = F.shiftright(number, 33), number % 2**33
+        paired = F.when(place >= task, place * place + place + task).otherwise(task * task + place)
+        fresh = paired + (self.commit.highest_identity + 1)
+        numbered = rows.withColumn("_number", F.monotonically_increasing_id())
+        return numbered.withColumn(name, F.coalesce(name, fresh) if name in rows.columns else fresh).drop("_number")
 
     def _fitting(self, rows: DataFrame) -> DataFrame:
         if self.commit.schema is None:
@@ -233,7 +243,7 @@ def publish(rows: DataFrame, target: Target | None, label: str) -> DataFrame:
 
 
 def _folders_in(write: Location, commit: Commit) -> list[str]:
-    """What one write has made, relative to ``data/``: a folder per partition, or else its own."""
+    """What one write has made, relative to ``_data/``: a folder per partition, or else its own."""
     if commit.partition_by:
         return [f"{write.name}/{name}" for name in write.names() if name.startswith(f"{commit.partition_by}=")]
     return [write.name]

@@ -1,6 +1,6 @@
 """Where the mart's inputs come from: Parquet folders, Spark's catalog, SQL databases and dBase files."""
 
 from tillmart.sources.database import Database
-from tillmart.sources.tables import CatalogSchema, DbfFiles, ParquetFolder, Source, Tables, by_system
+from tillmart.sources.tables import CatalogSchema, DbfFiles, ParquetFolder, Source, StoredTable, Tables, by_system
 
-__all__ = ["CatalogSchema", "Database", "DbfFiles", "ParquetFolder", "Source", "Tables", "by_system"]
+__all__ = ["CatalogSchema", "Database", "DbfFiles", "ParquetFolder", "Source", "StoredTable", "Tables", "by_system"]

@@ -1,4 +1,4 @@
-"""The declared schemas of the twelve input tables. The first column of each is its key."""
+"""The declared schemas of the thirteen input tables. The first column of each is its key."""
 
 from __future__ import annotations
 
@@ -23,21 +23,25 @@ def columns(**types: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, data_type) for name, data_type in types.items()])
 
 
+_HEADER = columns(
+    cod_documento=TEXT,
+    cod_documento_tipo=TEXT,
+    cod_almacen=TEXT,
+    estado=INT,
+    forma_pago=INT,
+    cod_cuenta=TEXT,
+    cod_responsable=TEXT,
+    prefijo_numero=TEXT,
+    fecha_documento=WALL_CLOCK,
+    cod_documento_origen=TEXT,
+    fecha_registro=WALL_CLOCK,
+    observaciones=TEXT,
+)
+
 OPERATIONAL = {
-    "vista_documento": columns(
-        cod_documento=TEXT,
-        cod_documento_tipo=TEXT,
-        cod_almacen=TEXT,
-        estado=INT,
-        forma_pago=INT,
-        cod_cuenta=TEXT,
-        cod_responsable=TEXT,
-        prefijo_numero=TEXT,
-        fecha_documento=WALL_CLOCK,
-        cod_documento_origen=TEXT,
-        fecha_registro=WALL_CLOCK,
-        observaciones=TEXT,
-    ),
+    "vista_documento": _HEADER,
+    # A later reading of the whole header table.
+    "vista_documento_posterior": _HEADER,
     "vista_documento_detalle": columns(
         cod_documento_detalle=TEXT,
         cod_documento=TEXT,

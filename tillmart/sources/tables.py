@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from tillmart.errors import ConfigurationError
 from tillmart.files import Location
 from tillmart.operators.columns import conform, require_columns
+from tillmart.sinks.table import Table
 from tillmart.sources import schemas
 from tillmart.sources.dbf import read_dbf
 
@@ -23,6 +24,9 @@ class Store(Protocol):
     def read_table(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
         """The columns of ``schema``, with its types. A missing column is an error."""
 
+    def column_names(self, spark: SparkSession, table: str) -> list[str]:
+        """All columns that the table has there, declared or not."""
+
 
 Place = Store | DataFrame | str | os.PathLike
 
@@ -32,17 +36,37 @@ Source = Union[Place, Mapping[str, Place], "Tables"]
 
 @dataclass(frozen=True)
 class ParquetFolder:
-    """A folder with one Parquet file or dataset ``<table>.parquet`` per table. A plain path means this."""
+    """A folder with one ``<table>.parquet`` per table: a file, a dataset or a job's target. A plain path means this."""
 
     path: str | os.PathLike
 
     def read_table(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
         location = Location(spark, f"{os.fspath(self.path)}/{table}.parquet")
+        if Table(spark, location.uri).version:
+            return StoredTable(location.uri).read_table(spark, table, schema)
         # Under a declared schema, Spark would read a missing column as nulls.
         if not set(schema.names) <= set(location.parquet_columns()):
             require_columns(spark.read.parquet(location.uri).columns, schema.names, location.uri)
         return spark.read.schema(schema).parquet(location.uri)
 
+    def column_names(self, spark: SparkSession, table: str) -> list[str]:
+        uri = f"{os.fspath(self.path)}/{table}.parquet"
+        stored = Table(spark, uri)
+        return (stored.read() if stored.version else spark.read.parquet(uri)).columns
+
+
+@dataclass(frozen=True)
+class StoredTable:
+    """The target of another job, in the version that is current when it is read."""
+
+    path: str | os.PathLike
+
+    def read_table(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+        return conform(Table(spark, self.path).read(), schema, os.fspath(self.path))
+
+    def column_names(self, spark: SparkSession, table: str) -> list[str]:
+        return Table(spark, self.path).read().columns
+
 
 @dataclass(frozen=True)
 class CatalogSchema:
@@ -53,6 +77,9 @@ class CatalogSchema:
     def read_table(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
         return conform(spark.table(f"{self.name}.{table}"), schema, f"{self.name}.{table}")
 
+    def column_names(self, spark: SparkSession, table: str) -> list[str]:
+        return spark.table(f"{self.name}.{table}").columns
+
 
 @dataclass(frozen=True)
 class DbfFiles:
@@ -63,6 +90,9 @@ class DbfFiles:
     def read_table(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
         return read_dbf(spark, self.path, schema)
 
+    def column_names(self, spark: SparkSession, table: str) -> list[str]:
+        return read_dbf(spark, self.path).columns
+
 
 def by_system(
     operational: Place | None = None, warehouse: Place | None = None, tills: Place | None = None
@@ -80,20 +110,26 @@ class Tables:
         if isinstance(source, Tables):
             source = source._places
         self._places = dict(source) if isinstance(source, Mapping) else dict.fromkeys(schemas.SCHEMAS, source)
+        if unknown := self._places.keys() - schemas.SCHEMAS.keys():
+            raise ConfigurationError(f"A source is given for {', '.join(sorted(unknown))}, which no job reads")
 
     def read(self, table: str, *columns: str) -> DataFrame:
         """The named columns of a table, or all of them."""
         schema, place = schemas.declared(table, columns), self.place_of(table)
         if isinstance(place, DataFrame):
             return conform(place, schema, table)
-        if isinstance(place, (str, os.PathLike)):
-            place = ParquetFolder(place)
         return place.read_table(self.spark, table, schema)
 
-    def place_of(self, table: str) -> Place:
+    def column_names(self, table: str) -> list[str]:
+        """All columns that the source has for a table, declared or not."""
+        place = self.place_of(table)
+        return place.columns if isinstance(place, DataFrame) else place.column_names(self.spark, table)
+
+    def place_of(self, table: str) -> Store | DataFrame:
         if table not in self._places:
             raise ConfigurationError(f"This job reads {table}, and no source is given for it")
-        return self._places[table]
+        place = self._places[table]
+        return ParquetFolder(place) if isinstance(place, (str, os.PathLike)) else place
 
     def replacing(self, **places: Place) -> Tables:
         """The same tables, with the named ones read from somewhere else."""
