@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
+import os
+import re
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing, contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 from itertools import pairwise
 from typing import NamedTuple
@@ -25,6 +27,8 @@ _READ_OPTIONS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
 _EMBEDDED_URLS = ("jdbc:derby:", "jdbc:h2:mem:", "jdbc:hsqldb:mem:", "jdbc:sqlite:")
 _UTC_NAMES = ("UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z")
 _BUCKETS_PER_PROBE = 64
+# Texts, quoted names and comments, which may hold anything; then words and brackets.
+_SQL_TOKEN = re.compile(r"""'[^']*'|"[^"]*"|\[[^]]*]|--[^\n]*|/\*.*?\*/|\w+|[()]""", re.DOTALL)
 
 
 class KeyRange(NamedTuple):
@@ -83,9 +87,14 @@ class Database:
         """The columns of ``schema``, read in ranges of the table's key. Filters reach the database."""
         return self.read(spark, self.table_name(table), schema, split_by=declared(table).names[0])
 
+    def column_names(self, spark: SparkSession, table: str) -> list[str]:
+        return self.read(spark, self.table_name(table)).columns
+
     def query(self, spark: SparkSession, select: str, split_by: str | None = None) -> DataFrame:
-        """The result of a SELECT. Name an integer or GUID column of it to read a large one in parallel."""
-        return self.read(spark, subquery(select), split_by=split_by)
+        """The rows of a SELECT, in any order. Name an integer or code column to read a large one in parallel."""
+        with_clause, select = nestable(select)
+        database = replace(self, properties={**self.properties, "prepareQuery": with_clause}) if with_clause else self
+        return database.read(spark, subquery(select), split_by=split_by)
 
     def read(
         self, spark: SparkSession, relation: str, schema: StructType | None = None, split_by: str | None = None
@@ -139,9 +148,7 @@ class Database:
         if isinstance(key.dataType, IntegralType):
             cuts = self._integer_cuts(spark, relation, name)
         elif isinstance(key.dataType, StringType):
-            # Text is ordered by a GUID's first group and SQL Server's own type by its last, so both advance.
-            steps = (part * 0x10000 // self.connections for part in range(1, self.connections))
-            cuts = [f"'{step:04X}0000-0000-0000-0000-{step:04X}00000000'" for step in steps]
+            cuts = [literal(cut) for cut in self._text_cuts(spark, relation, name)]
         else:
             raise SchemaError(f"A read can't be split by {key.name}: it is neither an integer nor text")
         if not cuts:
@@ -149,6 +156,20 @@ class Database:
         between = [f"{name} >= {low} AND {name} < {high}" for low, high in pairwise(cuts)]
         return [f"{name} < {cuts[0]} OR {name} IS NULL", *between, f"{name} >= {cuts[-1]}"]
 
+    def _text_cuts(self, spark: SparkSession, relation: str, key: str) -> list[str]:
+        """Evenly spaced serial numbers if the keys are such, else GUIDs. Every collation puts them in one order."""
+        extremes = self.query(spark, f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {relation}").collect()
+        lowest, highest = ((text or "").rstrip() for text in extremes[0])
+        series, parts = os.path.commonprefix([lowest, highest]), range(1, self.connections)
+        first, last = lowest.removeprefix(series), highest.removeprefix(series)
+        if re.fullmatch("[0-9]+", last):
+            start = int(first.ljust(len(last), "0")[: len(last)]) if re.fullmatch("[0-9]+", first) else 0
+            steps = sorted({start + part * (int(last) - start) // self.connections for part in parts})
+            return [f"{series}{step:0{len(last)}}" for step in steps]
+        # Text is ordered by a GUID's first group and SQL Server's own type by its last, so both advance.
+        steps = [part * 0x10000 // self.connections for part in parts]
+        return [f"{step:04X}0000-0000-0000-0000-{step:04X}00000000" for step in steps]
+
     def _integer_cuts(self, spark: SparkSession, relation: str, key: str) -> list[int]:
         """Keys that part the rows about evenly.
 
@@ -190,6 +211,23 @@ class RowsWhere:
     def read_table(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
         return self.database.read(spark, self.relation(table), schema, split_by=declared(table).names[0])
 
+    def column_names(self, spark: SparkSession, table: str) -> list[str]:
+        return self.database.column_names(spark, table)
+
+
+def nestable(statement: str) -> tuple[str, str]:
+    """A statement's WITH clause, if any, and its SELECT without a bare ORDER BY. SQL Server nests neither."""
+    outermost, depth = {}, 0
+    for token in _SQL_TOKEN.finditer(statement):
+        depth += (token[0] == "(") - (token[0] == ")")
+        if not depth:
+            outermost.setdefault(token[0].upper(), token.start())
+    start = outermost.get("SELECT", 0)
+    if outermost.get("WITH", start) >= start:
+        start = 0
+    order_picks_rows = outermost.keys() & {"TOP", "OFFSET", "FETCH", "LIMIT"}
+    return statement[:start], statement[start : None if order_picks_rows else outermost.get("ORDER")]
+
 
 def subquery(select: str) -> str:
     return f"({select.strip().removesuffix(';')}\n) selected"
