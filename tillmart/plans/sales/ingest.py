@@ -8,15 +8,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, StructType
 
 from tillmart.operators.columns import drop_columns, nans_to_nulls
 from tillmart.plans.sales.rankings import best_products, product_sales_summary
 from tillmart.scratch import scratch_path, temporary_scratch
 from tillmart.sinks import Table, Target, publish
 from tillmart.sources import DbfFiles, Source, Tables
-from tillmart.sources.dbf import read_dbf
-from tillmart.sources.schemas import DAY, FLAG, TEXT, columns
+from tillmart.sources.dbf import read_appended, read_dbf
+from tillmart.sources.schemas import DAY, FLAG, INT, TEXT, columns
 
 SALES_FILE = columns(cod_produc=TEXT, cantidad=DecimalType(14, 3), valorbase=DecimalType(18, 2), fecha=DAY)
 PRODUCT_FILE = columns(cod_produc=TEXT, descripcio=TEXT, esgratuito=FLAG, venta1=DecimalType(14, 2))
@@ -31,10 +31,17 @@ def ingest_sales(spark: SparkSession, files: str | os.PathLike, target: Target |
 
 
 def append_sales(spark: SparkSession, files: str | os.PathLike, target: Target) -> DataFrame:
-    """Add one delivery of dBase files to the sales table. A delivery is known by its path, and is added only once."""
-    sales, delivery = Table(spark, target, schema=SALES_FILE), os.fspath(files).rstrip("/")
-    if delivery not in sales.loads:
-        sales.append(read_dbf(spark, files, SALES_FILE), loads=[delivery])
+    """Add the records that no earlier run has read, from new files and from those that have grown.
+
+    Each row gets the ``run_no`` that stored it. How far each file was read is published with the rows, so a run
+    that dies neither loses nor doubles a record. Returns the whole table.
+    """
+    sales = Table(spark, target, schema=StructType([*columns(run_no=INT), *SALES_FILE]))
+    run = sales.marks.get("runs", 0) + 1
+    records, progress = read_appended(spark, files, SALES_FILE, sales.marks.get("files", {}))
+    with sales.change(marks={"runs": run, "files": progress}) as change:
+        if progress != sales.marks.get("files", {}):
+            change.add(records.withColumn("run_no", F.lit(run)))
     return sales.read()
 
 

@@ -1,20 +1,22 @@
 """A Spark data source for dBase and Visual FoxPro tables.
 
 Records have a fixed length, so a large file is read by many tasks, each taking the records that start in
-its range of bytes and decoding them a column at a time. The layout and code page come from each file's own
-header. Deleted records are skipped, and memo fields are not read.
+its range of bytes and decoding them a column at a time. Small files share a task. The layout and code page come
+from each file's own header. Deleted records are skipped, and memo fields are not read.
 
-Files are opened through Arrow, which reads ``hdfs://``, ``s3://`` and ``gs://`` URIs. A path without a scheme
-has to be mounted on all executors.
+A path means what it means to Spark. The files are opened through Arrow, which takes the credentials of an object
+store from the environment.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import struct
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +28,16 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillmart.errors import ConfigurationError
+from tillmart.files import Location
+
 SPLIT_BYTES = 64 << 20
 BATCH_BYTES = 4 << 20
+# Opening a file takes about as long as reading so much of it.
+_OPENING_BYTES = 1 << 20
+
+# Hadoop's names of the file systems that Arrow can open, and Arrow's.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"} | {s: s for s in ("file", "hdfs", "viewfs", "s3", "gs", "abfs", "abfss")}
 
 # The format's code page marks, and the single-byte encodings they stand for. 0 is a file without a mark.
 CODE_PAGES = {
@@ -102,13 +112,50 @@ class Header(NamedTuple):
         """How many records start before a byte of the file."""
         return min(self.records, max(0, -((self.first_record - position) // self.record_bytes)))
 
+    def position_of(self, record: int) -> int:
+        return self.first_record + record * self.record_bytes
+
 
 def read_dbf(spark: SparkSession, path: str | os.PathLike, schema: StructType | None = None, **options) -> DataFrame:
     """Read a ``.dbf`` file, or all such files below a folder. See ``DbfSource`` for the options."""
     # Sent along with the job, this module needn't be installed on the executors.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(DbfSource)
-    return spark.read.load(os.fspath(path), format=DbfSource.name(), schema=schema, **options)
+    return spark.read.load(arrow_uri(spark, path), format=DbfSource.name(), schema=schema, **options)
+
+
+def read_appended(
+    spark: SparkSession, path: str | os.PathLike, schema: StructType, progress: Mapping[str, dict]
+) -> tuple[DataFrame, dict[str, dict]]:
+    """The records that growing files have gained since ``progress``, and the progress to keep once they are stored.
+
+    A record counts once both its bytes and the header's count include it; until then it is left for a later call.
+    A file that has gone keeps its progress, and one that has shrunk or changed its layout is an error.
+    """
+    uri, reached, ranges = arrow_uri(spark, path), dict(progress), []
+    filesystem, files = _find_files(uri)
+    for name in (file.path for file in files):
+        with filesystem.open_input_file(name) as file:
+            header = _read_header(file, name, growing=True)
+        layout = json.dumps([header.first_record, header.code_page, header.fields])
+        earlier = progress.get(name, {"records": 0, "layout": layout})
+        if layout != earlier["layout"]:
+            raise DbfError(f"{name} has changed its layout since it was last read")
+        if header.records < earlier["records"]:
+            raise DbfError(f"{name} has shrunk from {earlier['records']} records to {header.records}")
+        if header.records > earlier["records"]:
+            ranges.append((name, header.position_of(earlier["records"]), header.position_of(header.records)))
+            reached[name] = {"records": header.records, "layout": layout}
+    return read_dbf(spark, path, schema, ranges=json.dumps(ranges)), reached
+
+
+def arrow_uri(spark: SparkSession, path: str | os.PathLike) -> str:
+    """The URI under which Arrow finds what Spark would find at ``path``."""
+    path = os.fspath(path)
+    scheme, _, rest = (path if ":/" in path else Location(spark, path).qualified()).partition(":")
+    if scheme not in _ARROW_SCHEMES:
+        raise ConfigurationError(f"dBase files can't be read from {scheme}:, only from {', '.join(_ARROW_SCHEMES)}")
+    return f"{_ARROW_SCHEMES[scheme]}:{quote(rest, safe='/:@')}"
 
 
 class DbfSource(DataSource):
@@ -116,7 +163,8 @@ class DbfSource(DataSource):
 
     Declared columns are matched to fields by name, in any case. Without a declared schema, that of the
     first file is used, in lower case and without the system field ``_NullFlags``. Options: ``encoding``
-    overrides the header's code page, and ``split_bytes`` is how much of a file one task reads.
+    overrides the header's code page, and ``split_bytes`` is how much one task reads. ``ranges``, a JSON list of
+    file, first byte and end, limits the read to the records that start there, in files that may still be growing.
     """
 
     @classmethod
@@ -134,40 +182,55 @@ class DbfSource(DataSource):
 
     def reader(self, schema: StructType) -> DbfReader:
         split_bytes = int(self.options.get("split_bytes", SPLIT_BYTES))
-        return DbfReader(self.options["path"], to_arrow_schema(schema), self.options.get("encoding"), split_bytes)
+        encoding, ranges = self.options.get("encoding"), json.loads(self.options.get("ranges", "null"))
+        return DbfReader(self.options["path"], to_arrow_schema(schema), encoding, split_bytes, ranges)
 
 
 class DbfReader(DataSourceReader):
-    def __init__(self, uri: str, schema: pa.Schema, encoding: str | None, split_bytes: int) -> None:
+    def __init__(
+        self, uri: str, schema: pa.Schema, encoding: str | None, split_bytes: int, ranges: list | None
+    ) -> None:
         self.uri = uri
         self.schema = schema
         self.encoding = encoding
         self.split_bytes = split_bytes
+        self.ranges = ranges
 
     def partitions(self) -> list[InputPartition]:
-        _, files = _find_files(self.uri)
-        # A file of no bytes gets a task too, which reports it as truncated.
-        return [InputPartition((f.path, start)) for f in files for start in range(0, f.size or 1, self.split_bytes)]
+        ranges, tasks, room = self.ranges, [], 0
+        if ranges is None:
+            # A file of no bytes is opened too, and reported as truncated.
+            ranges = [(file.path, 0, file.size or 1) for file in _find_files(self.uri)[1]]
+        for path, first, last in ranges:
+            for start in range(first, last, self.split_bytes):
+                end = min(start + self.split_bytes, last)
+                if end - start > room:
+                    tasks.append([])
+                    room = self.split_bytes
+                tasks[-1].append((path, start, end))
+                room -= end - start + _OPENING_BYTES
+        return [InputPartition(task) for task in tasks]
 
     def read(self, partition: InputPartition | None) -> Iterator[pa.RecordBatch]:
-        if partition is None:
-            return
-        path, start = partition.value
-        filesystem, _ = _resolve(self.uri)
-        with filesystem.open_input_file(path) as file:
-            header = _read_header(file, path)
-            fields = [_declared_field(header, column, path) for column in self.schema]
-            encoding = self.encoding or CODE_PAGES.get(header.code_page)
-            if encoding is None:
-                raise DbfError(f"{path} has the unknown code page mark {header.code_page:#04x}; name its encoding")
-
-            first, end = header.records_before(start), header.records_before(start + self.split_bytes)
-            step = BATCH_BYTES // header.record_bytes
-            file.seek(header.first_record + first * header.record_bytes)
-            for done in range(first, end, step):
-                block = file.read(min(step, end - done) * header.record_bytes)
-                records = np.frombuffer(block, np.uint8).reshape(-1, header.record_bytes)
-                yield self._batch(records[records[:, 0] != ord("*")], fields, encoding, path)
+        filesystem, _ = fs.FileSystem.from_uri(self.uri)
+        for path, start, end in partition.value if partition else []:
+            with filesystem.open_input_file(path) as file:
+                yield from self._records(file, path, start, end)
+
+    def _records(self, file: pa.NativeFile, path: str, start: int, end: int) -> Iterator[pa.RecordBatch]:
+        header = _read_header(file, path, growing=self.ranges is not None)
+        fields = [_declared_field(header, column, path) for column in self.schema]
+        encoding = self.encoding or CODE_PAGES.get(header.code_page)
+        if encoding is None:
+            raise DbfError(f"{path} has the unknown code page mark {header.code_page:#04x}; name its encoding")
+
+        first, last = header.records_before(start), header.records_before(end)
+        step = BATCH_BYTES // header.record_bytes
+        file.seek(header.position_of(first))
+        for done in range(first, last, step):
+            block = file.read(min(step, last - done) * header.record_bytes)
+            records = np.frombuffer(block, np.uint8).reshape(-1, header.record_bytes)
+            yield self._batch(records[records[:, 0] != ord("*")], fields, encoding, path)
 
     def _batch(self, records: np.ndarray, fields: list[Field], encoding: str, path: str) -> pa.RecordBatch:
         columns = []
@@ -180,12 +243,8 @@ class DbfReader(DataSourceReader):
         return pa.record_batch(columns, schema=self.schema)
 
 
-def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(uri if ":/" in uri else os.path.abspath(uri))
-
-
 def _find_files(uri: str) -> tuple[fs.FileSystem, list[fs.FileInfo]]:
-    filesystem, path = _resolve(uri)
+    filesystem, path = fs.FileSystem.from_uri(uri)
     found = filesystem.get_file_info(path)
     if found.is_file:
         return filesystem, [found]
@@ -194,10 +253,12 @@ def _find_files(uri: str) -> tuple[fs.FileSystem, list[fs.FileInfo]]:
     return filesystem, sorted(files, key=lambda file: file.path)
 
 
-def _read_header(file: pa.NativeFile, path: str) -> Header:
+def _read_header(file: pa.NativeFile, path: str, growing: bool = False) -> Header:
     if file.size() < _BLOCK:
         raise DbfError(f"{path} is truncated: it ends inside the header")
     records, first_record, record_bytes, code_page = struct.unpack(_PREAMBLE, file.read(_BLOCK))
+    if growing and record_bytes:
+        records = min(records, max(0, file.size() - first_record) // record_bytes)
     needed = first_record + records * record_bytes
     if file.size() < needed:
         raise DbfError(f"{path} is truncated: {records} records need {needed} bytes, and it has {file.size()}")
