@@ -17,8 +17,9 @@ def verbatim(code: Column | str) -> Column:
 
 
 def identification_number(identification: Column | str) -> Column:
-    """A tax id typed as ``number-checkdigit``, without the digit and any white space around the number."""
-    return F.regexp_replace(F.substring_index(identification, "-", 1), r"(?U)\A\s+|\s+\z", "")
+    """A tax id typed as ``number-checkdigit``, without the digit and any white space or separator around it."""
+    blanks = r"[\s\x1C-\x1F]+"
+    return F.regexp_replace(F.substring_index(identification, "-", 1), rf"(?U)\A{blanks}|{blanks}\z", "")
 
 
 def client_key(identification: Column | str) -> Column:

@@ -22,21 +22,22 @@ class Copies:
 
     def __init__(self, rows: DataFrame, key: str) -> None:
         self._hot = {} if is_small(rows) else hot_keys(rows, key)
-        self.collapsed = rows
+        self.collapsed = self._merged = rows
         if self._hot:
             is_hot = F.col(key).isin(list(self._hot))
-            merged = rows.where(is_hot).groupBy(*rows.columns).agg(F.count("*").alias(_COUNT))
-            self.collapsed = merged.union(rows.where(~is_hot).withColumn(_COUNT, F.lit(1)))
+            self._merged = rows.where(is_hot).groupBy(*rows.columns).agg(F.count("*").alias(_COUNT))
+            self.collapsed = self._merged.union(rows.where(~is_hot).withColumn(_COUNT, F.lit(1)))
 
     def expand(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row that stems from ``collapsed`` as often as its source came, spread over many tasks."""
+        """Repeat each row that stems from ``collapsed`` as often as its source came. Only floods are shuffled."""
         if not self._hot:
             return rows
         count, step = F.col(_COUNT), F.lit(_COPIES_PER_PIECE)
-        pieces = rows.withColumn("_first", F.explode(F.sequence(F.lit(0), count - 1, step)))
-        spread = pieces.repartition(shuffle_partitions(rows.sparkSession))
-        repeated = spread.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least(step, count - F.col("_first")))))
-        return repeated.drop(_COUNT, "_first", "_copy")
+        if not self._merged.where(count > step).isEmpty():
+            pieces = rows.where(count > step).withColumn("_first", F.explode(F.sequence(F.lit(0), count - 1, step)))
+            pieces = pieces.withColumn(_COUNT, F.least(step, count - F.col("_first"))).drop("_first")
+            rows = rows.where(count <= step).union(pieces.repartition(shuffle_partitions(rows.sparkSession)))
+        return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), count))).drop(_COUNT, "_copy")
 
 
 def copies_in(rows: DataFrame) -> Column:

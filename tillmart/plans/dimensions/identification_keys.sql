@@ -2,7 +2,10 @@
 SELECT DISTINCT
     numero_identificacion,
     regexp_replace(
-        split_part(numero_identificacion, '-', 1), '\A[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+\z', '', 'g'
+        split_part(numero_identificacion, '-', 1),
+        '\A[\t-\r\x1C-\x1F\x{85}\p{Z}]+|[\t-\r\x1C-\x1F\x{85}\p{Z}]+\z',
+        '',
+        'g'
     ) AS bare_number,
     upper(bare_number) AS business_key
 FROM cuenta

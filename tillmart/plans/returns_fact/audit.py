@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmart.functions.amounts import MONEY, exact_sum, line_net, times
+from tillmart.functions.amounts import exact_sum, line_net, times
 from tillmart.functions.clock import date_key
 from tillmart.plans.returns_fact.rows import FactRows, rows_per_input
 from tillmart.plans.returns_fact.rules import CLOSED_PERIOD, LoadRules
 from tillmart.plans.returns_fact.table import DATE_KEY, NET, FactTable
-from tillmart.scratch import materialize, scratch_path
+from tillmart.scratch import materialize, releasing_scratch, scratch_path
 from tillmart.sinks import Table, Target, publish
 from tillmart.sources import Source, Tables
 from tillmart.sources.schemas import declared
@@ -19,6 +19,7 @@ from tillmart.sources.schemas import declared
 _LOOKUPS = {"tax": "tax_rows", "employee": "employees", "client": "clients", "product": "products"}
 
 
+@releasing_scratch()
 def returns_load_audit(
     spark: SparkSession, source: Source, target: Target | None = None, rules: LoadRules = CLOSED_PERIOD
 ) -> DataFrame:
@@ -72,7 +73,8 @@ def returns_fact_reconciliation(
     """Per day, the source's net value against the fact's, with the dropped and multiplied lines between them.
 
     ``fact_net`` is ``source_net - dropped_net + multiplied_net`` for the rows that a load gives. If ``fact``
-    is given, its stored rows are totalled instead, and a day that breaks the equation is stale or doubled.
+    is given, its stored rows of the window are totalled instead, also those of days that the source no longer
+    has, and a day that breaks the equation is stale or doubled.
     """
     rows, net = F.col("copies") * F.col("products"), F.col("net")
     for lookup in ("tax_rows", "employees", "clients"):
@@ -92,10 +94,10 @@ def returns_fact_reconciliation(
     )
     if fact is None:
         return days
-    stored_days = fact.read().groupBy(F.col(DATE_KEY).alias("fecha_clave"))
-    stored = stored_days.agg(F.count("*").alias("rows"), F.sum(NET).alias("net"))
-    totals = {"fact_rows": F.coalesce("rows", F.lit(0)), "fact_net": F.coalesce("net", F.lit(0).cast(MONEY))}
-    return days.join(stored, "fecha_clave", "left").withColumns(totals).select(*days.columns)
+    stored_days = fact.read_window(rules).groupBy(F.col(DATE_KEY).alias("fecha_clave"))
+    stored = stored_days.agg(F.count("*").alias("fact_rows"), exact_sum(F.col(NET)).alias("fact_net"))
+    both = days.drop("fact_rows", "fact_net").join(stored, "fecha_clave", "full")
+    return both.select(*(F.coalesce(name, F.lit(0).cast(kind)).alias(name) for name, kind in days.dtypes))
 
 
 def _stage(number: int, name: str, **per_line: Column) -> Column:

@@ -2,8 +2,9 @@
 
 Headers are filtered and joined to accounts and contacts first, while there is one row per document. They are
 then written to the scratch folder: the planner can't estimate a join's size, and with the true one it spares
-the lines their shuffle whenever the window is small. Lines and tax rows take part in one join each, and
-totals are computed only after the last shuffle.
+the lines their shuffle whenever the window is small. Lines and tax rows carry no date, so each table is scanned
+once through a Bloom filter of the window's keys, and only what passes is shuffled. Totals are computed after the
+last shuffle.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from tillmart.functions.clock import date_key, in_trailing_months, time_key
 from tillmart.functions.keys import canonical, identification_number, verbatim
 from tillmart.operators.columns import fill_blank_text, prefix_columns, rename_columns
 from tillmart.operators.copies import Copies, copies_in
-from tillmart.operators.joins import Lookup, join_summary
+from tillmart.operators.joins import Lookup
+from tillmart.operators.narrowing import Buckets, narrowed
 from tillmart.plans.returns_fact.prefilter import HEADERS, LINES, TAXES, prefiltered
 from tillmart.plans.returns_fact.rules import LoadRules
 from tillmart.scratch import Scratch, materialize
@@ -103,10 +105,7 @@ def return_headers(tables: Tables, rules: LoadRules) -> DataFrame:
 
 
 class FactRows:
-    """The stages that turn document lines into fact rows.
-
-    One instance can serve many sets of lines, as a stream needs. ``only`` is a further condition on the headers.
-    """
+    """The stages that turn document lines into fact rows. ``only`` is a further condition on the headers."""
 
     def __init__(self, tables: Tables, rules: LoadRules, only: Column | None = None) -> None:
         self.tables = prefiltered(tables, rules)
@@ -121,9 +120,17 @@ class FactRows:
     def headers(self) -> DataFrame:
         return materialize(self._headers, "return-headers")
 
+    @cached_property
+    def _likely_lines(self) -> DataFrame:
+        return narrowed(self.tables.read(LINES), "cod_documento", lambda: self.headers)
+
     @cached_property
     def _lines(self) -> Copies:
-        return Copies(self.tables.read(LINES), "cod_documento")
+        return Copies(self._likely_lines, "cod_documento")
+
+    @cached_property
+    def _tax_rows(self) -> DataFrame:
+        return narrowed(self.tables.read(TAXES), _LINE, lambda: self._likely_lines)
 
     @cached_property
     def employees(self) -> Lookup:
@@ -149,11 +156,26 @@ class FactRows:
         """The load's rows, in the shape of ``FACT_SCHEMA``."""
         return self._as_fact(self.keyed_lines(watch))
 
-    def build_batch(self, lines: DataFrame, scratch: Scratch) -> DataFrame:
-        """The fact rows of a few lines. With their size known, the tax table is only scanned, not shuffled."""
-        returned = scratch.keep(lines.join(self.headers, "cod_documento"))
-        own_taxes = join_summary(self.tables.read(TAXES), returned.select(_LINE).distinct(), _LINE, "left_semi")
-        return self._as_fact(self._with_keys(_with_taxes(returned, scratch.keep(own_taxes)), _unwatched))
+    def batch_builder(self, bucket_rows: int) -> Callable[[DataFrame, Scratch], DataFrame]:
+        """A function from a few lines to their fact rows, whose cost follows those lines, as a stream needs.
+
+        The headers get their employee and client keys now. They, the tax rows and the products are stored in buckets,
+        of which each call reads only those that its lines name.
+        """
+        keyed = self.clients.optional(self.employees.optional(self._headers, self.employee_key), self.client_key)
+        headers = Buckets(materialize(keyed, "return-headers"), "cod_documento", bucket_rows)
+        taxes = Buckets(self.tables.read(TAXES), _LINE, bucket_rows)
+        dimension = self.tables.read("dim_producto", "producto_clave", "producto_clave_alterna")
+        dimension = dimension.select(self._comparable("producto_clave_alterna").alias("product"), "producto_clave")
+        products = Buckets(dimension, "product", bucket_rows)
+
+        def build(lines: DataFrame, scratch: Scratch) -> DataFrame:
+            lines = scratch.keep(lines.withColumn("product", self.product_key))
+            returned = scratch.keep(lines.join(headers.matching(lines), "cod_documento"))
+            taxed = _with_taxes(returned, scratch.keep(taxes.matching(returned)))
+            return self._as_fact(taxed.join(products.matching(returned), "product"))
+
+        return build
 
     def lines_with_matches(self) -> DataFrame:
         """The return lines, some repeated, with their matches in ``employees``, ``clients`` and ``products``."""
@@ -172,11 +194,11 @@ class FactRows:
         described = ["cod_documento", "fecha_documento", "identificacion_cuenta", "employees", "clients", "products"]
         delivered = self.lines_with_matches()
         lines = delivered.groupBy(_LINE, *described, line_net().alias("net")).agg(copies_in(delivered).alias("copies"))
-        taxes = self.tables.read(TAXES, _LINE).groupBy(_LINE).agg(F.count("*").alias("tax_rows"))
+        taxes = self._tax_rows.groupBy(_LINE).agg(F.count("*").alias("tax_rows"))
         return lines.join(taxes, _LINE, "left").fillna(0, ["tax_rows"])
 
     def _taxed_lines(self) -> DataFrame:
-        return _with_taxes(self._lines.collapsed.join(self.headers, "cod_documento"), self.tables.read(TAXES))
+        return _with_taxes(self._lines.collapsed.join(self.headers, "cod_documento"), self._tax_rows)
 
     def _with_keys(self, rows: DataFrame, watch: Watcher) -> DataFrame:
         """A repeated business key multiplies a row, and an unknown product drops it."""

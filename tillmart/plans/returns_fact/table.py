@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillmart.functions.clock import month_of_date_key
+from tillmart.functions.clock import date_key, month_key, month_of_date_key
 from tillmart.operators.columns import calendar_values, require_columns
 from tillmart.plans.returns_fact.rows import FACT_SCHEMA
+from tillmart.plans.returns_fact.rules import LoadRules
 from tillmart.scratch import materialize, scratch_path, temporary_scratch
 from tillmart.sinks import Table, Target
 from tillmart.sources.schemas import DAY, INT, LONG, columns
@@ -50,6 +51,14 @@ class FactTable(Table):
         """The rows without the columns that the table adds."""
         return self.read().select(*FACT_SCHEMA.names)
 
+    def read_window(self, rules: LoadRules) -> DataFrame:
+        """The rows of the days that a load covers. Only their months are read."""
+        if rules.months is None:
+            return self.read()
+        ends = F.add_months(F.lit(rules.as_of), -rules.months), F.lit(rules.as_of)
+        in_months = self.read().where(F.col(MONTH).between(*map(month_key, ends)))
+        return in_months.where(F.col(DATE_KEY).between(*map(date_key, ends)))
+
     def append_load(self, rows: DataFrame, as_of: date, **record) -> None:
         """Add the rows, whatever is stored already."""
         self.append(_stamped(rows, as_of), **record)

@@ -18,7 +18,7 @@ from tillmart.operators.joins import join_summary
 from tillmart.plans.returns_fact.rows import FactRows
 from tillmart.plans.returns_fact.rules import LoadRules
 from tillmart.plans.returns_fact.table import CLIENT, DOCUMENT, MONTH, NET, FactTable
-from tillmart.scratch import temporary_scratch
+from tillmart.scratch import releasing_scratch, temporary_scratch
 from tillmart.sources import Source, Tables
 
 log = logging.getLogger(__name__)
@@ -60,8 +60,9 @@ def backfill(
     per_pass = max(1, math.ceil(len(pending) / passes))
     for start in range(0, len(pending), per_pass):
         months = pending[start : start + per_pass]
-        rows = FactRows(tables, rules, only=month_key("fecha_documento").isin(months)).build()
-        fact.replace_months(months, rows, rules.as_of, loads=map(_backfill_id, months))
+        with releasing_scratch():
+            rows = FactRows(tables, rules, only=month_key("fecha_documento").isin(months)).build()
+            fact.replace_months(months, rows, rules.as_of, loads=map(_backfill_id, months))
         log.info("Published the months %s", months)
         if on_published:
             on_published(months)

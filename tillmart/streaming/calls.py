@@ -10,18 +10,18 @@ from tillmart.functions.clock import date_key, hour_start, seconds
 from tillmart.functions.codes import was_answered, was_missed
 from tillmart.operators.columns import calendar_values
 from tillmart.sinks import Table, Target
-from tillmart.sources.schemas import FLAG, INT, LONG, TEXT, WALL_CLOCK, columns
+from tillmart.sources.schemas import FLAG, LONG, TEXT, WALL_CLOCK, columns
 from tillmart.streaming.runner import Batch, Period, start, start_upserts
 
 HOURLY_SCHEMA = columns(hour_start=WALL_CLOCK, calls=LONG, contestadas=LONG, no_contestadas=LONG)
 EPISODE_SCHEMA = columns(
-    telefono=TEXT, first_call_at=WALL_CLOCK, last_call_at=WALL_CLOCK, attempts=LONG, answered=FLAG, period=INT
+    telefono=TEXT, first_call_at=WALL_CLOCK, last_call_at=WALL_CLOCK, attempts=LONG, answered=FLAG, period=LONG
 )
 
 EPISODE_GAP_MINUTES = 30
 
-# The partition of the few episodes that begin in one period and end in another.
-_ACROSS_PERIODS = 0
+# An episode's partition is named by the digits of its first period, followed by eight for its last.
+_PERIOD_PLACES = 10**8
 
 
 def hourly_calls_table(spark: SparkSession, path: Target) -> Table:
@@ -56,14 +56,13 @@ def keep_call_episodes(
     """
     episodes = episode_table(calls.sparkSession, target)
     begun, gap = F.col("inicio"), seconds(EPISODE_GAP_MINUTES * 60)
-    first_period, last_period = period(F.col("first_call_at")), period(F.col("last_call_at"))
-    own_period = F.when(first_period == last_period, first_period).otherwise(_ACROSS_PERIODS)
+    own_period = period(F.col("first_call_at")).cast("long") * _PERIOD_PLACES + period(F.col("last_call_at"))
 
     def merge(batch: Batch) -> None:
         if not batch.is_new_to(episodes):
             return
         reached = calendar_values(batch.rows, F.explode(F.array(period(begun - gap), period(begun + gap))))
-        periods = [_ACROSS_PERIODS, *reached]
+        periods = [stored for stored in episodes.partitions if _spans_any(stored, reached)]
         pieces = episodes.read_partitions(periods).drop("period").unionByName(_pieces(batch.rows))
         merged = _joined(pieces).withColumn("period", own_period).hint("rebalance", "period")
         episodes.replace_partitions(periods, merged, marks=batch.marks)
@@ -72,6 +71,11 @@ def keep_call_episodes(
     return start(usable.select("telefono", begun, was_answered().alias("answered")), target, merge, every)
 
 
+def _spans_any(partition: int, periods: list[int]) -> bool:
+    first, last = divmod(partition, _PERIOD_PLACES)
+    return any(first <= period <= last for period in periods)
+
+
 def _pieces(calls: DataFrame) -> DataFrame:
     """The calls of one phone in one half hour are always one episode, so even a flood makes 48 rows a day."""
     begun = F.col("inicio")

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DecimalType
 
-from tillmart.functions.amounts import exact_sum, line_net
+from tillmart.functions.amounts import MONEY, exact_sum, line_net
 from tillmart.functions.codes import RETURN_TYPE, has_type
 from tillmart.plans.returns_fact.rows import FactRows
 from tillmart.plans.returns_fact.rules import LoadRules
 from tillmart.plans.returns_fact.table import FactTable
-from tillmart.scratch import temporary_scratch
+from tillmart.scratch import Scratch
 from tillmart.sinks import Table, Target
 from tillmart.sources import Source, Tables
 from tillmart.sources.schemas import LONG, TEXT, WALL_CLOCK, columns
@@ -20,21 +25,28 @@ from tillmart.streaming.runner import Batch, start, start_upserts
 
 TOTALS_SCHEMA = columns(cod_documento=TEXT, fecha_documento=WALL_CLOCK, return_lines=LONG, net_total=DecimalType(38, 8))
 
+_LINE = "cod_documento_detalle"
+
 
 def load_arriving_lines(
-    lines: DataFrame, source: Source, target: Target, rules: LoadRules | None = None, every: str | None = None
+    lines: DataFrame,
+    source: Source,
+    target: Target,
+    rules: LoadRules | None = None,
+    every: str | None = None,
+    bucket_rows: int = 100_000,
 ) -> StreamingQuery:
     """Append the fact rows of each batch of document lines to the fact table at ``target``.
 
-    The other tables of ``source`` are static. The window's returns are picked from the headers only once.
+    The other tables of ``source`` are static. They are read once, at the start, and kept in buckets of about
+    ``bucket_rows``, of which a batch reads only those that its lines name.
     """
     tables, rules = Tables(lines.sparkSession, source), rules or LoadRules()
-    rows, fact = FactRows(tables, rules), FactTable(tables.spark, target)
+    build, fact = FactRows(tables, rules).batch_builder(bucket_rows), FactTable(tables.spark, target)
 
     def load(batch: Batch) -> None:
         if batch.is_new_to(fact):
-            with temporary_scratch(tables.spark, "arrived-lines") as scratch:
-                fact.append_load(rows.build_batch(batch.rows, scratch), rules.as_of, marks=batch.marks)
+            fact.append_load(build(batch.rows, Scratch(tables.spark, "arrived-lines")), rules.as_of, marks=batch.marks)
 
     return start(lines, target, load, every)
 
@@ -44,18 +56,26 @@ def return_totals_table(spark: SparkSession, path: Target) -> Table:
 
 
 def keep_return_totals(
-    headers: DataFrame, lines: DataFrame, target: Target, every: str | None = None
+    headers: DataFrame, lines: DataFrame, target: Target, every: str | None = None, held_lines: int = 256
 ) -> StreamingQuery:
     """Keep each return's number of lines and net value current, whether its header or its lines come first.
 
     The streams are not joined, which would hold every line in state. They feed one aggregate per document,
-    and a document is published from the moment its header has come. Of a line, only its id is remembered.
+    and a document is published from the moment its header has come. Of a return's line only the id is remembered,
+    and of any other document, once its header has come, only that it is no return. That takes a Python call for each
+    document of a batch; ``held_lines=0`` saves it, and remembers the ids of all lines instead.
     """
-    returns = headers.where(has_type(RETURN_TYPE)).select("cod_documento", "fecha_documento")
-    valued = lines.select("cod_documento_detalle", "cod_documento", line_net().alias("net"))
-    is_header = F.col("cod_documento_detalle").isNull()
+    is_return = F.coalesce(has_type(RETURN_TYPE), F.lit(False)).alias("is_return")
+    # A header's date and a line's net value travel as text, which pandas can neither shift nor round.
+    dated = headers.select("cod_documento", F.col("fecha_documento").cast("string").alias("value"), is_return)
+    valued = lines.select("cod_documento", _LINE, line_net().cast("string").alias("value"))
+    events = valued.withColumn("is_return", F.lit(True)).unionByName(dated, allowMissingColumns=True)
+    events = _without_other_documents(events, held_lines) if held_lines else events.where("is_return")
+    is_header, value = F.col(_LINE).isNull(), F.col("value")
+    dated_at, net = F.when(is_header, value).cast(WALL_CLOCK), F.when(~is_header, value).cast(MONEY)
     totals = (
-        returns.unionByName(valued.dropDuplicates(["cod_documento_detalle"]), allowMissingColumns=True)
+        events.select("cod_documento", _LINE, dated_at.alias("fecha_documento"), net.alias("net"))
+        .dropDuplicates(["cod_documento", _LINE])
         .groupBy("cod_documento")
         .agg(
             F.max("fecha_documento").alias("fecha_documento"),
@@ -67,3 +87,29 @@ def keep_return_totals(
         .drop("has_header")
     )
     return start_upserts(totals, return_totals_table(headers.sparkSession, target), target, every)
+
+
+def _without_other_documents(events: DataFrame, held_lines: int) -> DataFrame:
+    """Hold a document's lines back until its header tells whether they count.
+
+    Lines beyond ``held_lines`` pass at once. They are harmless downstream, and a huge document's state stays small.
+    """
+    passed = ["cod_documento", _LINE, "value"]
+
+    def gate(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        is_return, held = (state.get[0], json.loads(state.get[1])) if state.exists else (None, {})
+        for part in parts:
+            for _, line, value, counts in part.to_numpy():
+                held[line] = value
+                if line is None:
+                    is_return = bool(counts)
+            if is_return is False:
+                held = {}
+            elif is_return or len(held) > held_lines:
+                yield pd.DataFrame([(*key, *event) for event in held.items()], columns=passed)
+                held = {}
+        state.update((is_return, json.dumps(held)))
+
+    state = "is_return boolean, held string"
+    by_document = events.groupBy("cod_documento")
+    return by_document.applyInPandasWithState(gate, events[passed].schema, state, "append", GroupStateTimeout.NoTimeout)

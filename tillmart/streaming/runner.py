@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillmart.errors import ConfigurationError
 from tillmart.files import Location
 from tillmart.operators.columns import require_columns
+from tillmart.scratch import releasing_scratch
 from tillmart.session import JOIN_DEFAULTS, temporary_defaults
 from tillmart.sinks import Table, Target
 from tillmart.sources.schemas import declared
@@ -26,6 +27,8 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # The check guards against a watermark dropping rows between two stateful steps, and no stream here has one.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
 
@@ -62,6 +65,7 @@ def start(
     The checkpoint lies inside ``target``, so a table and the progress of its stream stay together.
     """
 
+    @releasing_scratch()
     def on_batch(rows: DataFrame, number: int) -> None:
         apply(Batch(rows, rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 

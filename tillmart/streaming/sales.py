@@ -16,6 +16,7 @@ from pyspark.sql.types import DecimalType, StructType
 from tillmart.functions.amounts import exact_sum, is_finite
 from tillmart.functions.clock import date_key
 from tillmart.operators.columns import calendar_values
+from tillmart.operators.joins import join_summary
 from tillmart.operators.ranking import top_per_group
 from tillmart.plans.sales.ingest import clean_sales
 from tillmart.plans.sales.rankings import paid_products
@@ -54,13 +55,20 @@ def land_distinct_sales(
         if batch.is_new_to(set_aside):
             set_aside.append(batch.rows.where(~is_identified).hint("rebalance"), marks=batch.marks)
         if batch.is_new_to(landed):
-            rows = batch.rows.where(is_identified).withColumn("period", own_period)
-            new = rows.distinct().subtract(landed.read_partitions(calendar_values(rows, "period")))
-            landed.append(new.hint("rebalance", "period"), marks=batch.marks)
+            rows = materialize(batch.rows.where(is_identified).withColumn("period", own_period).distinct(), "sales")
+            new = rows.subtract(stored_tickets(landed, rows)).hint("rebalance", "period")
+            landed.append(new.sortWithinPartitions("period", "tiquete"), marks=batch.marks)
 
     return start(clean_sales(sales).select(*SALE_SCHEMA.names), target, land, every)
 
 
+def stored_tickets(landed: Table, sales: DataFrame) -> DataFrame:
+    """The landed rows of these sales' tickets. Parquet's statistics skip the files of older and newer tickets."""
+    periods, first, last = sales.agg(F.collect_set("period"), F.min("tiquete"), F.max("tiquete")).first()
+    in_reach = landed.read_partitions(periods).where(F.col("tiquete").between(first, last))
+    return join_summary(in_reach, sales.select("tiquete").distinct(), "tiquete", "left_semi")
+
+
 def board_table(spark: SparkSession, path: Target) -> Table:
     return Table(spark, path, schema=BOARD_SCHEMA, partition_by="period")
 
