@@ -23,6 +23,15 @@ def line_net() -> Column:
     return line_total(unit_net())
 
 
+def charged_rate(rate: Column) -> Column:
+    """Aggregate over a line's tax rows: the rate that comes closest to giving its VAT, the lower of equally close ones.
+
+    Null and negative rates are no rates.
+    """
+    error = F.abs(F.col("precio_bruto_unidad") * rate - F.col("iva_unidad"))
+    return F.min(F.when(rate >= 0, F.struct(error, rate.alias("rate"))))["rate"]
+
+
 def exact_sum(amount: Column, result_type: str = MONEY) -> Column:
     """A decimal sum that skips nulls and is 0 if nothing remains."""
     return F.coalesce(F.sum(amount.cast(result_type)), F.lit(0).cast(result_type))

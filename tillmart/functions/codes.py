@@ -21,7 +21,7 @@ PAYMENT_LABELS = {1: "Contado", 2: "Credito"}
 OTHER_PAYMENT = "Sin forma pago"
 EXEMPT, TAXED, EXCLUDED = "Excento", "Gravado", "Excluido"
 
-VOIDED_STATUS = 5
+FINISHED_STATUS, VOIDED_STATUS = 3, 5
 
 # Call statuses. They compare exactly: another case or padding is another status.
 ANSWERED = "Contestada"

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmart.functions.amounts import exact_sum, line_net, line_total
+from tillmart.functions.amounts import charged_rate, exact_sum, line_net, line_total
 from tillmart.functions.clock import month_start
-from tillmart.functions.codes import VOIDED_STATUS, company_key, tax_class
+from tillmart.functions.codes import FINISHED_STATUS, company_key, tax_class
 from tillmart.operators.joins import Lookup
 from tillmart.plans.documents.reading import NET_COLUMNS, lines_of, returns
 from tillmart.sources import Source, Tables
@@ -32,15 +34,16 @@ def returns_line_tax_rates(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def returns_vat_summary(spark: SparkSession, source: Source) -> DataFrame:
+def returns_vat_summary(spark: SparkSession, source: Source, statuses: Sequence[int] = (FINISHED_STATUS,)) -> DataFrame:
     """The taxable base and the VAT refunded per company, month and rate, as a VAT return needs them.
 
-    Voided and undated returns are left out. A line goes under the highest of its rates.
+    Only dated returns in one of the ``statuses`` count as refunded. A line goes under the one of its rates that it
+    was charged, or under null if it has none.
     """
     tables = Tables(spark, source)
     headers = (
         returns(tables, "cod_almacen", "estado", "fecha_documento")
-        .where(F.col("fecha_documento").isNotNull() & ~F.col("estado").eqNullSafe(VOIDED_STATUS))
+        .where(F.col("fecha_documento").isNotNull() & F.col("estado").isin(list(statuses)))
         .select(
             "cod_documento", company_key().alias("empresa_clave"), month_start("fecha_documento").alias("month_start")
         )
@@ -49,7 +52,7 @@ def returns_vat_summary(spark: SparkSession, source: Source) -> DataFrame:
     return (
         _with_tax_rows(tables, lines)
         .groupBy(*lines.columns)
-        .agg(F.max("tarifa").alias("tarifa"))
+        .agg(charged_rate(F.col("tarifa")).alias("tarifa"))
         .groupBy("empresa_clave", "month_start", tax_class(F.col("tarifa")).alias("tipo_iva"), "tarifa")
         .agg(
             F.count("*").alias("return_lines"),

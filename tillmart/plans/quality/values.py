@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmart.functions.amounts import MONEY
+from tillmart.functions.amounts import MONEY, charged_rate
 from tillmart.operators.joins import Lookup
 from tillmart.operators.profile import profile_columns
 from tillmart.sources import Source, Tables
@@ -37,9 +37,8 @@ def line_price_check(spark: SparkSession, source: Source) -> DataFrame:
     lines = lines.dropDuplicates(["cod_documento_detalle"])
     rates = Lookup(tables.read("documento_detalle_impuesto").where("tarifa >= 0"), line_key, ["tarifa"])
 
-    rate = F.coalesce("tarifa", F.lit(0))
-    attempt = F.struct(F.abs(gross * rate - vat).alias("error"), rate.alias("rate"))
-    closest = rates.optional(lines, line_key).groupBy(line_key, *prices).agg(F.min(attempt)["rate"].alias("rate"))
+    rate = charged_rate(F.coalesce("tarifa", F.lit(0)))
+    closest = rates.optional(lines, line_key).groupBy(line_key, *prices).agg(rate.alias("rate"))
     findings = F.array(
         _finding("gross", gross, F.col("precio_lista_unidad") - F.col("descuento_unidad")),
         _finding("iva", vat, gross * F.col("rate")),
