@@ -7,24 +7,27 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.amounts import QUANTITY, exact_sum
 from tillmart.functions.clock import latest_first, month_number, month_start
+from tillmart.operators.joins import join_summary
 from tillmart.operators.running import before, with_running
 from tillmart.plans.documents.reading import delivered_lines_of, invoices, lines_of, returns, returns_and_invoices
+from tillmart.scratch import materialize
 from tillmart.sources import Source, Tables
 
 
 def return_invoice_match(spark: SparkSession, source: Source) -> DataFrame:
     """Each return line with the account's last purchase of its product, to compare refund and price paid."""
     tables = Tables(spark, source)
-    headers = returns_and_invoices(tables, "cod_cuenta", "fecha_documento")
+    headers, pair = returns_and_invoices(tables, "cod_cuenta", "fecha_documento"), ["cod_cuenta", "cod_producto"]
     lines = delivered_lines_of(tables, headers, "cod_producto", "precio_bruto_unidad").drop("cod_documento")
+    moment, price, is_return = F.col("fecha_documento"), F.col("precio_bruto_unidad"), F.col("is_return")
+    returned = materialize(lines.where(is_return), "return-lines")
+    bought = lines.where(~is_return & moment.isNotNull())
+    bought = join_summary(bought, returned.select(pair).distinct(), pair, "left_semi")
 
     # Both kinds of line lie on one timeline per account and product, a purchase ahead of a return at its moment.
-    moment, price, is_return = F.col("fecha_documento"), F.col("precio_bruto_unidad"), F.col("is_return")
-    can_match = ~is_return & F.col("cod_cuenta").isNotNull() & F.col("cod_producto").isNotNull() & moment.isNotNull()
-    purchase = F.when(can_match, F.struct(latest_first(moment).alias("age"), "cod_documento_detalle", moment, price))
-    matched = with_running(
-        lines, ["cod_cuenta", "cod_producto"], [moment, is_return], keep=is_return, last=before(F.min, purchase)
-    )
+    purchase = F.when(~is_return, F.struct(latest_first(moment).alias("age"), "cod_documento_detalle", moment, price))
+    timeline = returned.unionByName(bought)
+    matched = with_running(timeline, pair, [moment, is_return], keep=is_return, last=before(F.min, purchase))
     return matched.select(
         "cod_documento_detalle",
         F.col("last.cod_documento_detalle").alias("invoice_line"),

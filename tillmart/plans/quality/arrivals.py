@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillmart.functions.clock import month_start
-from tillmart.operators.running import overall, with_running
+from tillmart.operators.narrowing import narrowed
 from tillmart.plans.documents.reading import returns
+from tillmart.scratch import materialize
 from tillmart.sources import Source, Tables
 
 
@@ -36,6 +37,10 @@ def calls_loaded_twice(spark: SparkSession, source: Source) -> DataFrame:
     """
     calls = Tables(spark, source).read("fact_atencion_telefonica").where("inicio IS NOT NULL")
     key, *content = calls.columns
-    with_original = with_running(calls, content, [], original_clave=overall(F.min, F.col(key)))
-    copies = with_original.where(F.col(key) > F.col("original_clave"))
-    return copies.select(key, "original_clave", "inicio", "telefono", "atencion_telefonica_estado")
+    alike = calls.groupBy(*content).agg(F.min(key).alias("original_clave"), F.count("*").alias("rows"))
+    repeated = alike.where("rows > 1").select(F.struct(*content).alias("call"), "original_clave")
+    repeated = materialize(repeated, "repeated-calls")
+    # Inside a struct, null equals null.
+    suspects = narrowed(calls.select(key, F.struct(*content).alias("call")), "call", lambda: repeated)
+    copies = suspects.join(repeated, "call").where(F.col(key) > F.col("original_clave"))
+    return copies.select(key, "original_clave", "call.inicio", "call.telefono", "call.atencion_telefonica_estado")
