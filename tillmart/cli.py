@@ -15,14 +15,18 @@ from tillmart.plans.catalog import REPORTS
 from tillmart.plans.models.call_answer import fit_call_answer, score_call_answer
 from tillmart.plans.models.return_risk import fit_return_risk, score_return_risk
 from tillmart.plans.returns_fact.load import LOAD_MODES, load_returns, load_returns_into_database, stage_returns
+from tillmart.plans.returns_fact.retraction import retract_documents, retraction_table
 from tillmart.plans.returns_fact.rules import LoadRules
 from tillmart.plans.returns_fact.table import FactTable
 from tillmart.plans.returns_fact.upkeep import backfill, repair_client_keys
 from tillmart.plans.sales.ingest import RANKINGS, append_sales, ingest_products, ingest_sales, rank_products_from_files
 from tillmart.plans.transfers.export import export_query, snapshot_calls
+from tillmart.plans.warehouse.clients import merge_duplicate_clients
+from tillmart.plans.warehouse.refresh import refresh_warehouse
+from tillmart.plans.warehouse.store import Warehouse
 from tillmart.session import build_session
 from tillmart.sinks import Table, publish
-from tillmart.sources import CatalogSchema, Database, DbfFiles, Source, by_system
+from tillmart.sources import CatalogSchema, Database, DbfFiles, Source, StoredTable, by_system
 from tillmart.streaming.calls import keep_call_episodes, keep_hourly_calls
 from tillmart.streaming.clients import keep_latest_clients
 from tillmart.streaming.returns import keep_return_totals, load_arriving_lines
@@ -33,6 +37,7 @@ Handler = Callable[[SparkSession, Namespace], None]
 Arguments = dict[str, dict]
 
 _TARGET = {"--target": dict(required=True, help="folder of the table to write")}
+_WAREHOUSE = {"--target": dict(required=True, help="folder that holds the warehouse's tables")}
 _SOURCE = {
     "--tables": dict(metavar="FOLDER", help="folder with one <table>.parquet per input table"),
     "--catalog": dict(metavar="SCHEMA", help="schema of Spark's catalog that holds the input tables"),
@@ -40,6 +45,7 @@ _SOURCE = {
     "--warehouse": dict(metavar="DATABASE", help="read the warehouse tables from this configured database"),
     "--sales-dbf": dict(metavar="PATH", help="read the sales from these dBase files"),
     "--products-dbf": dict(metavar="PATH", help="read the till products from these dBase files"),
+    "--stored": dict(action="append", default=[], metavar="TABLE=FOLDER", help="read a table from a job's target"),
 }
 _DAY = dict(type=date.fromisoformat, metavar="YYYY-MM-DD")
 _RULES = {
@@ -134,6 +140,25 @@ def _repair_clients(spark: SparkSession, args: Namespace) -> None:
     repair_client_keys(_source(spark, args), FactTable(spark, args.target))
 
 
+@_command("retract", _SOURCE | _TARGET | _RULES | {"--retractions": dict(required=True, metavar="FOLDER")})
+def _retract(spark: SparkSession, args: Namespace) -> None:
+    """Move the documents that were deleted or retyped in the source from a fact table to a retraction table."""
+    fact, retractions = FactTable(spark, args.target), retraction_table(spark, args.retractions)
+    retract_documents(_source(spark, args), fact, retractions, _rules(args).document_type)
+
+
+@_command("refresh", _SOURCE | _WAREHOUSE | _RULES)
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Update a stored warehouse's clients and products, and load a window's returns against them."""
+    refresh_warehouse(_source(spark, args), Warehouse(spark, args.target), _rules(args))
+
+
+@_command("merge-clients", _WAREHOUSE)
+def _merge_clients(spark: SparkSession, args: Namespace) -> None:
+    """Merge the clients that a stored warehouse holds several times, and repair its facts."""
+    merge_duplicate_clients(Warehouse(spark, args.target))
+
+
 @_command(
     "report",
     {
@@ -141,7 +166,8 @@ def _repair_clients(spark: SparkSession, args: Namespace) -> None:
         **_SOURCE,
         **_TARGET,
         **_RULES,
-        "--set": dict(action="append", default=[], metavar="NAME=VALUE", help="a number or date that the job takes"),
+        "--set": dict(action="append", default=[], metavar="NAME=VALUE", help="a date or numbers that the job takes"),
+        "--fact": dict(metavar="FOLDER", help="stored fact table to reconcile, in place of the rows of a load"),
     },
 )
 def _report(spark: SparkSession, args: Namespace) -> None:
@@ -153,6 +179,8 @@ def _report(spark: SparkSession, args: Namespace) -> None:
         options["rules"] = _rules(args)
     if "as_of" in defaults and args.as_of:
         options["as_of"] = args.as_of
+    if args.fact:
+        options["fact"] = FactTable(spark, args.fact)
     if "target" in defaults:
         job(spark, _source(spark, args), target=args.target, **options)
     else:
@@ -255,7 +283,8 @@ def _source(spark: SparkSession, args: Namespace) -> Source:
     elsewhere = CatalogSchema(args.catalog) if args.catalog else args.tables
     databases = (Database.named(spark, name) if name else elsewhere for name in (args.operational, args.warehouse))
     till_files = {"venta01": args.sales_dbf, "producto": args.products_dbf}
-    return by_system(*databases, elsewhere) | {table: DbfFiles(path) for table, path in till_files.items() if path}
+    places = by_system(*databases, elsewhere) | {table: DbfFiles(path) for table, path in till_files.items() if path}
+    return places | {table: StoredTable(path) for table, path in _pairs(args.stored).items()}
 
 
 def _rules(args: Namespace) -> LoadRules:
@@ -269,4 +298,6 @@ def _pairs(assignments: list[str]) -> dict[str, str]:
 
 def _like(default: object, text: str) -> object:
     """The text as a value of the same type as a parameter's default."""
+    if isinstance(default, tuple):
+        return tuple(_like(default[0], part) for part in text.split(","))
     return {date: date.fromisoformat, int: int, float: float}.get(type(default), str)(text)

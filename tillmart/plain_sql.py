@@ -12,7 +12,7 @@ from string import Template
 def plain_sql(name: str) -> str:
     """The text of ``<name>.sql``, with each ``$other`` in it replaced by the statement of that name."""
     package = files("tillmart")
-    folders = [package / "streaming", *(package / "plans").iterdir()]
+    folders = [*package.iterdir(), *(package / "plans").iterdir()]
     for file in (folder / f"{name}.sql" for folder in folders):
         if file.is_file():
             statement = Template(file.read_text(encoding="utf-8"))

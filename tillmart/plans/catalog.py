@@ -13,7 +13,9 @@ from tillmart.plans.dimensions.history import dim_cliente_history, returns_clien
 from tillmart.plans.dimensions.identity import account_identity_groups, unmatched_client_suggestions
 from tillmart.plans.dimensions.upkeep import dim_cliente_upsert, dim_producto_inferred_members
 from tillmart.plans.documents.cases import document_chain_roots, duplicate_return_documents
+from tillmart.plans.documents.changes import document_change_capture
 from tillmart.plans.documents.invoices import invoice_return_cohorts, over_returned_products, return_invoice_match
+from tillmart.plans.documents.margins import product_margin_after_returns
 from tillmart.plans.documents.taxes import returns_line_tax_rates, returns_vat_summary
 from tillmart.plans.documents.totals import (
     account_trailing_returns,
@@ -45,6 +47,7 @@ from tillmart.plans.returns_fact.load import (
 )
 from tillmart.plans.sales.baskets import basket_product_pairs, frequent_product_sets
 from tillmart.plans.sales.ingest import sales_nan_to_null
+from tillmart.plans.sales.price_history import product_price_history
 from tillmart.plans.sales.prices import (
     price_elasticity_fit,
     price_quantity_correlation,
@@ -79,6 +82,8 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         dim_producto_inferred_members,
         duplicate_return_documents,
         document_chain_roots,
+        document_change_capture,
+        product_margin_after_returns,
         return_invoice_match,
         over_returned_products,
         invoice_return_cohorts,
@@ -120,6 +125,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         sale_value_quantiles_approx,
         price_quantity_sample,
         price_elasticity_fit,
+        product_price_history,
         top_products_by_quantity,
         top_products_by_mean_value,
         product_sales_summary,

@@ -69,7 +69,7 @@ def price_quantity_sample(spark: SparkSession, source: Source, size: int = 500,
 
 def sale_price_outliers(spark: SparkSession, source: Source, factor: int = 3, fewest_sales: int = 5) -> DataFrame:
     """Sales whose unit price is more than ``factor`` times above or below the product's exact median."""
-    sales = _with_unit_price(Tables(spark, source), "tiquete", "renglon", "fecha")
+    sales = unit_prices(Tables(spark, source), "tiquete", "renglon", "fecha")
     prices = sales.groupBy("cod_produc", "unit_price").count()
     medians = materialize(
         with_positions(prices, ["cod_produc"], "unit_price", F.col("count"))
@@ -97,7 +97,7 @@ def price_elasticity_fit(spark: SparkSession, source: Source) -> DataFrame:
     log_units, log_price = F.log("cantidad"), F.log("unit_price")
     varies = (F.max("cantidad") > F.min("cantidad")) & (F.max("unit_price") > F.min("unit_price") * 1.01)
     return (
-        _with_unit_price(Tables(spark, source))
+        unit_prices(Tables(spark, source))
         .groupBy("cod_produc")
         .agg(
             F.count("*").alias("sale_rows"),
@@ -162,7 +162,8 @@ def _correlation(one: str, other: str) -> Column:
     return F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(without_noise(ratio))
 
 
-def _with_unit_price(tables: Tables, *columns: str) -> DataFrame:
+def unit_prices(tables: Tables, *columns: str) -> DataFrame:
+    """The sales that have a code, and a finite quantity and value above 0, with their ``unit_price``."""
     units, value = F.col("cantidad"), F.col("valorbase")
     return (
         tables.read("venta01", "cod_produc", "cantidad", "valorbase", *columns)
