@@ -67,7 +67,16 @@ class Dice(random.Random):
 def awkward_rows(seed: int) -> dict[str, list[dict]]:
     """The rows of every input table."""
     dice = Dice(seed)
-    return _documents(dice) | _people(dice) | _warehouse(dice) | _tills(dice)
+    rows = _documents(dice) | _people(dice) | _warehouse(dice) | _tills(dice)
+    return rows | {"vista_documento_posterior": _read_again(dice, rows["vista_documento"])}
+
+
+def _read_again(dice: Dice, headers: list[dict]) -> list[dict]:
+    """Some headers are gone, some are new, and some have taken a value or two from another."""
+    later = dice.sample(headers, 140) + [header | {"cod_documento": f"d{n}"} for n, header in enumerate(headers[:5])]
+    _, *values = headers[0]
+    edits = ({name: dice.choice(headers)[name] for name in dice.sample(values, dice.randrange(3))} for _ in later)
+    return [header | edit for header, edit in zip(later, edits)]
 
 
 def _documents(dice: Dice) -> dict[str, list[dict]]:

@@ -3,9 +3,10 @@ from datetime import date, datetime
 import pytest
 
 from tests.building import a_call, a_line, a_return, members, write_file
-from tests.comparing import rows_of
+from tests.comparing import rows_of, run_sql
 from tests.dbf_files import PRODUCT_FIELDS, SALES_FIELDS, write_dbf
 from tillmart.cli import main
+from tillmart.plain_sql import plain_sql
 from tillmart.sinks import Table
 from tillmart.streaming.calls import hourly_calls_table
 
@@ -46,6 +47,34 @@ def test_a_report_reads_dbase_files_and_can_be_shown(run, tmp_path, capsys):
     assert "|A - Rice|2.5" in capsys.readouterr().out
 
 
+def test_an_updated_dimension_feeds_the_load_without_its_replaced_rows(run, supplied, tmp_path):
+    main(["report", "dim_cliente_upsert", "--tables", supplied, "--target", str(tmp_path / "clients")])
+    source = ["--tables", supplied, "--stored", f"dim_cliente={tmp_path}/clients"]
+    fact = run("load-returns", *source, "--as-of", "2024-08-31")
+    upserted = f"SELECT 0 AS cliente_clave, * FROM ({plain_sql('client_changes')})"
+    load = f"WITH upserted AS ({upserted}) FROM (WITH dim_cliente AS (FROM upserted) {plain_sql('returns_fact_load')})"
+    assert fact.read().count() == len(run_sql(supplied, load)[1])
+
+
+def test_ingested_tables_feed_a_ranking(run, tmp_path):
+    sales = write_dbf(tmp_path / "venta01.dbf", SALES_FIELDS, [("A", "2.5", "10")])
+    products = write_dbf(tmp_path / "producto.dbf", PRODUCT_FIELDS, [("A", "Rice", "F")])
+    for what, file in [("new-sales", sales), ("products", products)] * 2:
+        main(["ingest", what, str(file), "--target", f"{tmp_path}/in/{file.stem}.parquet"])
+    chart = run("report", "top_products_by_quantity", "--tables", tmp_path / "in")
+    assert rows_of(chart.read(), "label", "caption") == [("A - Rice", "2.5")]
+
+
+def test_a_deleted_document_shows_in_the_reconciliation_until_it_is_retracted(run, one_return, empty, tmp_path):
+    fact, august = f"{tmp_path}/warehouse/fact_devolucion", ["--as-of", "2024-08-31"]
+    main(["refresh", "--tables", one_return, "--target", f"{tmp_path}/warehouse", *august])
+    reconcile = ["report", "returns_fact_reconciliation", "--tables", empty, "--fact", fact]
+    assert rows_of(run(*reconcile, *august).read()) == [(20240801, 0, 0, 2, 22, 0, 0)]
+    assert rows_of(run(*reconcile, "--as-of", "2025-02-02").read()) == []
+    main(["retract", "--tables", empty, "--target", fact, "--retractions", f"{tmp_path}/retractions"])
+    assert rows_of(run(*reconcile, *august).read()) == []
+
+
 def test_a_model_is_fitted_in_one_command_and_applied_in_another(run, tables, tmp_path):
     calls = [a_call(day, f"2024-05-0{day} 10:00") for day in (1, 2, 3)]
     common = ["call-answer", "--tables", tables(fact_atencion_telefonica=calls), "--model", str(tmp_path / "model")]

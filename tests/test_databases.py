@@ -131,6 +131,35 @@ def test_text_keys_are_all_read_once_whatever_they_look_like(spark, warehouse):
     assert rows_of(export_query(spark, "warehouse", "SELECT * FROM t", split_by="k")) == list(zip([None, *keys]))
 
 
+@pytest.mark.parametrize("pattern", ["{:06}", "F-{:04}"])
+def test_serial_codes_are_read_in_even_parts(spark, warehouse, pattern):
+    codes = [pattern.format(number) for number in range(50, 450)]
+    warehouse.run("CREATE TABLE t (k varchar(40))", "INSERT INTO t VALUES " + ", ".join(f"('{c}')" for c in codes))
+    parts = warehouse.database.query(spark, "SELECT k FROM t ORDER BY k", "k")
+    rows = rows_of(parts.select("k", F.spark_partition_id()))
+    assert [code for code, _ in rows] == codes and max(Counter(task for _, task in rows).values()) < 110
+
+
+@pytest.mark.parametrize(
+    "with_clause, select, dropped",
+    [
+        ("", "SELECT a FROM t WITH (NOLOCK) ", "order by a;"),
+        ("", "SELECT TOP 5 a FROM t ORDER BY a", ""),
+        ("", "SELECT a FROM t ORDER BY a OFFSET 2 ROWS", ""),
+        ("", "SELECT [order], 'order by', rank() OVER (ORDER BY a) FROM t -- order by", ""),
+        (";with a (x) AS (SELECT ')'), /* select */ b AS (SELECT TOP 1 x FROM a) ", "SELECT * FROM b ", "ORDER BY x"),
+    ],
+)
+def test_a_statement_is_parted_into_what_can_be_nested_and_what_cannot(with_clause, select, dropped):
+    assert database_source.nestable(with_clause + select + dropped) == (with_clause, select)
+
+
+def test_a_with_clause_goes_ahead_of_the_whole_statement(spark, warehouse):
+    # Derby has no WITH, and its complaint tells where it met the word.
+    with pytest.raises(Exception, match='Encountered "WITH" at line 1, column 1\\.'):
+        warehouse.select("WITH one AS (SELECT 1 AS k) SELECT k FROM one")
+
+
 def test_a_failing_query_is_raised_and_leaves_the_earlier_export(spark, warehouse, tmp_path):
     warehouse.run("CREATE TABLE t (k int)", "INSERT INTO t VALUES (1)")
     main(["export", "warehouse", "SELECT k FROM t", "--target", str(tmp_path)])

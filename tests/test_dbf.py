@@ -1,12 +1,14 @@
 import struct
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql.types import StructType
 
 from tests.comparing import rows_of
 from tests.dbf_files import PRODUCT_FIELDS, SALES_FIELDS, write_dbf
+from tillmart.errors import ConfigurationError
 from tillmart.plans.sales.ingest import (
     SALES_FILE,
     append_sales,
@@ -15,7 +17,7 @@ from tillmart.plans.sales.ingest import (
     rank_products_from_files,
 )
 from tillmart.sinks import Table
-from tillmart.sources.dbf import read_dbf
+from tillmart.sources.dbf import DbfError, arrow_uri, read_dbf
 
 SALES = [
     ("001", "1.500", "10.25", "20240229"),
@@ -55,6 +57,46 @@ def test_each_delivery_of_sales_is_added_once(spark, tmp_path):
     assert rows_of(sales, "cod_produc") == [("mon",), ("tue",)]
 
 
+def test_records_appended_to_a_file_are_added_once_and_a_half_written_one_waits(spark, tmp_path):
+    def run(records: list[tuple], missing_bytes: int = 1) -> list[tuple]:
+        file = write_dbf(tmp_path / "till 1%/venta01.dbf", SALES_FIELDS, records, deleted=(1,))
+        file.write_bytes(file.read_bytes()[:-missing_bytes])
+        return rows_of(append_sales(spark, file.parent, tmp_path / "sales"), "run_no", "cod_produc")
+
+    records = [("A",), ("gone",), ("A",), ("B",)]
+    assert run(records[:2]) == [(1, "A")]
+    assert run(records, missing_bytes=9) == [(1, "A"), (2, "A")]
+    assert run(records) == run(records) == [(1, "A"), (2, "A"), (3, "B")]
+    with pytest.raises(DbfError, match="venta01.dbf has shrunk"):
+        run(records[:3])
+    file = write_dbf(tmp_path / "till 1%/venta01.dbf", ["COD_PRODUC C 7", *SALES_FIELDS[1:]], records * 2)
+    with pytest.raises(DbfError, match="venta01.dbf has changed its layout"):
+        append_sales(spark, file, tmp_path / "sales")
+
+
+def test_small_files_share_a_task(spark, tmp_path):
+    for number in range(20):
+        write_dbf(tmp_path / f"{number}.dbf", SALES_FIELDS, SALES)
+    sales = read_dbf(spark, tmp_path, SALES_FILE)
+    assert (sales.rdd.getNumPartitions(), sales.count()) == (1, 80)
+
+
+def test_paths_mean_what_they_mean_to_spark(spark):
+    # The bucket is made up for the test; nothing connects to it.
+    assert arrow_uri(spark, "s3a://bucket/till 1") == "s3://bucket/till%201"
+    assert arrow_uri(spark, "tills") == arrow_uri(spark, f"file:{Path.cwd()}/tills")
+    with pytest.raises(ConfigurationError, match="wasb"):
+        arrow_uri(spark, "wasb://bucket/tills")
+    hadoop = spark._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.mart.link./tills", Path.cwd().as_uri())
+    usual = hadoop.get("fs.defaultFS")
+    hadoop.set("fs.defaultFS", "viewfs://mart")
+    try:
+        assert arrow_uri(spark, "/tills") == "viewfs://mart/tills"
+    finally:
+        hadoop.set("fs.defaultFS", usual)
+
+
 def test_text_wider_than_one_byte_can_say_is_read_whole(spark, tmp_path):
     file = write_dbf(tmp_path / "wide.dbf", ["TEXT C 300", "FLAG L 1"], [("ñ" * 300, "T")])
     assert rows_of(read_dbf(spark, file)) == [("ñ" * 300, True)]

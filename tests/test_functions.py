@@ -22,7 +22,7 @@ def evaluate(spark):
 def test_identification_is_cut_at_the_first_dash_and_stripped_of_any_white_space(evaluate):
     # Made-up tax ids, untidy on purpose.
     numbers = {"900-1": "900", " 12 - 3": "12", "-9": "", "": "", "abc": "abc"}
-    numbers |= {"\t7\n-1": "7", "\xa08 8\u2003-1-2": "8 8"}
+    numbers |= {"\t7\n-1": "7", "\xa08 8\u2003-1-2": "8 8", "\x1c 6\x1f-1": "6"}
     assert evaluate("x string", keys.identification_number("x"), [*numbers, None]) == [*numbers.values(), None]
 
 

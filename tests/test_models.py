@@ -49,6 +49,12 @@ def test_return_risk_ranks_later_invoices_without_seeing_their_returns(spark, su
     assert dict(rows_of(blind, *columns)) == pytest.approx(dict(rows_of(scores, *columns)))
 
 
+def test_return_risk_ranks_better_with_more_invoices_to_learn_from(spark, data_root, tmp_path):
+    fit_return_risk(spark, data_root / "sf0.1", tmp_path / "risk")
+    scores = score_return_risk(spark, data_root / "sf0.1", tmp_path / "risk").toPandas()
+    assert len(scores) >= 4000 and area_under_curve(scores, "returned") >= 0.63
+
+
 def test_every_invoice_gets_a_risk_whatever_it_holds(spark, awkward, risk_model):
     scores = score_return_risk(spark, awkward, risk_model)
     assert_matches_sql(scores.drop("probability"), awkward, plain_sql("scored_invoices"))

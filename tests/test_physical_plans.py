@@ -7,14 +7,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.building import settings
+from tests.comparing import assert_matches_sql
+from tests.measuring import measured
 from tillmart.operators.joins import join_summary
+from tillmart.plain_sql import plain_sql
+from tillmart.plans.documents.invoices import return_invoice_match
 from tillmart.plans.documents.reading import returns, with_net
 from tillmart.plans.documents.totals import top_returned_products_by_month
+from tillmart.plans.quality.arrivals import calls_loaded_twice
+from tillmart.plans.returns_fact.prefilter import LINES, TAXES
 from tillmart.plans.returns_fact.rows import FactRows, return_headers
 from tillmart.plans.returns_fact.rules import CLOSED_PERIOD
 from tillmart.plans.sales.rankings import best_products, product_sales_summary
 from tillmart.sources import CatalogSchema, Tables
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture
 def plan_of(spark, capsys):
@@ -39,9 +47,35 @@ def test_small_dimensions_are_broadcast_and_no_row_passes_through_python(spark,
 
 
 def test_large_dimensions_are_not_broadcast_and_lines_without_a_hot_document_are_read_once(spark, supplied, plan_of):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plan = plan_of(FactRows(Tables(spark, supplied), CLOSED_PERIOD).build())
-    assert "Broadcast" not in plan and plan.count("vista_documento_detalle.parquet") == 1
+    with settings(spark, NO_BROADCAST), measured(spark) as work:
+        rows = FactRows(Tables(spark, supplied), CLOSED_PERIOD).build()
+        assert "Broadcast" not in plan_of(rows)
+        rows.collect()
+    queries = work.plans.split("== Physical Plan ==")
+    assert [sum(f"/{table}.parquet" in plan for plan in queries) for table in (LINES, TAXES)] == [1, 1]
+
+
+def test_a_load_shuffles_only_the_lines_and_tax_rows_of_its_window(spark, supplied):
+    with settings(spark, NO_BROADCAST):
+        load = FactRows(Tables(spark, supplied), CLOSED_PERIOD)
+        lines = load.tables.read(LINES).join(load.headers, "cod_documento")
+        taxes = load.tables.read(TAXES).join(lines, "cod_documento_detalle", "left_semi")
+        needed = load.headers.count() + 2 * lines.count() + taxes.count()
+        with measured(spark) as work:
+            assert_matches_sql(load.extract(), supplied, plain_sql("returns_extract"))
+    assert work.shuffled < 1.1 * needed < load.tables.read(LINES).count() / 3
+
+
+def test_purchases_of_what_an_account_never_returned_are_not_written_out(spark, supplied):
+    with measured(spark) as work:
+        return_lines = len(return_invoice_match(spark, supplied).collect())
+    assert work.most_written_by_a_stage < 3 * return_lines
+
+
+def test_only_repeated_calls_are_written_out_and_none_is_sorted_into_a_window(spark, supplied):
+    with settings(spark, NO_BROADCAST), measured(spark) as work:
+        repeats = len(calls_loaded_twice(spark, supplied).collect())
+    assert "Window" not in work.plans and work.most_written_by_a_stage < 4 * repeats
 
 
 @pytest.mark.usefixtures("like_a_cluster")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tests.building import frame
 from tests.comparing import rows_of
 from tillmart.errors import ConcurrentWriteError, ConfigurationError, SchemaError
-from tillmart.scratch import Scratch, materialize, temporary_scratch
+from tillmart.scratch import Scratch, materialize, releasing_scratch, temporary_scratch
+from tillmart.session import JOIN_DEFAULTS
 from tillmart.sinks import Table, publish
 from tillmart.sources import CatalogSchema, Tables
 
@@ -52,6 +53,27 @@ def test_intermediates_go_to_the_sessions_folder_and_only_they_are_removed(spark
     assert set(shared.iterdir()) == present
 
 
+def test_a_job_frees_its_intermediates_and_keeps_its_result(spark):
+    with releasing_scratch():
+        result = publish(materialize(spark.range(3), "fleeting"), None, "numbers")
+    assert result.count() == 3 and not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*fleeting*"))
+
+
+def test_reading_and_writing_leave_the_callers_session_as_it_was(spark, empty):
+    session = spark.newSession()
+    publish(materialize(Tables(session, empty).read("cuenta"), "accounts"), None, "accounts")
+    assert [session.conf.get(name, None) for name in JOIN_DEFAULTS] == [None] * len(JOIN_DEFAULTS)
+
+
+def test_a_target_is_read_in_its_current_version_or_not_at_all(spark, tmp_path):
+    for year in (2023, 2024):
+        publish(frame(spark, "anio short", (year,)), tmp_path / "dim_fecha.parquet", "days")
+    assert rows_of(Tables(spark, tmp_path).read("dim_fecha", "anio")) == [(2024,)]
+    for recursive in (False, True):
+        with pytest.raises(Exception, match="UNABLE_TO_INFER_SCHEMA"):
+            spark.read.parquet(f"{tmp_path}/dim_fecha.parquet", recursiveFileLookup=recursive)
+
+
 def test_a_cluster_without_a_shared_folder_gets_no_local_one():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
@@ -114,7 +136,7 @@ def test_identities_rise_above_all_earlier_ones_and_survive_compaction(spark, tm
         with Table(spark, tmp_path).change() as change:
             change.add(spark.range(20, numPartitions=4))
         keys = {key for (key,) in rows_of(change.added(), "key")}
-        assert len(keys) == 20 and min(keys) > highest
+        assert len(keys) == 20 and highest < min(keys) < max(keys) <= highest + 25
 
     table = Table(spark, tmp_path)
     rows = rows_of(table.read())
