@@ -75,13 +75,15 @@ def prefix_examples(
     and those beyond ``chars_per_task`` are written by other tasks.
     """
     conversations = _transcripts(turns, template, target_role, keep_unanswered)
-    step = F.greatest(F.lit(chars_per_task) / F.octet_length("transcript"), F.lit(1)).cast("int")
-    shares = conversations.withColumn("step", step)
+    # Each share of the examples takes a copy of the transcript along, so there are no more shares than tasks.
+    tasks = shuffle_partitions(turns.sparkSession)
+    step = F.greatest(chars_per_task / F.octet_length("transcript"), F.size("targets") / tasks)
+    shares = conversations.withColumn("step", F.ceil(step).cast("int"))
     own = shares.withColumn("first", F.lit(1))
     others = shares.where(F.size("targets") > F.col("step"))
     others = others.withColumn("first", F.explode(F.sequence(F.col("step") + 1, F.size("targets"), "step")))
     columns = ["conv_id", "transcript", "all_turns", "first", F.slice("targets", "first", "step").alias("targets")]
-    spread = others.select(columns).repartition(shuffle_partitions(turns.sparkSession), "conv_id", "first")
+    spread = others.select(columns).repartition(tasks, "conv_id", "first")
 
     examples = own.select(columns).union(spread).select("conv_id", "transcript", "all_turns", F.inline("targets"))
     return examples.select(
