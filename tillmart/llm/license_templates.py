@@ -54,4 +54,8 @@ _PASSAGES = [
 ]
 
 # A one-line notice may start with "licensed", "released", "distributed" and so on, so it is known from "under" on.
-TEMPLATES = (*(Template(license, f"under {name}") for license, names in _NAMES.items() for name in names), *_PASSAGES)
+TEMPLATES = (
+    *(Template(license, f"under {name}") for license, names in _NAMES.items() for name in names),
+    *(Template(license, f"SPDX-License-Identifier: {license}") for license in _NAMES),
+    *_PASSAGES,
+)
