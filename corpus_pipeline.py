@@ -13,7 +13,7 @@ from tillmart.llm.quality_rules import calibrate, with_signals
 from tillmart.llm.queries import NEAR_DUPLICATES, RULE_STRATUM, pack_documents, production_mix, read_table
 from tillmart.llm.simhash import drop_near_duplicates
 from tillmart.llm.weak_labels import fit_quality_classifier
-from tillmart.scratch import Scratch, materialize
+from tillmart.scratch import Scratch, materialize, releasing_scratch
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -62,7 +62,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written to the shared folder and read again."""
-    scratch, docs = Scratch(spark, "corpus"), read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = scratch.keep(stage(spark, docs, sf_dir))
+    docs, previous = read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        output = Scratch(spark, name)
+        with releasing_scratch():
+            docs = output.keep(stage(spark, docs, sf_dir))
+        if previous:
+            previous.discard()
+        previous = output
     return docs
