@@ -64,9 +64,10 @@ def test_records_appended_to_a_file_are_added_once_and_a_half_written_one_waits(
         return rows_of(append_sales(spark, file.parent, tmp_path / "sales"), "run_no", "cod_produc")
 
     records = [("A",), ("gone",), ("A",), ("B",)]
-    assert run(records[:2]) == [(1, "A")]
-    assert run(records, missing_bytes=9) == [(1, "A"), (2, "A")]
-    assert run(records) == run(records) == [(1, "A"), (2, "A"), (3, "B")]
+    assert run(records[:1], missing_bytes=400) == []
+    assert run(records[:2]) == [(2, "A")]
+    assert run(records, missing_bytes=9) == [(2, "A"), (3, "A")]
+    assert run(records) == run(records) == [(2, "A"), (3, "A"), (4, "B")]
     with pytest.raises(DbfError, match="venta01.dbf has shrunk"):
         run(records[:3])
     file = write_dbf(tmp_path / "till 1%/venta01.dbf", ["COD_PRODUC C 7", *SALES_FIELDS[1:]], records * 2)

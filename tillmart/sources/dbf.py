@@ -15,6 +15,7 @@ import os
 import struct
 import sys
 from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -129,14 +130,23 @@ def read_appended(
 ) -> tuple[DataFrame, dict[str, dict]]:
     """The records that growing files have gained since ``progress``, and the progress to keep once they are stored.
 
-    A record counts once both its bytes and the header's count include it; until then it is left for a later call.
-    A file that has gone keeps its progress, and one that has shrunk or changed its layout is an error.
+    A record counts once both its bytes and the header's count include it; until then it is left for a later call,
+    as is a new file whose header is unfinished. A file that has gone keeps its progress, and one that has shrunk or
+    changed its layout is an error.
     """
     uri, reached, ranges = arrow_uri(spark, path), dict(progress), []
     filesystem, files = _find_files(uri)
-    for name in (file.path for file in files):
+
+    def header_of(name: str) -> Header | None:
         with filesystem.open_input_file(name) as file:
-            header = _read_header(file, name, growing=True)
+            is_unfinished = file.size() < _BLOCK or file.size() < struct.unpack(_PREAMBLE, file.read(_BLOCK))[1]
+            file.seek(0)
+            return None if is_unfinished and name not in progress else _read_header(file, name, growing=True)
+
+    names = [file.path for file in files]
+    with ThreadPoolExecutor() as threads:
+        headers = {name: header for name, header in zip(names, threads.map(header_of, names)) if header}
+    for name, header in headers.items():
         layout = json.dumps([header.first_record, header.code_page, header.fields])
         earlier = progress.get(name, {"records": 0, "layout": layout})
         if layout != earlier["layout"]:
