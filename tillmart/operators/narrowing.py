@@ -29,7 +29,8 @@ def narrowed(rows: DataFrame, key: str, wanted: Callable[[], DataFrame]) -> Data
     """
     if is_small(rows):
         return rows
-    spark, keys = rows.sparkSession, wanted().select(key)
+    # Equal values hash alike only if they have the same type.
+    spark, keys = rows.sparkSession, wanted().select(F.col(key).cast(rows.schema[key].dataType))
     count, most_bits = keys.count(), 8 * int(spark.conf.get(FILTER_BYTES, str(64 << 20)))
     if count * _FEWEST_BITS_PER_KEY > most_bits:
         return rows

@@ -85,11 +85,9 @@ def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not is_single_process(spark):
         raise ConfigurationError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillmart-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
