@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 from tests.building import frame
 from tests.comparing import rows_of
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, folder_of, prose, with_clashes
+from tillmart.llm.chat import prefix_examples
 from tillmart.llm.packing import Limits, Piece, pack, pieces_of, place
 from tillmart.llm.queries import pack_documents, packed_pieces, read_table
 from tillmart.llm.token_ids import Encoder
@@ -85,6 +86,20 @@ def test_a_prompt_bears_no_loss_and_the_rest_is_padding(spark, tokenizer_folder)
     assert rows_of(pieces_of(sequences), "doc_id", "offset", "length", "loss_tokens") == [(1, 0, 4, 2), (2, 4, 1, 1)]
 
 
+def test_supplied_conversations_fill_all_three_limits_in_few_more_sequences_than_any_packing_needs(
+    spark, supplied, tokenizer_folder
+):
+    examples = prefix_examples(read_table(spark, supplied, "conversations")).selectExpr(
+        "conv_id * 100 + n_turns AS doc_id",
+        "left(text, int(loss_start)) AS context",
+        "substring(text, int(loss_start) + 1) AS text",
+    )
+    file, limits = tokenizer_folder / "byte_bpe_50k.json", (2048, 3, 768)
+    pieces = pieces_of(pack(examples.repartition(1), file, 50256, Limits(*limits), prompt="context")).toPandas()
+    loads = pieces.assign(segments=1).groupby("sequence_id")[["length", "segments", "loss_tokens"]].sum()
+    assert tuple(loads.max()) == limits and len(loads) <= 1.15 * (loads.sum() / limits).max()
+
+
 def test_repeated_and_unnamed_rows_are_packed_alike_in_any_order(spark):
     rows = [(1, "a b"), (1, "a b"), (None, "c"), (2, None), (3, "d e")]
     packed = [
