@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -49,13 +50,16 @@ def test_fingerprints_and_groups_are_those_of_brute_force(spark, tmp_path):
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-def test_crowded_buckets_lose_no_link_when_they_are_shared_among_tasks(spark):
+@pytest.mark.parametrize("block_size", [8, 1], ids=["in tiles", "covered again"])
+def test_crowded_buckets_lose_no_link_when_they_are_shared_among_tasks(spark, block_size):
     dice = random.Random(1)
     prints = {sum(1 << bit for bit in dice.sample(range(40), dice.randint(2, 7))) for _ in range(500)}
     links = [(a, b) for a, b in combinations(prints, 2) if (a ^ b).bit_count() <= 4]
+    largest = max(Counter((mask, own & mask) for own in prints for mask in SimHash().masks()).values())
+    assert largest > 2 * block_size and (largest > 31 * block_size) == (block_size == 1)
     nodes = frame(spark, "fingerprint long", *((own,) for own in prints))
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}):
-        edges = rows_of(fingerprint_links(nodes, SimHash(block_size=4), Scratch(spark, "test")))
+        edges = rows_of(fingerprint_links(nodes, SimHash(block_size=block_size), Scratch(spark, "test")))
     lowest = lowest_reachable(prints, links)
     assert lowest_reachable(prints, edges) == lowest and 10 < len(set(lowest.values())) < 400
 

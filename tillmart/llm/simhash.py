@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import cycle, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -41,12 +41,16 @@ class SimHash:
     radius: int = 4
     block_size: int = 1024
 
-    def masks(self) -> list[int]:
-        """The covering family, as signed 64-bit integers."""
-        tables = 2 ** (self.radius + 1) - 1
-        vectors = [bit % tables + 1 for bit in range(64)]
-        masks = (sum((v & own).bit_count() % 2 << bit for bit, own in enumerate(vectors)) for v in range(1, tables + 1))
-        return [mask - (mask >> 63 << 64) for mask in masks]
+    @property
+    def tables(self) -> int:
+        return 2 ** (self.radius + 1) - 1
+
+    def masks(self, within: int = 0) -> list[int]:
+        """A covering family, as signed 64-bit integers, for fingerprints that agree under the mask ``within``."""
+        free = [1 << bit if bit < 63 else -1 << 63 for bit in range(64) if not within >> bit & 1]
+        vectors = range(1, self.tables + 1)
+        assigned = list(zip(free, cycle(vectors)))
+        return [within | sum(bit for bit, own in assigned if (vector & own).bit_count() % 2) for vector in vectors]
 
 
 def fingerprint(text: Column, shingle_words: int = 4) -> Column:
@@ -89,27 +93,40 @@ def drop_near_duplicates(documents: DataFrame, settings: SimHash = SimHash()) ->
 
 
 def fingerprint_links(fingerprints: DataFrame, settings: SimHash, scratch: Scratch) -> DataFrame:
-    """Edges ``(a, b)`` that connect distinct fingerprints just as all their links do, but grow only linearly."""
-    mask = F.array(*(F.lit(mask).cast("long") for mask in settings.masks()))[F.col("table")]
-    bucket = F.col("fingerprint").bitwiseAND(mask)
-
-    def entries(rows: DataFrame) -> DataFrame:
-        tables = F.explode(F.sequence(F.lit(0), F.lit(len(settings.masks()) - 1)))
-        return rows.select("fingerprint", tables.alias("table")).withColumn("bucket", bucket)
-
-    # The sample only decides how many tasks share a bucket. Every fingerprint is compared either way.
-    one_in = max(settings.block_size // _SAMPLED_PER_BLOCK, 1)
-    sample = entries(fingerprints.where(F.pmod(F.xxhash64("fingerprint"), F.lit(one_in)) == 0))
-    sizes = sample.groupBy("table", "bucket").agg(F.ceil(F.count("*") * one_in / settings.block_size).alias("blocks"))
-    crowded = scratch.keep(sizes.where("blocks > 2"))
-
-    # Any two blocks of a crowded bucket meet in one tile.
-    blocks, own = F.col("blocks"), F.pmod(F.hash("fingerprint"), "blocks")
+    """Edges ``(a, b)`` that connect distinct fingerprints just as all their links do, but grow only linearly.
+
+    A crowded bucket is cut into blocks, any two of which meet in one tile. One that is so large that this would cost
+    more than a second family of masks is first covered again, on the bits that its own mask leaves free. At radius 4
+    that leaves about 15 free bits, so a fingerprint's work has a bound however many others lie near it.
+    """
+    tables, first_family = settings.tables, settings.masks()
+    masks = first_family + [mask for parent in first_family for mask in settings.masks(parent)]
+    table, blocks = F.col("table"), F.col("blocks")
+    bucket = F.expr(f"fingerprint & array({', '.join(f'{mask}L' for mask in masks)})[table]")
+
+    def crowded(entries: DataFrame) -> DataFrame:
+        """A sample only decides how a bucket is shared out. Every fingerprint is compared either way."""
+        one_in = max(settings.block_size // _SAMPLED_PER_BLOCK, 1)
+        sample = entries.where(F.pmod(F.xxhash64("fingerprint"), F.lit(one_in)) == 0).groupBy("table", "bucket")
+        return sample.agg(F.ceil(F.count("*") * one_in / settings.block_size).alias("blocks")).where(blocks > 2)
+
+    def in_tables(rows: DataFrame, numbers: Column) -> DataFrame:
+        return rows.select("fingerprint", F.explode(numbers).alias("table")).withColumn("bucket", bucket)
+
+    entries = in_tables(fingerprints, F.sequence(F.lit(0), F.lit(tables - 1)))
+    sizes, any_huge = scratch.keep_counting(crowded(entries), blocks > tables)
+    if any_huge:
+        second_family = F.sequence((table + 1) * tables, (table + 2) * tables - 1)
+        sized = entries.join(sizes, ["table", "bucket"], "left")
+        entries = in_tables(sized, F.when(blocks > tables, second_family).otherwise(F.array(table)))
+        sizes = scratch.keep(crowded(entries))
+
+    own = F.pmod(F.hash("fingerprint"), blocks)
     others = F.array_remove(F.sequence(F.lit(0), blocks - 1), own)
     tiles = F.transform(others, lambda other: F.least(own, other) * blocks + F.greatest(own, other))
-    tiled = entries(fingerprints).join(crowded, ["table", "bucket"], "left")
-    tiled = tiled.select("fingerprint", "table", F.explode_outer(F.when(blocks.isNotNull(), tiles)).alias("tile"))
-    dealt = tiled.fillna(0, "tile").repartition("table", bucket, "tile").withColumn("bucket", bucket)
+    tiled = entries.join(sizes, ["table", "bucket"], "left")
+    tiled = tiled.select("fingerprint", table, F.explode_outer(F.when(blocks.isNotNull(), tiles)).alias("tile"))
+    dealt = tiled.fillna(0, "tile").repartition(table, bucket, "tile").withColumn("bucket", bucket)
     edges = dealt.sortWithinPartitions("bucket", "table", "tile").mapInArrow(
         lambda batches: (_spanning_edges(rows, settings.radius) for rows in _whole_tiles(batches)), "a long, b long"
     )
