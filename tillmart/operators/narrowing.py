@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillmart.operators.joins import join_summary
 from tillmart.operators.skew import is_small
-from tillmart.scratch import Scratch
+from tillmart.scratch import Scratch, materialize
 
 # The most bytes of bits in a Bloom filter. Broadcast as a table, it takes about twice as much memory.
 FILTER_BYTES = "spark.tillmart.keyFilterBytes"
@@ -24,16 +24,25 @@ _MOST_BUCKETS = 65_536
 def narrowed(rows: DataFrame, key: str, wanted: Callable[[], DataFrame]) -> DataFrame:
     """All rows whose ``key`` is in the ``wanted`` table, and maybe others: an exact join has to follow.
 
-    The rows are scanned once through a Bloom filter of bounded size, and those that pass are kept in the scratch
-    folder. They come back as they are if they are few anyway, or if the keys are too many for the filter to stop much.
+    The rows are scanned once, and those that pass are kept in the scratch folder. They come back as they are if they
+    are few anyway, or if they can't be ``sifted``.
     """
     if is_small(rows):
         return rows
+    likely, _ = sifted(rows, key, wanted())
+    return rows if likely is rows else materialize(likely, "narrowed")
+
+
+def sifted(rows: DataFrame, key: str, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be in ``wanted``, and those whose key certainly isn't, without shuffling either.
+
+    A Bloom filter of bounded size parts them. With too many keys for it to stop much, all rows may be wanted.
+    """
     # Equal values hash alike only if they have the same type.
-    spark, keys = rows.sparkSession, wanted().select(F.col(key).cast(rows.schema[key].dataType))
-    count, most_bits = keys.count(), 8 * int(spark.conf.get(FILTER_BYTES, str(64 << 20)))
+    keys = wanted.select(F.col(key).cast(rows.schema[key].dataType.simpleString()))
+    count, most_bits = keys.count(), 8 * int(rows.sparkSession.conf.get(FILTER_BYTES, str(64 << 20)))
     if count * _FEWEST_BITS_PER_KEY > most_bits:
-        return rows
+        return rows, rows.limit(0)
 
     blocks = min(count * _BITS_PER_KEY, most_bits) // (64 * _WORDS_PER_BLOCK) or 1
     block, one = _bucket(key, blocks), F.lit(1).cast("long")
@@ -42,7 +51,7 @@ def narrowed(rows: DataFrame, key: str, wanted: Callable[[], DataFrame]) -> Data
     bits = {f"_word{word}": F.call_function("shiftleft", one, shift) for word, shift in enumerate(shifts)}
     bloom = keys.groupBy(block.alias("_block")).agg(*(F.bit_or(bit).alias(word) for word, bit in bits.items()))
     passes = [block == F.col("_block"), *(F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items())]
-    return Scratch(spark, "narrowed").keep(rows.join(F.broadcast(bloom), passes, "left_semi"))
+    return rows.join(F.broadcast(bloom), passes, "left_semi"), rows.join(F.broadcast(bloom), passes, "left_anti")
 
 
 class Buckets:
