@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.amounts import QUANTITY, exact_sum
 from tillmart.functions.clock import latest_first, month_number, month_start
-from tillmart.operators.joins import join_summary
+from tillmart.operators.narrowing import sifted
 from tillmart.operators.running import before, with_running
-from tillmart.plans.documents.reading import delivered_lines_of, invoices, lines_of, returns, returns_and_invoices
+from tillmart.plans.documents.reading import delivered_lines, invoices, lines_of, returns
 from tillmart.scratch import materialize
 from tillmart.sources import Source, Tables
 
@@ -17,17 +17,23 @@ from tillmart.sources import Source, Tables
 def return_invoice_match(spark: SparkSession, source: Source) -> DataFrame:
     """Each return line with the account's last purchase of its product, to compare refund and price paid."""
     tables = Tables(spark, source)
-    headers, pair = returns_and_invoices(tables, "cod_cuenta", "fecha_documento"), ["cod_cuenta", "cod_producto"]
-    lines = delivered_lines_of(tables, headers, "cod_producto", "precio_bruto_unidad").drop("cod_documento")
     moment, price, is_return = F.col("fecha_documento"), F.col("precio_bruto_unidad"), F.col("is_return")
-    returned = materialize(lines.where(is_return), "return-lines")
-    bought = lines.where(~is_return & moment.isNotNull())
-    bought = join_summary(bought, returned.select(pair).distinct(), pair, "left_semi")
+    all_lines = delivered_lines(tables, "cod_producto", "precio_bruto_unidad")
+    pair = F.struct("cod_cuenta", "cod_producto").alias("pair")
+
+    def lines(headers: DataFrame) -> DataFrame:
+        likely, _ = sifted(all_lines, "cod_documento", headers)
+        return likely.join(headers, "cod_documento").select("cod_documento_detalle", pair, moment, price)
+
+    returned = materialize(lines(returns(tables, "cod_cuenta", "fecha_documento")), "return-lines")
+    bought = lines(invoices(tables, "cod_cuenta", "fecha_documento").dropna()).where("pair.cod_producto IS NOT NULL")
+    # Most of what an account buys it never returns. The few such purchases that slip through match nothing.
+    bought, _ = sifted(bought, "pair", returned)
 
     # Both kinds of line lie on one timeline per account and product, a purchase ahead of a return at its moment.
     purchase = F.when(~is_return, F.struct(latest_first(moment).alias("age"), "cod_documento_detalle", moment, price))
-    timeline = returned.unionByName(bought)
-    matched = with_running(timeline, pair, [moment, is_return], keep=is_return, last=before(F.min, purchase))
+    timeline = returned.withColumn("is_return", F.lit(True)).union(bought.withColumn("is_return", F.lit(False)))
+    matched = with_running(timeline, ["pair"], [moment, is_return], keep=is_return, last=before(F.min, purchase))
     return matched.select(
         "cod_documento_detalle",
         F.col("last.cod_documento_detalle").alias("invoice_line"),

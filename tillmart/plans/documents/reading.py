@@ -38,11 +38,16 @@ def lines_of(tables: Tables, headers: DataFrame, *columns: str) -> DataFrame:
 
 def delivered_lines_of(tables: Tables, headers: DataFrame, *columns: str) -> DataFrame:
     """Like ``lines_of`` with stray copies left in, for aggregates that they can't change."""
+    return delivered_lines(tables, *columns).join(headers, "cod_documento")
+
+
+def delivered_lines(tables: Tables, *columns: str) -> DataFrame:
+    """The lines of all documents. Floods of copies are merged, and stray ones left in."""
     lines = tables.read("vista_documento_detalle", "cod_documento_detalle", "cod_documento", *columns)
     lines = Copies(lines, "cod_documento").collapsed.select(*lines.columns)
     if "cod_producto" in columns:
         lines = lines.withColumn("cod_producto", canonical("cod_producto"))
-    return lines.join(headers, "cod_documento")
+    return lines
 
 
 def with_net(tables: Tables, headers: DataFrame) -> DataFrame:
