@@ -70,11 +70,12 @@ def test_vat_goes_under_the_rate_that_was_charged_and_drafts_are_left_out(spark,
     rates = {"none": [0, "0.08"], "eight": [0, "0.08", "0.19"], "between": ["0.08", 0], "unrated": [-1, None]}
     folder = documents([a_return("D", estado=3), a_return("draft", estado=1)], lines, rates)
     assert rows_of(returns_vat_summary(spark, folder)) == [
-        (2, AUGUST, "Excento", 0, 2, 20, Decimal("0.4")),
-        (2, AUGUST, "Excluido", None, 1, 10, 1),
-        (2, AUGUST, "Gravado", Decimal("0.08"), 1, 10, Decimal("0.8")),
+        (2, AUGUST, "Excento", 0, False, 1, 10, Decimal("0.4")),
+        (2, AUGUST, "Excento", 0, True, 1, 10, 0),
+        (2, AUGUST, "Excluido", None, False, 1, 10, 1),
+        (2, AUGUST, "Gravado", Decimal("0.08"), True, 1, 10, Decimal("0.8")),
     ]
-    assert rows_of(returns_vat_summary(spark, folder, statuses=[1])) == [(2, AUGUST, "Excluido", None, 1, 10, 1)]
+    assert rows_of(returns_vat_summary(spark, folder, statuses=[1])) == [(2, AUGUST, "Excluido", None, False, 1, 10, 1)]
 
 
 def test_a_lines_rates_are_listed_once_and_its_tax_rows_all_counted(spark, documents):

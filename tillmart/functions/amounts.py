@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(38,8)"
 QUANTITY = "decimal(38,4)"
 
+# Unit values that differ by no more than this agree but for rounding.
+PRICE_TOLERANCE = Decimal("0.01")
+
 
 def unit_net() -> Column:
     """A document line's price per unit, VAT included."""

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmart.functions.amounts import charged_rate, exact_sum, line_net, line_total
+from tillmart.functions.amounts import PRICE_TOLERANCE, charged_rate, exact_sum, line_net, line_total
 from tillmart.functions.clock import month_start
 from tillmart.functions.codes import FINISHED_STATUS, company_key, tax_class
 from tillmart.operators.joins import Lookup
@@ -38,7 +38,8 @@ def returns_vat_summary(spark: SparkSession, source: Source, statuses: Sequence[
     """The taxable base and the VAT refunded per company, month and rate, as a VAT return needs them.
 
     Only dated returns in one of the ``statuses`` count as refunded. A line goes under the one of its rates that it
-    was charged, or under null if it has none.
+    was charged, or under null if it has none. Lines whose VAT fits none of their rates go under the closest, in rows
+    of their own where ``fits_rate`` is false.
     """
     tables = Tables(spark, source)
     headers = (
@@ -49,11 +50,13 @@ def returns_vat_summary(spark: SparkSession, source: Source, statuses: Sequence[
         )
     )
     lines = lines_of(tables, headers, *NET_COLUMNS)
+    error = F.abs(F.col("precio_bruto_unidad") * F.coalesce("tarifa", F.lit(0)) - F.col("iva_unidad"))
+    fits = F.coalesce(error <= PRICE_TOLERANCE, F.lit(False)).alias("fits_rate")
     return (
         _with_tax_rows(tables, lines)
         .groupBy(*lines.columns)
         .agg(charged_rate(F.col("tarifa")).alias("tarifa"))
-        .groupBy("empresa_clave", "month_start", tax_class(F.col("tarifa")).alias("tipo_iva"), "tarifa")
+        .groupBy("empresa_clave", "month_start", tax_class(F.col("tarifa")).alias("tipo_iva"), "tarifa", fits)
         .agg(
             F.count("*").alias("return_lines"),
             exact_sum(line_total(F.col("precio_bruto_unidad"))).alias("gross_total"),

@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmart.functions.amounts import MONEY, charged_rate
+from tillmart.functions.amounts import MONEY, PRICE_TOLERANCE, charged_rate
 from tillmart.operators.joins import Lookup
 from tillmart.operators.profile import profile_columns
 from tillmart.sources import Source, Tables
 
-PRICE_TOLERANCE = Decimal("0.01")
-
 
 def document_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Nulls, distinct values, blanks and greatest length of every column of the headers and their lines."""
