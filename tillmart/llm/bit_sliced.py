@@ -59,7 +59,9 @@ class BitSlicedIndex:
 
         Ties go to the smaller ``vec_id``, and with ``skip_own`` a query never finds its own id. A shorter vector
         counts as padded with zeros, queries that share an id share one ranking, and a score beyond 64 bits is given
-        as the nearest long. Each batch of queries meets each block in some task, so neither side is broadcast.
+        as the nearest long. With fewer than ``k`` rows a query gets all, and with no rows or queries nothing is found.
+
+        Each batch of queries meets each block in some task, so neither side is broadcast.
         """
         ship_library()
         batches, n_batches = _in_groups(queries, batch_rows, "batch", Scratch(queries.sparkSession, "queries"))

@@ -60,7 +60,8 @@ def with_licenses(
     don't matter. A template shorter than a shingle must occur whole, and one without words never matches.
 
     Texts of any length are scanned whole, each on its own and without a shuffle; a null or empty one has no
-    matches. All rows and columns are kept, but a column ``matches`` is replaced.
+    matches. Of equally good matches the first counts. All rows, repeated or not, and all columns are kept, but a
+    column ``matches`` is replaced. No rows give no rows.
     """
     words, vocabulary = _plain_words(pa.array([template.text for template in templates], pa.string()))
     members = defaultdict(list)

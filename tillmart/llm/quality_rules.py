@@ -73,7 +73,8 @@ class Cutoffs:
         """Add or replace ``base_failed``, ``level``, ``failed_rules`` and ``kept`` in rows from ``with_signals``.
 
         A document is kept if it passes the base rules and its stratum's cutoffs. A stratum without a certificate of
-        its own, seen before or not, takes the pooled level, whose guarantee holds for the pool as a whole.
+        its own, seen before or not, takes the pooled level, whose guarantee holds for the pool as a whole. A measure
+        equal to its cutoff passes, repeated rows share a verdict, and no rows give no rows.
         """
         pooled = self.certificates.where("pooled").first()
         own = self.certificates.where("NOT pooled").select("stratum", "level")

@@ -35,8 +35,8 @@ def count_tokens(
 
     The count is that of the ``tokenizers`` library for a byte-level BPE file, with no token added; a special
     string inside a text is one token. Null and empty texts count 0. Null ids and repeated rows come back as they
-    are, and other columns are ignored. The two sizes affect only the cost: a text of one chunk is counted where it
-    is read, while the chunks of longer ones are spread over the cluster.
+    are, other columns are ignored, and no rows give no rows. The two sizes affect only the cost: a text of one chunk
+    is counted where it is read, while the chunks of longer ones are spread over the cluster.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     counter = _Counter(documents.sparkSession.sparkContext.broadcast(definition), chunk_bytes, lookback)

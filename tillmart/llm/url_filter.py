@@ -46,11 +46,13 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] = (), reputation: Repu
     """A verdict for every row of ``page_id``, ``url`` and ``bad``, which is null for a page without a label.
 
     Returns ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and the host's ``bad_rate`` and ``bad_rate_floor``.
-    The longest rule that fits decides, the earlier of equally long ones, and the reputation where none fits.
+    The longest rule that fits decides, the earlier of equally long ones, and the reputation where none fits. The rules
+    become one expression, so they are meant to be a short list of exceptions.
 
     The host is what follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lowered, and the path goes on up to
     ``?`` or ``#``. For a null URL or one without ``://`` both are empty, and that host is rated like any other.
-    Repeated rows count and come back as often as they came, and other columns are ignored.
+    URLs of any length are read whole, and repeated rows count and come back as often as they came. Other columns are
+    ignored, and no rows give no rows.
     """
     host, path = (F.coalesce(F.regexp_extract("url", r"://([^/?#]*)([^?#]*)", part), F.lit("")) for part in (1, 2))
     lowered = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)

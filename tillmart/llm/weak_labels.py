@@ -102,7 +102,10 @@ class QualityClassifier:
         return per_text(scores, "double", text)
 
     def judge(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """All rows and columns, with ``quality_score`` and ``kept`` added or replaced. Nothing is shuffled."""
+        """All rows and columns, with ``quality_score`` and ``kept`` added or replaced. Nothing is shuffled.
+
+        Only the text decides, however long it is, so repeated rows share a verdict. A score at the threshold is kept.
+        """
         scored = documents.withColumn("quality_score", self.score(F.col("text")))
         return scored.withColumn("kept", F.col("quality_score") >= threshold)
 
@@ -114,7 +117,7 @@ def fit_quality_classifier(
 
     The label model counts the votes on all texts. The scorer is trained on at most ``training_rows`` of them, chosen
     by hash. Copies of a text count once, so a flood of them sways nothing, and null or wordless texts not at all.
-    With nothing to learn from, every text that has a word is kept.
+    With no rows or no words to learn from, every text that has a word is kept.
     """
     texts = documents.select("text", F.xxhash64("text").alias("digest"))
     with temporary_scratch(documents.sparkSession, "weak-labels") as scratch:
