@@ -44,13 +44,15 @@ def test_every_id_lies_in_one_piece_and_sequences_are_gapless_and_nearly_full(
 
 
 @pytest.mark.parametrize("rare", ["", "\u0301\u0323\u212bΣ日😀\u2003"], ids=["latin", "any"])
-def test_words_encoded_apart_give_the_ids_of_the_whole_text(tokenizer_folder, rare):
+def test_new_known_and_forgotten_words_give_the_ids_of_the_whole_text(tokenizer_folder, rare, monkeypatch):
+    monkeypatch.setattr("tillmart.llm.token_ids._MOST_KNOWN_WORDS", 3000)
     dice, encoder = random.Random(1), Encoder((tokenizer_folder / "word_bpe_49k.json").read_text(encoding="utf-8"))
     common = [*"aesJ1.,'! \n\xa0İ", "'s", "<|endoftext|>", *rare]
     fragments = [*map(chr, range(0x300)), *common * 100]
-    texts = pa.array(["".join(dice.choices(fragments, k=dice.randrange(40))) for _ in range(5000)])
-    apart, whole = encoder.by_word(texts), encoder.whole(texts)
-    assert np.array_equal(apart.bounds, whole.bounds) and np.array_equal(apart.values, whole.values)
+    for _ in range(10):
+        texts = pa.array(["".join(dice.choices(fragments, k=dice.randrange(40))) for _ in range(500)])
+        apart, whole = encoder.by_word(texts), encoder.whole(texts)
+        assert np.array_equal(apart.bounds, whole.bounds) and np.array_equal(apart.values, whole.values)
 
 
 def test_the_dot_product_pairs_examples_that_need_different_things():

@@ -26,7 +26,7 @@ BLOCK_BYTES = 2 << 20
 def per_text(function: Callable[..., pa.Array], returns: str, text: Column, *others: Column) -> Column:
     """The column that ``function`` computes from Arrow arrays, given blocks of about ``BLOCK_BYTES`` of text.
 
-    A longer text comes whole, so a task's memory follows its longest text and not its number of rows.
+    A longer text comes whole, so a task needs up to twenty times its longest text, whatever its number of rows.
     """
 
     def in_blocks(texts, *arrays):
@@ -41,7 +41,10 @@ def blocks(texts: pa.Array) -> Iterator[slice]:
     """Consecutive ranges of rows that hold about ``BLOCK_BYTES`` each; one empty range for no rows."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // BLOCK_BYTES)) + 1
-    return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
+    for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
+        yield slice(start, end)
+        # Arrow would otherwise hold on to the most memory that any block has ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def ship_library() -> None:

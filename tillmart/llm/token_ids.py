@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
-from itertools import chain, filterfalse, islice, pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.string()), Lists(np.empty(0, ID_TYPE), bounds_of([]))
 
     def whole(self, texts: pa.Array) -> Lists:
         ids = [self._tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist()]
@@ -40,18 +40,31 @@ class Encoder:
         """
         words, vocabulary = split_words(texts)
         parts, vocabulary = split_words(pc.replace_substring_regex(vocabulary, "([a-z])([.,])$", r"\1 \2"))
-        vocabulary = vocabulary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > _MOST_KNOWN_WORDS:
-            # Frequent words are met early, so the older half is the better one.
-            self._known = dict(islice(self._known.items(), _MOST_KNOWN_WORDS // 2))
-        new = list(filterfalse(self._known.__contains__, vocabulary))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-        encoded = list(map(self._known.__getitem__, vocabulary))
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-        return words.expanded(parts.expanded(Lists(np.frombuffer(b"".join(encoded), ID_TYPE), bounds_of(lengths))))
-
-    def _learn(self, words: list[str]) -> None:
+        # The block's words go into the hash table, being fewer than the known ones.
+        met = pc.index_in(self._words, vocabulary).fill_null(len(vocabulary)).to_numpy()
+        places = np.full(len(vocabulary) + 1, -1)
+        places[met] = np.arange(len(met))
+        new = np.flatnonzero(places[:-1] < 0)
+        places[new] = len(met) + np.arange(len(new))
+        self._learn(vocabulary.take(new))
+        ids = words.expanded(Lists(places[parts.values], parts.bounds).expanded(self._ids))
+        if len(self._words) > _MOST_KNOWN_WORDS:
+            # Frequent words are met early, so the older ones are the better ones.
+            self._words = self._words[: _MOST_KNOWN_WORDS * 2 // 3]
+            bounds = self._ids.bounds[: len(self._words) + 1]
+            self._ids = Lists(self._ids.values[: bounds[-1]], bounds)
+        return ids
+
+    def _learn(self, words: pa.Array) -> None:
+        ids, lengths, spelled = [self._ids.values], [self._ids.lengths], words.to_numpy(zero_copy_only=False).tolist()
+        for start in range(0, len(spelled), _WORDS_PER_CALL):
+            encoded = self._apart(spelled[start : start + _WORDS_PER_CALL])
+            ids.append(encoded.values)
+            lengths.append(encoded.lengths)
+        self._words = pa.concat_arrays([self._words, words.cast(pa.string())])
+        self._ids = Lists(np.concatenate(ids), bounds_of(np.concatenate(lengths)))
+
+    def _apart(self, words: list[str]) -> Lists:
         line = " ".join(words)
         if _BEYOND_LATIN.search(line):
             encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
@@ -60,9 +73,7 @@ class Encoder:
             # One line is a third faster, and without combining marks no normaliser moves a token out of its word.
             encoding = self._tokenizer.encode(line, add_special_tokens=False)
             places, starts = [start for start, _ in encoding.offsets], bounds_of([len(word) + 1 for word in words])
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = (np.searchsorted(places, starts) * ID_TYPE.itemsize).tolist()
-        self._known.update(zip(words, [ids[start:end] for start, end in pairwise(bounds)]))
+        return Lists(np.array(encoding.ids, ID_TYPE), np.searchsorted(places, starts))
 
 
 @lru_cache(maxsize=1)
