@@ -22,6 +22,7 @@ from xxhash import xxh64_intdigest
 from tillmart.llm.tasks import BLOCK_BYTES, per_text
 from tillmart.operators.graphs import connected_components
 from tillmart.operators.joins import join_summary
+from tillmart.operators.narrowing import sifted
 from tillmart.scratch import Scratch
 
 _SEED = 42
@@ -82,14 +83,19 @@ def drop_near_duplicates(documents: DataFrame, settings: SimHash = SimHash()) ->
     """Exactly one row of each group, with all its columns: the one with the smallest ``doc_id``, nulls last.
 
     That also holds where ids repeat or are null, because a row is known by its id and a hash of its text.
+    A Bloom filter of the rows that go lets most of the others pass without being shuffled.
     """
     scratch = Scratch(documents.sparkSession, "simhash")
-    member = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest"))
-    firsts = _groups(documents, member, settings, scratch).select(F.col("first").alias("member")).distinct()
-    rows = documents.select(member.alias("member"), F.struct("*").alias("row"))
+    # With nullable fields, as Parquet returns them, the window and the join below share one shuffle.
+    fields = f"struct<unnamed: boolean, doc_id: {documents.schema['doc_id'].dataType.simpleString()}, digest: long>"
+    member = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).cast(fields)
+    members = _groups(documents, member, settings, scratch).groupBy("member", "first").count()
+    surplus = members.where("member != first OR count > 1").selectExpr("member", "member = first AS stays")
+    surplus = scratch.keep(surplus)
+    doubtful, certain = sifted(documents.select(member.alias("member"), F.struct("*").alias("row")), "member", surplus)
     copy = F.row_number().over(Window.partitionBy("member").orderBy("member"))
-    unique = rows.withColumn("copy", copy).where("copy = 1")
-    return unique.join(firsts, "member", "left_semi").select("row.*")
+    settled = doubtful.withColumn("copy", copy).where("copy = 1").join(surplus, "member", "left")
+    return certain.select("row.*").union(settled.where("stays IS NOT FALSE").select("row.*"))
 
 
 def fingerprint_links(fingerprints: DataFrame, settings: SimHash, scratch: Scratch) -> DataFrame:
