@@ -12,10 +12,11 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmart.llm.words import WORD
+from tillmart.operators.ranking import top_per_group
 from tillmart.operators.running import before, with_running
 from tillmart.scratch import Scratch
 
@@ -168,9 +169,19 @@ def _rounded(documents: DataFrame, histogram: DataFrame, sources: DataFrame, cap
     certain = F.sum(F.floor(rate) * F.col("size") * F.col("count"))
     wanted = histogram.join(sources, "key").groupBy("key").agg((F.first("target") - certain).alias("wanted"))
 
-    offers = documents.join(sources, "key").groupBy("key", _priority(rate).alias("priority"))
-    offers = offers.agg(F.sum("size").alias("words")).where("priority IS NOT NULL")
-    queued = with_running(offers, ["key"], [F.col("priority")], earlier=before(F.sum, F.col("words")))
-    taken = queued.join(scratch.keep(wanted), "key").where("earlier + words / 2 < wanted")
-    last = taken.groupBy("key").agg(F.max("priority").alias("last_priority"))
+    # The last priority lies near 0, where the bands are narrowest. Only the band that holds it is put in order.
+    priority = F.col("priority")
+    offers = documents.join(sources, "key").select("key", "size", _priority(rate).alias("priority")).dropna()
+    offers = offers.withColumn("band", (F.signum(priority) * F.log2(1 + F.abs(priority) * 2**20)).cast("int"))
+    bands = offers.groupBy("key", "band").agg(F.sum("size").alias("words"), F.max(priority).alias("priority"))
+    lower = Window.partitionBy("key").orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    left = F.col("wanted") - F.coalesce(F.sum("words").over(lower), F.lit(0))
+    entered = bands.join(wanted, "key").withColumns({"left": left, "passed": F.max(priority).over(lower)})
+    boundary = scratch.keep(top_per_group(entered.where("left > 0"), ["key"], [F.desc("band")], 1))
+
+    inside = offers.join(boundary.select("key", "band", "left"), ["key", "band"])
+    inside = inside.groupBy("key", "left", priority).agg(F.sum("size").alias("words"))
+    queued = with_running(inside, ["key"], [priority], earlier=before(F.sum, F.col("words")))
+    taken = queued.where("earlier + words / 2 < left").select("key", priority).union(boundary.select("key", "passed"))
+    last = taken.groupBy("key").agg(F.max(priority).alias("last_priority"))
     return scratch.keep(sources.join(last, "key", "left"))
