@@ -13,6 +13,7 @@ from tillmart.llm.quality_rules import calibrate, with_signals
 from tillmart.llm.queries import NEAR_DUPLICATES, RULE_STRATUM, pack_documents, production_mix, read_table
 from tillmart.llm.simhash import drop_near_duplicates
 from tillmart.llm.weak_labels import fit_quality_classifier
+from tillmart.operators.narrowing import sifted
 from tillmart.scratch import Scratch, materialize, releasing_scratch
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -29,9 +30,10 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Null and empty texts fail the base rules, and copies share a verdict.
     """
-    measured = with_signals(docs.select(COLUMNS))
-    cutoffs = calibrate(measured, read_table(spark, sf_dir, "labels"), RULE_STRATUM)
-    return cutoffs.judge(measured).where("kept").select(COLUMNS)
+    docs, labels = docs.select(COLUMNS), read_table(spark, sf_dir, "labels")
+    maybe_labelled, _ = sifted(docs, "doc_id", labels)
+    cutoffs = calibrate(with_signals(maybe_labelled), labels, RULE_STRATUM)
+    return cutoffs.judge(with_signals(docs)).where("kept").select(COLUMNS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
