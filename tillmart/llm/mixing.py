@@ -3,7 +3,8 @@
 Of all ways to give documents sampling rates, up to a cap, so that every source yields its target of words, the one
 closest in relative entropy to taking each document once is ``min(cap, exp(tilt * size))``, with one tilt per source
 (Hainmueller, "Entropy balancing for causal effects", 2012). The tilts minimise a convex dual, by Newton's method.
-The rates are then rounded into whole copies. Sources stay in DataFrames throughout, so there may be any number.
+The rates are then rounded into whole copies. Long documents move the most words, so they are the first to be repeated
+or left out. Sources stay in DataFrames throughout, so there may be any number of them.
 """
 
 from __future__ import annotations
