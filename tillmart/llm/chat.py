@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmart.operators.skew import shuffle_partitions
+from tillmart.scratch import Scratch
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,7 @@ def prefix_examples(
     *,
     target_role: str = "assistant",
     keep_unanswered: bool = False,
-    chars_per_task: int = 1 << 22,
+    chars_per_task: int = 1 << 28,
 ) -> DataFrame:
     """One row per reply, from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
@@ -72,20 +73,28 @@ def prefix_examples(
     Turns go by ``turn``, nulls last, then by role and text; a repeated row is a repeated turn. A null role or text
     is empty, the rows without ``conv_id`` are one conversation, and other columns are ignored. Nothing is truncated,
     so a conversation must fit in a row, as its last example does. Its examples grow with the square of its length,
-    and those beyond ``chars_per_task`` are written by other tasks.
+    so several tasks write them once its turns times its length exceed ``chars_per_task``.
     """
-    conversations = _transcripts(turns, template, target_role, keep_unanswered)
-    # Each share of the examples takes a copy of the transcript along, so there are no more shares than tasks.
+    turns = turns.select("conv_id", "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
+    markers = template.turn_start + template.role_end + template.turn_end
+    marked = F.octet_length("role") + F.octet_length("text") + len(markers)
+    # Each share takes a copy of the transcript along, so there are never more of them than tasks.
     tasks = shuffle_partitions(turns.sparkSession)
-    step = F.greatest(chars_per_task / F.octet_length("transcript"), F.size("targets") / tasks)
-    shares = conversations.withColumn("step", F.ceil(step).cast("int"))
-    own = shares.withColumn("first", F.lit(1))
-    others = shares.where(F.size("targets") > F.col("step"))
-    others = others.withColumn("first", F.explode(F.sequence(F.col("step") + 1, F.size("targets"), "step")))
-    columns = ["conv_id", "transcript", "all_turns", "first", F.slice("targets", "first", "step").alias("targets")]
-    spread = others.select(columns).repartition(tasks, "conv_id", "first")
-
-    examples = own.select(columns).union(spread).select("conv_id", "transcript", "all_turns", F.inline("targets"))
+    shares = F.least(F.ceil(F.count("*") / chars_per_task * F.sum(marked)), F.lit(tasks)).cast("int").alias("shares")
+    sizes = turns.groupBy(F.col("conv_id").alias("long_id")).agg(shares)
+    long, any_long = Scratch(turns.sparkSession, "chat").keep_counting(sizes.where("shares > 1"))
+
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    usual = turns.join(long, is_long, "left_anti") if any_long else turns
+    conversations = _transcripts(usual, template, target_role, keep_unanswered)
+    if any_long:
+        whole = _transcripts(turns.join(long, is_long, "left_semi"), template, target_role, keep_unanswered)
+        shared = whole.join(long, is_long).withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+        own = F.filter("targets", lambda _, place: place % F.col("shares") == F.col("share"))
+        spread = shared.withColumn("targets", own).repartition(tasks, "conv_id", "share")
+        conversations = conversations.union(spread.select(conversations.columns))
+
+    examples = conversations.select("conv_id", "transcript", "all_turns", F.inline("targets"))
     return examples.select(
         "conv_id",
         "n_turns",
@@ -104,23 +113,23 @@ def loss_text(template: ChatTemplate = ChatTemplate()) -> Column:
 
 def _transcripts(turns: DataFrame, template: ChatTemplate, target_role: str, keep_unanswered: bool) -> DataFrame:
     """Each conversation formatted once, with the places at which its examples end."""
-    turns = turns.select("conv_id", "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
     conversation = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    so_far = conversation.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    role, body = template.escape(F.col("role")), template.escape(F.col("text"))
-    numbered = turns.select(
+    body = template.escape(F.col("text")).alias("body")
+    opening = F.concat(F.lit(template.turn_start), template.escape(F.col("role")), F.lit(template.role_end))
+    escaped = turns.repartition("conv_id").select("*", opening.alias("opening"), body)
+    rendered = F.concat("opening", "body", F.lit(template.turn_end)).alias("rendered")
+    placed = escaped.select(
         "*",
         F.row_number().over(conversation).cast("long").alias("n_turns"),
         F.lead(F.lit(False), default=True).over(conversation).alias("is_last"),
+        F.sum(F.length(rendered)).over(conversation.rowsBetween(Window.unboundedPreceding, 0)).alias("end"),
     )
-    rendered = F.concat(F.lit(template.turn_start), role, F.lit(template.role_end), body, F.lit(template.turn_end))
-    placed = numbered.withColumn("end", F.sum(F.length(rendered)).over(so_far))
 
     is_reply = F.col("role") == target_role
     loss_end = F.col("end") - len(template.turn_end)
-    loss_start = loss_end - F.when(is_reply, F.length(body)).otherwise(0)
+    loss_start = loss_end - F.when(is_reply, F.length("body")).otherwise(0)
     target = F.struct("n_turns", "end", loss_start.alias("loss_start"), loss_end.alias("loss_end"))
-    in_order = F.sort_array(F.collect_list(F.struct("n_turns", rendered.alias("rendered"))))
+    in_order = F.sort_array(F.collect_list(F.struct("n_turns", rendered)))
     return placed.groupBy("conv_id").agg(
         F.array_join(in_order["rendered"], "").alias("transcript"),
         F.count("*").alias("all_turns"),
