@@ -75,11 +75,12 @@ def test_records_appended_to_a_file_are_added_once_and_a_half_written_one_waits(
         append_sales(spark, file, tmp_path / "sales")
 
 
-def test_small_files_share_a_task(spark, tmp_path):
+@pytest.mark.parametrize("tasks", [1, 4])
+def test_small_files_share_the_tasks(spark, tmp_path, tasks):
     for number in range(20):
         write_dbf(tmp_path / f"{number}.dbf", SALES_FIELDS, SALES)
-    sales = read_dbf(spark, tmp_path, SALES_FILE)
-    assert (sales.rdd.getNumPartitions(), sales.count()) == (1, 80)
+    sales = read_dbf(spark, tmp_path, SALES_FILE, tasks=tasks)
+    assert (sales.rdd.getNumPartitions(), sales.count()) == (tasks, 80)
 
 
 def test_paths_mean_what_they_mean_to_spark(spark):

@@ -122,6 +122,7 @@ def read_dbf(spark: SparkSession, path: str | os.PathLike, schema: StructType |
     # Sent along with the job, this module needn't be installed on the executors.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(DbfSource)
+    options.setdefault("tasks", spark.sparkContext.defaultParallelism)
     return spark.read.load(arrow_uri(spark, path), format=DbfSource.name(), schema=schema, **options)
 
 
@@ -173,8 +174,9 @@ class DbfSource(DataSource):
 
     Declared columns are matched to fields by name, in any case. Without a declared schema, that of the
     first file is used, in lower case and without the system field ``_NullFlags``. Options: ``encoding``
-    overrides the header's code page, and ``split_bytes`` is how much one task reads. ``ranges``, a JSON list of
-    file, first byte and end, limits the read to the records that start there, in files that may still be growing.
+    overrides the header's code page, and ``split_bytes`` is the most that one task reads. Small files
+    are packed only as far as leaves work for ``tasks`` tasks. ``ranges``, a JSON list of file, first byte and end,
+    limits the read to the records that start there, in files that may still be growing.
     """
 
     @classmethod
@@ -193,17 +195,19 @@ class DbfSource(DataSource):
     def reader(self, schema: StructType) -> DbfReader:
         split_bytes = int(self.options.get("split_bytes", SPLIT_BYTES))
         encoding, ranges = self.options.get("encoding"), json.loads(self.options.get("ranges", "null"))
-        return DbfReader(self.options["path"], to_arrow_schema(schema), encoding, split_bytes, ranges)
+        tasks = int(self.options.get("tasks", 1))
+        return DbfReader(self.options["path"], to_arrow_schema(schema), encoding, split_bytes, tasks, ranges)
 
 
 class DbfReader(DataSourceReader):
     def __init__(
-        self, uri: str, schema: pa.Schema, encoding: str | None, split_bytes: int, ranges: list | None
+        self, uri: str, schema: pa.Schema, encoding: str | None, split_bytes: int, tasks: int, ranges: list | None
     ) -> None:
         self.uri = uri
         self.schema = schema
         self.encoding = encoding
         self.split_bytes = split_bytes
+        self.tasks = tasks
         self.ranges = ranges
 
     def partitions(self) -> list[InputPartition]:
@@ -211,12 +215,13 @@ class DbfReader(DataSourceReader):
         if ranges is None:
             # A file of no bytes is opened too, and reported as truncated.
             ranges = [(file.path, 0, file.size or 1) for file in _find_files(self.uri)[1]]
+        share = sum(last - first + _OPENING_BYTES for _, first, last in ranges) / self.tasks
         for path, first, last in ranges:
             for start in range(first, last, self.split_bytes):
                 end = min(start + self.split_bytes, last)
                 if end - start > room:
                     tasks.append([])
-                    room = self.split_bytes
+                    room = min(self.split_bytes, share)
                 tasks[-1].append((path, start, end))
                 room -= end - start + _OPENING_BYTES
         return [InputPartition(task) for task in tasks]
