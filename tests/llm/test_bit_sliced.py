@@ -6,7 +6,8 @@ import pytest
 from tests.building import frame
 from tests.comparing import assert_matches_sql, rows_of
 from tests.llm.corpus import with_clashes
-from tillmart.llm.bit_sliced import BitSlicedIndex, quantised
+from tests.measuring import measured
+from tillmart.llm.bit_sliced import BitSlicedIndex, Extent, quantised, tile_grid
 from tillmart.llm.queries import top_inner_products
 from tillmart.plain_sql import plain_sql
 
@@ -32,10 +33,32 @@ def test_ties_signs_wide_values_and_uneven_lengths_across_blocks(spark, values):
     dice = random.Random(1)
     vectors = {key: dice.choices(values, k=dice.choice([0, 3, 7, 7])) for key in dice.sample(range(-999, 999), 400)}
     rows = quantised(frame(spark, VECTORS, *vectors.items()))
-    found = BitSlicedIndex.build(rows, block_rows=150).search(rows.where("vec_id % 7 = 0"), k=5, batch_rows=20)
+    found = BitSlicedIndex.build(rows, block_rows=150).search(rows.where("vec_id % 7 = 0"), k=5, tile_bytes=800)
     assert rows_of(found) == brute_force(vectors, sorted(key for key in vectors if key % 7 == 0), 5)
 
 
+def test_a_stored_index_with_many_blocks_to_a_tile_is_exact_and_shuffled_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillmart.llm.bit_sliced.tile_grid", lambda *_: (2, 1))
+    dice = random.Random(2)
+    vectors = {key: dice.choices([-1, 0, 0.5, 1], k=dice.choice([0, 2, 5])) for key in range(600)}
+    vectors |= dict.fromkeys(range(0, 600, 3), [1, -1, 1, 1, 0.5, 1])
+    rows = quantised(frame(spark, VECTORS, *vectors.items()))
+    BitSlicedIndex.build(rows, block_rows=10).blocks.write.parquet(str(tmp_path / "index"))
+    index, queries = BitSlicedIndex(spark.read.parquet(str(tmp_path / "index"))), list(range(0, 600, 50))
+    with measured(spark) as work:
+        found = index.search(rows.where("vec_id % 50 = 0"), k=5).collect()
+    assert sorted(map(tuple, found)) == brute_force(vectors, queries, 5)
+    # The blocks, and for each query its own row, a copy per shelf and five hits per shelf.
+    assert work.shuffled < 2 * 60 + len(queries) * (1 + 2 + 2 * 5)
+
+
+def test_tiles_are_bounded_keep_every_core_busy_and_hold_about_as_much_of_either_side():
+    assert tile_grid(Extent(16_000, 8000 << 20), Extent(2_000_000, 1000 << 20), 64, 16 << 20) == (500, 63)
+    assert tile_grid(Extent(64, 32 << 20), Extent(4000, 2 << 20), 64, 16 << 20) == (32, 2)
+    assert tile_grid(Extent(1, 1 << 19), Extent(4000, 2 << 20), 64, 16 << 20) == (1, 64)
+    assert tile_grid(Extent(1000, 500 << 20), Extent(1, 520), 64, 16 << 20) == (64, 1)
+
+
 def test_unusable_vectors_take_no_part_and_repeated_rows_count_once(spark):
     unusable = [(3, None), (4, [1, None]), (5, [math.nan, 1]), (6, [1, -math.inf]), (7, [1e30, 0]), (None, [1, 1])]
     rows = frame(spark, VECTORS, (1, [1, 0]), (1, [1, 0]), (2, [-1, 1]), *unusable)

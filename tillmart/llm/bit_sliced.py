@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ _HITS = pa.schema(dict.fromkeys(["query_id", "vec_id", "score"], pa.int64()))
 _LARGEST_COMPONENT = 2.0**62
 # Queries are answered together until one slice of their sums has so many words.
 _WORDS_PER_PASS = 1024
+_TILES_PER_CORE = 4
 
 
 def quantised(vectors: DataFrame, scale: float = 256) -> DataFrame:
@@ -44,40 +46,71 @@ class BitSlicedIndex:
     """``blocks`` has one row per block of vectors, and can be stored and read back like any table."""
 
     blocks: DataFrame
-    n_blocks: int
 
     @classmethod
     def build(cls, vectors: DataFrame, block_rows: int = 8192) -> BitSlicedIndex:
         """Index every row from ``quantised``. Repeated rows count once."""
         ship_library()
         scratch = Scratch(vectors.sparkSession, "bit-sliced-index")
-        dealt, n_blocks = _in_groups(vectors, block_rows, "block", scratch)
-        return cls(scratch.keep(dealt.groupBy("block").applyInArrow(_sliced, _BLOCK)), n_blocks)
+        distinct, total = scratch.keep_counting(vectors.select("vec_id", "vector").distinct())
+        dealt = distinct.withColumn("block", _one_below(max(math.ceil(total / block_rows), 1)))
+        return cls(scratch.keep(dealt.groupBy("block").applyInArrow(_sliced, _BLOCK)))
 
-    def search(self, queries: DataFrame, k: int, *, skip_own: bool = True, batch_rows: int = 512) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, *, skip_own: bool = True, tile_bytes: int = 16 << 20) -> DataFrame:
         """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` best rows for each row from ``quantised``.
 
         Ties go to the smaller ``vec_id``, and with ``skip_own`` a query never finds its own id. A shorter vector
         counts as padded with zeros, queries that share an id share one ranking, and a score beyond 64 bits is given
         as the nearest long. With fewer than ``k`` rows a query gets all, and with no rows or queries nothing is found.
 
-        Each batch of queries meets each block in some task, so neither side is broadcast.
+        Each shelf of blocks meets each batch of queries in one tile, so neither side is broadcast. A tile holds up to
+        about ``tile_bytes`` of either side, which changes no result, and passes on only ``k`` rows for each query.
         """
         ship_library()
-        batches, n_batches = _in_groups(queries, batch_rows, "batch", Scratch(queries.sparkSession, "queries"))
-        blocks = self.blocks.withColumn("batch", _each_below(n_batches)).groupBy("block", "batch")
-        batches = batches.withColumn("block", _each_below(self.n_blocks)).groupBy("block", "batch")
-        hits = blocks.cogroup(batches).applyInArrow(
-            lambda block, batch: _best_in_block(block, batch, k, skip_own), "query_id long, vec_id long, score long"
+        queries = Scratch(queries.sparkSession, "queries").keep(queries.select("vec_id", "vector").distinct())
+        shelves, batches = tile_grid(
+            Extent.of(self.blocks, F.length("slices") + 8 * F.size("ids")),
+            Extent.of(queries, 8 * F.size("vector") + 8),
+            _TILES_PER_CORE * queries.sparkSession.sparkContext.defaultParallelism,
+            tile_bytes,
+        )
+        shelved = self.blocks.withColumns({"shelf": F.col("block") % shelves, "batch": _each_below(batches)})
+        batched = queries.withColumns({"batch": _one_below(batches), "shelf": _each_below(shelves)})
+        tiles = shelved.groupBy("shelf", "batch").cogroup(batched.groupBy("shelf", "batch"))
+        hits = tiles.applyInArrow(
+            lambda shelf, batch: _best_in_tile(shelf, batch, k, skip_own), "query_id long, vec_id long, score long"
         )
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _in_groups(vectors: DataFrame, size: int, name: str, scratch: Scratch) -> tuple[DataFrame, int]:
-    distinct, total = scratch.keep_counting(vectors.select("vec_id", "vector").distinct())
-    groups = max(math.ceil(total / size), 1)
-    return distinct.withColumn(name, F.pmod(F.xxhash64("vec_id", "vector"), F.lit(groups))), groups
+class Extent(NamedTuple):
+    """The size of one side of a search. An empty side counts as one row, so that it still makes one part."""
+
+    n_rows: int
+    n_bytes: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, row_bytes: Column) -> Extent:
+        return cls(*(total or 1 for total in rows.agg(F.count("*"), F.sum(row_bytes)).first()))
+
+    def parts(self, wanted: float, most_bytes: int) -> int:
+        return min(math.ceil(max(wanted, self.n_bytes / most_bytes)), self.n_rows)
+
+
+def tile_grid(blocks: Extent, queries: Extent, least_tiles: int, tile_bytes: int) -> tuple[int, int]:
+    """The numbers of shelves and of batches.
+
+    The index is shuffled once per batch and the queries once per shelf. For a given number of tiles, that is least
+    when a tile holds as many bytes of the one as of the other.
+    """
+    square = math.sqrt(least_tiles * blocks.n_bytes / queries.n_bytes)
+    shelves = blocks.parts(min(square, least_tiles), tile_bytes)
+    return shelves, queries.parts(least_tiles / shelves, tile_bytes)
+
+
+def _one_below(end: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(end))
 
 
 def _each_below(end: int) -> Column:
@@ -109,25 +142,42 @@ def _sliced(rows: pa.Table) -> pa.Table:
     return pa.Table.from_pylist([{"block": rows["block"][0].as_py()} | block])
 
 
-def _best_in_block(block: pa.Table, batch: pa.Table, k: int, skip_own: bool) -> pa.Table:
-    if not len(block) or not len(batch):
+def _best_in_tile(shelf: pa.Table, batch: pa.Table, k: int, skip_own: bool) -> pa.Table:
+    if not len(shelf) or not len(batch):
         return _HITS.empty_table()
+    dimensions = max(len(lowest) for lowest in shelf["lowest"])
+    query_ids, weights = batch["vec_id"].to_numpy(), _matrix(batch["vector"], dimensions)
+    best = np.empty((len(_HITS), 0), np.int64)
+    for block in range(len(shelf)):
+        best = _leading(np.hstack([best, _best_in_block(shelf.slice(block, 1), query_ids, weights, k, skip_own)]), k)
+    return pa.table(list(best), schema=_HITS)
+
+
+def _leading(hits: np.ndarray, k: int) -> np.ndarray:
+    """Each query's ``k`` best among columns of query id, row id and score."""
+    query_ids, ids, scores = hits
+    # The complement reverses the order even of the lowest long, which has no negative.
+    hits = hits[:, np.lexsort((ids, ~scores, query_ids))]
+    return hits[:, np.arange(len(ids)) - np.searchsorted(hits[0], hits[0]) < k]
+
+
+def _best_in_block(block: pa.Table, query_ids: np.ndarray, weights: np.ndarray, k: int, skip_own: bool) -> np.ndarray:
     ids, lowest = (block[name][0].values.to_numpy() for name in ("ids", "lowest"))
     slices = np.frombuffer(block["slices"][0].as_py(), "<u8").reshape(block["width"][0].as_py(), len(lowest), -1)
-    query_ids, weights = batch["vec_id"].to_numpy(), _matrix(batch["vector"], len(lowest))[:, : len(lowest)]
+    weights = weights[:, : len(lowest)]
 
     # A negative weight takes the complement of its slices. That, like raising them, shifts all scores alike.
     terms = np.concatenate([slices, ~slices, np.zeros_like(slices[:, :1])], axis=1)
-    shifts = (weights.astype(object) * (lowest.astype(object) + (weights < 0) * (2 ** len(slices) - 1))).sum(axis=1)
     found, step = [], max(_WORDS_PER_PASS // slices.shape[-1], 1)
     for first in range(0, len(weights), step):
         own = slice(first, first + step)
         sums = _weighted_sum(terms, weights[own])
         query, row = _top_rows(sums, _bitmaps((ids != query_ids[own, None]) | (not skip_own)), k)
         bits = (sums[:, query, row // 64] >> (row % 64).astype(np.uint64) & 1).astype(object)
-        scores = sum(bit << place for place, bit in enumerate(bits)) + shifts[own][query]
+        origins = lowest.astype(object) + (weights[own] < 0) * (2 ** len(slices) - 1)
+        scores = sum(bit << place for place, bit in enumerate(bits)) + (weights[own] * origins).sum(axis=1)[query]
         found.append([query_ids[own][query], ids[row], scores.clip(-(2**63), 2**63 - 1).astype(np.int64)])
-    return pa.table(list(np.hstack(found)), schema=_HITS)
+    return np.hstack(found)
 
 
 def _weighted_sum(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
