@@ -8,7 +8,7 @@ from tests.building import frame
 from tests.comparing import assert_matches_sql, rows_of
 from tests.llm.corpus import assert_native, folder_of, with_clashes
 from tillmart.llm.queries import url_verdicts
-from tillmart.llm.url_filter import UrlRule, beta_lower_bound, host_reputation, judge_urls
+from tillmart.llm.url_filter import UrlRule, host_reputation, judge_urls
 from tillmart.plain_sql import plain_sql
 
 PAGES = "page_id long, url string, bad boolean"
@@ -73,13 +73,5 @@ def test_the_prior_strength_is_learnt_and_shrinking_lowers_the_error(spark):
     assert shrunk < 0.6 * raw
 
 
-def test_the_bound_is_close_to_the_beta_quantile_and_never_far_above(spark):
-    sizes = [1e-6, 0.2, 1.0, 3.0, 40.0, 1e6]
-    shapes = frame(spark, "a double, b double", *((a, b) for a in sizes for b in sizes))
-    for a, b, bound in shapes.select("*", beta_lower_bound(F.col("a"), F.col("b"), 0.95)).collect():
-        quantile = np.quantile(np.random.default_rng(1).beta(a, b, 200_000), 0.05)
-        assert 0 <= bound <= quantile + 0.01 and (min(a, b) < 1 or bound >= quantile - 0.01)
-
-
 def test_no_pages_give_no_verdicts(spark):
     assert judge_urls(frame(spark, PAGES)).count() == 0

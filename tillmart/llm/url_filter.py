@@ -10,12 +10,12 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
-from statistics import NormalDist
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmart.llm.beta import beta_lower_bound
 from tillmart.scratch import Scratch
 
 # Common public suffixes of two labels. Any other host's suffix is its last label.
@@ -92,19 +92,6 @@ def host_reputation(pages: DataFrame, reputation: Reputation = Reputation()) ->
     return scratch.keep(rated.select("host", "labelled", "bad", "alpha", "beta", "bad_rate", floor))
 
 
-def beta_lower_bound(alpha: Column, beta: Column, credibility: float) -> Column:
-    """The value that a beta variable exceeds with the given probability, by Paulson's cube-root approximation.
-
-    The approximation fails for very small parameters; the bound errs downward there, in the host's favour.
-    """
-    z, beta = NormalDist().inv_cdf(credibility), F.greatest(beta, F.lit(0.5))
-    spread_a, spread_b = 1 / (9 * alpha), 1 / (9 * beta)
-    centre_a, centre_b = 1 - spread_a, 1 - spread_b
-    margin = centre_a**2 - z**2 * spread_a
-    root = margin / (centre_a * centre_b + z * F.sqrt(margin * spread_b + centre_b**2 * spread_a))
-    return F.when((centre_a > 0) & (margin > 0), alpha * root**3 / (alpha * root**3 + beta)).otherwise(0.0)
-
-
 def _fits(rule: UrlRule) -> Column:
     return F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path)
 
