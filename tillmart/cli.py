@@ -14,6 +14,7 @@ from tillmart.functions.clock import date_key, month_key
 from tillmart.plans.catalog import REPORTS
 from tillmart.plans.models.call_answer import fit_call_answer, score_call_answer
 from tillmart.plans.models.return_risk import fit_return_risk, score_return_risk
+from tillmart.plans.returns_fact.corrections import apply_header_changes
 from tillmart.plans.returns_fact.load import LOAD_MODES, load_returns, load_returns_into_database, stage_returns
 from tillmart.plans.returns_fact.retraction import retract_documents, retraction_table
 from tillmart.plans.returns_fact.rules import LoadRules
@@ -147,6 +148,22 @@ def _retract(spark: SparkSession, args: Namespace) -> None:
     retract_documents(_source(spark, args), fact, retractions, _rules(args).document_type)
 
 
+@_command(
+    "apply-changes",
+    {
+        **_SOURCE,
+        **_TARGET,
+        **_RULES,
+        "--changes": dict(required=True, metavar="FOLDER", help="target of the report document_change_capture"),
+        "--since": dict(_DAY, help="first day that the fact covers (default: it holds the whole history)"),
+    },
+)
+def _apply_changes(spark: SparkSession, args: Namespace) -> None:
+    """Reload into a fact table the returns whose headers were added, edited or deleted."""
+    fact, changes = FactTable(spark, args.target), Table(spark, args.changes).read()
+    apply_header_changes(_source(spark, args), fact, changes, _rules(args), args.since)
+
+
 @_command("refresh", _SOURCE | _WAREHOUSE | _RULES)
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Update a stored warehouse's clients and products, and load a window's returns against them."""

@@ -33,6 +33,19 @@ from tillmart.sources.schemas import AMOUNT, INT, LONG, TEXT, columns
 _LINE = "cod_documento_detalle"
 _TOTAL = DecimalType(38, 8)
 
+# All that a load reads of a header.
+HEADER_COLUMNS = [
+    "cod_documento",
+    "cod_documento_tipo",
+    "cod_almacen",
+    "estado",
+    "forma_pago",
+    "cod_cuenta",
+    "cod_responsable",
+    "prefijo_numero",
+    "fecha_documento",
+]
+
 FACT_SCHEMA = columns(
     devolucion_empresa_clave=INT,
     devolucion_numero_documento=TEXT,
@@ -70,18 +83,7 @@ def _unwatched(rows: DataFrame, stage: str) -> DataFrame:
 
 def return_headers(tables: Tables, rules: LoadRules) -> DataFrame:
     """One row per return that the load takes, with its labels and the identifications behind it."""
-    documents = tables.read(
-        HEADERS,
-        "cod_documento",
-        "cod_documento_tipo",
-        "cod_almacen",
-        "estado",
-        "forma_pago",
-        "cod_cuenta",
-        "cod_responsable",
-        "prefijo_numero",
-        "fecha_documento",
-    )
+    documents = tables.read(HEADERS, *HEADER_COLUMNS)
     accounts = tables.read("cuenta", "cod_cuenta", "numero_identificacion")
     contacts = tables.read("contacto", "cod_contacto", "numero_identificacion")
     dated = F.col("fecha_documento")

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from tillmart.functions.clock import date_key, month_key, month_of_date_key
 from tillmart.operators.columns import calendar_values, require_columns
+from tillmart.operators.narrowing import sifted
 from tillmart.plans.returns_fact.rows import FACT_SCHEMA
 from tillmart.plans.returns_fact.rules import LoadRules
 from tillmart.scratch import materialize, scratch_path, temporary_scratch
@@ -93,6 +94,17 @@ class FactTable(Table):
         log.info("Merged documents: %d inserted, %d updated, %d unchanged", *counts)
         return MergeReport(*counts, documents.drop("stored_months"))
 
+    def replace_documents(self, documents: DataFrame, rows: DataFrame, as_of: date, **record) -> None:
+        """Let the rows take the place of all that is stored for the documents, of which some may get none.
+
+        Only the months that hold one of them are rewritten, and a Bloom filter spares most of their rows a shuffle.
+        """
+        places, _ = sifted(self.read().select(DOCUMENT, MONTH), DOCUMENT, documents)
+        months = calendar_values(places.distinct().join(documents, DOCUMENT, "left_semi"), MONTH)
+        doubtful, certain = sifted(self.read_partitions(months), DOCUMENT, documents)
+        kept = certain.unionByName(doubtful.join(documents, DOCUMENT, "left_anti"))
+        self.replace_partitions(months, kept.unionByName(_stamped(rows, as_of), allowMissingColumns=True), **record)
+
     def drop_superseded_loads(self) -> int:
         """Keep for each document only the rows of the latest ``as_of`` that holds it. Returns the rows removed.
 
