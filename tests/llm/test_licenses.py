@@ -61,6 +61,15 @@ def test_each_known_notice_names_its_own_license_however_it_is_wrapped(spark):
     assert licenses_of(with_licenses(documents(spark, texts))) == [[license] for license, _ in TEMPLATES]
 
 
+def test_a_header_is_not_also_taken_for_a_related_license_but_a_second_header_counts(spark):
+    header = "the GNU {} Public License as published by the Free Software Foundation, either version 3 of the License."
+    lesser, plain = header.format("Lesser General"), header.format("General")
+    edited = plain.replace("the License", "that text")
+    texts = [lesser, " ".join([lesser] * 500), f"{lesser} {plain}", f"{lesser} {edited}", edited]
+    both = ["GPL-3.0", "LGPL-3.0"]
+    assert licenses_of(with_licenses(documents(spark, texts))) == [["LGPL-3.0"], ["LGPL-3.0"], both, both, ["GPL-3.0"]]
+
+
 def test_a_notice_at_the_end_of_a_very_long_text_is_located(spark):
     scanned = with_licenses(documents(spark, [prose(1, 400_000) + " All rights reserved."]))
     assert [tuple(match) for match in scanned.first().matches] == [("All-rights-reserved", 1.0, 400_000, 400_002)]

@@ -10,27 +10,46 @@ class Template(NamedTuple):
     text: str
 
 
+# The Creative Commons licenses are each set of terms in each version.
+_CC_TERMS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+_CC_TITLES = {
+    **{(code, "3.0"): f"{terms.replace('Derivatives', 'Derivs')} 3.0 Unported" for code, terms in _CC_TERMS.items()},
+    **{(code, "4.0"): f"{terms} 4.0 International" for code, terms in _CC_TERMS.items()},
+}
+
 # How people name each license in a one-line notice.
 _NAMES = {
+    "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
     "Apache-2.0": ["the Apache License, Version 2.0"],
     "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
-    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
+    **{
+        f"CC-{code}-{version}": [f"CC {code} {version}", f"a Creative Commons {title} License"]
+        for (code, version), title in _CC_TITLES.items()
+    },
     "CC0-1.0": ["CC0 1.0 Universal"],
+    "EPL-2.0": ["the Eclipse Public License 2.0"],
     "GPL-2.0": ["the GNU General Public License, version 2"],
     "GPL-3.0": ["the GNU General Public License, version 3"],
+    "ISC": ["the ISC License"],
+    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
+    "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
     "MIT": ["the MIT License"],
     "MPL-2.0": ["the Mozilla Public License 2.0"],
 }
 
-_GPL_HEADER = (
-    "GNU General Public License as published by the Free Software Foundation, either version {} of the License"
-)
+_GNU_HEADER = "GNU {} Public License as published by the Free Software Foundation, either version {} of the License"
 
 # The standard headers and grants, as the licenses themselves word them.
 _PASSAGES = [
+    Template("AGPL-3.0", _GNU_HEADER.format("Affero General", 3)),
     Template("All-rights-reserved", "All rights reserved."),
     Template(
         "Apache-2.0",
@@ -42,8 +61,15 @@ _PASSAGES = [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met",
     ),
-    Template("GPL-2.0", _GPL_HEADER.format(2)),
-    Template("GPL-3.0", _GPL_HEADER.format(3)),
+    Template("GPL-2.0", _GNU_HEADER.format("General", 2)),
+    Template("GPL-3.0", _GNU_HEADER.format("General", 3)),
+    Template(
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice",
+    ),
+    Template("LGPL-2.1", _GNU_HEADER.format("Lesser General", 2.1)),
+    Template("LGPL-3.0", _GNU_HEADER.format("Lesser General", 3)),
     Template(
         "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "

@@ -58,6 +58,7 @@ def with_licenses(
     A match has the ``license``, the ``containment`` of the template, and the ``first_word`` and ``last_word`` of the
     passage, from 0. Words are runs of letters and digits in lower case, so wrapping, comment marks and punctuation
     don't matter. A template shorter than a shingle must occur whole, and one without words never matches.
+    Related licenses differ in a word or two, so a match doesn't count where better ones cover all of its passage.
 
     Texts of any length are scanned whole, each on its own and without a shuffle; a null or empty one has no
     matches. Of equally good matches the first counts. All rows, repeated or not, and all columns are kept, but a
@@ -140,8 +141,13 @@ def _scan(texts: pa.Array, classes: list[_TemplateClass]) -> pa.Array:
     hashes = word_hashes(vocabulary)[words.values]
     best: list[dict[str, tuple]] = [{} for _ in range(len(texts))]
     found = (match for template_class in classes for match in template_class.matches(words, vocabulary, hashes))
+    best_over_word = Lists(np.zeros(len(hashes)), words.bounds)
     for text, match in sorted(found, key=lambda pair: (-pair[1][1], pair[1][2:])):
-        best[text].setdefault(match[0], match)
+        name, containment, first_word, last_word = match
+        passage = best_over_word[text][first_word : last_word + 1]
+        if passage.min() <= containment:
+            np.maximum(passage, containment, out=passage)
+            best[text].setdefault(name, match)
     return pa.array([sorted(matches.values()) for matches in best], _MATCHES)
 
 
