@@ -12,7 +12,7 @@ from tests.comparing import rows_of
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, folder_of, prose, with_clashes
 from tillmart.llm.chat import prefix_examples
 from tillmart.llm.packing import Limits, Piece, pack, pieces_of, place
-from tillmart.llm.queries import pack_documents, packed_pieces, read_table
+from tillmart.llm.queries import pack_documents, packed_pieces, packed_sequences, read_table
 from tillmart.llm.token_ids import Encoder
 
 
@@ -32,7 +32,7 @@ def test_every_id_lies_in_one_piece_and_sequences_are_gapless_and_nearly_full(
     ids = {key: np.array([*encoding.ids, 1], "<u4") for key, encoding in encoded.items()}
 
     pieces, covered, filled = rows_of(packed_pieces(spark, folder)), Counter(), Counter()
-    for key, start, length, checksum, doc_tokens, _, _ in pieces:
+    for key, start, length, checksum, doc_tokens, *_ in pieces:
         assert (start, doc_tokens) == (covered[key], len(ids[key]))
         assert checksum == zlib.crc32(ids[key][start : start + length])
         covered[key] += length
@@ -79,6 +79,28 @@ def test_all_three_limits_hold_and_examples_are_cut_only_when_allowed(largest_ga
         assert largest_gap is not None or (len(own) == 1) == (whole.demand[0] <= 64 and whole.demand[2] <= 24)
 
 
+def test_copies_of_a_document_share_a_sequence_only_if_nothing_else_fits():
+    limits = Limits(tokens=100, segments=8, loss_tokens=100)
+    twice = [example(number, 25, 25) for number in range(40) for _ in range(2)]
+    assert [len({piece.doc_id for piece in pieces}) for pieces in place(twice, limits, None, 128)] == [4] * 20
+    assert [len(pieces) for pieces in place([example(1, 25, 25)] * 80, limits, None, 128)] == [4] * 20
+
+
+def test_the_pieces_of_repeated_rows_can_be_put_together_again(spark, tokenizer_folder):
+    text, file = prose(1, 40), tokenizer_folder / "byte_bpe_50k.json"
+    rows = frame(spark, DOCUMENTS, *[(1, text), (None, text)] * 4).repartition(3)
+    pieces, examples = pieces_of(pack(rows, file, 50256, Limits(32, 8, 32), largest_gap=0)), defaultdict(list)
+    for example_id, _, ids in rows_of(pieces, "example_id", "start", "token_ids"):
+        examples[example_id] += np.frombuffer(ids, "<u4").tolist()
+    assert list(examples.values()) == [[*Tokenizer.from_file(str(file)).encode(text).ids, 50256]] * 8
+
+
+@pytest.mark.parametrize("words, stored", [(0, 1), (6, 2048), (7, 8), (2047, 2048)])
+def test_a_sequence_of_documents_is_padded_unless_its_length_is_a_power_of_two(spark, tmp_path, words, stored):
+    sequence = packed_sequences(spark, folder_of(tmp_path, documents=documents(spark, ["a " * words]))).first()
+    assert (sequence.n_tokens, len(sequence.token_ids)) == (words + 1, 4 * stored)
+
+
 def test_a_prompt_bears_no_loss_and_the_rest_is_padding(spark, tokenizer_folder):
     # Made-up instructions.
     rows = frame(spark, "doc_id long, question string, text string", (1, "Hello world", " yes"), (2, None, None))

@@ -27,7 +27,7 @@ from tillmart.llm.tasks import blocks, ship_library
 from tillmart.llm.token_ids import ID_TYPE, encoder_for
 from tillmart.llm.words import Lists
 
-_SEGMENT_FIELDS = ["doc_id", "start", "length", "doc_tokens", "offset", "loss_tokens"]
+_SEGMENT_FIELDS = ["doc_id", "start", "length", "doc_tokens", "offset", "loss_tokens", "example_id"]
 _SEQUENCES = pa.schema(
     {
         "sequence_id": pa.int64(),
@@ -60,6 +60,7 @@ class Piece(NamedTuple):
     start: int
     context: int
     ids: np.ndarray
+    example_id: int = 0
 
     @property
     def demand(self) -> tuple[int, int, int]:
@@ -81,6 +82,7 @@ def pack(
     *,
     prompt: str | None = None,
     pad_id: int = 0,
+    pad_powers_of_two: bool = True,
     largest_gap: int | None = None,
     by_word: bool = False,
     pool_size: int = 1024,
@@ -91,21 +93,23 @@ def pack(
     ``end_id``. It is cut only if it exceeds a limit by itself, or to fill a gap of more than ``largest_gap`` tokens
     that no whole example fits. Set ``by_word`` for a tokenizer that works word by word, to encode each word once.
 
-    Returns ``sequence_id``, ``n_tokens``, ``token_ids`` (little-endian 32-bit, padded to the token limit) and
-    ``segments``: for each piece its ``doc_id``, ``start`` in the example, ``length``, the example's ``doc_tokens``,
-    its ``offset`` in the sequence, and ``loss_tokens``, the number of its last tokens that bear loss.
+    Returns ``sequence_id``, ``n_tokens``, ``token_ids`` (little-endian 32-bit) and ``segments``: for each piece its
+    ``doc_id``, ``start`` in the example, ``length``, the example's ``doc_tokens``, its ``offset`` in the sequence,
+    ``loss_tokens``, the number of its last tokens that bear loss, and an ``example_id`` that only its own row's pieces
+    share. The ids are padded to the token limit; without ``pad_powers_of_two``, not if their number is a power of two.
 
     A null text or prompt is empty, so such a row still gives ``end_id``. Rows with a null or repeated id are
-    examples like any other, other columns are ignored, and no rows give no sequences.
+    examples like any other, but join a sequence that has their id only if nothing else fits: a model would learn to
+    copy the one from the other. Other columns are ignored, and no rows give no sequences.
     """
     ship_library()
     definition = examples.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_for(definition.value)
-        encoded = _encoded(batches, encoder.by_word if by_word else encoder.whole, end_id)
-        numbered = zip(count(TaskContext.get().partitionId() << 33), place(encoded, limits, largest_gap, pool_size))
-        rows = (_sequence(number, pieces, limits.tokens, pad_id) for number, pieces in numbered)
+        encoder, first_id = encoder_for(definition.value), TaskContext.get().partitionId() << 33
+        encoded = _encoded(batches, encoder.by_word if by_word else encoder.whole, end_id, first_id)
+        numbered = enumerate(place(encoded, limits, largest_gap, pool_size), first_id)
+        rows = (_sequence(number, pieces, limits.tokens, pad_id, pad_powers_of_two) for number, pieces in numbered)
         while batch := list(islice(rows, _SEQUENCES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(batch, _SEQUENCES)
 
@@ -134,6 +138,7 @@ def place(examples: Iterable[Piece], limits: Limits, largest_gap: int | None, po
         if not pool:
             return
         placed, room = [], capacity.copy()
+        pool.start_sequence()
         while pool and room[0] and room[1]:
             piece = pool.take_best(room, whole=True)
             if piece is None:
@@ -142,6 +147,7 @@ def place(examples: Iterable[Piece], limits: Limits, largest_gap: int | None, po
                 piece, rest = pool.take_best(room, whole=False).cut(room)
                 pool.add(rest)
             placed.append(piece)
+            pool.hold_back(piece.doc_id)
             room -= piece.demand
         yield placed
 
@@ -151,26 +157,38 @@ class _Pool:
         self._capacity = capacity.astype(float)
         self._pieces: list[Piece] = []
         self._demands = np.zeros((len(capacity), size))
+        self._documents, self._held_back = np.zeros(size, np.int64), np.zeros(size, bool)
 
     def __len__(self) -> int:
         return len(self._pieces)
 
     def add(self, piece: Piece) -> None:
         self._demands[:, len(self)] = piece.demand
+        self._documents[len(self)] = hash(piece.doc_id)
         self._pieces.append(piece)
 
+    def start_sequence(self) -> None:
+        self._held_back[:] = False
+
+    def hold_back(self, doc_id: int | None) -> None:
+        """For the rest of this sequence, the document's pieces come after all others."""
+        self._held_back |= self._documents == hash(doc_id)
+
     def take_best(self, room: np.ndarray, whole: bool) -> Piece | None:
         """Demand and room count as shares of the limits, and each limit by how much of it the pool asks for."""
-        demands = self._demands[:, : len(self)]
+        demands, last = self._demands[:, : len(self)], len(self) - 1
         scores = (demands.sum(axis=1) * room / self._capacity**3) @ demands
         if whole:
             scores *= (demands[0] <= room[0]) & (demands[2] <= room[2])
-        best = scores.argmax()
+        preferred = np.where(self._held_back[: len(self)], 0, scores)
+        best = (preferred if preferred.any() else scores).argmax()
         if not scores[best]:
             return None
-        demands[:, best] = demands[:, -1]
-        self._pieces[best], self._pieces[-1] = self._pieces[-1], self._pieces[best]
-        return self._pieces.pop()
+        piece = self._pieces[best]
+        for values in (self._pieces, demands.T, self._documents, self._held_back):
+            values[best] = values[last]
+        self._pieces.pop()
+        return piece
 
 
 def _cut_to_fit(examples: Iterable[Piece], capacity: np.ndarray) -> Iterator[Piece]:
@@ -180,20 +198,24 @@ def _cut_to_fit(examples: Iterable[Piece], capacity: np.ndarray) -> Iterator[Pie
             yield head
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], encode: Callable[[pa.Array], Lists], end_id: int) -> Iterator[Piece]:
-    end = np.array([end_id], ID_TYPE)
+def _encoded(
+    batches: Iterator[pa.RecordBatch], encode: Callable[[pa.Array], Lists], end_id: int, first_id: int
+) -> Iterator[Piece]:
+    end, example_ids = np.array([end_id], ID_TYPE), count(first_id)
     for block in (batch[rows] for batch in batches for rows in blocks(batch["text"])):
         prompts, texts = encode(block["prompt"]), encode(block["text"])
         for row, doc_id in enumerate(block["doc_id"].to_pylist()):
             ids = np.concatenate([prompts[row], texts[row], end])
-            yield Piece(doc_id, len(ids), 0, len(prompts[row]), ids)
+            yield Piece(doc_id, len(ids), 0, len(prompts[row]), ids, next(example_ids))
 
 
-def _sequence(number: int, pieces: list[Piece], size: int, pad_id: int) -> dict:
+def _sequence(number: int, pieces: list[Piece], size: int, pad_id: int, pad_powers_of_two: bool) -> dict:
     ids, segments, offset = np.full(size, pad_id, ID_TYPE), [], 0
     for piece in pieces:
         length, _, loss_tokens = piece.demand
         ids[offset : offset + length] = piece.ids
-        segments.append((piece.doc_id, piece.start, length, piece.doc_tokens, offset, loss_tokens))
+        segments.append((piece.doc_id, piece.start, length, piece.doc_tokens, offset, loss_tokens, piece.example_id))
         offset += length
+    if offset.bit_count() == 1 and not pad_powers_of_two:
+        ids = ids[:offset]
     return {"sequence_id": number, "n_tokens": offset, "token_ids": ids.tobytes(), "segments": segments}

@@ -38,6 +38,11 @@ def read_table(spark: SparkSession, folder: str | os.PathLike, table: str) -> Da
     return spark.read.parquet(f"{os.fspath(folder)}/{table}.parquet")
 
 
+def chat_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """One training example for every reply in the conversations, with the span of its text that bears loss."""
+    return prefix_examples(read_table(spark, folder, "conversations"))
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, then read from the examples alone what each one holds and what bears loss.
 
@@ -111,12 +116,17 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizers: str | None = Non
     return pack_documents(read_table(spark, folder, "documents"), tokenizers).drop("token_ids")
 
 
+def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents as sequences of 2048 token ids. A shorter one is padded, unless its length is a power of two."""
+    return _sequences(read_table(spark, folder, "documents"), tokenizers)
+
+
 def pack_documents(documents: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """The pieces of sequences of 2048 tokens. Documents have no prompt, so all their tokens bear loss."""
-    file, limits = _tokenizer(tokenizers, "word_bpe_49k.json"), Limits(tokens=2048, segments=128, loss_tokens=2048)
-    pieces = pieces_of(pack(documents, file, end_id=1, limits=limits, largest_gap=16, by_word=True))
-    checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids")
+    """The pieces of the documents' packed sequences, each with its token ids."""
+    pieces = pieces_of(_sequences(documents, tokenizers)).withColumn("ids_crc32", F.crc32("token_ids"))
+    return pieces.select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "example_id", "token_ids"
+    )
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,6 +151,12 @@ def production_mix(sized: DataFrame) -> Mix:
     return plan_mix(sized, cyclic_weights(sized, [5, 2, 1]), share=1.5, most_copies=2)
 
 
+def _sequences(documents: DataFrame, tokenizers: str | None) -> DataFrame:
+    """Documents have no prompt, so all their tokens bear loss."""
+    file, limits = _tokenizer(tokenizers, "word_bpe_49k.json"), Limits(tokens=2048, segments=128, loss_tokens=2048)
+    return pack(documents, file, end_id=1, limits=limits, pad_powers_of_two=False, largest_gap=16, by_word=True)
+
+
 def _tokenizer(folder: str | None, name: str) -> Path:
     folder = folder or os.environ.get("TOKENIZER_DIR")
     if not folder:
