@@ -78,6 +78,17 @@ def test_small_strata_are_pooled_and_copies_are_no_evidence(spark):
     assert rejected == [(None, False, "clash"), (300, False, "clash"), (300, False, "clash"), (301, True, "clash")]
 
 
+@pytest.mark.parametrize("pooling, lost", [(True, 3), (False, 0)])
+def test_only_without_pooling_does_a_rare_stratum_have_a_guarantee_of_its_own(spark, pooling, lost):
+    rows = [(n, prose(n, 50), f"language {n % 40}") for n in range(400)]
+    rows += [(400 + n, with_symbols(n, 90), "code") for n in range(3)]
+    rows += [(500 + n, junk(4 * n), "language 0") for n in range(20)]
+    labels = frame(spark, LABELS, *((key, int(key < 500)) for key, *_ in rows))
+    measured = with_signals(frame(spark, DOCUMENTS, *rows))
+    judged = calibrate(measured, labels, "lang", Risk(pool_small_strata=pooling)).judge(measured)
+    assert rows_of(judged.where("doc_id < 500 AND NOT kept"), "lang") == [("code",)] * lost
+
+
 def test_no_documents_give_no_verdicts(spark):
     measured = with_signals(documents(spark, []))
     assert calibrate(measured, frame(spark, LABELS, (1, 1)), "lang").judge(measured).count() == 0

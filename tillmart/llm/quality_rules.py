@@ -54,10 +54,15 @@ RULES = {
 
 @dataclass(frozen=True)
 class Risk:
-    """With probability ``confidence``, no stratum loses more than ``false_rejection`` of its good documents."""
+    """With probability ``confidence``, no stratum loses more than ``false_rejection`` of its good documents.
+
+    With ``pool_small_strata``, those that have too few good labels for any certificate count as one stratum, so one of
+    them may lose more. Without it, they get no cutoffs and the guarantee holds for each.
+    """
 
     false_rejection: float = 0.05
     confidence: float = 0.95
+    pool_small_strata: bool = True
 
 
 @dataclass(frozen=True)
@@ -73,7 +78,7 @@ class Cutoffs:
         """Add or replace ``base_failed``, ``level``, ``failed_rules`` and ``kept`` in rows from ``with_signals``.
 
         A document is kept if it passes the base rules and its stratum's cutoffs. A stratum without a certificate of
-        its own, seen before or not, takes the pooled level, whose guarantee holds for the pool as a whole. A measure
+        its own, seen before or not, takes the pooled level if there is one, and else level 0. A measure
         equal to its cutoff passes, repeated rows share a verdict, and no rows give no rows.
         """
         pooled = self.certificates.where("pooled").first()
@@ -102,8 +107,8 @@ def calibrate(
 
     The base rules are fixed: under 20 words, or over 30% of them in repeated passages, so null and empty texts fail
     them. The guarantee is about the documents that pass them. Copies of a text are one observation, null ids and
-    labels are none, and null is a stratum like any other. Strata with too few good labels for any certificate are
-    pooled; if even the pool has too few, or there are no labels, the base rules are all that applies to them.
+    labels are none, and null is a stratum like any other. Where a stratum or the pool has too few good labels for any
+    certificate, or there are no labels, the base rules are all that applies.
     """
     scratch = Scratch(measured.sparkSession, "quality-rules")
     counts = F.col("signals")
@@ -119,6 +124,8 @@ def calibrate(
     error = (1 - risk.confidence) / max(strata.count(), 1)
     too_few = F.col("good_labels") < math.log(error) / math.log1p(-risk.false_rejection)
     tests = strata.select(F.col("stratum").alias("member"), too_few.alias("pooled"))
+    if not risk.pool_small_strata:
+        tests = tests.where("NOT pooled")
     tested = histogram.join(tests, F.col("stratum").eqNullSafe(F.col("member")))
     tested = tested.withColumn("stratum", F.when(~F.col("pooled"), F.col("stratum")))
     tested = tested.groupBy("pooled", "stratum", "good", "passed").agg(F.sum("count").alias("count"))
