@@ -56,21 +56,28 @@ def return_totals_table(spark: SparkSession, path: Target) -> Table:
 
 
 def keep_return_totals(
-    headers: DataFrame, lines: DataFrame, target: Target, every: str | None = None, held_lines: int = 256
+    headers: DataFrame,
+    lines: DataFrame,
+    target: Target,
+    every: str | None = None,
+    held_lines: int = 256,
+    buckets: int = 4096,
 ) -> StreamingQuery:
     """Keep each return's number of lines and net value current, whether its header or its lines come first.
 
     The streams are not joined, which would hold every line in state. They feed one aggregate per document,
     and a document is published from the moment its header has come. Of a return's line only the id is remembered,
     and of any other document, once its header has come, only that it is no return. That takes a Python call for each
-    document of a batch; ``held_lines=0`` saves it, and remembers the ids of all lines instead.
+    of the ``buckets`` that a batch touches; ``held_lines=0`` saves it, and remembers the ids of all lines instead.
+
+    Choose ``buckets`` so that each gets at most some 10,000 documents, and keep it for as long as the target lives.
     """
     is_return = F.coalesce(has_type(RETURN_TYPE), F.lit(False)).alias("is_return")
     # A header's date and a line's net value travel as text, which pandas can neither shift nor round.
     dated = headers.select("cod_documento", F.col("fecha_documento").cast("string").alias("value"), is_return)
     valued = lines.select("cod_documento", _LINE, line_net().cast("string").alias("value"))
     events = valued.withColumn("is_return", F.lit(True)).unionByName(dated, allowMissingColumns=True)
-    events = _without_other_documents(events, held_lines) if held_lines else events.where("is_return")
+    events = _without_other_documents(events, held_lines, buckets) if held_lines else events.where("is_return")
     is_header, value = F.col(_LINE).isNull(), F.col("value")
     dated_at, net = F.when(is_header, value).cast(WALL_CLOCK), F.when(~is_header, value).cast(MONEY)
     totals = (
@@ -89,27 +96,34 @@ def keep_return_totals(
     return start_upserts(totals, return_totals_table(headers.sparkSession, target), target, every)
 
 
-def _without_other_documents(events: DataFrame, held_lines: int) -> DataFrame:
+def _without_other_documents(events: DataFrame, held_lines: int, buckets: int) -> DataFrame:
     """Hold a document's lines back until its header tells whether they count.
 
     Lines beyond ``held_lines`` pass at once. They are harmless downstream, and a huge document's state stays small.
+    A call into Python costs as much as hundreds of rows, so the documents of a hash bucket share a call and its state.
     """
     passed = ["cod_documento", _LINE, "value"]
 
-    def gate(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        is_return, held = (state.get[0], json.loads(state.get[1])) if state.exists else (None, {})
+    def gate(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        is_return, held = (dict(zip(*json.loads(text))) for text in state.get) if state.exists else ({}, {})
         for part in parts:
-            for _, line, value, counts in part.to_numpy():
-                held[line] = value
+            documents, lines, values, kinds = (part[name].tolist() for name in (*passed, "is_return"))
+            for document, line, value, counts in zip(documents, lines, values, kinds):
+                held.setdefault(document, {})[line] = value
                 if line is None:
-                    is_return = bool(counts)
-            if is_return is False:
-                held = {}
-            elif is_return or len(held) > held_lines:
-                yield pd.DataFrame([(*key, *event) for event in held.items()], columns=passed)
-                held = {}
-        state.update((is_return, json.dumps(held)))
-
-    state = "is_return boolean, held string"
-    by_document = events.groupBy("cod_documento")
-    return by_document.applyInPandasWithState(gate, events[passed].schema, state, "append", GroupStateTimeout.NoTimeout)
+                    is_return[document] = counts
+            released = []
+            for document in dict.fromkeys(documents):
+                counts = is_return.get(document)
+                if counts is False:
+                    del held[document]
+                elif counts or len(held[document]) > held_lines:
+                    released += [(document, *event) for event in held.pop(document).items()]
+            if released:
+                yield pd.DataFrame(released, columns=passed)
+        # Keys and values are listed apart, because a JSON object would turn a null code into text.
+        state.update(tuple(json.dumps([list(known), list(known.values())]) for known in (is_return, held)))
+
+    state = "is_return string, held string"
+    by_bucket = events.withColumn("bucket", F.pmod(F.xxhash64("cod_documento"), F.lit(buckets))).groupBy("bucket")
+    return by_bucket.applyInPandasWithState(gate, events[passed].schema, state, "append", GroupStateTimeout.NoTimeout)
