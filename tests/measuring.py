@@ -16,6 +16,7 @@ class Work:
     read: int = 0
     shuffled: int = 0
     most_shuffled_by_a_task: int = 0
+    most_fetched_by_a_task: int = 0
     most_written_by_a_stage: int = 0
     plans: str = ""
 
@@ -30,6 +31,10 @@ def measured(spark: SparkSession) -> Iterator[Work]:
         last_job = context.statusStore().jobsList(None).head()
         return last_job.stageIds().head(), queries.executionsList().last().executionId()
 
+    def task_metrics(stage) -> Iterator:
+        tasks = context.statusStore().taskList(stage.stageId(), 0, stage.numTasks())
+        return (tasks.apply(index).taskMetrics().get() for index in range(tasks.size()))
+
     work, (first_stage, first_query) = Work(), last_stage_and_query()
     yield work
     last_stage, last_query = last_stage_and_query()
@@ -42,9 +47,10 @@ def measured(spark: SparkSession) -> Iterator[Work]:
         work.shuffled += stage.shuffleWriteRecords()
         work.most_written_by_a_stage = max(work.most_written_by_a_stage, stage.outputRecords())
         if stage.shuffleWriteRecords() > work.most_shuffled_by_a_task:
-            tasks = context.statusStore().taskList(number, 0, stage.numTasks())
-            metrics = (tasks.apply(index).taskMetrics().get() for index in range(tasks.size()))
-            rows = (task.shuffleWriteMetrics().recordsWritten() for task in metrics)
+            rows = (task.shuffleWriteMetrics().recordsWritten() for task in task_metrics(stage))
             work.most_shuffled_by_a_task = max(work.most_shuffled_by_a_task, *rows)
+        if stage.shuffleReadRecords() > work.most_fetched_by_a_task:
+            rows = (task.shuffleReadMetrics().recordsRead() for task in task_metrics(stage))
+            work.most_fetched_by_a_task = max(work.most_fetched_by_a_task, *rows)
     runs = (queries.execution(number) for number in range(first_query + 1, last_query))
     work.plans = "\n".join(run.get().physicalPlanDescription() for run in runs if run.isDefined())

@@ -2,7 +2,7 @@
 
 Nothing here forces a broadcast. Spark broadcasts a side whose measured size is under
 ``spark.sql.autoBroadcastJoinThreshold``, and shuffles it otherwise. In a shuffled join, adaptive execution
-cuts up the partition of a hot key, except in two cases that this module covers.
+cuts up the partition of a hot key, except in the cases that this module covers.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.operators.skew import hot_keys, is_small, pieces_for
+from tillmart.operators.skew import hot_keys, is_small, pieces_for, shuffle_partitions, tasks_for
 from tillmart.scratch import materialize
 
 _ANY_NUMBER_OF_PARTITIONS = 1_000_000
@@ -29,6 +29,27 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], h
     return rows.join(summary.coalesce(_ANY_NUMBER_OF_PARTITIONS), keys, how)
 
 
+def join_distinct(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """The distinct rows of an inner join, made in tasks that each get a bounded number of ``rows``.
+
+    Such a task holds its rows several times over, sorted and hashed. Spark would size it by compressed bytes, which
+    say little about that, so large inputs are dealt out by their number of rows. Spark doesn't cut up a hot key of such
+    a shuffle; it is salted here by the rows' values, which keeps copies together.
+    """
+    spark = rows.sparkSession
+    tasks = 0 if is_small(rows) or is_small(other) else tasks_for(rows)
+    if tasks <= min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)):
+        return rows.join(other, key).distinct()
+
+    keys = [key]
+    if hot := hot_keys(rows, key):
+        salts = F.when(F.col(key).isin(list(hot)), tasks).otherwise(1)
+        rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts).cast("int"))
+        other = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        keys.append("_salt")
+    return rows.repartition(tasks, *keys).join(other.repartition(tasks, *keys), keys).distinct().drop("_salt")
+
+
 class Lookup:
     """A table to look rows up in. Its key needn't be unique: every match gives a row.
 

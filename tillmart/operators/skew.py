@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # The number of rows from which a key is hot. Unset, it is half a shuffle partition's share, and at least 10,000.
 HOT_KEY_ROWS = "spark.tillmart.hotKeyRows"
 
+# About how many rows a task gets in a step that holds all of them in memory.
+TASK_ROWS = "spark.tillmart.taskRows"
+
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 
 
@@ -42,6 +45,11 @@ def pieces_for(spark: SparkSession, rows: float) -> int:
     return min(math.ceil(rows / _fewest_hot_rows(spark)), shuffle_partitions(spark))
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks it takes for each to hold its share of the rows in memory."""
+    return math.ceil(rows.count() / int(rows.sparkSession.conf.get(TASK_ROWS, "200000")))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -8,6 +8,7 @@ from tillmart.functions.amounts import exact_sum, line_net
 from tillmart.functions.codes import INVOICE_TYPE, RETURN_TYPE, has_type
 from tillmart.functions.keys import canonical
 from tillmart.operators.copies import Copies
+from tillmart.operators.joins import join_distinct
 from tillmart.sources import Tables
 
 NET_COLUMNS = ("cantidad", "precio_bruto_unidad", "iva_unidad")
@@ -31,9 +32,12 @@ def returns_and_invoices(tables: Tables, *columns: str) -> DataFrame:
 def lines_of(tables: Tables, headers: DataFrame, *columns: str) -> DataFrame:
     """The headers' lines with the named columns and those of the header. Product codes are canonical.
 
-    The source delivers some lines twice, always as exact copies; here each comes once.
+    The source delivers some lines twice, always as exact copies; here each comes once. Lines that are bucketed by
+    document stay in their buckets.
     """
-    return delivered_lines_of(tables, headers, *columns).distinct()
+    if tables.bucket_columns("vista_documento_detalle") == ["cod_documento"]:
+        return delivered_lines_of(tables, headers, *columns).distinct()
+    return join_distinct(delivered_lines(tables, *columns), headers, "cod_documento")
 
 
 def delivered_lines_of(tables: Tables, headers: DataFrame, *columns: str) -> DataFrame:

@@ -125,6 +125,13 @@ class Tables:
         place = self.place_of(table)
         return place.columns if isinstance(place, DataFrame) else place.column_names(self.spark, table)
 
+    def bucket_columns(self, table: str) -> list[str]:
+        """The columns by which a table in Spark's catalog is bucketed; none for any other."""
+        place = self.place_of(table)
+        if not isinstance(place, CatalogSchema):
+            return []
+        return [column.name for column in self.spark.catalog.listColumns(f"{place.name}.{table}") if column.isBucket]
+
     def place_of(self, table: str) -> Store | DataFrame:
         if table not in self._places:
             raise ConfigurationError(f"This job reads {table}, and no source is given for it")
