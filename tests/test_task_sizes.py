@@ -45,6 +45,10 @@ def test_return_rates_are_made_in_small_tasks(spark, documents):
     assert checked_run(spark, "product_return_rate", documents).most_fetched_by_a_task < 3 * LINES_PER_TASK
 
 
+def test_margins_are_made_in_small_tasks(spark, documents):
+    assert checked_run(spark, "product_margin_after_returns", documents).most_fetched_by_a_task < 3 * LINES_PER_TASK
+
+
 def test_many_lines_that_are_bucketed_by_document_stay_in_their_buckets(spark, documents):
     spark.sql("CREATE SCHEMA IF NOT EXISTS bucketed")
     for table in ("vista_documento", "vista_documento_detalle"):
