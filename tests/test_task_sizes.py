@@ -49,6 +49,10 @@ def test_margins_are_made_in_small_tasks(spark, documents):
     assert checked_run(spark, "product_margin_after_returns", documents).most_fetched_by_a_task < 3 * LINES_PER_TASK
 
 
+def test_excess_returns_are_found_in_small_tasks(spark, documents):
+    assert checked_run(spark, "over_returned_products", documents).most_fetched_by_a_task < 3 * LINES_PER_TASK
+
+
 def test_many_lines_that_are_bucketed_by_document_stay_in_their_buckets(spark, documents):
     spark.sql("CREATE SCHEMA IF NOT EXISTS bucketed")
     for table in ("vista_documento", "vista_documento_detalle"):
