@@ -1,10 +1,12 @@
 """Reports on document lines give each task a bounded number of them, however well they compress."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import a_line, a_return, an_invoice, settings
 from tests.comparing import assert_matches_sql
 from tests.measuring import Work, measured
+from tillmart.operators.sizing import in_small_tasks
 from tillmart.operators.skew import HOT_KEY_ROWS, TASK_ROWS
 from tillmart.plain_sql import plain_sql
 from tillmart.plans.catalog import REPORTS
@@ -35,6 +37,17 @@ def documents(request, tables) -> str:
     return tables(vista_documento=headers, vista_documento_detalle=lines + lines[::10])
 
 
+@pytest.fixture(params=["all products differ", "one product on half the lines"])
+def many_groups(request, tables) -> str:
+    """Short invoices with one return each, whose totals are nearly as many as their lines."""
+    documents = LINES // 2
+    headers = [an_invoice(str(n), estado=3) for n in range(0, documents, 2)]
+    headers += [a_return(str(n), estado=3, cod_documento_origen=str(n - 1)) for n in range(1, documents, 2)]
+    spread = LINES if request.param == "all products differ" else LINES // 2
+    lines = [a_line(str(n), str(n % documents), f"P{min(n, spread)}", cantidad=n % 7, costo=4) for n in range(LINES)]
+    return tables(vista_documento=headers, vista_documento_detalle=lines + lines[::10])
+
+
 def checked_run(spark, name: str, folder: str) -> Work:
     with settings(spark, SMALL_TASKS), measured(spark) as work:
         assert_matches_sql(REPORTS[name](spark, folder), folder, plain_sql(name))
@@ -49,6 +62,10 @@ def test_margins_are_made_in_small_tasks(spark, documents):
     assert checked_run(spark, "product_margin_after_returns", documents).most_fetched_by_a_task < 3 * LINES_PER_TASK
 
 
+def test_margins_of_many_products_are_summed_in_small_tasks(spark, many_groups):
+    assert checked_run(spark, "product_margin_after_returns", many_groups).most_fetched_by_a_task < 3 * LINES_PER_TASK
+
+
 def test_excess_returns_are_found_in_small_tasks(spark, documents):
     assert checked_run(spark, "over_returned_products", documents).most_fetched_by_a_task < 3 * LINES_PER_TASK
 
@@ -64,3 +81,22 @@ def test_many_lines_that_are_bucketed_by_document_stay_in_their_buckets(spark, d
         with measured(spark) as work:
             assert len(valued.collect()) == DOCUMENTS // 2
     assert work.shuffled == 0
+
+
+def test_small_tasks_are_not_merged_again_because_their_rows_compress_well(spark):
+    rows = spark.range(LINES).select((F.col("id") * 2).alias("key"))
+    merging = SMALL_TASKS | {"spark.sql.adaptive.coalescePartitions.enabled": "true"}
+    with settings(spark, merging), measured(spark) as work:
+        assert len(in_small_tasks(rows.groupBy("key").count(), rows).collect()) == LINES
+    assert 0 < work.most_fetched_by_a_task < 2 * LINES_PER_TASK
+
+
+def test_a_job_in_small_tasks_leaves_the_settings_as_they_were_even_if_it_fails(spark):
+    rows = spark.range(LINES)
+    with settings(spark, SMALL_TASKS):
+        before = spark.conf.getAll
+        in_small_tasks(rows, rows)
+        assert spark.conf.getAll == before
+        with pytest.raises(Exception, match="made-up failure"):
+            in_small_tasks(rows.where(F.raise_error("made-up failure").isNull()), rows)
+        assert spark.conf.getAll == before

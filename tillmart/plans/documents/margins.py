@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillmart.functions.amounts import exact_sum, line_total
 from tillmart.functions.clock import month_start
 from tillmart.functions.codes import FINISHED_STATUS
-from tillmart.plans.documents.reading import lines_of, returns_and_invoices
+from tillmart.plans.documents.reading import lines_of, returns_and_invoices, sized_by_documents
 from tillmart.sources import Source, Tables
 
 
@@ -29,7 +29,7 @@ def product_margin_after_returns(spark: SparkSession, source: Source) -> DataFra
         return exact_sum(F.when(is_valued, line_total(F.when(is_return, -unit_value).otherwise(unit_value))))
 
     revenue, margin = net_total(price), net_total(price - cost)
-    return (
+    margins = (
         lines_of(tables, headers, "cod_producto", "cantidad", "precio_bruto_unidad", "costo")
         .dropna(subset="cod_producto")
         .groupBy("month_start", "cod_producto")
@@ -42,3 +42,4 @@ def product_margin_after_returns(spark: SparkSession, source: Source) -> DataFra
             F.when(revenue > 0, margin.cast("double") / revenue.cast("double")).alias("margin_rate"),
         )
     )
+    return sized_by_documents(tables, margins)

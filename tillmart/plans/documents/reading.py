@@ -9,6 +9,7 @@ from tillmart.functions.codes import INVOICE_TYPE, RETURN_TYPE, has_type
 from tillmart.functions.keys import canonical
 from tillmart.operators.copies import Copies
 from tillmart.operators.joins import join_distinct
+from tillmart.operators.sizing import in_small_tasks
 from tillmart.sources import Tables
 
 NET_COLUMNS = ("cantidad", "precio_bruto_unidad", "iva_unidad")
@@ -60,5 +61,11 @@ def with_net(tables: Tables, headers: DataFrame) -> DataFrame:
     return headers.join(lines.groupBy("cod_documento").agg(exact_sum(line_net()).alias("net")), "cod_documento", "left")
 
 
+def sized_by_documents(tables: Tables, report: DataFrame) -> DataFrame:
+    """A report that may have as many groups as there are headers or lines, made in tasks of bounded size."""
+    inputs = (tables.read(table, "cod_documento") for table in ("vista_documento", "vista_documento_detalle"))
+    return in_small_tasks(report, *inputs)
+
+
 def _headers(tables: Tables, columns: tuple[str, ...]) -> DataFrame:
     return tables.read("vista_documento", "cod_documento", "cod_documento_tipo", *columns)

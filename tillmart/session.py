@@ -47,6 +47,22 @@ def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iter
             spark.conf.unset(name)
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block, also where the cluster has values of its own."""
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether tasks run inside the job's own JVM, and so share its memory and local disk."""
     master = spark.sparkContext.master
