@@ -70,6 +70,10 @@ def test_excess_returns_are_found_in_small_tasks(spark, documents):
     assert checked_run(spark, "over_returned_products", documents).most_fetched_by_a_task < 3 * LINES_PER_TASK
 
 
+def test_excess_returns_of_many_invoices_are_found_in_small_tasks(spark, many_groups):
+    assert checked_run(spark, "over_returned_products", many_groups).most_fetched_by_a_task < 3 * LINES_PER_TASK
+
+
 def test_many_lines_that_are_bucketed_by_document_stay_in_their_buckets(spark, documents):
     spark.sql("CREATE SCHEMA IF NOT EXISTS bucketed")
     for table in ("vista_documento", "vista_documento_detalle"):

@@ -9,7 +9,7 @@ from tillmart.functions.amounts import QUANTITY, exact_sum
 from tillmart.functions.clock import latest_first, month_number, month_start
 from tillmart.operators.narrowing import sifted
 from tillmart.operators.running import before, with_running
-from tillmart.plans.documents.reading import delivered_lines, invoices, lines_of, returns
+from tillmart.plans.documents.reading import delivered_lines, invoices, lines_of, returns, sized_by_documents
 from tillmart.scratch import materialize
 from tillmart.sources import Source, Tables
 
@@ -51,7 +51,7 @@ def over_returned_products(spark: SparkSession, source: Source) -> DataFrame:
     documents = links.select("invoice", F.explode(F.array("invoice", "return")).alias("cod_documento")).distinct()
 
     is_return, units = F.col("cod_documento") != F.col("invoice"), F.col("cantidad")
-    return (
+    excess = (
         lines_of(tables, documents, "cod_producto", "cantidad")
         .dropna(subset="cod_producto")
         .groupBy("invoice", "cod_producto", "cod_documento")
@@ -65,6 +65,7 @@ def over_returned_products(spark: SparkSession, source: Source) -> DataFrame:
         .where("return_documents > 0 AND returned > invoiced")
         .withColumnRenamed("invoice", "cod_documento")
     )
+    return sized_by_documents(tables, excess)
 
 
 def first_returns(tables: Tables, dated_invoices: DataFrame) -> DataFrame:
