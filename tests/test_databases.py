@@ -88,6 +88,14 @@ def test_an_embedded_database_is_pointed_out_and_refused_on_a_cluster(configure,
         configure("local")
 
 
+def test_a_read_only_archive_is_accepted_on_a_cluster(configure, caplog, monkeypatch):
+    monkeypatch.setattr(database_source, "is_single_process", lambda spark: False)
+    # The path is made up for the test; nothing opens it.
+    url = "jdbc:derby:jar:(/shared/mart.zip)mart"
+    assert configure("packed", url=url).database.url == url
+    assert "visible only to this job's own process" not in caplog.text
+
+
 def test_columns_are_found_under_the_warehouses_spelling(spark, warehouse):
     warehouse.run('CREATE TABLE DimFecha (FechaClave int, "Año" smallint)', "INSERT INTO DimFecha VALUES (1, 2024)")
     tables = Tables(spark, warehouse.database)
