returns_fact_stream: read a large batch only once

Symptom: Every batch of lines was copied to scratch space and read two or three more times, although few of its lines are returns.
Evidence: For 1,959,023 lines the batches read 5,877,069 line rows. The three copies were the costliest stages of the load, and only served to cut down headers and products far smaller than a batch.
Fix: A bucketed table that is smaller than the batch is joined as it is, without the copy and the passes for its keys. Smaller batches, and those of unknown size, are still copied and read only their buckets of a larger table.
Effect: at 1 GB of input CPU 1002 -> 828 s, shuffle 2.12 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 2.39 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 201 -> 237 MB; at 6 GB of input CPU 3906 -> 2793 s, shuffle 18.63 -> 16.39 GB, spill 0.00 -> 0.00 GB, read 21.92 -> 15.00 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1011 -> 811 s, shuffle 2.08 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 2.35 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 212 -> 237 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.operators.joins import join_summary
-from tillmart.operators.skew import is_small
+from tillmart.operators.skew import is_larger, is_small
 from tillmart.scratch import Scratch, materialize
 
 # The most bytes of bits in a Bloom filter. Broadcast as a table, it takes about twice as much memory.
@@ -64,8 +64,18 @@ class Buckets:
         dealt.hint("rebalance", "_bucket").write.parquet(path, partitionBy="_bucket")
         self._stored = rows.sparkSession.read.schema(dealt.schema).parquet(path)
 
+    def is_smaller_than(self, wanted: DataFrame) -> bool:
+        return is_larger(wanted, self._stored)
+
     def matching(self, wanted: DataFrame) -> DataFrame:
-        """The rows whose key is in ``wanted``. Only their buckets are read."""
+        """All rows whose key is in ``wanted``, and maybe others: an exact join has to follow.
+
+        Picking out their buckets and then their keys takes two passes over ``wanted``. For a table that is smaller than
+        ``wanted`` this would cost more than it can save, so that comes back whole, and ``wanted`` isn't read.
+        """
+        if self.is_smaller_than(wanted):
+            return self._stored.drop("_bucket")
+
         rows, keys = self._stored, wanted.select(self._key)
         if self._count > 1:
             touched = keys.select(_bucket(self._key, self._count)).distinct().collect()

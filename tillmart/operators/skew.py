@@ -15,6 +15,9 @@ TASK_ROWS = "spark.tillmart.taskRows"
 
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 
+# The planner puts a source of unknown size at exabytes, and some of its columns at a share of that.
+_MOST_KNOWN_BYTES = 1 << 50
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the planner puts the rows under the broadcast threshold, so that none of their keys can be a burden."""
@@ -22,6 +25,12 @@ def is_small(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def is_larger(rows: DataFrame, other: DataFrame) -> bool:
+    """Whether the planner knows the size of ``rows``, and puts it above that of ``other``."""
+    size, other_size = (side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() for side in (rows, other))
+    return other_size < size <= _MOST_KNOWN_BYTES
+
+
 def hot_keys(rows: DataFrame, key: str) -> dict:
     """The hottest values of a column, with their estimated numbers of rows.
 

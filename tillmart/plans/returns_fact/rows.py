@@ -162,7 +162,7 @@ class FactRows:
         """A function from a few lines to their fact rows, whose cost follows those lines, as a stream needs.
 
         The headers get their employee and client keys now. They, the tax rows and the products are stored in buckets,
-        of which each call reads only those that its lines name.
+        of which each call reads only those that its lines name. A table smaller than the lines is joined as it is.
         """
         keyed = self.clients.optional(self.employees.optional(self._headers, self.employee_key), self.client_key)
         headers = Buckets(materialize(keyed, "return-headers"), "cod_documento", bucket_rows)
@@ -172,9 +172,13 @@ class FactRows:
         products = Buckets(dimension, "product", bucket_rows)
 
         def build(lines: DataFrame, scratch: Scratch) -> DataFrame:
-            lines = scratch.keep(lines.withColumn("product", self.product_key))
-            returned = scratch.keep(lines.join(headers.matching(lines), "cod_documento"))
-            taxed = _with_taxes(returned, scratch.keep(taxes.matching(returned)))
+            if not headers.is_smaller_than(lines):
+                # Picking out their headers reads the lines again. With a copy, their source is still read once.
+                lines = scratch.keep(lines)
+            returned = lines.join(headers.matching(lines), "cod_documento")
+            returned = scratch.keep(returned.withColumn("product", self.product_key))
+            # The left join holds its tax rows in memory, so they may come whole only if smaller than the ids alone.
+            taxed = _with_taxes(returned, scratch.keep(taxes.matching(returned.select(_LINE))))
             return self._as_fact(taxed.join(products.matching(returned), "product"))
 
         return build

@@ -39,7 +39,7 @@ def load_arriving_lines(
     """Append the fact rows of each batch of document lines to the fact table at ``target``.
 
     The other tables of ``source`` are static. They are read once, at the start, and kept in buckets of about
-    ``bucket_rows``, of which a batch reads only those that its lines name.
+    ``bucket_rows``. Of a table larger than itself, a batch reads only the buckets that its lines name.
     """
     tables, rules = Tables(lines.sparkSession, source), rules or LoadRules()
     build, fact = FactRows(tables, rules).batch_builder(bucket_rows), FactTable(tables.spark, target)
